@@ -1,0 +1,36 @@
+"""Native column functions: normalizers, validators, hashes, similarity, CSV cells."""
+
+from leadflow.functions.contact import (
+    FREE_MAIL_DOMAINS,
+    email_domain,
+    email_domain_type,
+    is_company_domain,
+    normalize_email,
+    parse_company_size,
+    phone_valid,
+)
+from leadflow.functions.csv_cells import bool_text, csv_line, escape_csv_cell, iso_timestamp
+from leadflow.functions.hashing import email_lead_id, pair_hash, row_lead_id, source_id, uuid_from_text
+from leadflow.functions.model_io import build_prompt, canonical_lead_json, input_hash, parse_model_output
+from leadflow.functions.text import (
+    base_normalize,
+    blank_to_null,
+    ellipsize,
+    fold_diacritics,
+    fold_for_match,
+    js_trim,
+    normalize_company,
+    normalize_person_name,
+    sort_name_tokens,
+)
+from leadflow.functions.trigram import candidate_tier, jaccard, trigram_similarity, trigrams
+
+__all__ = [
+    "FREE_MAIL_DOMAINS", "base_normalize", "blank_to_null", "bool_text", "build_prompt",
+    "candidate_tier", "canonical_lead_json", "csv_line", "ellipsize", "email_domain",
+    "email_domain_type", "email_lead_id", "escape_csv_cell", "fold_diacritics", "fold_for_match",
+    "input_hash", "is_company_domain", "iso_timestamp", "jaccard", "js_trim", "normalize_company",
+    "normalize_email", "normalize_person_name", "pair_hash", "parse_company_size",
+    "parse_model_output", "phone_valid", "row_lead_id", "sort_name_tokens", "source_id",
+    "trigram_similarity", "trigrams", "uuid_from_text",
+]

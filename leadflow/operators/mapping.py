@@ -1,0 +1,168 @@
+"""Header mapping: guess, invert, apply, and saved templates.
+
+A batch's mapping is a map header -> lead field. Inverting it gives, per lead
+field, the header that feeds it; applying it projects each staged raw row onto
+the seven fixed lead fields. All of it is per-batch metadata (one row per batch
+or header), joined to the staged rows by batch id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from leadflow.functions.text import blank_to_null, fold_diacritics, js_trim
+
+# Lead fields a header can map to, in the order of their staging columns.
+LEAD_FIELDS = ("fullName", "email", "companyName", "title", "industry", "companySize", "phone")
+FIELD_COLUMNS = {
+    "fullName": "full_name",
+    "email": "email",
+    "companyName": "company_name",
+    "title": "title",
+    "industry": "industry",
+    "companySize": "company_size",
+    "phone": "phone",
+}
+
+# Header guessing: the first pattern (in this order) that matches the folded,
+# lowercased, trimmed header gives its candidate field.
+GUESS_PATTERNS = (
+    ("email", r"\be-?mail\b|email|thu dien tu"),
+    ("companySize", r"size|employe|headcount|quy mo|nhan su|so nhan vien|so luong nv"),
+    ("phone", r"phone|mobile|\btel\b|dien thoai|\bsdt\b|\bs(o|dt)\b|so dien thoai|lien he"),
+    ("title", r"title|position|chuc (vu|danh)|\brole\b|job"),
+    ("industry", r"industry|nganh|sector|linh vuc|field"),
+    ("companyName", r"company|cong ty|\bcty\b|to chuc|organi|employer|doanh nghiep|firm"),
+    ("fullName", r"name|ho ten|ho va ten|\bten\b|full|contact|nguoi"),
+)
+
+
+def guess_field(header: F.Column) -> F.Column:
+    """Candidate lead field of one header: first matching pattern, or null."""
+    h = js_trim(F.lower(fold_diacritics(header)))
+    expr = F.lit(None).cast("string")
+    for field, pattern in reversed(GUESS_PATTERNS):
+        expr = F.when(h.rlike(pattern), F.lit(field)).otherwise(expr)
+    return expr
+
+
+def guess_mapping(headers: DataFrame, file_col: str = "upload_id") -> DataFrame:
+    """Guess the field of every header; the first header (by position) claiming a field wins it.
+
+    ``headers`` has one row per (file, position, header). A later header whose
+    candidate is already taken gets null: it does not fall through to its next
+    pattern. Works for any number of files at once.
+    """
+    cand = headers.withColumn("_cand", guess_field(F.col("header")))
+    w = Window.partitionBy(file_col, "_cand").orderBy("position")
+    return cand.withColumn(
+        "field", F.when(F.col("_cand").isNotNull() & (F.row_number().over(w) == 1), F.col("_cand"))
+    ).select(file_col, "position", "header", "field")
+
+
+def invert_mapping(batches: DataFrame) -> DataFrame:
+    """field -> header per batch, plus one reject row per batch whose mapping is unusable.
+
+    Entries mapped to null are ignored. A batch is rejected when its mapping is
+    null ('no_mapping'), holds a field outside the known list
+    ('unknown_field:<smallest such field>') or maps no known field
+    ('no_mapping'). When several headers map to one field the header that sorts
+    first by text wins. Accepted rows have a null ``rejected_reason``; reject
+    rows have null field and header.
+    """
+    entries = batches.select(
+        F.col("id").alias("batch_id"),
+        F.col("mapping").isNull().alias("_no_map"),
+        F.explode_outer("mapping").alias("header", "field"),
+    )
+    known = F.col("field").isin(*LEAD_FIELDS)
+    per_batch = entries.groupBy("batch_id").agg(
+        F.max("_no_map").alias("_no_map"),
+        F.min(F.when(F.col("field").isNotNull() & ~known, F.col("field"))).alias("_unknown"),
+        F.count_if(known).alias("_known"),
+    )
+    reason = (
+        F.when(F.col("_no_map"), F.lit("no_mapping"))
+        .when(F.col("_unknown").isNotNull(), F.concat(F.lit("unknown_field:"), F.col("_unknown")))
+        .when(F.col("_known") == 0, F.lit("no_mapping"))
+    )
+    verdict = per_batch.select("batch_id", reason.alias("rejected_reason"))
+    accepted = (
+        entries.filter(known)
+        .groupBy("batch_id", "field")
+        .agg(F.min("header").alias("header"))
+        .join(verdict.filter(F.col("rejected_reason").isNull()), "batch_id", "left_semi")
+        .withColumn("rejected_reason", F.lit(None).cast("string"))
+    )
+    rejected = verdict.filter(F.col("rejected_reason").isNotNull()).select(
+        "batch_id",
+        F.lit(None).cast("string").alias("field"),
+        F.lit(None).cast("string").alias("header"),
+        "rejected_reason",
+    )
+    return accepted.unionByName(rejected)
+
+
+def batch_headers(inverted: DataFrame) -> DataFrame:
+    """One row per accepted batch with the header of each lead field as columns (null if unmapped)."""
+    acc = inverted.filter(F.col("rejected_reason").isNull())
+    return acc.groupBy("batch_id").agg(
+        *[F.max(F.when(F.col("field") == f, F.col("header"))).alias(f"_h_{c}") for f, c in FIELD_COLUMNS.items()]
+    )
+
+
+def distinct_staged(staged: DataFrame) -> DataFrame:
+    """A row staged twice (same batch and row number, same raw) counts once."""
+    return staged.dropDuplicates(["batch_id", "row_number"])
+
+
+def apply_mapping(staged: DataFrame, inverted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project staged raw rows of accepted batches onto the seven lead fields.
+
+    Cell = raw value of the field's header, trimmed of all Unicode white space;
+    a missing header, missing key, null or blank cell gives null. ``keep`` names
+    extra staged columns to carry along (for example ``raw``).
+    """
+    headers = batch_headers(inverted)
+    rows = staged.join(headers, "batch_id")
+    rows = distinct_staged(rows)
+
+    def cell(col: str) -> F.Column:
+        h = F.col(f"_h_{col}")
+        return F.when(h.isNotNull(), blank_to_null(F.try_element_at(F.col("raw"), h)))
+
+    return rows.select(
+        "batch_id",
+        "row_number",
+        *[cell(c).alias(c) for c in FIELD_COLUMNS.values()],
+        *keep,
+    )
+
+
+def latest_templates(templates: DataFrame) -> DataFrame:
+    """Latest saved mapping per template name (names match exactly)."""
+    return templates.groupBy("name").agg(F.max_by("mapping", "created_at").alias("mapping"))
+
+
+def resolve_template_mappings(files: DataFrame, templates: DataFrame, guesses: DataFrame) -> DataFrame:
+    """Mapping entries of each file: its named template's latest mapping, else its guesses.
+
+    ``guesses`` is the output of :func:`guess_mapping`. One row per
+    (upload_id, header) with field and origin ('template' or 'guess').
+    """
+    tpl = latest_templates(templates)
+    named = files.select("upload_id", "template_name").join(
+        tpl, files["template_name"] == tpl["name"], "inner"
+    )
+    from_template = named.select(
+        "upload_id", F.explode("mapping").alias("header", "field")
+    ).withColumn("origin", F.lit("template"))
+    from_guess = (
+        guesses.filter(F.col("field").isNotNull())
+        .join(named.select("upload_id"), "upload_id", "left_anti")
+        .groupBy("upload_id", "header")
+        .agg(F.min_by("field", "position").alias("field"))
+        .withColumn("origin", F.lit("guess"))
+    )
+    return from_template.select("upload_id", "header", "field", "origin").unionByName(from_guess)

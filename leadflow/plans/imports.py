@@ -1,0 +1,243 @@
+"""Import jobs over a folder of lead-store tables.
+
+Each public function takes ``(spark, tables_dir)`` and returns a DataFrame; the
+heavy lifting lives in :mod:`leadflow.operators`. The shared chain is
+
+    import_rows --(batch mapping)--> mapped --> normalized --> validated
+                 --> kept per email --> upsert / no-email leads / provenance
+
+Only batches whose mapping is usable take part; a batch is promoted when it is
+not yet 'completed'.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadflow.functions.contact import normalize_email, parse_company_size
+from leadflow.functions.text import ellipsize, js_trim
+from leadflow.operators import mapping, promote, staging
+from leadflow.tables import Tables
+
+IMPORT_OUTPUT_COLUMNS = (
+    "id", "email", "email_normalized", "full_name", "company_name", "title", "industry",
+    "company_size", "phone", "status", "archived_at", "merged_into_id", "created_at",
+)
+
+
+def run_time(now: Column | None) -> Column:
+    return now if now is not None else F.current_timestamp()
+
+
+def validated_rows(import_rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Mapped, normalized and validated distinct staged rows of batches with a usable mapping."""
+    inverted = mapping.invert_mapping(batches)
+    mapped = mapping.apply_mapping(import_rows, inverted, keep=("raw",))
+    return staging.validate_rows(staging.normalize_rows(mapped))
+
+
+def batch_order(batches: DataFrame) -> DataFrame:
+    """Order key of each batch: (created_at, id); comparing structs needs no global ranking."""
+    return batches.select(F.col("id").alias("batch_id"), F.struct("created_at", "id").alias("_ord"))
+
+
+def importable_batches(batches: DataFrame) -> DataFrame:
+    """Batches the import job takes: not completed and with a usable mapping."""
+    inverted = mapping.invert_mapping(batches)
+    ok = inverted.filter(F.col("rejected_reason").isNull()).select("batch_id").distinct()
+    return batches.filter(F.col("status") != "completed").join(
+        ok.withColumnRenamed("batch_id", "id"), "id", "left_semi"
+    )
+
+
+@dataclass
+class Promotion:
+    """All frames of one import run, computed lazily from the same inputs."""
+
+    validated: DataFrame
+    kept: DataFrame
+    upserted: DataFrame
+    no_email: DataFrame
+    resolved: DataFrame
+    sources: DataFrame
+    counts: DataFrame
+    leads_after: DataFrame
+
+
+def promote_batches(leads: DataFrame, import_rows: DataFrame, batches: DataFrame,
+                    lead_sources: DataFrame, taken: DataFrame, now: Column) -> Promotion:
+    """Promote the rows of the ``taken`` batches, applied in (created_at, id) order."""
+    v = validated_rows(import_rows.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi"),
+                       taken)
+    order = batch_order(taken)
+    kept = promote.last_row_per_email(v)
+    incoming = promote.incoming_by_email(kept, order)
+    upserted = promote.upsert_leads(leads, incoming, now)
+    no_email = promote.no_email_leads(v, leads, now)
+    resolved = promote.resolve_lead_ids(v, upserted)
+    sources = promote.new_sources(v, resolved, batches, lead_sources, now)
+    counts = promote.batch_promote_counts(kept, order, leads, no_email)
+    untouched = promote.leads_with_email_key(leads).filter(F.col("email_normalized").isNull())
+    after = (
+        upserted.select(*promote.LEAD_COLUMNS)
+        .unionByName(untouched.select(*promote.LEAD_COLUMNS))
+        .unionByName(no_email.select(*promote.LEAD_COLUMNS))
+    )
+    return Promotion(v, kept, upserted, no_email, resolved, sources, counts, after)
+
+
+def promotion(spark: SparkSession, tables_dir: str, now: Column | None = None) -> Promotion:
+    t = Tables(spark, tables_dir)
+    batches = t.import_batches
+    return promote_batches(t.leads, t.import_rows, batches, t.lead_sources, importable_batches(batches),
+                           run_time(now))
+
+
+# ---------------------------------------------------------------- queries
+
+
+def inverted_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mapping.invert_mapping(Tables(spark, tables_dir).import_batches)
+
+
+def mapped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return mapping.apply_mapping(t.import_rows, mapping.invert_mapping(t.import_batches))
+
+
+def normalized_staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return validated_rows(t.import_rows, t.import_batches).select(*staging.NORMALIZED_COLUMNS)
+
+
+def normalized_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = mapped_rows(spark, tables_dir)
+    return m.select("batch_id", "row_number", "email", normalize_email(F.col("email")).alias("email_normalized"))
+
+
+def company_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = mapped_rows(spark, tables_dir)
+    return m.select(
+        "batch_id",
+        "row_number",
+        F.col("company_size").alias("company_size_text"),
+        parse_company_size(F.col("company_size")).alias("company_size"),
+    )
+
+
+def validation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return validated_rows(t.import_rows, t.import_batches).select(
+        "batch_id", "row_number", "error_code", "validation_error"
+    )
+
+
+def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return staging.batch_counts(validated_rows(t.import_rows, t.import_batches))
+
+
+def batch_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return staging.error_report(validated_rows(t.import_rows, t.import_batches)).select(
+        "batch_id", "row_number", "error_code"
+    )
+
+
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return staging.reject_rows(validated_rows(t.import_rows, t.import_batches))
+
+
+def trimmed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = staging.raw_entries(Tables(spark, tables_dir).import_rows)
+    return e.select("batch_id", "row_number", "header", js_trim(F.col("cell")).alias("trimmed"))
+
+
+def ellipsized_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = staging.raw_entries(Tables(spark, tables_dir).import_rows)
+    return e.select("batch_id", "row_number", "header", ellipsize(F.col("cell")).alias("short"))
+
+
+def kept_rows_per_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    kept = promote.last_row_per_email(validated_rows(t.import_rows, t.import_batches))
+    return kept.select(
+        "batch_id", "email_normalized", "row_number", "full_name", "company_name", "title",
+        "industry", "company_size", "phone",
+    )
+
+
+def first_pending_batch(batches: DataFrame) -> DataFrame:
+    """The earliest-created importable batch (ties: smaller id), as a one-row frame."""
+    return importable_batches(batches).orderBy("created_at", "id").limit(1)
+
+
+def fill_blank_upsert(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    """Upsert of the first pending batch alone; one row per lead with an email key."""
+    t = Tables(spark, tables_dir)
+    batches = t.import_batches
+    p = promote_batches(t.leads, t.import_rows, batches, t.lead_sources, first_pending_batch(batches),
+                        run_time(now))
+    return p.upserted.select(
+        "email_normalized", "email", "full_name", "company_name", "title", "industry",
+        "company_size", "phone", "status", "archived_at", "merged_into_id",
+    )
+
+
+def insert_update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return promotion(spark, tables_dir).counts
+
+
+def resolved_lead_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return promotion(spark, tables_dir).resolved
+
+
+def inserted_no_email_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return promotion(spark, tables_dir).no_email.select(
+        "batch_id", "row_number", "full_name", "company_name", "title", "industry",
+        "company_size", "phone", "status",
+    )
+
+
+def appended_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = promotion(spark, tables_dir)
+    cols = ("import_batch_id", "row_number", "lead_id", "source_type")
+    return t.lead_sources.select(*cols).unionByName(p.sources.select(*cols))
+
+
+def finalized_batches(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    """Status and counters of every batch after the import job."""
+    t = Tables(spark, tables_dir)
+    batches = t.import_batches
+    p = promotion(spark, tables_dir, now)
+    return finalize(batches, p)
+
+
+def finalize(batches: DataFrame, p: Promotion, now: Column | None = None) -> DataFrame:
+    verdict = mapping.invert_mapping(batches).groupBy("batch_id").agg(
+        F.max("rejected_reason").alias("rejected_reason")
+    )
+    counts = staging.batch_counts(p.validated).join(p.counts, "batch_id", "left")
+    b = batches.select(F.col("id").alias("batch_id"), "status", "started_at").join(verdict, "batch_id", "left")
+    b = b.join(counts, "batch_id", "left")
+    done = F.col("status") == "completed"
+    failed = F.col("rejected_reason").isNotNull()
+
+    def counter(c: str) -> Column:
+        return F.when(done | failed, F.lit(None).cast("long")).otherwise(F.coalesce(F.col(c), F.lit(0)).cast("long"))
+
+    return b.select(
+        "batch_id",
+        F.when(done, F.col("status")).when(failed, F.lit("failed")).otherwise(F.lit("completed")).alias("status"),
+        *[counter(c).alias(c) for c in ("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads")],
+    )
+
+
+def import_staged_batches(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    """The whole leads snapshot after importing every pending batch with a usable mapping."""
+    return promotion(spark, tables_dir, now).leads_after.select(*IMPORT_OUTPUT_COLUMNS)

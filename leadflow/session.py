@@ -1,0 +1,45 @@
+"""Spark session helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def build_session(app_name: str = "leadflow", master: str | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs expect: UTC, AQE with skew-join handling."""
+    b = SparkSession.builder.appName(app_name)
+    if master:
+        b = b.master(master)
+    b = (
+        b.config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.ui.enabled", "false")
+    )
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return b.getOrCreate()
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir, if any."""
+    d = spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+        return spark.sparkContext.getCheckpointDir()
+    return None
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    d = checkpoint_dir(spark)
+    if not d:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: iterative jobs cut their lineage with "
+            "reliable checkpoints and need a shared folder"
+        )
+    return d

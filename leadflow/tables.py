@@ -1,0 +1,28 @@
+"""Reading the lead-store tables from a folder of Parquet files (one file or folder per table)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+TABLES = (
+    "upload_files", "import_batches", "import_rows", "mapping_templates", "people_records",
+    "leads", "lead_sources", "dedupe_pairs", "review_actions", "lead_scores",
+    "model_replies", "scoring_configs",
+)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+class Tables:
+    """Lazy access to the tables of one folder: ``Tables(spark, d).leads``."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.dir = tables_dir
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        return read_table(self.spark, self.dir, name)
