@@ -1,0 +1,57 @@
+"""Generic DataFrame helpers used by several operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a frame holding at most one row to every row of ``df``.
+
+    The one-row side is broadcast (its size is bounded by construction) and
+    joined on a constant key, so ``df`` is not shuffled. With no row the added
+    columns are null.
+    """
+    key = "_one_row_key"
+    return df.withColumn(key, F.lit(1)).join(
+        F.broadcast(one_row.limit(1).withColumn(key, F.lit(1))), key, "left"
+    ).drop(key)
+
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position in the total order ``order`` without pulling rows into one task.
+
+    The frame is range-sorted across partitions; each row's position is the
+    number of rows in earlier partitions (from a per-partition count, one row
+    per partition, so its size is bounded by the partition count) plus its
+    place inside its own partition. The sorted frame is checkpointed so both
+    passes read the same partitioning. ``order`` must be a total order (end
+    with a unique key).
+    """
+    spark = SparkSession.getActiveSession()
+    tagged = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    tagged = checkpoint(tagged, spark)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_pid", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    pos = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    return tagged.join(F.broadcast(offsets), "_pid").withColumn(name, pos.cast("long")).drop(
+        "_pid", "_mid", "_first", "_offset"
+    )
+
+
+def checkpoint(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint in the session's checkpoint folder.
+
+    Reliable checkpoints survive the loss of executors (unlike local ones).
+    The folder is the one the cluster names in ``spark.checkpoint.dir``.
+    """
+    from leadflow.session import require_checkpoint_dir
+
+    require_checkpoint_dir(spark or SparkSession.getActiveSession())
+    return df.checkpoint(eager=True)

@@ -1,0 +1,97 @@
+"""Graph steps as iterative DataFrame joins: connected components and pointer chains.
+
+Both run a few rounds of joins until nothing changes. Each round's state is
+materialized with a reliable checkpoint (in the session's checkpoint folder)
+so the plan does not grow with the number of rounds and a lost executor only
+costs the current round. Per round, one count decides whether to go on.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadflow.operators.frames import checkpoint
+
+MAX_ROUNDS = 64
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node on an edge with the smallest node id of its component.
+
+    Min-label propagation with pointer jumping: each round a node takes the
+    smallest label among itself and its neighbours, then the label of its
+    label. The number of rounds grows with the log of the component diameter
+    in practice. Edge order and repeated edges do not change the result.
+    Returns (node, component).
+    """
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
+        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
+    )
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = checkpoint(both)
+    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
+    labels = checkpoint(labels)
+    for _ in range(MAX_ROUNDS):
+        spread = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
+        merged = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
+        jumped = merged.join(parent, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        )
+        jumped = checkpoint(jumped)
+        changed = (
+            jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).count()
+        )
+        labels = jumped
+        if changed == 0:
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError("connected components did not converge")
+
+
+def resolve_pointers(nodes: DataFrame, key: str = "id", pointer: str = "merged_into_id") -> DataFrame:
+    """Follow pointer chains to their end by pointer doubling.
+
+    For every node with a non-null pointer: ``final_id`` = the first node on
+    its chain whose pointer is null, ``hops`` = pointers followed. A chain that
+    reaches an unknown id or cycles gives null for both. A chain of length L
+    resolves in about log2(L) rounds. Returns (id, final_id, hops).
+    """
+    n = nodes.select(F.col(key).alias("id"), F.col(pointer).alias("ptr")).dropDuplicates(["id"])
+    n = checkpoint(n)
+    # state: open (to points at a node with its own pointer), done, or broken.
+    terminal = n.filter(F.col("ptr").isNull()).select(F.col("id").alias("to"), F.lit(True).alias("_term"))
+    known = n.select(F.col("id").alias("to"), F.lit(True).alias("_known"))
+    state = (
+        n.filter(F.col("ptr").isNotNull())
+        .select("id", F.col("ptr").alias("to"), F.lit(1).alias("hops"))
+        .join(terminal, "to", "left")
+        .join(known, "to", "left")
+        .select(
+            "id", "to", "hops",
+            F.when(F.col("_term"), F.lit("done")).when(F.col("_known").isNull(), F.lit("broken"))
+            .otherwise(F.lit("open")).alias("st"),
+        )
+    )
+    state = checkpoint(state)
+    total = state.count()
+    rounds = max(1, math.ceil(math.log2(total + 1)) + 2)
+    for _ in range(rounds):
+        if state.filter(F.col("st") == "open").limit(1).count() == 0:
+            break
+        nxt = state.select(F.col("id").alias("to"), F.col("to").alias("_to2"), F.col("hops").alias("_h2"),
+                           F.col("st").alias("_st2"))
+        stepped = state.join(nxt, "to", "left").select(
+            "id",
+            F.when(F.col("st") == "open", F.col("_to2")).otherwise(F.col("to")).alias("to"),
+            F.when(F.col("st") == "open", F.col("hops") + F.col("_h2")).otherwise(F.col("hops")).alias("hops"),
+            F.when(F.col("st") == "open", F.col("_st2")).otherwise(F.col("st")).alias("st"),
+        )
+        state = checkpoint(stepped)
+    return state.select(
+        "id",
+        F.when(F.col("st") == "done", F.col("to")).alias("final_id"),
+        F.when(F.col("st") == "done", F.col("hops")).cast("int").alias("hops"),
+    )

@@ -1,0 +1,278 @@
+"""Near-duplicate detection: an exact trigram set-similarity join and the pair table.
+
+Comparing every pair of leads is quadratic. Instead, each item keeps only a
+*prefix* of its trigram set: its grams ordered by ascending global frequency,
+the first ``n - ceil(t * n) + 1`` of them. Two sets with Jaccard similarity at
+least ``t`` always share a gram within their prefixes, so an equi-join on
+prefix grams finds every qualifying pair (no false negatives); candidates are
+then verified with the exact ratio. Rare grams come first, so prefixes avoid
+the frequent grams of common family names and the join stays selective. The
+trigram alphabet is [a-z0-9 ], so the gram-frequency table has at most 37^3
+rows and is broadcast with a proven size bound.
+
+For the lead scan, a pair must reach 0.55 on names *and* 0.20 on companies
+(the weakest bounds of both tiers), so each node keys on (name prefix gram,
+company prefix gram) combinations: a qualifying pair shares at least one such
+combination. This keeps a very common name from forming one huge join group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from leadflow.functions.hashing import pair_hash
+from leadflow.functions.text import normalize_company, normalize_person_name, sort_name_tokens
+from leadflow.functions.trigram import (
+    TIER1_NAME,
+    TIER2_COMPANY,
+    candidate_tier,
+    jaccard,
+    prefix_length,
+    trigrams,
+)
+from leadflow.operators.frames import attach_row
+from leadflow.operators.listing import active
+
+NAME_BOUND = TIER1_NAME        # lowest name bound of any tier
+COMPANY_BOUND = TIER2_COMPANY  # lowest company bound of any tier
+
+
+def lead_match_forms(leads: DataFrame) -> DataFrame:
+    """Active leads with sorted name and normalized company; leads missing either are dropped."""
+    return (
+        active(leads)
+        .select(
+            "id",
+            sort_name_tokens(normalize_person_name(F.col("full_name"))).alias("full_name_sorted"),
+            normalize_company(F.col("company_name")).alias("company_name_normalized"),
+        )
+        .filter(F.col("full_name_sorted").isNotNull() & F.col("company_name_normalized").isNotNull())
+    )
+
+
+def _gram_prefix(items: DataFrame, key: str, text: str, bound: tuple[int, int], tag: str) -> DataFrame:
+    """(key, prefix gram) rows plus the gram-set size ``_n_<tag>`` of each item."""
+    g = items.select(key, trigrams(F.col(text)).alias("_g")).filter(F.size("_g") > 0)
+    exploded = g.select(key, F.size("_g").alias("_n"), F.explode("_g").alias("_gram"))
+    freq = exploded.groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
+    ranked = exploded.join(F.broadcast(freq), "_gram")
+    per_item = ranked.groupBy(key, "_n").agg(
+        F.array_sort(F.collect_list(F.struct("_f", "_gram"))).alias("_sorted")
+    )
+    prefix = per_item.select(
+        key,
+        F.col("_n").alias(f"_n_{tag}"),
+        F.explode(F.slice("_sorted", 1, prefix_length(F.col("_n"), bound))).alias("_p"),
+    )
+    return prefix.select(key, f"_n_{tag}", F.col("_p._gram").alias(f"_gram_{tag}"))
+
+
+def _length_ok(na: Column, nb: Column, bound: tuple[int, int]) -> Column:
+    """Size filter implied by Jaccard >= t: t*|A| <= |B| <= |A|/t (integer form)."""
+    num, den = bound
+    return (nb * den >= na * num) & (nb * num <= na * den)
+
+
+def similar_text_pairs(texts: DataFrame, text: str = "text", bound: tuple[int, int] = NAME_BOUND) -> DataFrame:
+    """All pairs a < b of distinct texts with trigram similarity >= bound, exactly.
+
+    Returns (text_a, text_b, similarity).
+    """
+    distinct = texts.select(F.col(text).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
+    prefix = _gram_prefix(distinct, "_t", "_t", bound, "x")
+    a = prefix.select(F.col("_t").alias("_a"), F.col("_n_x").alias("_na"), F.col("_gram_x").alias("_gram"))
+    b = prefix.select(F.col("_t").alias("_b"), F.col("_n_x").alias("_nb"), F.col("_gram_x").alias("_gram"))
+    cand = (
+        a.join(b, "_gram")
+        .filter((F.col("_a") < F.col("_b")) & _length_ok(F.col("_na"), F.col("_nb"), bound))
+        .select("_a", "_b")
+        .distinct()
+    )
+    sim = jaccard(trigrams(F.col("_a")), trigrams(F.col("_b")))
+    num, den = bound
+    return (
+        cand.withColumn("similarity", sim)
+        .filter(F.col("similarity") * den >= F.lit(num) - 1e-9)
+        .select(F.col("_a").alias(f"{text}_a"), F.col("_b").alias(f"{text}_b"), "similarity")
+    )
+
+
+def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Pairs of distinct (name, company) nodes meeting a tier, with both similarities.
+
+    ``nodes`` has node_id, full_name_sorted, company_name_normalized. With
+    ``probe`` (a subset of node ids), only pairs holding at least one probe
+    node are built: the probe side is joined against the full key table, so
+    the work grows with the probe, not with the square of the table.
+    """
+    name_p = _gram_prefix(nodes, "node_id", "full_name_sorted", NAME_BOUND, "name")
+    comp_p = _gram_prefix(nodes, "node_id", "company_name_normalized", COMPANY_BOUND, "comp")
+    keys = name_p.join(comp_p, "node_id")
+    left = keys if probe is None else keys.join(probe.select("node_id"), "node_id", "left_semi")
+    a = left.select(
+        F.col("node_id").alias("_a"), F.col("_n_name").alias("_na"), F.col("_n_comp").alias("_ca"),
+        "_gram_name", "_gram_comp",
+    )
+    b = keys.select(
+        F.col("node_id").alias("_b"), F.col("_n_name").alias("_nb"), F.col("_n_comp").alias("_cb"),
+        "_gram_name", "_gram_comp",
+    )
+    order_ok = (F.col("_a") < F.col("_b")) if probe is None else (F.col("_a") != F.col("_b"))
+    cand = (
+        a.join(b, ["_gram_name", "_gram_comp"])
+        .filter(
+            order_ok
+            & _length_ok(F.col("_na"), F.col("_nb"), NAME_BOUND)
+            & _length_ok(F.col("_ca"), F.col("_cb"), COMPANY_BOUND)
+        )
+        .select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"))
+        .distinct()
+    )
+    na = nodes.select(F.col("node_id").alias("_a"), F.col("full_name_sorted").alias("_name_a"),
+                      F.col("company_name_normalized").alias("_comp_a"))
+    nb = nodes.select(F.col("node_id").alias("_b"), F.col("full_name_sorted").alias("_name_b"),
+                      F.col("company_name_normalized").alias("_comp_b"))
+    scored = cand.join(na, "_a").join(nb, "_b").select(
+        F.col("_a").alias("node_a"),
+        F.col("_b").alias("node_b"),
+        jaccard(trigrams(F.col("_name_a")), trigrams(F.col("_name_b"))).alias("name_similarity"),
+        jaccard(trigrams(F.col("_comp_a")), trigrams(F.col("_comp_b"))).alias("company_similarity"),
+    )
+    return scored.withColumn("tier", candidate_tier(F.col("name_similarity"), F.col("company_similarity"))).filter(
+        F.col("tier").isNotNull()
+    )
+
+
+def scan_pairs(leads: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+    """Candidate pairs of active leads (lead_a_id < lead_b_id) with similarities and tier.
+
+    Works on distinct (name, company) nodes and expands to leads at the end;
+    leads of one node pair with each other (similarity 1, tier 1). With
+    ``scope`` (a frame with a lead_id column), only pairs holding at least one
+    scoped lead are returned, and only nodes of scoped leads are probed.
+    """
+    forms = lead_match_forms(leads)
+    node_id = F.sha2(F.concat_ws("\u0001", "full_name_sorted", "company_name_normalized"), 256)
+    forms = forms.withColumn("node_id", node_id)
+    nodes = forms.select("node_id", "full_name_sorted", "company_name_normalized").distinct()
+    members = forms.select("node_id", "id")
+    scoped_ids = None
+    probe = None
+    if scope is not None:
+        scoped_ids = scope.select(F.col("lead_id").alias("id")).distinct()
+        probe = members.join(scoped_ids, "id", "left_semi").select("node_id").distinct()
+    np_ = node_pairs(nodes, probe)
+    ma = members.select(F.col("node_id").alias("node_a"), F.col("id").alias("_ida"))
+    mb = members.select(F.col("node_id").alias("node_b"), F.col("id").alias("_idb"))
+    cross = np_.join(ma, "node_a").join(mb, "node_b").select(
+        F.least("_ida", "_idb").alias("lead_a_id"),
+        F.greatest("_ida", "_idb").alias("lead_b_id"),
+        "name_similarity", "company_similarity", "tier",
+    )
+    same_nodes = members if probe is None else members.join(probe, "node_id", "left_semi")
+    same = (
+        same_nodes.alias("x")
+        .join(same_nodes.alias("y"), "node_id")
+        .filter(F.col("x.id") < F.col("y.id"))
+        .select(
+            F.col("x.id").alias("lead_a_id"),
+            F.col("y.id").alias("lead_b_id"),
+            F.lit(1.0).alias("name_similarity"),
+            F.lit(1.0).alias("company_similarity"),
+            F.lit(1).alias("tier"),
+        )
+    )
+    pairs = cross.unionByName(same)
+    if scoped_ids is not None:
+        s = scoped_ids.select(F.col("id").alias("_sid"), F.lit(True).alias("_in"))
+        sa = s.select(F.col("_sid").alias("lead_a_id"), F.col("_in").alias("_in_a"))
+        sb = s.select(F.col("_sid").alias("lead_b_id"), F.col("_in").alias("_in_b"))
+        pairs = (
+            pairs.join(sa, "lead_a_id", "left").join(sb, "lead_b_id", "left")
+            .filter(F.col("_in_a").isNotNull() | F.col("_in_b").isNotNull())
+            .drop("_in_a", "_in_b")
+        )
+    return pairs.select("lead_a_id", "lead_b_id", "name_similarity", "company_similarity", "tier")
+
+
+def new_pairs(found: DataFrame, existing: DataFrame) -> DataFrame:
+    """Found pairs whose hash is on no existing row (any decision), as pending rows."""
+    known = existing.select(pair_hash(F.col("lead_a_id"), F.col("lead_b_id")).alias("pair_hash")).distinct()
+    return (
+        found.withColumn("pair_hash", pair_hash(F.col("lead_a_id"), F.col("lead_b_id")))
+        .join(known, "pair_hash", "left_anti")
+        .withColumn("decision", F.lit("pending"))
+    )
+
+
+def append_pairs(found: DataFrame, existing: DataFrame) -> DataFrame:
+    """The pair table after adding unseen pairs as pending; ``added`` marks new rows."""
+    old = existing.dropDuplicates().select(
+        pair_hash(F.col("lead_a_id"), F.col("lead_b_id")).alias("pair_hash"),
+        "lead_a_id", "lead_b_id", "decision", F.lit(0).alias("added"),
+    )
+    fresh = new_pairs(found, existing).select("pair_hash", "lead_a_id", "lead_b_id", "decision",
+                                              F.lit(1).alias("added"))
+    return old.unionByName(fresh)
+
+
+def stored_pair_similarities(pairs: DataFrame, leads: DataFrame) -> DataFrame:
+    """Name and company similarity of every distinct stored pair whose two leads exist."""
+    forms = leads.select(
+        "id",
+        sort_name_tokens(normalize_person_name(F.col("full_name"))).alias("_name"),
+        normalize_company(F.col("company_name")).alias("_comp"),
+    )
+    fa = forms.select(F.col("id").alias("lead_a_id"), F.col("_name").alias("_na"), F.col("_comp").alias("_ca"))
+    fb = forms.select(F.col("id").alias("lead_b_id"), F.col("_name").alias("_nb"), F.col("_comp").alias("_cb"))
+    p = pairs.select("lead_a_id", "lead_b_id").distinct().join(fa, "lead_a_id").join(fb, "lead_b_id")
+    return p.select(
+        "lead_a_id",
+        "lead_b_id",
+        jaccard(trigrams(F.col("_na")), trigrams(F.col("_nb"))).alias("name_similarity"),
+        jaccard(trigrams(F.col("_ca")), trigrams(F.col("_cb"))).alias("company_similarity"),
+    )
+
+
+def review_queue(pairs: DataFrame, leads: DataFrame, sources: DataFrame, scores_side: DataFrame,
+                 decision: str = "pending", page_no: int = 1, size: int = 20) -> DataFrame:
+    """One page of pairs in a decision state with both leads, source counts and scores, newest first.
+
+    The page (at most 50 rows) is cut first; the follow-up joins only touch
+    the page's lead ids. ``total`` counts all qualifying pairs.
+    """
+    size = max(1, min(size, 50))
+    p = pairs.dropDuplicates(["id"]).filter(F.col("decision") == decision)
+    if decision == "pending":
+        act = active(leads).select("id")
+        p = p.join(act.withColumnRenamed("id", "lead_a_id"), "lead_a_id", "left_semi").join(
+            act.withColumnRenamed("id", "lead_b_id"), "lead_b_id", "left_semi")
+    order = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
+    top = p.orderBy(*order).limit(page_no * size)
+    pg = top.withColumn("_pos", F.row_number().over(Window.orderBy(*order))).filter(
+        F.col("_pos") > (page_no - 1) * size)
+    ids = pg.select(F.col("lead_a_id").alias("lead_id")).unionByName(pg.select(F.col("lead_b_id").alias("lead_id")))
+    ids = ids.distinct()
+    src = sources.join(F.broadcast(ids), "lead_id", "left_semi").groupBy("lead_id").agg(
+        F.count(F.lit(1)).alias("_sources"))
+    names = leads.select(F.col("id").alias("lead_id"), "full_name").join(F.broadcast(ids), "lead_id", "left_semi")
+    sc = scores_side.join(F.broadcast(ids), "lead_id", "left_semi")
+    info = names.join(src, "lead_id", "left").join(sc, "lead_id", "left")
+
+    def side(prefix: str) -> DataFrame:
+        return info.select(
+            F.col("lead_id").alias(f"lead_{prefix}_id"),
+            F.col("full_name").alias(f"{prefix}_full_name"),
+            F.coalesce(F.col("_sources"), F.lit(0)).cast("long").alias(f"{prefix}_sources"),
+            F.col("rule_score").alias(f"{prefix}_rule_score"),
+            F.col("ai_score").alias(f"{prefix}_ai_score"),
+        )
+
+    total = p.agg(F.count(F.lit(1)).alias("total"))
+    out = pg.join(side("a"), "lead_a_id", "left").join(side("b"), "lead_b_id", "left")
+    out = attach_row(out, total)
+    return out.select(
+        "id", "lead_a_id", "lead_b_id", "a_full_name", "b_full_name", "a_sources", "b_sources",
+        "a_rule_score", "b_rule_score", "a_ai_score", "b_ai_score", "total",
+    )

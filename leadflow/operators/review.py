@@ -1,0 +1,240 @@
+"""Reviewer requests applied in bulk: pair decisions, merges and lead status changes.
+
+Requests arrive as a table. They are validated set-wise (unknown pair, decided
+pair, kept lead outside the pair, repeated request) and applied as joins on
+the lead and pair snapshots, producing new snapshots plus audit rows.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadflow.operators.audit import audit_rows
+from leadflow.operators.graph import resolve_pointers
+from leadflow.operators.listing import STATUS_ORDER, active
+
+PAIR_ACTIONS = ("merge", "not_duplicate")
+
+
+def pair_requests(actions: DataFrame) -> DataFrame:
+    """Merge and not-duplicate requests, one per action id."""
+    return actions.filter(F.col("action").isin(*PAIR_ACTIONS)).dropDuplicates(["action_id"])
+
+
+def reject_decisions(actions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair request with its reject reason (null when acceptable).
+
+    First that applies: unknown pair -> 'not_found'; pair not pending ->
+    'already_decided'; merge keeping a lead outside the pair ->
+    'kept_not_in_pair'; an earlier request (requested_at, then action_id) on
+    the same pair -> 'already_decided'.
+    """
+    req = pair_requests(actions)
+    p = pairs.dropDuplicates(["id"]).select(
+        F.col("id").alias("pair_id"), "lead_a_id", "lead_b_id", F.col("decision").alias("_pair_decision")
+    )
+    first = req.groupBy("pair_id").agg(F.min(F.struct("requested_at", "action_id")).alias("_first"))
+    j = req.join(p, "pair_id", "left").join(first, "pair_id", "left")
+    kept_ok = F.col("kept_lead_id").isNotNull() & (
+        (F.col("kept_lead_id") == F.col("lead_a_id")) | (F.col("kept_lead_id") == F.col("lead_b_id"))
+    )
+    is_first = F.col("_first.action_id") == F.col("action_id")
+    reason = (
+        F.when(F.col("lead_a_id").isNull(), F.lit("not_found"))
+        .when(F.col("_pair_decision") != "pending", F.lit("already_decided"))
+        .when((F.col("action") == "merge") & ~kept_ok, F.lit("kept_not_in_pair"))
+        .when(~is_first, F.lit("already_decided"))
+    )
+    return j.select(
+        "action_id", "pair_id", reason.alias("reason"), "action", "kept_lead_id", "requested_at",
+        "lead_a_id", "lead_b_id",
+    )
+
+
+def accepted_merges(checked: DataFrame) -> DataFrame:
+    """Accepted merge requests with their losing lead."""
+    m = checked.filter(F.col("reason").isNull() & (F.col("action") == "merge"))
+    loser = F.when(F.col("kept_lead_id") == F.col("lead_a_id"), F.col("lead_b_id")).otherwise(F.col("lead_a_id"))
+    return m.withColumn("loser_id", loser)
+
+
+def auto_resolved(merges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pending pairs holding a merge loser become not_duplicate, credited to the earliest such merge.
+
+    The merged pairs themselves are excluded. Returns (id, resolved_by, decision).
+    """
+    pending = pairs.dropDuplicates(["id"]).filter(F.col("decision") == "pending").join(
+        merges.select(F.col("pair_id").alias("id")), "id", "left_anti"
+    )
+    losers = merges.select("loser_id", F.struct("requested_at", "action_id").alias("_m"))
+    on_a = pending.join(losers.withColumnRenamed("loser_id", "lead_a_id"), "lead_a_id")
+    on_b = pending.join(losers.withColumnRenamed("loser_id", "lead_b_id"), "lead_b_id")
+    hits = on_a.select("id", "_m").unionByName(on_b.select("id", "_m"))
+    return hits.groupBy("id").agg(F.min("_m").alias("_m")).select(
+        "id", F.col("_m.action_id").alias("resolved_by"), F.lit("not_duplicate").alias("decision")
+    )
+
+
+def forward_pointers(leads: DataFrame) -> DataFrame:
+    """(id, final_id, hops) for every lead with a merge pointer; null for cycles and dangling ids."""
+    return resolve_pointers(leads, "id", "merged_into_id")
+
+
+def repoint_sources(sources: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Provenance rows moved to the lead at the end of their lead's merge chain."""
+    p = pointers.select(F.col("id").alias("lead_id"), "final_id")
+    return sources.join(p, "lead_id", "left").withColumn(
+        "lead_id_after", F.coalesce(F.col("final_id"), F.col("lead_id"))
+    ).drop("final_id")
+
+
+@dataclass
+class ReviewResult:
+    checked: DataFrame
+    pairs: DataFrame
+    leads: DataFrame
+    sources: DataFrame
+    audit: DataFrame
+
+
+def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame, sources: DataFrame,
+                         now: Column) -> ReviewResult:
+    """Apply accepted merge and not-duplicate requests in request order.
+
+    A request on a pair that an earlier accepted merge auto-resolved (the pair
+    holds that merge's loser) is rejected as already decided, as it would be
+    when requests are applied one at a time. Losers are archived and point at
+    the kept lead; every pointer chain is then resolved to its active end, so
+    leads merged earlier into a loser follow it; provenance moves with it;
+    other pending pairs of a loser become not_duplicate.
+    """
+    checked = reject_decisions(actions, pairs)
+    merges0 = accepted_merges(checked)
+    # requests overtaken by an earlier merge of one of their pair's leads
+    losers = merges0.select(F.col("loser_id"), F.struct("requested_at", "action_id").alias("_m"))
+    acc = checked.filter(F.col("reason").isNull()).withColumn("_me", F.struct("requested_at", "action_id"))
+    la = acc.join(losers.withColumnRenamed("loser_id", "lead_a_id"), "lead_a_id").filter(F.col("_m") < F.col("_me"))
+    lb = acc.join(losers.withColumnRenamed("loser_id", "lead_b_id"), "lead_b_id").filter(F.col("_m") < F.col("_me"))
+    overtaken = la.select("action_id").unionByName(lb.select("action_id")).distinct()
+    checked = checked.join(overtaken.withColumn("_over", F.lit(True)), "action_id", "left").withColumn(
+        "reason", F.when(F.col("_over") & F.col("reason").isNull(), F.lit("already_decided")).otherwise(F.col("reason"))
+    ).drop("_over")
+    merges = accepted_merges(checked)
+    nots = checked.filter(F.col("reason").isNull() & (F.col("action") == "not_duplicate"))
+    auto = auto_resolved(merges, pairs).join(merges.select(F.col("pair_id").alias("id")), "id", "left_anti")
+    auto = auto.join(nots.select(F.col("pair_id").alias("id")), "id", "left_anti")
+
+    decided = (
+        merges.select(F.col("pair_id").alias("id"), F.lit("merged").alias("_d"), F.col("kept_lead_id").alias("_k"),
+                      F.col("requested_at").alias("_t"))
+        .unionByName(nots.select(F.col("pair_id").alias("id"), F.lit("not_duplicate").alias("_d"),
+                                 F.lit(None).cast("string").alias("_k"), F.col("requested_at").alias("_t")))
+        .unionByName(auto.select("id", F.lit("not_duplicate").alias("_d"), F.lit(None).cast("string").alias("_k"),
+                                 now.alias("_t")))
+    )
+    new_pairs = pairs.dropDuplicates(["id"]).join(decided, "id", "left").select(
+        "id", "lead_a_id", "lead_b_id",
+        F.coalesce(F.col("_d"), F.col("decision")).alias("decision"),
+        F.when(F.col("_d").isNotNull(), F.col("_k")).otherwise(F.col("kept_lead_id")).alias("kept_lead_id"),
+        F.coalesce(F.col("_t"), F.col("decided_at")).alias("decided_at"),
+        "created_at",
+    )
+
+    lost = merges.groupBy("loser_id").agg(F.min_by("kept_lead_id", F.struct("requested_at", "action_id")).alias("_k"),
+                                           F.min("requested_at").alias("_t"))
+    stepped = leads.join(lost.withColumnRenamed("loser_id", "id"), "id", "left").select(
+        *[c for c in leads.columns if c not in ("archived_at", "merged_into_id", "updated_at")],
+        F.coalesce(F.col("archived_at"), F.col("_t")).alias("archived_at"),
+        F.coalesce(F.col("_k"), F.col("merged_into_id")).alias("merged_into_id"),
+        F.when(F.col("_k").isNotNull(), now).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+    pointers = forward_pointers(stepped)
+    new_leads = stepped.join(pointers.select("id", "final_id"), "id", "left").withColumn(
+        "merged_into_id", F.coalesce(F.col("final_id"), F.col("merged_into_id"))
+    ).drop("final_id").select(*leads.columns)
+    new_sources = repoint_sources(sources, pointers).withColumn("lead_id", F.col("lead_id_after")).drop(
+        "lead_id_after").select(*sources.columns)
+
+    merged_audit = merges.select(
+        F.lit("lead").alias("entity"), F.col("loser_id").alias("entity_id"), F.lit("dedupe.merged").alias("action"),
+        F.to_json(F.struct(F.col("pair_id").alias("pairId"), F.col("kept_lead_id").alias("keptLeadId"),
+                           F.col("loser_id").alias("archivedLeadId"))).alias("payload"),
+        F.col("requested_at").alias("created_at"),
+    )
+    not_audit = audit_rows(nots, "dedupe_pair", "pair_id", "dedupe.not_duplicate",
+                           F.struct(F.col("action_id").alias("actionId")), F.col("requested_at"))
+    auto_audit = auto.groupBy("resolved_by").agg(F.array_sort(F.collect_list("id")).alias("pairIds")).select(
+        F.lit("dedupe_pair").alias("entity"), F.col("resolved_by").alias("entity_id"),
+        F.lit("dedupe.auto_not_duplicate").alias("action"),
+        F.to_json(F.struct("pairIds")).alias("payload"), now.alias("created_at"),
+    )
+    audit = merged_audit.unionByName(not_audit).unionByName(auto_audit)
+    return ReviewResult(checked, new_pairs, new_leads, new_sources, audit)
+
+
+# ---------------------------------------------------------------- lead status
+
+
+def status_requests(actions: DataFrame) -> DataFrame:
+    return actions.filter(F.col("action") == "status").dropDuplicates(["action_id"])
+
+
+@dataclass
+class StatusResult:
+    outcomes: DataFrame
+    leads: DataFrame
+    audit: DataFrame
+
+
+def apply_status_changes(actions: DataFrame, leads: DataFrame, now: Column) -> StatusResult:
+    """Apply status requests: per lead the latest acceptable request wins.
+
+    'invalid_status' for a value outside the five statuses (case counts);
+    'not_found' for an unknown or archived lead; among accepted requests of a
+    lead the latest (requested_at, then action_id) is 'applied', the others
+    'superseded'. Any status may follow any other.
+    """
+    req = status_requests(actions)
+    lead_state = leads.dropDuplicates(["id"]).select(
+        F.col("id").alias("lead_id"), F.col("status").alias("_old"), F.col("archived_at").isNull().alias("_active")
+    )
+    j = req.join(lead_state, "lead_id", "left")
+    base = (
+        F.when(~F.coalesce(F.col("new_status").isin(*STATUS_ORDER), F.lit(False)), F.lit("invalid_status"))
+        .when(~F.coalesce(F.col("_active"), F.lit(False)), F.lit("not_found"))
+    )
+    j = j.withColumn("_base", base)
+    winners = j.filter(F.col("_base").isNull()).groupBy("lead_id").agg(
+        F.max(F.struct("requested_at", "action_id")).alias("_w"),
+        F.max_by("new_status", F.struct("requested_at", "action_id")).alias("_new"),
+    )
+    j = j.join(winners, "lead_id", "left")
+    outcome = F.coalesce(
+        F.col("_base"),
+        F.when(F.col("_w.action_id") == F.col("action_id"), F.lit("applied")).otherwise(F.lit("superseded")),
+    )
+    outcomes = j.select(
+        "action_id", "lead_id", outcome.alias("outcome"),
+        F.coalesce(F.col("_new"), F.col("_old")).alias("status_after"),
+        F.col("_old").alias("status_before"), "new_status", "requested_at",
+    )
+    applied = outcomes.filter(F.col("outcome") == "applied")
+    new_leads = leads.join(
+        applied.select(F.col("lead_id").alias("id"), F.col("new_status").alias("_ns")), "id", "left"
+    ).select(
+        *[c for c in leads.columns if c not in ("status", "updated_at")],
+        F.coalesce(F.col("_ns"), F.col("status")).alias("status"),
+        F.when(F.col("_ns").isNotNull(), now).otherwise(F.col("updated_at")).alias("updated_at"),
+    ).select(*leads.columns)
+    audit = audit_rows(
+        applied, "lead", "lead_id", "lead.status_changed",
+        F.struct(F.col("status_before").alias("from"), F.col("new_status").alias("to")), F.col("requested_at"),
+    )
+    return StatusResult(outcomes, new_leads, audit)
+
+
+def active_ids(leads: DataFrame) -> DataFrame:
+    return active(leads).select("id")

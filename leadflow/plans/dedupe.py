@@ -1,0 +1,183 @@
+"""Near-duplicate and review jobs over a folder of lead-store tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadflow.functions.hashing import pair_hash
+from leadflow.functions.text import normalize_person_name, sort_name_tokens
+from leadflow.functions.trigram import candidate_tier, jaccard, trigrams
+from leadflow.operators import graph, pairs, review
+from leadflow.operators.audit import last_event
+from leadflow.operators.listing import active, scores_side_by_side
+from leadflow.plans.common import run_time
+from leadflow.tables import Tables
+
+
+def pair_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = Tables(spark, tables_dir).dedupe_pairs
+    return p.select("id", pair_hash(F.col("lead_a_id"), F.col("lead_b_id")).alias("pair_hash"))
+
+
+def stored_pair_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pairs.stored_pair_similarities(t.dedupe_pairs, t.leads)
+
+
+def stored_pair_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = stored_pair_similarity(spark, tables_dir)
+    return s.select("lead_a_id", "lead_b_id",
+                    candidate_tier(F.col("name_similarity"), F.col("company_similarity")).alias("tier"))
+
+
+def active_sorted_names(leads: DataFrame) -> DataFrame:
+    return active(leads).select(
+        sort_name_tokens(normalize_person_name(F.col("full_name"))).alias("name")
+    ).filter(F.col("name").isNotNull())
+
+
+def similar_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of distinct active sorted names with trigram similarity >= 0.55, exactly."""
+    names = active_sorted_names(Tables(spark, tables_dir).leads)
+    return pairs.similar_text_pairs(names, "name")
+
+
+def approx_similar_names(spark: SparkSession, tables_dir: str, tables: int = 12, seed: int = 7) -> DataFrame:
+    """Near-duplicate name pairs by MinHash LSH over trigram sets, verified exactly.
+
+    Locality-sensitive hashing finds most pairs at a fraction of the join work;
+    every returned pair is checked with its exact similarity, so there are no
+    false pairs, and recall grows with the number of hash tables.
+    """
+    from pyspark.ml.feature import HashingTF, MinHashLSH
+
+    names = active_sorted_names(Tables(spark, tables_dir).leads).distinct()
+    grams = names.withColumn("grams", trigrams(F.col("name")))
+    tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 18, binary=True)
+    feats = tf.transform(grams)
+    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=seed).fit(feats)
+    joined = model.approxSimilarityJoin(feats, feats, 0.45, distCol="_dist")
+    cand = joined.select(F.col("datasetA.name").alias("name_a"), F.col("datasetB.name").alias("name_b")).filter(
+        F.col("name_a") < F.col("name_b")).distinct()
+    sim = jaccard(trigrams(F.col("name_a")), trigrams(F.col("name_b")))
+    return cand.withColumn("similarity", sim).filter(F.col("similarity") >= 0.55 - 1e-9)
+
+
+def found_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.scan_pairs(Tables(spark, tables_dir).leads)
+
+
+def scan_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New candidate pairs of active leads, not yet in the pair table, as pending."""
+    t = Tables(spark, tables_dir)
+    found = pairs.scan_pairs(t.leads)
+    return pairs.new_pairs(found, t.dedupe_pairs).select(
+        "pair_hash", "lead_a_id", "lead_b_id", "name_similarity", "company_similarity", "tier", "decision"
+    )
+
+
+def busiest_batch(sources: DataFrame) -> DataFrame:
+    """The batch with the most provenance rows (ties: smallest id), as a one-row frame."""
+    return (
+        sources.groupBy("import_batch_id").agg(F.count(F.lit(1)).alias("_n"))
+        .orderBy(F.col("_n").desc(), F.col("import_batch_id").asc())
+        .limit(1)
+        .select("import_batch_id")
+    )
+
+
+def batch_scoped_pairs(spark: SparkSession, tables_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Candidate pairs touching the leads of one batch (default: the batch with most provenance rows)."""
+    t = Tables(spark, tables_dir)
+    src = t.lead_sources
+    batch = (
+        busiest_batch(src) if batch_id is None
+        else spark.createDataFrame([(batch_id,)], "import_batch_id string")
+    )
+    scope = src.join(F.broadcast(batch), "import_batch_id", "left_semi").select("lead_id")
+    return pairs.scan_pairs(t.leads, scope)
+
+
+def insert_new_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pairs.append_pairs(pairs.scan_pairs(t.leads), t.dedupe_pairs)
+
+
+def review_queue(spark: SparkSession, tables_dir: str, decision: str = "pending", page_no: int = 1,
+                 size: int = 20) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pairs.review_queue(t.dedupe_pairs, t.leads, t.lead_sources, scores_side_by_side(t.lead_scores),
+                              decision, page_no, size)
+
+
+def merge_forward_pointers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review.forward_pointers(Tables(spark, tables_dir).leads)
+
+
+def repoint_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return review.repoint_sources(t.lead_sources, review.forward_pointers(t.leads)).select(
+        "id", "lead_id", "lead_id_after")
+
+
+def reject_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return review.reject_decisions(t.review_actions, t.dedupe_pairs).select("action_id", "pair_id", "reason")
+
+
+def auto_resolve_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    checked = review.reject_decisions(t.review_actions, t.dedupe_pairs)
+    return review.auto_resolved(review.accepted_merges(checked), t.dedupe_pairs)
+
+
+def apply_review_actions(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    """The pair table after applying reviewer merge and not-duplicate requests."""
+    t = Tables(spark, tables_dir)
+    r = review.apply_pair_decisions(t.review_actions, t.dedupe_pairs, t.leads, t.lead_sources, run_time(now))
+    return r.pairs
+
+
+def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads linked by pending pairs of active leads, grouped into components named by their smallest id."""
+    t = Tables(spark, tables_dir)
+    act = active(t.leads).select("id")
+    edges = (
+        t.dedupe_pairs.filter(F.col("decision") == "pending")
+        .join(act.withColumnRenamed("id", "lead_a_id"), "lead_a_id", "left_semi")
+        .join(act.withColumnRenamed("id", "lead_b_id"), "lead_b_id", "left_semi")
+        .select(F.col("lead_a_id").alias("src"), F.col("lead_b_id").alias("dst"))
+    )
+    comp = graph.connected_components(edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("lead_id"), F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def pair_precision_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged share of decided pairs, per candidate tier (0 when the pair meets no tier)."""
+    t = Tables(spark, tables_dir)
+    decided = t.dedupe_pairs.dropDuplicates().filter(F.col("decision").isin("merged", "not_duplicate"))
+    sims = pairs.stored_pair_similarities(decided, t.leads)
+    tiers = sims.select("lead_a_id", "lead_b_id", F.coalesce(
+        candidate_tier(F.col("name_similarity"), F.col("company_similarity")), F.lit(0)).alias("tier"))
+    d = decided.join(tiers, ["lead_a_id", "lead_b_id"])
+    return d.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("decided"), F.count_if(F.col("decision") == "merged").alias("merged")
+    ).withColumn("precision", F.col("merged") / F.col("decided"))
+
+
+def status_changes(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    r = review.apply_status_changes(t.review_actions, t.leads, run_time(now))
+    return r.outcomes.select("action_id", "lead_id", "outcome", "status_after")
+
+
+def last_status_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest lead.status_changed event per lead, read back from the audit rows of the status job."""
+    t = Tables(spark, tables_dir)
+    r = review.apply_status_changes(t.review_actions, t.leads, F.current_timestamp())
+    ev = last_event(r.audit, "lead.status_changed", "to")
+    return ev.select(F.col("entity_id").alias("lead_id"), "created_at", F.col("to").alias("to_status"))
+

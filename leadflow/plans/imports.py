@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.contact import normalize_email, parse_company_size
 from leadflow.functions.text import ellipsize, js_trim
 from leadflow.operators import mapping, promote, staging
+from leadflow.plans.common import run_time
 from leadflow.tables import Tables
 
 IMPORT_OUTPUT_COLUMNS = (
@@ -28,10 +29,6 @@ IMPORT_OUTPUT_COLUMNS = (
 )
 
 
-def run_time(now: Column | None) -> Column:
-    return now if now is not None else F.current_timestamp()
-
-
 def validated_rows(import_rows: DataFrame, batches: DataFrame) -> DataFrame:
     """Mapped, normalized and validated distinct staged rows of batches with a usable mapping."""
     inverted = mapping.invert_mapping(batches)

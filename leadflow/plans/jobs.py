@@ -1,0 +1,188 @@
+"""The durable import job: every step writes to a state folder and can be re-run.
+
+State layout (all Parquet, nothing is ever deleted or overwritten):
+
+    <state>/leads/v=<n>/            leads snapshots; the highest complete version is current
+    <state>/lead_sources/           provenance rows, appended once per (batch, row)
+    <state>/staging/                normalized staging rows per batch
+    <state>/rejects/                invalid rows with their reason
+    <state>/batches/v=<n>/          batch bookkeeping snapshots
+    <state>/audit/                  audit rows
+    <state>/dedupe_pairs/           candidate pairs appended by the batch-scoped scan
+
+A version directory is complete when its ``_SUCCESS`` marker exists, which
+Spark writes last. A run stopped at any point leaves either a complete
+version or an incomplete one that readers ignore; the next run starts from
+the latest complete state, and because ids are hashes and appends are
+anti-joins, it writes the same rows an uninterrupted run would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from leadflow.functions.hashing import uuid_from_text
+from leadflow.operators import mapping, pairs, staging
+from leadflow.operators.audit import audit_rows
+from leadflow.operators.frames import attach_row
+from leadflow.plans.common import run_time
+from leadflow.plans.files import run_folder
+from leadflow.plans.imports import finalize, importable_batches, promote_batches
+from leadflow.tables import Tables
+
+STEPS = ("staging", "rejects", "leads", "sources", "batches", "audit", "pairs")
+
+
+class StoppedAfter(Exception):
+    """Raised when a run is asked to stop after a given step (to exercise restarts)."""
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def _latest(spark: SparkSession, path: str, fallback: DataFrame) -> tuple[DataFrame, int]:
+    v = _versions(spark, path)
+    if not v:
+        return fallback, 0
+    return spark.read.parquet(f"{path}/v={v[-1]}"), v[-1]
+
+
+def _read_or(spark: SparkSession, path: str, fallback: DataFrame) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return fallback
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
+    existing = _read_or(spark, path, rows.limit(0)).select(*keys)
+    rows.join(existing, keys, "left_anti").write.mode("append").parquet(path)
+
+
+def run_import(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None,
+               stop_after: str | None = None) -> None:
+    """Import every pending batch with a usable mapping into the state folder."""
+    t = Tables(spark, tables_dir)
+    ts = run_time(now)
+    leads, version = _latest(spark, f"{state_dir}/leads", t.leads)
+    sources = _read_or(spark, f"{state_dir}/lead_sources", t.lead_sources.limit(0)).unionByName(
+        t.lead_sources, allowMissingColumns=True)
+    batches, bversion = _latest(spark, f"{state_dir}/batches", t.import_batches)
+    taken = importable_batches(batches)
+    p = promote_batches(leads, t.import_rows, batches, sources, taken, ts)
+
+    def step(name: str) -> None:
+        if stop_after == name:
+            raise StoppedAfter(name)
+
+    _append_new(spark, p.validated.drop("raw"), f"{state_dir}/staging", ["batch_id", "row_number"])
+    step("staging")
+    _append_new(spark, staging.reject_rows(p.validated), f"{state_dir}/rejects", ["batch_id", "row_number"])
+    step("rejects")
+    p.leads_after.write.parquet(f"{state_dir}/leads/v={version + 1}")
+    step("leads")
+    new_sources = p.sources.drop("raw_data")
+    _append_new(spark, new_sources, f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
+    step("sources")
+    final = finalize(batches, p)
+    ran = taken.select(F.col("id"), F.lit(True).alias("_ran"))
+    closed = (
+        batches.join(final.select(F.col("batch_id").alias("id"), F.col("status").alias("_st")), "id", "left")
+        .join(ran, "id", "left")
+        .withColumn("status", F.coalesce("_st", "status"))
+        .withColumn("finished_at", F.when(F.col("_ran"), ts).otherwise(F.col("finished_at")))
+        .drop("_st", "_ran")
+    )
+    closed.write.parquet(f"{state_dir}/batches/v={bversion + 1}")
+    step("batches")
+    started = audit_rows(taken, "import_batch", "id", "import.started", None, ts)
+    completed = audit_rows(final.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi"),
+                           "import_batch", "batch_id", "import.completed",
+                           F.struct("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads"), ts)
+    audit = started.unionByName(completed).withColumn(
+        "audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id")))
+    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+    step("audit")
+    scope = p.resolved.select("lead_id").unionByName(p.no_email.select(F.col("id").alias("lead_id")))
+    found = pairs.scan_pairs(p.leads_after, scope)
+    known = _read_or(spark, f"{state_dir}/dedupe_pairs", t.dedupe_pairs.limit(0)).unionByName(
+        t.dedupe_pairs, allowMissingColumns=True)
+    fresh = pairs.new_pairs(found, known).withColumn("created_at", ts)
+    _append_new(spark, fresh, f"{state_dir}/dedupe_pairs", ["pair_hash"])
+    step("pairs")
+
+
+def current_leads(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    return _latest(spark, f"{state_dir}/leads", Tables(spark, tables_dir).leads)[0]
+
+
+def import_restart_after_stop(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Import with a stop after each write step and a restart each time; then the final state.
+
+    Returns id, email_normalized, full_name, status and the lead's number of
+    provenance rows.
+    """
+    state = state_dir or run_folder(spark, "import-state")
+    for s in STEPS:
+        try:
+            run_import(spark, tables_dir, state, stop_after=s)
+        except StoppedAfter:
+            pass
+    run_import(spark, tables_dir, state)
+    leads = current_leads(spark, tables_dir, state)
+    t = Tables(spark, tables_dir)
+    src = _read_or(spark, f"{state}/lead_sources", t.lead_sources.limit(0)).select(
+        "lead_id", "import_batch_id", "row_number").unionByName(
+        t.lead_sources.select("lead_id", "import_batch_id", "row_number")).distinct()
+    counts = src.groupBy("lead_id").agg(F.count(F.lit(1)).alias("source_count"))
+    return leads.join(counts.withColumnRenamed("lead_id", "id"), "id", "left").select(
+        "id", "email_normalized", "full_name", "status",
+        F.coalesce(F.col("source_count"), F.lit(0)).cast("long").alias("source_count"))
+
+
+def reimport_same_batch(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    """Import the largest mapped batch, then the same rows again as a new batch; report both runs' counts."""
+    t = Tables(spark, tables_dir)
+    ts = run_time(now)
+    ok = mapping.invert_mapping(t.import_batches).filter(F.col("rejected_reason").isNull()).select(
+        F.col("batch_id").alias("id")).distinct()
+    sizes = t.import_rows.dropDuplicates(["batch_id", "row_number"]).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    pick = (
+        t.import_batches.join(ok, "id", "left_semi")
+        .join(sizes.withColumnRenamed("batch_id", "id"), "id")
+        .orderBy(F.col("_n").desc(), F.col("id").asc())
+        .limit(1)
+        .drop("_n")
+        .withColumn("status", F.lit("pending"))
+    )
+    rows = t.import_rows.join(pick.select(F.col("id").alias("batch_id")), "batch_id", "left_semi")
+    first = promote_batches(t.leads, rows, pick, t.lead_sources, pick, ts)
+    again_id = F.concat(F.col("id"), F.lit(":again"))
+    pick2 = pick.withColumn("id", again_id).withColumn(
+        "created_at", F.col("created_at") + F.expr("INTERVAL 1 SECOND"))
+    rows2 = rows.withColumn("batch_id", F.concat(F.col("batch_id"), F.lit(":again")))
+    second = promote_batches(first.leads_after.drop("email_normalized"), rows2, pick2,
+                             t.lead_sources, pick2, ts)
+    c1 = first.counts.agg(F.sum("inserted_leads").alias("first_inserted"),
+                          F.sum("updated_leads").alias("first_updated"))
+    emailed_new = second.upserted.filter(~F.col("_existed")).agg(F.count(F.lit(1)).alias("second_inserted_emailed"))
+    kept2 = second.kept.agg(F.countDistinct("email_normalized").alias("second_updated"))
+    ne2 = second.no_email.agg(F.count(F.lit(1)).alias("second_inserted_no_email"))
+    out = attach_row(attach_row(attach_row(c1, emailed_new), kept2), ne2)
+    return out.select(*[F.col(c).cast("long").alias(c) for c in (
+        "first_inserted", "first_updated", "second_inserted_emailed", "second_updated", "second_inserted_no_email")])

@@ -1,0 +1,149 @@
+"""Per-lead views over a folder of lead-store tables: normal forms, listing, export, checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadflow.functions.contact import email_domain, email_domain_type, normalize_email, phone_valid
+from leadflow.functions.csv_cells import escape_csv_cell
+from leadflow.functions.hashing import pair_hash
+from leadflow.functions.text import fold_diacritics, normalize_company, normalize_person_name, sort_name_tokens
+from leadflow.operators import listing
+from leadflow.operators.exporting import EXPORT_HEADER, export_lines
+from leadflow.operators.listing import LeadQuery, active
+from leadflow.tables import Tables
+
+
+def folded_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = Tables(spark, tables_dir).leads
+    return leads.select(
+        "id",
+        fold_diacritics(F.col("full_name")).alias("folded_name"),
+        fold_diacritics(F.col("company_name")).alias("folded_company"),
+    )
+
+
+def person_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = Tables(spark, tables_dir).leads
+    return leads.select("id", normalize_person_name(F.col("full_name")).alias("full_name_normalized"))
+
+
+def sorted_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = Tables(spark, tables_dir).leads
+    return leads.select("id", sort_name_tokens(normalize_person_name(F.col("full_name"))).alias("full_name_sorted"))
+
+
+def company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = Tables(spark, tables_dir).leads
+    return leads.select("id", normalize_company(F.col("company_name")).alias("company_name_normalized"))
+
+
+def phone_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = Tables(spark, tables_dir).leads
+    return leads.select("id", "phone", phone_valid(F.col("phone")).alias("phone_valid"))
+
+
+def email_domain_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = Tables(spark, tables_dir).leads
+    t = email_domain_type(F.col("email"))
+    return leads.select(
+        "id", email_domain(F.col("email")).alias("email_domain"), t.alias("domain_type"),
+        (t == "company").alias("is_company_domain"),
+    )
+
+
+def escaped_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leads = Tables(spark, tables_dir).leads
+    return leads.select(
+        "id",
+        *[escape_csv_cell(F.col(c)).alias(f"{c}_cell") for c in ("full_name", "email", "company_name", "title")],
+    )
+
+
+def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.status_counts(Tables(spark, tables_dir).leads)
+
+
+def search_leads(spark: SparkSession, tables_dir: str, term: str = "nguyễn", status: str | None = "new",
+                 industry: str | None = None) -> DataFrame:
+    """Active leads whose name, email or company contains ``term`` (case-insensitive, accents kept)."""
+    q = LeadQuery(search=term, status=status, industry=industry)
+    return listing.filter_leads(Tables(spark, tables_dir).leads, q).select("id", "full_name", "email", "company_name")
+
+
+def leads_page(spark: SparkSession, tables_dir: str, industry: str | None = "retail", sort: str = "company",
+               ascending: bool = True, page_no: int = 2, size: int = 50) -> DataFrame:
+    """One page of the filtered, sorted listing with positions and the total."""
+    t = Tables(spark, tables_dir)
+    q = LeadQuery(industry=industry, sort=sort, ascending=ascending)
+    p = listing.page(t.leads, t.lead_scores, q, page_no, size)
+    return p.select("id", "position", normalize_company(F.col("company_name")).alias("company_name_normalized"),
+                    "total")
+
+
+def export_csv_lines(spark: SparkSession, tables_dir: str, industry: str | None = "retail",
+                     sort: str = "company", ascending: bool = True) -> DataFrame:
+    """Lines of the CSV export (header is line 0) for the filtered, sorted listing, no row limit."""
+    t = Tables(spark, tables_dir)
+    q = LeadQuery(industry=industry, sort=sort, ascending=ascending)
+    return export_lines(t.leads, t.lead_scores, q)
+
+
+def lead_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listing.lead_history(t.leads, t.lead_sources, t.import_batches)
+
+
+def import_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.import_history(Tables(spark, tables_dir).import_batches)
+
+
+def check_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation of the lead store's integrity rules, as (rule, subject) rows."""
+    t = Tables(spark, tables_dir)
+    leads = t.leads
+
+    def dup(df: DataFrame, rule: str, subject: F.Column) -> DataFrame:
+        return (
+            df.select(subject.alias("subject"))
+            .filter(F.col("subject").isNotNull())
+            .groupBy("subject")
+            .count()
+            .filter(F.col("count") > 1)
+            .select(F.lit(rule).alias("rule"), "subject")
+        )
+
+    email = dup(leads, "email_unique", normalize_email(F.col("email")))
+    ids = dup(leads, "lead_id_unique", F.col("id"))
+    pairs = dup(t.dedupe_pairs, "pair_unique", pair_hash(F.col("lead_a_id"), F.col("lead_b_id")))
+    scores = dup(t.lead_scores, "score_unique", F.concat_ws(":", "lead_id", "kind"))
+    sources = dup(t.lead_sources, "source_unique",
+                  F.concat_ws(":", F.col("import_batch_id"), F.col("row_number").cast("string")))
+    targets = active(leads).select(F.col("id").alias("merged_into_id")).distinct()
+    pointing = leads.filter(F.col("merged_into_id").isNotNull()).select("id", "merged_into_id")
+    bad_target = pointing.join(targets, "merged_into_id", "left_anti").select(
+        F.lit("merge_target_active").alias("rule"), F.col("id").alias("subject")
+    ).distinct()
+    return email.unionByName(ids).unionByName(pairs).unionByName(scores).unionByName(sources).unionByName(bad_target)
+
+
+def company_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalized company: active leads, free-mail leads and average rule score."""
+    t = Tables(spark, tables_dir)
+    a = listing.with_scores(active(t.leads), t.lead_scores)
+    a = a.withColumn("company_name_normalized", normalize_company(F.col("company_name"))).filter(
+        F.col("company_name_normalized").isNotNull()
+    )
+    return a.groupBy("company_name_normalized").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(email_domain_type(F.col("email")) == "free").alias("free_mail"),
+        F.avg("rule_score").alias("avg_rule_score"),
+    )
+
+
+__all__ = [
+    "EXPORT_HEADER", "check_invariants", "company_names", "company_rollup", "email_domain_types", "escaped_cells",
+    "export_csv_lines", "folded_names", "import_history", "lead_history", "leads_page", "person_names",
+    "phone_validity", "search_leads", "sorted_names", "status_counts",
+]

@@ -1,0 +1,83 @@
+"""Import quality reports over a folder of lead-store tables.
+
+All of them are partial aggregations (map-side combine), so a batch or an
+address holding a large share of rows adds no skew.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from leadflow.operators.frames import attach_row
+from leadflow.operators.promote import valid_rows
+from leadflow.plans.imports import validated_rows
+from leadflow.tables import Tables
+
+
+def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return validated_rows(t.import_rows, t.import_batches), t.import_batches
+
+
+def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source type and month of batch creation: batches, rows, invalid rows and share, rows without email."""
+    v, batches = _validated(spark, tables_dir)
+    b = batches.select(F.col("id").alias("batch_id"), "source_type",
+                       F.trunc(F.to_date(F.col("created_at")), "month").alias("month"))
+    j = v.join(b, "batch_id")
+    err = F.col("error_code").isNotNull()
+    return j.groupBy("source_type", "month").agg(
+        F.countDistinct("batch_id").alias("batches"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(err).alias("error_rows"),
+        F.count_if(~err & F.col("email").isNull()).alias("no_email_rows"),
+    ).withColumn("error_share", F.col("error_rows") / F.col("rows"))
+
+
+def hot_email_report(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """The normalized emails with the most valid staged rows, with their share of all emailed rows."""
+    v, _ = _validated(spark, tables_dir)
+    e = valid_rows(v).filter(F.col("email_normalized").isNotNull())
+    per = e.groupBy("email_normalized").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("batch_id").alias("batches"),
+        F.countDistinct("email").alias("raw_variants"),
+    )
+    total = e.agg(F.count(F.lit(1)).alias("_all"))
+    order = [F.col("rows").desc(), F.col("email_normalized").asc()]
+    ranked = per.orderBy(*order).limit(top).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return attach_row(ranked, total).select(
+        "email_normalized", F.col("rank").cast("int").alias("rank"), "rows", "batches", "raw_variants",
+        (F.col("rows") / F.col("_all")).alias("share"),
+    )
+
+
+def email_collapse_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: valid emailed rows, distinct emails among them, and rows collapsed by exact match."""
+    v, _ = _validated(spark, tables_dir)
+    e = valid_rows(v).filter(F.col("email_normalized").isNotNull())
+    return e.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("emailed_rows"),
+        F.countDistinct("email_normalized").alias("distinct_emails"),
+    ).withColumn("collapsed", F.col("emailed_rows") - F.col("distinct_emails"))
+
+
+def approx_distinct_emails(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct normalized emails per batch (relative error about ``rsd``)."""
+    v, _ = _validated(spark, tables_dir)
+    e = valid_rows(v).filter(F.col("email_normalized").isNotNull())
+    return e.groupBy("batch_id").agg(F.approx_count_distinct("email_normalized", rsd).alias("distinct_emails"))
+
+
+def late_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per finished batch: staged rows that arrived after it finished and the longest delay."""
+    t = Tables(spark, tables_dir)
+    b = t.import_batches.filter(F.col("finished_at").isNotNull()).select(F.col("id").alias("batch_id"), "finished_at")
+    r = t.import_rows.select("batch_id", "row_number", "staged_at").join(b, "batch_id")
+    late = r.filter(F.col("staged_at") > F.col("finished_at"))
+    delay = F.floor((F.unix_micros(F.col("staged_at")) - F.unix_micros(F.col("finished_at"))) / 1_000_000)
+    return late.groupBy("batch_id").agg(
+        F.countDistinct("row_number").alias("late_rows"),
+        F.max(delay).cast("long").alias("max_delay_seconds"),
+    )

@@ -1,0 +1,240 @@
+"""Scoring jobs over a folder of lead-store tables: rules, model, status."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadflow.functions.model_io import DEFAULT_MODEL, build_prompt
+from leadflow.functions.model_io import parse_model_output as parse_reply
+from leadflow.operators import rules, scoring
+from leadflow.operators.listing import active, with_scores
+from leadflow.plans.common import attach_row, run_time
+from leadflow.tables import Tables
+
+LEAD_MODEL_COLUMNS = ("full_name", "title", "company_name", "industry", "company_size", "email", "phone")
+
+
+def rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.rule_report(Tables(spark, tables_dir).scoring_configs)
+
+
+def config_rule_set(configs: DataFrame, config_id: int) -> dict:
+    import json
+
+    row = configs.filter(F.col("config_id") == config_id).select("rules").first()
+    if row is None:
+        raise ValueError(f"no scoring config {config_id}")
+    return json.loads(row["rules"])
+
+
+def rule_scores(spark: SparkSession, tables_dir: str, config_id: int = 1) -> DataFrame:
+    """Score of every lead (archived included) under one stored rule set."""
+    t = Tables(spark, tables_dir)
+    rule_set = config_rule_set(t.scoring_configs, config_id)
+    return t.leads.select("id", rules.compile_rules(rule_set, rules.lead_columns()).alias("score"))
+
+
+def rule_scoring_run(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    """New lead_scores table: rule rows of active leads replaced, everything else kept."""
+    t = Tables(spark, tables_dir)
+    rule_set = rules.latest_valid_rules(t.scoring_configs)
+    score = rules.compile_rules(rule_set, rules.lead_columns())
+    new = scoring.rule_score_rows(t.leads, score, run_time(now))
+    return scoring.replace_by_key(t.lead_scores, new)
+
+
+@dataclass
+class ModelSettings:
+    top_n: int
+    icp: str
+    model: str = DEFAULT_MODEL
+
+
+def model_settings(configs: DataFrame, model: str = DEFAULT_MODEL) -> ModelSettings:
+    """N and ideal-customer text of the latest config with a positive N (default 200, no text)."""
+    row = (
+        configs.filter(F.col("ai_top_n") > 0)
+        .orderBy(F.col("updated_at").desc(), F.col("config_id").desc())
+        .select("ai_top_n", "icp_description")
+        .first()
+    )
+    if row is None:
+        return ModelSettings(scoring.DEFAULT_TOP_N, "", model)
+    return ModelSettings(int(row["ai_top_n"]), row["icp_description"] or "", model)
+
+
+def top_leads(spark: SparkSession, tables_dir: str, n: int = scoring.DEFAULT_TOP_N) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scoring.select_top_n(t.leads, t.lead_scores, n).select(
+        "id", F.col("rank").cast("int").alias("rank"), "rule_score"
+    )
+
+
+def config_icp(configs: DataFrame, config_id: int = 1) -> DataFrame:
+    return configs.filter(F.col("config_id") == config_id).select(
+        F.coalesce(F.col("icp_description"), F.lit("")).alias("_icp")
+    )
+
+
+def input_hashes(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Input hash of every lead under config 1's ideal-customer text."""
+    t = Tables(spark, tables_dir)
+    leads = attach_row(t.leads, config_icp(t.scoring_configs))
+    return scoring.lead_hashes(leads, F.lit(model), F.col("_icp")).select("id", "input_hash")
+
+
+def cache_misses(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    top = scoring.select_top_n(t.leads, t.lead_scores, scoring.DEFAULT_TOP_N)
+    top = attach_row(top, config_icp(t.scoring_configs))
+    hashed = scoring.lead_hashes(top, F.lit(model), F.col("_icp"))
+    return scoring.cache_misses(hashed, t.lead_scores).select("id", F.col("rank").cast("int").alias("rank"),
+                                                              "input_hash")
+
+
+def parsed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = Tables(spark, tables_dir).model_replies
+    p = parse_reply(F.col("reply"))
+    return r.select("reply_id", p.getField("score").alias("score"), p.getField("reason").alias("reason"),
+                    p.getField("error").alias("error"))
+
+
+def prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prompt text of every active lead under the model settings in force."""
+    t = Tables(spark, tables_dir)
+    settings = model_settings(t.scoring_configs)
+    cols = {c: F.col(c) for c in LEAD_MODEL_COLUMNS}
+    return active(t.leads).select(F.col("id").alias("lead_id"), build_prompt(cols, F.lit(settings.icp)).alias("prompt"))
+
+
+def upsert_model_scores(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
+    """Stored model scores merged with the newest parsed reply of each lead."""
+    t = Tables(spark, tables_dir)
+    results = scoring.latest_replies(t.model_replies)
+    merged = scoring.upsert_model_scores(t.lead_scores, results, run_time(now))
+    return merged.select("lead_id", "score", "reason", "input_hash", "model", "status", "error")
+
+
+def model_scoring_run(spark: SparkSession, tables_dir: str, now: Column | None = None,
+                      model: str = DEFAULT_MODEL) -> DataFrame:
+    """Top-N model scoring with the reply table standing in for the model.
+
+    Cached leads (completed with the same input hash) are skipped; the others
+    take their newest reply, parsed; a missing or unparsable reply is a failure
+    stored with its message. Returns one row per selected lead with its outcome
+    and the score and status of its model row after the upsert.
+    """
+    t = Tables(spark, tables_dir)
+    settings = model_settings(t.scoring_configs, model)
+    ts = run_time(now)
+    top = scoring.select_top_n(t.leads, t.lead_scores, settings.top_n)
+    hashed = scoring.lead_hashes(top, F.lit(settings.model), F.lit(settings.icp))
+    misses = scoring.cache_misses(hashed, t.lead_scores).select(F.col("id").alias("lead_id"), "input_hash")
+    replies = scoring.latest_replies(t.model_replies).select("lead_id", "score", "reason", "error")
+    results = misses.join(replies, "lead_id", "left").select(
+        "lead_id",
+        "score",
+        "reason",
+        F.coalesce(F.col("error"), F.when(F.col("score").isNull() & F.col("error").isNull(),
+                                          F.lit("no reply from the model"))).alias("error"),
+        "input_hash",
+        F.lit(settings.model).alias("model"),
+    )
+    merged = scoring.upsert_model_scores(t.lead_scores, results, ts)
+    outcome = (
+        top.select(F.col("id").alias("lead_id"))
+        .join(results.select("lead_id", F.col("error").alias("_err"), F.lit(True).alias("_sent")), "lead_id", "left")
+        .withColumn(
+            "outcome",
+            F.when(F.col("_sent").isNull(), F.lit("cached"))
+            .when(F.col("_err").isNotNull(), F.lit("failed"))
+            .otherwise(F.lit("scored")),
+        )
+    )
+    return outcome.join(merged.select("lead_id", "score", "status"), "lead_id", "left").select(
+        "lead_id", "outcome", "score", "status"
+    )
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    o = model_scoring_run(spark, tables_dir)
+    return o.agg(
+        F.count_if(F.col("outcome") == "scored").alias("scored"),
+        F.count_if(F.col("outcome") == "cached").alias("cached"),
+        F.count_if(F.col("outcome") == "failed").alias("failed"),
+    )
+
+
+def score_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.score_status(Tables(spark, tables_dir).lead_scores)
+
+
+def score_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scoring.score_divergence(t.leads, t.lead_scores)
+
+
+def leads_with_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return with_scores(active(t.leads).select("id"), t.lead_scores).select(
+        "id", "rule_score", "ai_score", "ai_reason", "ai_status"
+    )
+
+
+def score_quantiles(spark: SparkSession, tables_dir: str,
+                    probabilities: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9, 0.99),
+                    accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles of completed rule scores (rank error about 1/accuracy of n)."""
+    s = Tables(spark, tables_dir).lead_scores.dropDuplicates()
+    s = s.filter((F.col("kind") == "rule") & (F.col("status") == "completed") & F.col("score").isNotNull())
+    q = s.agg(F.percentile_approx("score", list(probabilities), accuracy).alias("_q"))
+    return q.select(
+        F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in probabilities]).alias("p"), F.col("_q").alias("v")))
+    ).select(F.col("col.p").cast("double").alias("p"), F.col("col.v").cast("int").alias("value"))
+
+
+def keyword_fit_scorer(icp: str):
+    """An offline fit scorer: share of the ideal-customer keywords found in the lead's prompt fields.
+
+    Stands in for a hosted language model where none is reachable; any callable
+    with the same frame-in, frame-out shape can replace it.
+    """
+    import re
+    import unicodedata
+
+    import pandas as pd
+
+    def fold(text: str) -> str:
+        t = unicodedata.normalize("NFD", text or "")
+        t = "".join(ch for ch in t if not 0x300 <= ord(ch) <= 0x36F).replace("đ", "d").replace("Đ", "D")
+        return t.lower()
+
+    words = {w for w in re.findall(r"[a-z0-9]+", fold(icp)) if len(w) > 2}
+
+    def score(unit: pd.DataFrame) -> pd.DataFrame:
+        lead_part = unit["prompt"].map(lambda p: fold(p.split("Lead:", 1)[-1]))
+        hits = lead_part.map(lambda t: sorted(w for w in words if w in set(re.findall(r"[a-z0-9]+", t))))
+        pts = hits.map(lambda h: round(100 * len(h) / len(words)) if words else 0)
+        reason = hits.map(lambda h: ("matches: " + ", ".join(h))[:240] if h else "no profile keyword matched")
+        return pd.DataFrame({"lead_id": unit["lead_id"], "score": pts, "reason": reason})
+
+    return score
+
+
+def model_fit_scores(spark: SparkSession, tables_dir: str, scorer=None) -> DataFrame:
+    """Fit score of the top-N leads from a model given the ideal-customer text, 25 leads per call.
+
+    ``scorer`` is the model client (frame of lead_id and prompt in, lead_id,
+    score and reason out); by default an offline keyword scorer. Failures are
+    kept per lead with their message.
+    """
+    t = Tables(spark, tables_dir)
+    settings = model_settings(t.scoring_configs)
+    top = scoring.select_top_n(t.leads, t.lead_scores, settings.top_n)
+    cols = {c: F.col(c) for c in LEAD_MODEL_COLUMNS}
+    p = top.select(F.col("id").alias("lead_id"), build_prompt(cols, F.lit(settings.icp)).alias("prompt"))
+    fn = scorer or keyword_fit_scorer(settings.icp)
+    return scoring.score_with_model(p, fn, scoring.UNIT_SIZE, total=settings.top_n)

@@ -1,0 +1,63 @@
+"""Person records from a contact-search provider, flattened into the raw rows an import maps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Fixed mapping of flattened person fields to lead fields.
+PERSON_MAPPING = {
+    "name": "fullName",
+    "email": "email",
+    "organization_name": "companyName",
+    "title": "title",
+    "industry": "industry",
+    "employees": "companySize",
+    "phone": "phone",
+}
+FLAT_COLUMNS = tuple(PERSON_MAPPING)
+
+
+def flatten_people(people: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One flat row per record: nulls become '', organization fields lifted, first phone only.
+
+    No trimming or case change; the head count is written as decimal text.
+    """
+
+    def text(c: F.Column) -> F.Column:
+        return F.coalesce(c, F.lit(""))
+
+    return people.select(
+        F.col("id").alias("source_id"),
+        text(F.col("name")).alias("name"),
+        text(F.col("email")).alias("email"),
+        text(F.col("organization.name")).alias("organization_name"),
+        text(F.col("title")).alias("title"),
+        text(F.col("organization.industry")).alias("industry"),
+        text(F.col("organization.estimated_num_employees").cast("string")).alias("employees"),
+        text(F.get(F.col("phone_numbers"), 0).getField("raw_number")).alias("phone"),
+        *keep,
+    )
+
+
+def raw_map() -> F.Column:
+    """The flat fields as the header -> cell map staged rows carry."""
+    return F.create_map(*[x for k in FLAT_COLUMNS for x in (F.lit(k), F.col(k))])
+
+
+def people_staged_rows(people: DataFrame) -> DataFrame:
+    """Staged rows per search label: batch = label, rows numbered 1.. by (fetched_at, id).
+
+    The numbering window is partitioned by label; labels are searches, so one
+    label's rows are one search's results.
+    """
+    f = flatten_people(people, keep=("search_label", "fetched_at"))
+    w = Window.partitionBy("search_label").orderBy("fetched_at", "source_id")
+    return f.select(
+        F.col("search_label").alias("label"),
+        F.row_number().over(w).cast("long").alias("row_number"),
+        raw_map().alias("raw"),
+        "fetched_at",
+        "source_id",
+        "email",
+    )

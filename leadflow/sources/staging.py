@@ -1,0 +1,37 @@
+"""The staged-rows table: raw rows persisted per batch before any mapping.
+
+Staging is append-only and idempotent: a batch that already has rows in the
+staged table is not written again, so staging the same files any number of
+times leaves one row per (batch_id, row_number). Nothing is deleted; a new
+upload is a new batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+STAGED_SCHEMA = "batch_id string, row_number long, raw map<string,string>"
+
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """The staged table, or an empty frame when nothing was staged yet."""
+    try:
+        return spark.read.parquet(path).select("batch_id", "row_number", "raw")
+    except AnalysisException:
+        return spark.createDataFrame([], STAGED_SCHEMA)
+
+
+def stage_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the rows of batches not yet staged, partitioned by batch.
+
+    Rows are range-partitioned on (batch_id, row_number) before writing, so a
+    very large batch is written by many tasks and small batches share files.
+    """
+    existing = read_staged(spark, path).select("batch_id").distinct()
+    fresh = rows.select("batch_id", "row_number", "raw").dropDuplicates(["batch_id", "row_number"]).join(
+        existing, "batch_id", "left_anti"
+    )
+    fresh = fresh.repartitionByRange("batch_id", "row_number")
+    fresh.write.mode("append").partitionBy("batch_id").parquet(path)
