@@ -31,7 +31,7 @@ from leadflow.functions.trigram import (
     prefix_length,
     trigrams,
 )
-from leadflow.operators.frames import attach_row
+from leadflow.operators.frames import attach_row, checkpoint
 from leadflow.operators.listing import active
 
 NAME_BOUND = TIER1_NAME        # lowest name bound of any tier
@@ -51,10 +51,19 @@ def lead_match_forms(leads: DataFrame) -> DataFrame:
     )
 
 
-def _gram_prefix(items: DataFrame, key: str, text: str, bound: tuple[int, int], tag: str) -> DataFrame:
-    """(key, prefix gram) rows plus the gram-set size ``_n_<tag>`` of each item."""
+def gram_sets(items: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, _g): the trigram set of each item, computed once and checkpointed (it is read three times)."""
     g = items.select(key, trigrams(F.col(text)).alias("_g")).filter(F.size("_g") > 0)
-    exploded = g.select(key, F.size("_g").alias("_n"), F.explode("_g").alias("_gram"))
+    return checkpoint(g)
+
+
+def _gram_prefix(grams: DataFrame, key: str, bound: tuple[int, int], tag: str) -> DataFrame:
+    """(key, _n_<tag>, _pos_<tag>, _gram_<tag>): the prefix grams of each item with their 0-based rank.
+
+    Grams are ranked by ascending global frequency (then text); the frequency
+    table is broadcast, its size bounded by the trigram alphabet.
+    """
+    exploded = grams.select(key, F.size("_g").alias("_n"), F.explode("_g").alias("_gram"))
     freq = exploded.groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
     ranked = exploded.join(F.broadcast(freq), "_gram")
     per_item = ranked.groupBy(key, "_n").agg(
@@ -63,9 +72,9 @@ def _gram_prefix(items: DataFrame, key: str, text: str, bound: tuple[int, int],
     prefix = per_item.select(
         key,
         F.col("_n").alias(f"_n_{tag}"),
-        F.explode(F.slice("_sorted", 1, prefix_length(F.col("_n"), bound))).alias("_p"),
+        F.posexplode(F.slice("_sorted", 1, prefix_length(F.col("_n"), bound))).alias(f"_pos_{tag}", "_p"),
     )
-    return prefix.select(key, f"_n_{tag}", F.col("_p._gram").alias(f"_gram_{tag}"))
+    return prefix.select(key, f"_n_{tag}", f"_pos_{tag}", F.col("_p._gram").alias(f"_gram_{tag}"))
 
 
 def _length_ok(na: Column, nb: Column, bound: tuple[int, int]) -> Column:
@@ -74,27 +83,52 @@ def _length_ok(na: Column, nb: Column, bound: tuple[int, int]) -> Column:
     return (nb * den >= na * num) & (nb * num <= na * den)
 
 
+def _position_ok(na: Column, pa: Column, nb: Column, pb: Column, bound: tuple[int, int]) -> Column:
+    """Positional filter: the overlap still reachable from this shared prefix gram must meet the bound.
+
+    Jaccard >= t needs an overlap of at least ceil(t / (1 + t) * (|A| + |B|)).
+    When the joined gram is the first gram the two sets share (in the global
+    order), the overlap is at most min(|A| - pa, |B| - pb); a qualifying pair
+    always keeps the row of its first shared gram, so the filter is exact.
+    """
+    num, den = bound
+    need = F.floor((num * (na + nb) + (num + den - 1)) / (num + den))
+    return F.least(na - pa, nb - pb) >= need
+
+
+def _verified(cand: DataFrame, grams: DataFrame, key: str) -> DataFrame:
+    ga = grams.select(F.col(key).alias("_a"), F.col("_g").alias("_ga"))
+    gb = grams.select(F.col(key).alias("_b"), F.col("_g").alias("_gb"))
+    return cand.join(ga, "_a").join(gb, "_b").withColumn("_sim", jaccard(F.col("_ga"), F.col("_gb")))
+
+
 def similar_text_pairs(texts: DataFrame, text: str = "text", bound: tuple[int, int] = NAME_BOUND) -> DataFrame:
     """All pairs a < b of distinct texts with trigram similarity >= bound, exactly.
 
     Returns (text_a, text_b, similarity).
     """
     distinct = texts.select(F.col(text).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
-    prefix = _gram_prefix(distinct, "_t", "_t", bound, "x")
-    a = prefix.select(F.col("_t").alias("_a"), F.col("_n_x").alias("_na"), F.col("_gram_x").alias("_gram"))
-    b = prefix.select(F.col("_t").alias("_b"), F.col("_n_x").alias("_nb"), F.col("_gram_x").alias("_gram"))
+    grams = gram_sets(distinct, "_t", "_t")
+    prefix = _gram_prefix(grams, "_t", bound, "x")
+    a = prefix.select(F.col("_t").alias("_a"), F.col("_n_x").alias("_na"), F.col("_pos_x").alias("_pa"),
+                      F.col("_gram_x").alias("_gram"))
+    b = prefix.select(F.col("_t").alias("_b"), F.col("_n_x").alias("_nb"), F.col("_pos_x").alias("_pb"),
+                      F.col("_gram_x").alias("_gram"))
     cand = (
         a.join(b, "_gram")
-        .filter((F.col("_a") < F.col("_b")) & _length_ok(F.col("_na"), F.col("_nb"), bound))
+        .filter(
+            (F.col("_a") < F.col("_b"))
+            & _length_ok(F.col("_na"), F.col("_nb"), bound)
+            & _position_ok(F.col("_na"), F.col("_pa"), F.col("_nb"), F.col("_pb"), bound)
+        )
         .select("_a", "_b")
         .distinct()
     )
-    sim = jaccard(trigrams(F.col("_a")), trigrams(F.col("_b")))
     num, den = bound
     return (
-        cand.withColumn("similarity", sim)
-        .filter(F.col("similarity") * den >= F.lit(num) - 1e-9)
-        .select(F.col("_a").alias(f"{text}_a"), F.col("_b").alias(f"{text}_b"), "similarity")
+        _verified(cand, grams, "_t")
+        .filter(F.col("_sim") * den >= F.lit(num) - 1e-9)
+        .select(F.col("_a").alias(f"{text}_a"), F.col("_b").alias(f"{text}_b"), F.col("_sim").alias("similarity"))
     )
 
 
@@ -106,18 +140,20 @@ def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     node are built: the probe side is joined against the full key table, so
     the work grows with the probe, not with the square of the table.
     """
-    name_p = _gram_prefix(nodes, "node_id", "full_name_sorted", NAME_BOUND, "name")
-    comp_p = _gram_prefix(nodes, "node_id", "company_name_normalized", COMPANY_BOUND, "comp")
+    name_g = gram_sets(nodes, "node_id", "full_name_sorted")
+    comp_g = gram_sets(nodes, "node_id", "company_name_normalized")
+    name_p = _gram_prefix(name_g, "node_id", NAME_BOUND, "name")
+    comp_p = _gram_prefix(comp_g, "node_id", COMPANY_BOUND, "comp")
     keys = name_p.join(comp_p, "node_id")
     left = keys if probe is None else keys.join(probe.select("node_id"), "node_id", "left_semi")
-    a = left.select(
-        F.col("node_id").alias("_a"), F.col("_n_name").alias("_na"), F.col("_n_comp").alias("_ca"),
-        "_gram_name", "_gram_comp",
-    )
-    b = keys.select(
-        F.col("node_id").alias("_b"), F.col("_n_name").alias("_nb"), F.col("_n_comp").alias("_cb"),
-        "_gram_name", "_gram_comp",
-    )
+
+    def side(df: DataFrame, s: str) -> DataFrame:
+        return df.select(
+            F.col("node_id").alias(f"_{s}"), F.col("_n_name").alias(f"_n{s}"), F.col("_pos_name").alias(f"_p{s}"),
+            F.col("_n_comp").alias(f"_c{s}"), F.col("_pos_comp").alias(f"_q{s}"), "_gram_name", "_gram_comp",
+        )
+
+    a, b = side(left, "a"), side(keys, "b")
     order_ok = (F.col("_a") < F.col("_b")) if probe is None else (F.col("_a") != F.col("_b"))
     cand = (
         a.join(b, ["_gram_name", "_gram_comp"])
@@ -125,19 +161,17 @@ def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
             order_ok
             & _length_ok(F.col("_na"), F.col("_nb"), NAME_BOUND)
             & _length_ok(F.col("_ca"), F.col("_cb"), COMPANY_BOUND)
+            & _position_ok(F.col("_na"), F.col("_pa"), F.col("_nb"), F.col("_pb"), NAME_BOUND)
+            & _position_ok(F.col("_ca"), F.col("_qa"), F.col("_cb"), F.col("_qb"), COMPANY_BOUND)
         )
         .select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"))
         .distinct()
     )
-    na = nodes.select(F.col("node_id").alias("_a"), F.col("full_name_sorted").alias("_name_a"),
-                      F.col("company_name_normalized").alias("_comp_a"))
-    nb = nodes.select(F.col("node_id").alias("_b"), F.col("full_name_sorted").alias("_name_b"),
-                      F.col("company_name_normalized").alias("_comp_b"))
-    scored = cand.join(na, "_a").join(nb, "_b").select(
-        F.col("_a").alias("node_a"),
-        F.col("_b").alias("node_b"),
-        jaccard(trigrams(F.col("_name_a")), trigrams(F.col("_name_b"))).alias("name_similarity"),
-        jaccard(trigrams(F.col("_comp_a")), trigrams(F.col("_comp_b"))).alias("company_similarity"),
+    named = _verified(cand, name_g, "node_id").withColumnRenamed("_sim", "name_similarity").select(
+        "_a", "_b", "name_similarity")
+    scored = _verified(named, comp_g, "node_id").select(
+        F.col("_a").alias("node_a"), F.col("_b").alias("node_b"), "name_similarity",
+        F.col("_sim").alias("company_similarity"),
     )
     return scored.withColumn("tier", candidate_tier(F.col("name_similarity"), F.col("company_similarity"))).filter(
         F.col("tier").isNotNull()

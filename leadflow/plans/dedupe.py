@@ -43,23 +43,31 @@ def similar_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.similar_text_pairs(names, "name")
 
 
-def approx_similar_names(spark: SparkSession, tables_dir: str, tables: int = 12, seed: int = 7) -> DataFrame:
-    """Near-duplicate name pairs by MinHash LSH over trigram sets, verified exactly.
+def _seeded_hash(seed: int):
+    """One member of a family of hash functions over grams (a one-argument lambda for ``transform``)."""
+    return lambda x: F.xxhash64(F.lit(seed), x)
 
-    Locality-sensitive hashing finds most pairs at a fraction of the join work;
-    every returned pair is checked with its exact similarity, so there are no
-    false pairs, and recall grows with the number of hash tables.
-    """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
 
+def approx_similar_names(spark: SparkSession, tables_dir: str, bands: int = 20, rows: int = 3) -> DataFrame:
+    """Near-duplicate name pairs by MinHash banding over trigram sets, verified exactly.
+
+    Each name gets ``bands * rows`` min-hashes of its trigram set; two names
+    become candidates when all ``rows`` hashes of some band agree, which
+    happens with probability 1 - (1 - J^rows)^bands for Jaccard J (about 0.97
+    at the 0.55 bound, 0.02 at J = 0.1). Every candidate is checked with its
+    exact similarity, so no false pair is returned; recall grows with
+    ``bands``. Work is linear in names times bands, plus the candidates.
+    """
     names = active_sorted_names(Tables(spark, tables_dir).leads).distinct()
-    grams = names.withColumn("grams", trigrams(F.col("name")))
-    tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 18, binary=True)
-    feats = tf.transform(grams)
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=seed).fit(feats)
-    joined = model.approxSimilarityJoin(feats, feats, 0.45, distCol="_dist")
-    cand = joined.select(F.col("datasetA.name").alias("name_a"), F.col("datasetB.name").alias("name_b")).filter(
-        F.col("name_a") < F.col("name_b")).distinct()
+    g = names.withColumn("_g", trigrams(F.col("name"))).filter(F.size("_g") > 0)
+    hashes = [F.array_min(F.transform(F.col("_g"), _seeded_hash(i))) for i in range(bands * rows)]
+    band_keys = F.array(*[
+        F.xxhash64(F.lit(b), *hashes[b * rows:(b + 1) * rows]) for b in range(bands)
+    ])
+    keyed = g.select("name", F.posexplode(band_keys).alias("_band", "_key"))
+    a = keyed.select(F.col("name").alias("name_a"), "_band", "_key")
+    b = keyed.select(F.col("name").alias("name_b"), "_band", "_key")
+    cand = a.join(b, ["_band", "_key"]).filter(F.col("name_a") < F.col("name_b")).select("name_a", "name_b").distinct()
     sim = jaccard(trigrams(F.col("name_a")), trigrams(F.col("name_b")))
     return cand.withColumn("similarity", sim).filter(F.col("similarity") >= 0.55 - 1e-9)
 

@@ -12,6 +12,7 @@ not yet 'completed'.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,10 +66,18 @@ class Promotion:
 
 
 def promote_batches(leads: DataFrame, import_rows: DataFrame, batches: DataFrame,
-                    lead_sources: DataFrame, taken: DataFrame, now: Column) -> Promotion:
-    """Promote the rows of the ``taken`` batches, applied in (created_at, id) order."""
+                    lead_sources: DataFrame, taken: DataFrame, now: Column,
+                    materialize: Callable[[DataFrame], DataFrame] | None = None) -> Promotion:
+    """Promote the rows of the ``taken`` batches, applied in (created_at, id) order.
+
+    ``materialize`` (for example a reliable checkpoint) is applied to the
+    validated rows when several outputs of the run are written, so the rows
+    are parsed and validated once.
+    """
     v = validated_rows(import_rows.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi"),
                        taken)
+    if materialize is not None:
+        v = materialize(v)
     order = batch_order(taken)
     kept = promote.last_row_per_email(v)
     incoming = promote.incoming_by_email(kept, order)

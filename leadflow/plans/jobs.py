@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from leadflow.functions.hashing import uuid_from_text
 from leadflow.operators import mapping, pairs, staging
 from leadflow.operators.audit import audit_rows
-from leadflow.operators.frames import attach_row
+from leadflow.operators.frames import attach_row, checkpoint
 from leadflow.plans.common import run_time
 from leadflow.plans.files import run_folder
 from leadflow.plans.imports import finalize, importable_batches, promote_batches
@@ -83,7 +83,7 @@ def run_import(spark: SparkSession, tables_dir: str, state_dir: str, now: Column
         t.lead_sources, allowMissingColumns=True)
     batches, bversion = _latest(spark, f"{state_dir}/batches", t.import_batches)
     taken = importable_batches(batches)
-    p = promote_batches(leads, t.import_rows, batches, sources, taken, ts)
+    p = promote_batches(leads, t.import_rows, batches, sources, taken, ts, materialize=checkpoint)
 
     def step(name: str) -> None:
         if stop_after == name:
@@ -95,6 +95,7 @@ def run_import(spark: SparkSession, tables_dir: str, state_dir: str, now: Column
     step("rejects")
     p.leads_after.write.parquet(f"{state_dir}/leads/v={version + 1}")
     step("leads")
+    written = spark.read.parquet(f"{state_dir}/leads/v={version + 1}")
     new_sources = p.sources.drop("raw_data")
     _append_new(spark, new_sources, f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
     step("sources")
@@ -118,7 +119,7 @@ def run_import(spark: SparkSession, tables_dir: str, state_dir: str, now: Column
     _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
     step("audit")
     scope = p.resolved.select("lead_id").unionByName(p.no_email.select(F.col("id").alias("lead_id")))
-    found = pairs.scan_pairs(p.leads_after, scope)
+    found = pairs.scan_pairs(written, scope)
     known = _read_or(spark, f"{state_dir}/dedupe_pairs", t.dedupe_pairs.limit(0)).unionByName(
         t.dedupe_pairs, allowMissingColumns=True)
     fresh = pairs.new_pairs(found, known).withColumn("created_at", ts)
