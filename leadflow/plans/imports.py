@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.contact import normalize_email, parse_company_size
 from leadflow.functions.text import ellipsize, js_trim
 from leadflow.operators import mapping, promote, staging
+from leadflow.plans import sqlparts as sp
 from leadflow.plans.common import run_time
 from leadflow.tables import Tables
 
@@ -247,3 +248,127 @@ def finalize(batches: DataFrame, p: Promotion, now: Column | None = None) -> Dat
 def import_staged_batches(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
     """The whole leads snapshot after importing every pending batch with a usable mapping."""
     return promotion(spark, tables_dir, now).leads_after.select(*IMPORT_OUTPUT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_KNOWN = "('fullName', 'email', 'companyName', 'title', 'industry', 'companySize', 'phone')"
+_FIELDS = (("fullName", "full_name"), ("email", "email"), ("companyName", "company_name"), ("title", "title"),
+           ("industry", "industry"), ("companySize", "company_size"), ("phone", "phone"))
+
+
+def _header_of(field: str) -> str:
+    return (f"list_min(list_transform(list_filter(map_entries(mapping), lambda e: e.value = '{field}'), "
+            f"lambda e: e.key))")
+
+
+_VERDICT_CTE = f"""
+verdict AS (
+  SELECT id AS batch_id,
+    CASE WHEN mapping IS NULL THEN 'no_mapping'
+         WHEN len(list_filter(map_values(mapping), lambda f: f IS NOT NULL AND f NOT IN {_KNOWN})) > 0
+           THEN 'unknown_field:' || list_min(list_filter(map_values(mapping), lambda f: f IS NOT NULL AND f NOT IN {_KNOWN}))
+         WHEN len(list_filter(map_values(mapping), lambda f: f IN {_KNOWN})) = 0 THEN 'no_mapping' END AS rejected_reason
+  FROM import_batches)"""
+
+_MAPPED_CTE = _VERDICT_CTE + """,
+headers AS (
+  SELECT b.id AS batch_id, """ + ", ".join(f"{_header_of(f)} AS h_{c}" for f, c in _FIELDS) + """
+  FROM import_batches b JOIN verdict v ON v.batch_id = b.id WHERE v.rejected_reason IS NULL),
+staged AS (SELECT DISTINCT ON (batch_id, row_number) batch_id, row_number, raw FROM import_rows),
+mapped AS (
+  SELECT s.batch_id, s.row_number, s.raw, """ + ", ".join(
+    f"CASE WHEN h.h_{c} IS NULL THEN NULL ELSE {sp.blank_null(f's.raw[h.h_{c}]')} END AS {c}" for _, c in _FIELDS) + """
+  FROM staged s JOIN headers h USING (batch_id))"""
+
+_VALIDATED_CTE = _MAPPED_CTE + f""",
+normalized AS (
+  SELECT batch_id, row_number, raw, email, {sp.email('email')} AS email_normalized, full_name,
+         {sp.person('full_name')} AS full_name_normalized, company_name,
+         {sp.company('company_name')} AS company_name_normalized, title, industry,
+         company_size AS company_size_text, {sp.company_size('company_size')} AS company_size, phone
+  FROM mapped),
+validated AS (
+  SELECT *,
+    CASE WHEN email IS NOT NULL AND email_normalized IS NULL THEN 'invalid_email'
+         WHEN email IS NULL AND full_name IS NULL AND company_name IS NULL THEN 'empty_row' END AS error_code
+  FROM normalized)"""
+
+INVERTED_MAPPINGS_SQL = f"""
+WITH {_VERDICT_CTE},
+ent AS (SELECT id AS batch_id, unnest(map_entries(mapping)) AS e FROM import_batches)
+SELECT ent.batch_id, e.value AS field, min(e.key) AS header, CAST(NULL AS VARCHAR) AS rejected_reason
+FROM ent JOIN verdict v ON v.batch_id = ent.batch_id
+WHERE v.rejected_reason IS NULL AND e.value IN {_KNOWN}
+GROUP BY ent.batch_id, e.value
+UNION ALL
+SELECT batch_id, NULL, NULL, rejected_reason FROM verdict WHERE rejected_reason IS NOT NULL
+"""
+
+MAPPED_ROWS_SQL = f"""
+WITH {_MAPPED_CTE}
+SELECT batch_id, row_number, full_name, email, company_name, title, industry, company_size, phone FROM mapped
+"""
+
+NORMALIZED_EMAILS_SQL = f"""
+WITH {_MAPPED_CTE}
+SELECT batch_id, row_number, email, {sp.email('email')} AS email_normalized FROM mapped
+"""
+
+COMPANY_SIZES_SQL = f"""
+WITH {_MAPPED_CTE}
+SELECT batch_id, row_number, company_size AS company_size_text, {sp.company_size('company_size')} AS company_size
+FROM mapped
+"""
+
+NORMALIZED_ROWS_SQL = f"""
+WITH {_VALIDATED_CTE}
+SELECT batch_id, row_number, email, email_normalized, full_name, full_name_normalized,
+       CASE WHEN full_name_normalized IS NULL THEN NULL ELSE {sp.sorted_tokens('full_name_normalized')} END
+         AS full_name_sorted,
+       company_name, company_name_normalized, title, industry, company_size, phone
+FROM validated
+"""
+
+VALIDATION_ERRORS_SQL = f"""
+WITH {_VALIDATED_CTE}
+SELECT batch_id, row_number, error_code,
+  CASE error_code
+    WHEN 'invalid_email' THEN 'Invalid email: ' ||
+      CASE WHEN length(email) > 60 THEN left(email, 60) || '…' ELSE email END
+    WHEN 'empty_row' THEN 'Row has no email, name or company' END AS validation_error
+FROM validated
+"""
+
+BATCH_COUNTS_SQL = f"""
+WITH {_VALIDATED_CTE}
+SELECT batch_id, count(*) AS total_rows, count(*) FILTER (WHERE error_code IS NULL) AS valid_rows,
+       count(*) FILTER (WHERE error_code IS NOT NULL) AS error_rows
+FROM validated GROUP BY batch_id
+"""
+
+ERROR_REPORT_SQL = f"""
+WITH {_VALIDATED_CTE}
+SELECT batch_id, row_number, error_code FROM validated WHERE error_code IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY row_number) <= 100
+"""
+
+KEPT_ROWS_SQL = f"""
+WITH {_VALIDATED_CTE}
+SELECT batch_id, email_normalized, row_number, full_name, company_name, title, industry, company_size, phone
+FROM validated WHERE error_code IS NULL AND email_normalized IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY batch_id, email_normalized ORDER BY row_number DESC) = 1
+"""
+
+TRIMMED_CELLS_SQL = f"""
+WITH staged AS (SELECT DISTINCT ON (batch_id, row_number) batch_id, row_number, raw FROM import_rows),
+e AS (SELECT batch_id, row_number, unnest(map_entries(raw)) AS kv FROM staged)
+SELECT batch_id, row_number, kv.key AS header, {sp.trim('kv.value')} AS trimmed FROM e
+"""
+
+ELLIPSIZED_CELLS_SQL = """
+WITH staged AS (SELECT DISTINCT ON (batch_id, row_number) batch_id, row_number, raw FROM import_rows),
+e AS (SELECT batch_id, row_number, unnest(map_entries(raw)) AS kv FROM staged)
+SELECT batch_id, row_number, kv.key AS header,
+       CASE WHEN length(kv.value) > 60 THEN left(kv.value, 60) || '…' ELSE kv.value END AS short FROM e
+"""
