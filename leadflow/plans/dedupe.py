@@ -11,6 +11,7 @@ from leadflow.functions.trigram import candidate_tier, jaccard, trigrams
 from leadflow.operators import graph, pairs, review
 from leadflow.operators.audit import last_event
 from leadflow.operators.listing import active, scores_side_by_side
+from leadflow.plans import sqlparts as sp
 from leadflow.plans.common import run_time
 from leadflow.tables import Tables
 
@@ -189,3 +190,109 @@ def last_status_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = last_event(r.audit, "lead.status_changed", "to")
     return ev.select(F.col("entity_id").alias("lead_id"), "created_at", F.col("to").alias("to_status"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FORMS = f"""
+forms AS (
+  SELECT id, archived_at,
+    CASE WHEN {sp.person('full_name')} IS NULL THEN NULL ELSE {sp.sorted_tokens(sp.person('full_name'))} END AS n,
+    {sp.company('company_name')} AS c
+  FROM leads)"""
+
+PAIR_HASHES_SQL = f"SELECT id, {sp.pair_hash('lead_a_id', 'lead_b_id')} AS pair_hash FROM dedupe_pairs"
+
+STORED_PAIR_SIMILARITY_SQL = f"""
+WITH {_FORMS},
+p AS (SELECT DISTINCT lead_a_id, lead_b_id FROM dedupe_pairs)
+SELECT p.lead_a_id, p.lead_b_id,
+  {sp.jaccard(sp.trigram_set('a.n'), sp.trigram_set('b.n'))} AS name_similarity,
+  {sp.jaccard(sp.trigram_set('a.c'), sp.trigram_set('b.c'))} AS company_similarity
+FROM p JOIN forms a ON a.id = p.lead_a_id JOIN forms b ON b.id = p.lead_b_id
+"""
+
+STORED_PAIR_TIERS_SQL = f"""
+WITH s AS ({STORED_PAIR_SIMILARITY_SQL})
+SELECT lead_a_id, lead_b_id,
+  CASE WHEN name_similarity >= 0.55 - 1e-9 AND company_similarity >= 0.3 - 1e-9 THEN 1
+       WHEN name_similarity >= 0.9 - 1e-9 AND company_similarity >= 0.2 - 1e-9 THEN 2 END AS tier
+FROM s
+"""
+
+SIMILAR_NAME_PAIRS_SQL = f"""
+WITH {_FORMS},
+names AS (SELECT DISTINCT n FROM forms WHERE archived_at IS NULL AND n IS NOT NULL),
+g AS (SELECT n, {sp.trigram_set('n')} AS t FROM names),
+s AS (SELECT a.n AS name_a, b.n AS name_b, {sp.jaccard('a.t', 'b.t')} AS similarity
+      FROM g a JOIN g b ON a.n < b.n)
+SELECT * FROM s WHERE similarity >= 0.55 - 1e-9
+"""
+
+SCAN_NEAR_DUPLICATES_SQL = f"""
+WITH {_FORMS},
+act AS (SELECT id, n, c, {sp.trigram_set('n')} AS tn, {sp.trigram_set('c')} AS tc FROM forms
+        WHERE archived_at IS NULL AND n IS NOT NULL AND c IS NOT NULL),
+s AS (SELECT a.id AS lead_a_id, b.id AS lead_b_id, {sp.jaccard('a.tn', 'b.tn')} AS name_similarity,
+             {sp.jaccard('a.tc', 'b.tc')} AS company_similarity
+      FROM act a JOIN act b ON a.id < b.id),
+t AS (SELECT *, CASE WHEN name_similarity >= 0.55 - 1e-9 AND company_similarity >= 0.3 - 1e-9 THEN 1
+                     WHEN name_similarity >= 0.9 - 1e-9 AND company_similarity >= 0.2 - 1e-9 THEN 2 END AS tier
+      FROM s),
+known AS (SELECT DISTINCT {sp.pair_hash('lead_a_id', 'lead_b_id')} AS h FROM dedupe_pairs)
+SELECT {sp.pair_hash('lead_a_id', 'lead_b_id')} AS pair_hash, lead_a_id, lead_b_id, name_similarity,
+       company_similarity, tier, 'pending' AS decision
+FROM t WHERE tier IS NOT NULL AND {sp.pair_hash('lead_a_id', 'lead_b_id')} NOT IN (SELECT h FROM known)
+"""
+
+REJECT_DECISIONS_SQL = """
+WITH req AS (SELECT DISTINCT ON (action_id) * FROM review_actions WHERE action IN ('merge', 'not_duplicate')),
+p AS (SELECT DISTINCT ON (id) id, lead_a_id, lead_b_id, decision FROM dedupe_pairs),
+first AS (SELECT pair_id, arg_min(action_id, (requested_at, action_id)) AS first_id FROM req GROUP BY pair_id)
+SELECT r.action_id, r.pair_id,
+  CASE WHEN p.id IS NULL THEN 'not_found'
+       WHEN p.decision <> 'pending' THEN 'already_decided'
+       WHEN r.action = 'merge' AND (r.kept_lead_id IS NULL OR r.kept_lead_id NOT IN (p.lead_a_id, p.lead_b_id))
+         THEN 'kept_not_in_pair'
+       WHEN f.first_id <> r.action_id THEN 'already_decided' END AS reason
+FROM req r LEFT JOIN p ON p.id = r.pair_id LEFT JOIN first f ON f.pair_id = r.pair_id
+"""
+
+MERGE_POINTERS_SQL = """
+WITH RECURSIVE l AS (SELECT DISTINCT ON (id) id, merged_into_id FROM leads),
+walk(start, cur, hops) AS (
+  SELECT id, merged_into_id, 1 FROM l WHERE merged_into_id IS NOT NULL
+  UNION ALL
+  SELECT w.start, l.merged_into_id, w.hops + 1 FROM walk w JOIN l ON l.id = w.cur
+  WHERE l.merged_into_id IS NOT NULL AND w.hops <= (SELECT count(*) FROM l)
+),
+ends AS (
+  SELECT w.start, w.cur, w.hops FROM walk w JOIN l ON l.id = w.cur WHERE l.merged_into_id IS NULL
+)
+SELECT s.id, e.cur AS final_id, CAST(e.hops AS INTEGER) AS hops
+FROM l s LEFT JOIN ends e ON e.start = s.id WHERE s.merged_into_id IS NOT NULL
+"""
+
+STATUS_CHANGES_SQL = """
+WITH req AS (SELECT DISTINCT ON (action_id) * FROM review_actions WHERE action = 'status'),
+l AS (SELECT DISTINCT ON (id) id, status, archived_at FROM leads),
+j AS (SELECT r.action_id, r.lead_id, r.new_status, r.requested_at, l.status AS old,
+        CASE WHEN r.new_status IS NULL OR r.new_status NOT IN ('new', 'contacted', 'qualified', 'won', 'lost')
+               THEN 'invalid_status'
+             WHEN l.id IS NULL OR l.archived_at IS NOT NULL THEN 'not_found' END AS base
+      FROM req r LEFT JOIN l ON l.id = r.lead_id),
+w AS (SELECT lead_id, arg_max(action_id, (requested_at, action_id)) AS win,
+             arg_max(new_status, (requested_at, action_id)) AS new_status
+      FROM j WHERE base IS NULL GROUP BY lead_id)
+SELECT j.action_id, j.lead_id,
+  coalesce(j.base, CASE WHEN w.win = j.action_id THEN 'applied' ELSE 'superseded' END) AS outcome,
+  coalesce(w.new_status, j.old) AS status_after
+FROM j LEFT JOIN w ON w.lead_id = j.lead_id
+"""
+
+LAST_STATUS_EVENT_SQL = f"""
+WITH o AS ({STATUS_CHANGES_SQL}),
+r AS (SELECT DISTINCT ON (action_id) action_id, requested_at FROM review_actions)
+SELECT o.lead_id, r.requested_at AS created_at, o.status_after AS to_status
+FROM o JOIN r USING (action_id) WHERE o.outcome = 'applied'
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.frames import attach_row
 from leadflow.operators.promote import valid_rows
+from leadflow.plans import imports
 from leadflow.plans.imports import validated_rows
 from leadflow.tables import Tables
 
@@ -81,3 +82,41 @@ def late_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("row_number").alias("late_rows"),
         F.max(delay).cast("long").alias("max_delay_seconds"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VALID = f"""WITH {imports._VALIDATED_CTE},
+valid AS (SELECT * FROM validated WHERE error_code IS NULL AND email_normalized IS NOT NULL)"""
+
+LATE_STAGED_ROWS_SQL = """
+SELECT r.batch_id, count(DISTINCT r.row_number) AS late_rows,
+       max(floor(epoch_us(r.staged_at - b.finished_at) / 1000000))::BIGINT AS max_delay_seconds
+FROM import_rows r JOIN import_batches b ON b.id = r.batch_id
+WHERE b.finished_at IS NOT NULL AND r.staged_at > b.finished_at
+GROUP BY r.batch_id
+"""
+
+EMAIL_COLLAPSE_SQL = _VALID + """
+SELECT batch_id, count(*) AS emailed_rows, count(DISTINCT email_normalized) AS distinct_emails,
+       count(*) - count(DISTINCT email_normalized) AS collapsed
+FROM valid GROUP BY batch_id
+"""
+
+HOT_EMAIL_SQL = _VALID + """,
+per AS (SELECT email_normalized, count(*) AS rows, count(DISTINCT batch_id) AS batches,
+               count(DISTINCT email) AS raw_variants FROM valid GROUP BY email_normalized)
+SELECT email_normalized, CAST(row_number() OVER (ORDER BY rows DESC, email_normalized) AS INTEGER) AS rank,
+       rows, batches, raw_variants, rows / (SELECT count(*) FROM valid) AS share
+FROM per ORDER BY rows DESC, email_normalized LIMIT 20
+"""
+
+BATCH_QUALITY_SQL = f"""WITH {imports._VALIDATED_CTE}
+SELECT b.source_type, CAST(date_trunc('month', b.created_at) AS DATE) AS month,
+       count(DISTINCT v.batch_id) AS batches, count(*) AS rows,
+       count(*) FILTER (WHERE v.error_code IS NOT NULL) AS error_rows,
+       count(*) FILTER (WHERE v.error_code IS NULL AND v.email IS NULL) AS no_email_rows,
+       count(*) FILTER (WHERE v.error_code IS NOT NULL) / count(*) AS error_share
+FROM validated v JOIN import_batches b ON b.id = v.batch_id
+GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from leadflow.functions.model_io import DEFAULT_MODEL, build_prompt
 from leadflow.functions.model_io import parse_model_output as parse_reply
 from leadflow.operators import rules, scoring
 from leadflow.operators.listing import active, with_scores
+from leadflow.plans import sqlparts as sp
 from leadflow.plans.common import attach_row, run_time
 from leadflow.tables import Tables
 
@@ -238,3 +239,92 @@ def model_fit_scores(spark: SparkSession, tables_dir: str, scorer=None) -> DataF
     p = top.select(F.col("id").alias("lead_id"), build_prompt(cols, F.lit(settings.icp)).alias("prompt"))
     fn = scorer or keyword_fit_scorer(settings.icp)
     return scoring.score_with_model(p, fn, scoring.UNIT_SIZE, total=settings.top_n)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LATEST_SCORES = """
+latest AS (SELECT lead_id, kind, arg_max(score, (updated_at, score)) AS score,
+                  arg_max(reason, (updated_at, score)) AS reason, arg_max(status, (updated_at, score)) AS status,
+                  arg_max(input_hash, (updated_at, score)) AS input_hash
+           FROM lead_scores GROUP BY lead_id, kind)"""
+
+SCORE_STATUS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM lead_scores)
+SELECT count(*) FILTER (WHERE kind = 'rule' AND status = 'completed') AS rule_completed,
+       count(*) FILTER (WHERE kind = 'ai' AND status = 'completed') AS ai_completed,
+       count(*) FILTER (WHERE kind = 'ai' AND status = 'pending') AS ai_pending,
+       count(*) FILTER (WHERE kind = 'ai' AND status = 'failed') AS ai_failed
+FROM s
+"""
+
+LEADS_WITH_SCORES_SQL = f"""
+WITH {_LATEST_SCORES}
+SELECT l.id, r.score AS rule_score, a.score AS ai_score, a.reason AS ai_reason, a.status AS ai_status
+FROM leads l
+LEFT JOIN latest r ON r.lead_id = l.id AND r.kind = 'rule'
+LEFT JOIN latest a ON a.lead_id = l.id AND a.kind = 'ai'
+WHERE l.archived_at IS NULL
+"""
+
+SCORE_DIVERGENCE_SQL = f"""
+WITH {_LATEST_SCORES}
+SELECT r.lead_id, r.score AS rule_score, a.score AS ai_score, a.score - r.score AS diff,
+       CASE WHEN a.score - r.score > 0 THEN 'ai_higher' ELSE 'rule_higher' END AS direction
+FROM latest r JOIN latest a ON a.lead_id = r.lead_id AND a.kind = 'ai' AND r.kind = 'rule'
+WHERE r.score IS NOT NULL AND a.score IS NOT NULL AND abs(a.score - r.score) >= 20
+  AND r.lead_id IN (SELECT id FROM leads WHERE archived_at IS NULL)
+"""
+
+TOP_LEADS_SQL = f"""
+WITH {_LATEST_SCORES}
+SELECT l.id, CAST(row_number() OVER (ORDER BY r.score DESC NULLS LAST, l.created_at DESC NULLS LAST, l.id) AS INTEGER)
+         AS rank, r.score AS rule_score
+FROM leads l LEFT JOIN latest r ON r.lead_id = l.id AND r.kind = 'rule'
+WHERE l.archived_at IS NULL
+ORDER BY r.score DESC NULLS LAST, l.created_at DESC NULLS LAST, l.id LIMIT 200
+"""
+
+_CANONICAL = f"""json_object('fullName', full_name, 'title', title, 'companyName', company_name,
+    'industry', industry, 'companySize', company_size, 'emailDomainType', {sp.domain_type('email')},
+    'phoneValid', {sp.phone_valid('phone')})"""
+
+INPUT_HASH_SQL = f"""
+WITH icp AS (SELECT coalesce(icp_description, '') AS icp FROM scoring_configs WHERE config_id = 1)
+SELECT id, sha256(CAST({_CANONICAL} AS VARCHAR) || 'v1' || 'scorer-small-1' || coalesce((SELECT icp FROM icp), ''))
+  AS input_hash
+FROM leads
+"""
+
+CACHE_MISSES_SQL = f"""
+WITH {_LATEST_SCORES},
+top AS ({TOP_LEADS_SQL}),
+h AS ({INPUT_HASH_SQL})
+SELECT t.id, t.rank, h.input_hash FROM top t JOIN h USING (id)
+WHERE NOT EXISTS (SELECT 1 FROM latest s WHERE s.lead_id = t.id AND s.kind = 'ai' AND s.status = 'completed'
+                  AND s.input_hash = h.input_hash)
+"""
+
+_BLOCK = ("list_filter(CAST(json_extract(reply, '$.content') AS JSON[]), lambda b: "
+          "json_type(b, '$.type') = 'VARCHAR' AND json_extract_string(b, '$.type') = 'tool_use' AND "
+          "json_type(b, '$.name') = 'VARCHAR' AND json_extract_string(b, '$.name') = 'submit_lead_score')[1]")
+
+PARSED_REPLIES_SQL = f"""
+WITH r AS (SELECT reply_id, CASE WHEN json_valid(reply) THEN reply END AS reply, reply AS text FROM model_replies),
+b AS (SELECT reply_id, reply, text,
+        CASE WHEN reply IS NOT NULL AND json_type(reply, '$.content') = 'ARRAY' THEN {_BLOCK} END AS block
+      FROM r),
+v AS (SELECT reply_id, reply, text, block, json_type(block, '$.input.score') AS st,
+             json_type(block, '$.input.reason') AS rt FROM b),
+e AS (SELECT *, CASE WHEN reply IS NULL THEN 'reply is not valid JSON'
+                     WHEN json_type(reply, '$.content') IS DISTINCT FROM 'ARRAY' THEN 'reply has no content array'
+                     WHEN block IS NULL THEN 'reply has no submit_lead_score tool block'
+                     WHEN st IS NULL OR st NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'score is not a number'
+                     WHEN rt IS NULL OR rt <> 'VARCHAR' THEN 'reason is not a string' END AS error FROM v)
+SELECT reply_id,
+  CASE WHEN error IS NULL THEN CAST(least(100, greatest(0, floor(CAST(json_extract(block, '$.input.score') AS DOUBLE)
+    + 0.5))) AS INTEGER) END AS score,
+  CASE WHEN error IS NULL THEN left({sp.trim("json_extract_string(block, '$.input.reason')")}, 240) END AS reason,
+  error
+FROM e
+"""
