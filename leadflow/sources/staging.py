@@ -16,9 +16,13 @@ STAGED_SCHEMA = "batch_id string, row_number long, raw map<string,string>"
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """The staged table, or an empty frame when nothing was staged yet."""
+    """The staged table, or an empty frame when nothing was staged yet.
+
+    Read with the explicit schema so the partition column stays text (ids that
+    look like numbers would otherwise be inferred as integers).
+    """
     try:
-        return spark.read.parquet(path).select("batch_id", "row_number", "raw")
+        return spark.read.schema(STAGED_SCHEMA).parquet(path).select("batch_id", "row_number", "raw")
     except AnalysisException:
         return spark.createDataFrame([], STAGED_SCHEMA)
 
