@@ -132,50 +132,47 @@ def similar_text_pairs(texts: DataFrame, text: str = "text", bound: tuple[int, i
     )
 
 
+def _symmetric_pairs(values: DataFrame, col: str, bound: tuple[int, int]) -> DataFrame:
+    """(a, b, sim) for every ordered pair of distinct values meeting ``bound``, plus (v, v, 1.0)."""
+    p = similar_text_pairs(values.select(F.col(col).alias("_v")), "_v", bound)
+    both = p.select(F.col("_v_a").alias("a"), F.col("_v_b").alias("b"), F.col("similarity").alias("sim")).unionByName(
+        p.select(F.col("_v_b").alias("a"), F.col("_v_a").alias("b"), F.col("similarity").alias("sim")))
+    same = values.select(F.col(col).alias("a")).distinct().select("a", F.col("a").alias("b"), F.lit(1.0).alias("sim"))
+    return both.unionByName(same)
+
+
 def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Pairs of distinct (name, company) nodes meeting a tier, with both similarities.
 
-    ``nodes`` has node_id, full_name_sorted, company_name_normalized. With
-    ``probe`` (a subset of node ids), only pairs holding at least one probe
-    node are built: the probe side is joined against the full key table, so
-    the work grows with the probe, not with the square of the table.
+    Similarity depends only on the two texts, so similar names and similar
+    companies are found once each among distinct values (exact prefix joins),
+    and node pairs follow by equi-joins: node A -> similar name -> similar
+    company of A's company -> the one node with that name and company. No
+    group of nodes is ever paired with itself, so a very common name or
+    company does not produce all pairs of its group. ``probe`` (node ids)
+    restricts node A; both orientations are covered because the value pairs
+    are symmetric.
     """
-    name_g = gram_sets(nodes, "node_id", "full_name_sorted")
-    comp_g = gram_sets(nodes, "node_id", "company_name_normalized")
-    name_p = _gram_prefix(name_g, "node_id", NAME_BOUND, "name")
-    comp_p = _gram_prefix(comp_g, "node_id", COMPANY_BOUND, "comp")
-    keys = name_p.join(comp_p, "node_id")
-    left = keys if probe is None else keys.join(probe.select("node_id"), "node_id", "left_semi")
-
-    def side(df: DataFrame, s: str) -> DataFrame:
-        return df.select(
-            F.col("node_id").alias(f"_{s}"), F.col("_n_name").alias(f"_n{s}"), F.col("_pos_name").alias(f"_p{s}"),
-            F.col("_n_comp").alias(f"_c{s}"), F.col("_pos_comp").alias(f"_q{s}"), "_gram_name", "_gram_comp",
-        )
-
-    a, b = side(left, "a"), side(keys, "b")
-    order_ok = (F.col("_a") < F.col("_b")) if probe is None else (F.col("_a") != F.col("_b"))
-    cand = (
-        a.join(b, ["_gram_name", "_gram_comp"])
-        .filter(
-            order_ok
-            & _length_ok(F.col("_na"), F.col("_nb"), NAME_BOUND)
-            & _length_ok(F.col("_ca"), F.col("_cb"), COMPANY_BOUND)
-            & _position_ok(F.col("_na"), F.col("_pa"), F.col("_nb"), F.col("_pb"), NAME_BOUND)
-            & _position_ok(F.col("_ca"), F.col("_qa"), F.col("_cb"), F.col("_qb"), COMPANY_BOUND)
-        )
-        .select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"))
-        .distinct()
-    )
-    named = _verified(cand, name_g, "node_id").withColumnRenamed("_sim", "name_similarity").select(
-        "_a", "_b", "name_similarity")
-    scored = _verified(named, comp_g, "node_id").select(
-        F.col("_a").alias("node_a"), F.col("_b").alias("node_b"), "name_similarity",
-        F.col("_sim").alias("company_similarity"),
-    )
-    return scored.withColumn("tier", candidate_tier(F.col("name_similarity"), F.col("company_similarity"))).filter(
-        F.col("tier").isNotNull()
-    )
+    names = _symmetric_pairs(nodes, "full_name_sorted", NAME_BOUND)
+    comps = _symmetric_pairs(nodes, "company_name_normalized", COMPANY_BOUND)
+    start = nodes if probe is None else nodes.join(probe.select("node_id"), "node_id", "left_semi")
+    a = start.select(F.col("node_id").alias("node_a"), F.col("full_name_sorted").alias("_na"),
+                     F.col("company_name_normalized").alias("_ca"))
+    x = a.join(names.select(F.col("a").alias("_na"), F.col("b").alias("_nb"), F.col("sim").alias("name_similarity")),
+               "_na")
+    y = x.join(comps.select(F.col("a").alias("_ca"), F.col("b").alias("_cb"), F.col("sim").alias("company_similarity")),
+               "_ca")
+    tier = candidate_tier(F.col("name_similarity"), F.col("company_similarity"))
+    y = y.withColumn("tier", tier).filter(F.col("tier").isNotNull())
+    b = nodes.select(F.col("node_id").alias("node_b"), F.col("full_name_sorted").alias("_nb"),
+                     F.col("company_name_normalized").alias("_cb"))
+    z = y.join(b, ["_nb", "_cb"]).filter(F.col("node_a") != F.col("node_b"))
+    cols = ("name_similarity", "company_similarity", "tier")
+    if probe is None:
+        # every unordered pair was reached from both ends; keep one orientation
+        return z.filter(F.col("node_a") < F.col("node_b")).select("node_a", "node_b", *cols)
+    out = z.select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b"), *cols)
+    return out.dropDuplicates(["node_a", "node_b"])
 
 
 def scan_pairs(leads: DataFrame, scope: DataFrame | None = None) -> DataFrame:

@@ -296,3 +296,17 @@ r AS (SELECT DISTINCT ON (action_id) action_id, requested_at FROM review_actions
 SELECT o.lead_id, r.requested_at AS created_at, o.status_after AS to_status
 FROM o JOIN r USING (action_id) WHERE o.outcome = 'applied'
 """
+
+AUTO_RESOLVE_SQL = f"""
+WITH rd AS ({REJECT_DECISIONS_SQL}),
+ra AS (SELECT DISTINCT ON (action_id) * FROM review_actions),
+p AS (SELECT DISTINCT ON (id) * FROM dedupe_pairs),
+m AS (SELECT rd.action_id, rd.pair_id, ra.requested_at,
+             CASE WHEN ra.kept_lead_id = p.lead_a_id THEN p.lead_b_id ELSE p.lead_a_id END AS loser
+      FROM rd JOIN ra USING (action_id) JOIN p ON p.id = rd.pair_id
+      WHERE rd.reason IS NULL AND ra.action = 'merge')
+SELECT q.id, arg_min(m.action_id, (m.requested_at, m.action_id)) AS resolved_by, 'not_duplicate' AS decision
+FROM p q JOIN m ON m.loser IN (q.lead_a_id, q.lead_b_id)
+WHERE q.decision = 'pending' AND q.id NOT IN (SELECT pair_id FROM m)
+GROUP BY q.id
+"""

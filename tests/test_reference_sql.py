@@ -41,6 +41,7 @@ CASES = [
     (dedupe.merge_forward_pointers, dedupe.MERGE_POINTERS_SQL),
     (dedupe.status_changes, dedupe.STATUS_CHANGES_SQL),
     (dedupe.last_status_event, dedupe.LAST_STATUS_EVENT_SQL),
+    (dedupe.auto_resolve_pairs, dedupe.AUTO_RESOLVE_SQL),
     (scoring.score_status, scoring.SCORE_STATUS_SQL),
     (scoring.leads_with_scores, scoring.LEADS_WITH_SCORES_SQL),
     (scoring.score_divergence, scoring.SCORE_DIVERGENCE_SQL),
