@@ -29,9 +29,13 @@ def status_ordinal(c: Column) -> Column:
     return expr
 
 
-def latest_score_rows(scores: DataFrame) -> DataFrame:
-    """One row per (lead_id, kind): the latest updated_at, ties broken by the larger score."""
-    cols = [c for c in scores.columns if c not in ("lead_id", "kind")]
+def latest_score_rows(scores: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per (lead_id, kind): the latest updated_at, ties broken by the larger score.
+
+    ``columns`` names the value columns to keep (all by default); naming only
+    what is needed keeps the Parquet scan narrow.
+    """
+    cols = list(columns) if columns else [c for c in scores.columns if c not in ("lead_id", "kind")]
     best = scores.groupBy("lead_id", "kind").agg(
         F.max_by(F.struct(*cols), F.struct("updated_at", "score")).alias("_s")
     )
@@ -40,7 +44,7 @@ def latest_score_rows(scores: DataFrame) -> DataFrame:
 
 def scores_side_by_side(scores: DataFrame) -> DataFrame:
     """Rule score and model score, reason and status per lead, in one aggregation."""
-    s = latest_score_rows(scores)
+    s = latest_score_rows(scores, ("score", "reason", "status"))
     rule = F.col("kind") == "rule"
     ai = F.col("kind") == "ai"
     return s.groupBy("lead_id").agg(

@@ -57,7 +57,7 @@ def select_top_n(leads: DataFrame, scores: DataFrame, n: int = DEFAULT_TOP_N, ca
     Planned as a top-k (TakeOrderedAndProject): no global sort of the leads.
     """
     limit = min(n, cap) if cap is not None else n
-    rule = distinct_scores(scores).filter(F.col("kind") == "rule").select(
+    rule = latest_score_rows(scores.filter(F.col("kind") == "rule"), ("score",)).select(
         F.col("lead_id").alias("id"), F.col("score").alias("rule_score")
     )
     order = [F.col("rule_score").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("id").asc()]
@@ -72,7 +72,8 @@ def lead_hashes(leads: DataFrame, model: Column, icp: Column) -> DataFrame:
 
 def cache_misses(selected: DataFrame, scores: DataFrame) -> DataFrame:
     """Selected leads without a completed model score of the same input hash."""
-    done = distinct_scores(scores).filter((F.col("kind") == "ai") & (F.col("status") == "completed")).select(
+    done = latest_score_rows(scores.filter(F.col("kind") == "ai"), ("status", "input_hash")).filter(
+        F.col("status") == "completed").select(
         F.col("lead_id").alias("id"), "input_hash"
     )
     return selected.join(done, ["id", "input_hash"], "left_anti")
@@ -135,7 +136,7 @@ def score_status(scores: DataFrame) -> DataFrame:
 
 def score_divergence(leads: DataFrame, scores: DataFrame, threshold: int = 20) -> DataFrame:
     """Active leads whose model and rule scores differ by ``threshold`` or more, with the direction."""
-    s = distinct_scores(scores).filter(F.col("score").isNotNull())
+    s = latest_score_rows(scores, ("score",)).filter(F.col("score").isNotNull())
     side = s.groupBy("lead_id").agg(
         F.max(F.when(F.col("kind") == "rule", F.col("score"))).alias("rule_score"),
         F.max(F.when(F.col("kind") == "ai", F.col("score"))).alias("ai_score"),
