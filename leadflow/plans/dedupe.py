@@ -310,3 +310,30 @@ FROM p q JOIN m ON m.loser IN (q.lead_a_id, q.lead_b_id)
 WHERE q.decision = 'pending' AND q.id NOT IN (SELECT pair_id FROM m)
 GROUP BY q.id
 """
+
+
+def pair_decision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs per decision state, as the review screen's tabs count them.
+
+    Pending pairs count only when both leads are still active (others cannot
+    be reviewed); decided pairs always count. Copies of a pair row count once.
+    """
+    t = Tables(spark, tables_dir)
+    p = t.dedupe_pairs.dropDuplicates(["id"])
+    act = active(t.leads).select("id")
+    pending = (
+        p.filter(F.col("decision") == "pending")
+        .join(act.withColumnRenamed("id", "lead_a_id"), "lead_a_id", "left_semi")
+        .join(act.withColumnRenamed("id", "lead_b_id"), "lead_b_id", "left_semi")
+    )
+    rows = pending.unionByName(p.filter(F.col("decision") != "pending"))
+    return rows.groupBy("decision").agg(F.count(F.lit(1)).alias("pairs"))
+
+
+PAIR_DECISION_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM dedupe_pairs),
+act AS (SELECT id FROM leads WHERE archived_at IS NULL)
+SELECT decision, count(*) AS pairs FROM p
+WHERE decision <> 'pending' OR (lead_a_id IN (SELECT id FROM act) AND lead_b_id IN (SELECT id FROM act))
+GROUP BY decision
+"""

@@ -328,3 +328,24 @@ SELECT reply_id,
   error
 FROM e
 """
+
+
+def rule_score_histogram(spark: SparkSession, tables_dir: str, width: int = 10) -> DataFrame:
+    """Active leads per rule-score bucket (``width`` points wide), to choose a model cutoff.
+
+    Scores are the latest rule score per lead; unscored leads form their own
+    bucket (null). Bucket b holds scores in [b, b + width).
+    """
+    t = Tables(spark, tables_dir)
+    side = with_scores(active(t.leads).select("id"), t.lead_scores)
+    bucket = (F.floor(F.col("rule_score") / width) * width).cast("int")
+    return side.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("leads"))
+
+
+RULE_SCORE_HISTOGRAM_SQL = f"""
+WITH {_LATEST_SCORES}
+SELECT CAST(floor(r.score / 10) * 10 AS INTEGER) AS bucket, count(*) AS leads
+FROM leads l LEFT JOIN latest r ON r.lead_id = l.id AND r.kind = 'rule'
+WHERE l.archived_at IS NULL
+GROUP BY 1
+"""

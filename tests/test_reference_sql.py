@@ -42,6 +42,8 @@ CASES = [
     (dedupe.status_changes, dedupe.STATUS_CHANGES_SQL),
     (dedupe.last_status_event, dedupe.LAST_STATUS_EVENT_SQL),
     (dedupe.auto_resolve_pairs, dedupe.AUTO_RESOLVE_SQL),
+    (dedupe.pair_decision_counts, dedupe.PAIR_DECISION_COUNTS_SQL),
+    (scoring.rule_score_histogram, scoring.RULE_SCORE_HISTOGRAM_SQL),
     (scoring.score_status, scoring.SCORE_STATUS_SQL),
     (scoring.leads_with_scores, scoring.LEADS_WITH_SCORES_SQL),
     (scoring.score_divergence, scoring.SCORE_DIVERGENCE_SQL),
