@@ -19,6 +19,8 @@ anti-joins, it writes the same rows an uninterrupted run would.
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -73,15 +75,22 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     rows.join(existing, keys, "left_anti").write.mode("append").parquet(path)
 
 
-def run_import(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None,
-               stop_after: str | None = None) -> None:
-    """Import every pending batch with a usable mapping into the state folder."""
-    t = Tables(spark, tables_dir)
+def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, state_dir: str,
+               now: Column | None = None, stop_after: str | None = None) -> None:
+    """Import every pending batch with a usable mapping into the state folder.
+
+    ``tables`` is a folder of tables or an object exposing leads, lead_sources,
+    import_batches, import_rows and dedupe_pairs frames (the starting state).
+    """
+    t = Tables(spark, tables) if isinstance(tables, str) else tables
     ts = run_time(now)
     leads, version = _latest(spark, f"{state_dir}/leads", t.leads)
     sources = _read_or(spark, f"{state_dir}/lead_sources", t.lead_sources.limit(0)).unionByName(
         t.lead_sources, allowMissingColumns=True)
     batches, bversion = _latest(spark, f"{state_dir}/batches", t.import_batches)
+    if bversion:
+        # batches registered after the last snapshot join it as they are
+        batches = batches.unionByName(t.import_batches.join(batches.select("id"), "id", "left_anti"))
     taken = importable_batches(batches)
     p = promote_batches(leads, t.import_rows, batches, sources, taken, ts, materialize=checkpoint)
 
