@@ -87,15 +87,15 @@ def invert_mapping(batches: DataFrame) -> DataFrame:
         .when(F.col("_unknown").isNotNull(), F.concat(F.lit("unknown_field:"), F.col("_unknown")))
         .when(F.col("_known") == 0, F.lit("no_mapping"))
     )
-    verdict = per_batch.select("batch_id", reason.alias("rejected_reason"))
+    mapping_check = per_batch.select("batch_id", reason.alias("rejected_reason"))
     accepted = (
         entries.filter(known)
         .groupBy("batch_id", "field")
         .agg(F.min("header").alias("header"))
-        .join(verdict.filter(F.col("rejected_reason").isNull()), "batch_id", "left_semi")
+        .join(mapping_check.filter(F.col("rejected_reason").isNull()), "batch_id", "left_semi")
         .withColumn("rejected_reason", F.lit(None).cast("string"))
     )
-    rejected = verdict.filter(F.col("rejected_reason").isNotNull()).select(
+    rejected = mapping_check.filter(F.col("rejected_reason").isNotNull()).select(
         "batch_id",
         F.lit(None).cast("string").alias("field"),
         F.lit(None).cast("string").alias("header"),

@@ -226,11 +226,11 @@ def finalized_batches(spark: SparkSession, tables_dir: str, now: Column | None =
 
 
 def finalize(batches: DataFrame, p: Promotion, now: Column | None = None) -> DataFrame:
-    verdict = mapping.invert_mapping(batches).groupBy("batch_id").agg(
+    mapping_check = mapping.invert_mapping(batches).groupBy("batch_id").agg(
         F.max("rejected_reason").alias("rejected_reason")
     )
     counts = staging.batch_counts(p.validated).join(p.counts, "batch_id", "left")
-    b = batches.select(F.col("id").alias("batch_id"), "status", "started_at").join(verdict, "batch_id", "left")
+    b = batches.select(F.col("id").alias("batch_id"), "status", "started_at").join(mapping_check, "batch_id", "left")
     b = b.join(counts, "batch_id", "left")
     done = F.col("status") == "completed"
     failed = F.col("rejected_reason").isNotNull()
@@ -262,8 +262,8 @@ def _header_of(field: str) -> str:
             f"lambda e: e.key))")
 
 
-_VERDICT_CTE = f"""
-verdict AS (
+_MAPPING_CHECK_CTE = f"""
+mapping_check AS (
   SELECT id AS batch_id,
     CASE WHEN mapping IS NULL THEN 'no_mapping'
          WHEN len(list_filter(map_values(mapping), lambda f: f IS NOT NULL AND f NOT IN {_KNOWN})) > 0
@@ -271,10 +271,10 @@ verdict AS (
          WHEN len(list_filter(map_values(mapping), lambda f: f IN {_KNOWN})) = 0 THEN 'no_mapping' END AS rejected_reason
   FROM import_batches)"""
 
-_MAPPED_CTE = _VERDICT_CTE + """,
+_MAPPED_CTE = _MAPPING_CHECK_CTE + """,
 headers AS (
   SELECT b.id AS batch_id, """ + ", ".join(f"{_header_of(f)} AS h_{c}" for f, c in _FIELDS) + """
-  FROM import_batches b JOIN verdict v ON v.batch_id = b.id WHERE v.rejected_reason IS NULL),
+  FROM import_batches b JOIN mapping_check v ON v.batch_id = b.id WHERE v.rejected_reason IS NULL),
 staged AS (SELECT DISTINCT ON (batch_id, row_number) batch_id, row_number, raw FROM import_rows),
 mapped AS (
   SELECT s.batch_id, s.row_number, s.raw, """ + ", ".join(
@@ -295,14 +295,14 @@ validated AS (
   FROM normalized)"""
 
 INVERTED_MAPPINGS_SQL = f"""
-WITH {_VERDICT_CTE},
+WITH {_MAPPING_CHECK_CTE},
 ent AS (SELECT id AS batch_id, unnest(map_entries(mapping)) AS e FROM import_batches)
 SELECT ent.batch_id, e.value AS field, min(e.key) AS header, CAST(NULL AS VARCHAR) AS rejected_reason
-FROM ent JOIN verdict v ON v.batch_id = ent.batch_id
+FROM ent JOIN mapping_check v ON v.batch_id = ent.batch_id
 WHERE v.rejected_reason IS NULL AND e.value IN {_KNOWN}
 GROUP BY ent.batch_id, e.value
 UNION ALL
-SELECT batch_id, NULL, NULL, rejected_reason FROM verdict WHERE rejected_reason IS NOT NULL
+SELECT batch_id, NULL, NULL, rejected_reason FROM mapping_check WHERE rejected_reason IS NOT NULL
 """
 
 MAPPED_ROWS_SQL = f"""
