@@ -11,9 +11,9 @@ trigram alphabet is [a-z0-9 ], so the gram-frequency table has at most 37^3
 rows and is broadcast with a proven size bound.
 
 For the lead scan, a pair must reach 0.55 on names *and* 0.20 on companies
-(the weakest bounds of both tiers), so each node keys on (name prefix gram,
-company prefix gram) combinations: a qualifying pair shares at least one such
-combination. This keeps a very common name from forming one huge join group.
+(the weakest bounds of both tiers): similar names are found first, and
+companies are compared only inside a pair of similar names, by a prefix join
+on company grams keyed by that name pair.
 """
 
 from __future__ import annotations
@@ -132,47 +132,63 @@ def similar_text_pairs(texts: DataFrame, text: str = "text", bound: tuple[int, i
     )
 
 
-def _symmetric_pairs(values: DataFrame, col: str, bound: tuple[int, int]) -> DataFrame:
-    """(a, b, sim) for every ordered pair of distinct values meeting ``bound``, plus (v, v, 1.0)."""
-    p = similar_text_pairs(values.select(F.col(col).alias("_v")), "_v", bound)
-    both = p.select(F.col("_v_a").alias("a"), F.col("_v_b").alias("b"), F.col("similarity").alias("sim")).unionByName(
-        p.select(F.col("_v_b").alias("a"), F.col("_v_a").alias("b"), F.col("similarity").alias("sim")))
-    same = values.select(F.col(col).alias("a")).distinct().select("a", F.col("a").alias("b"), F.lit(1.0).alias("sim"))
-    return both.unionByName(same)
+def _oriented_name_pairs(nodes: DataFrame, both_ways: bool) -> DataFrame:
+    """(name_a, name_b, name_similarity) for similar names (a < b, or both orientations), plus each name with itself."""
+    names = nodes.select(F.col("full_name_sorted").alias("_n"))
+    p = similar_text_pairs(names, "_n", NAME_BOUND)
+    both = p.select(F.col("_n_a").alias("name_a"), F.col("_n_b").alias("name_b"), F.col("similarity"))
+    if both_ways:
+        both = both.unionByName(
+            p.select(F.col("_n_b").alias("name_a"), F.col("_n_a").alias("name_b"), F.col("similarity")))
+    same = names.distinct().select(F.col("_n").alias("name_a"), F.col("_n").alias("name_b"),
+                                   F.lit(1.0).alias("similarity"))
+    return both.unionByName(same).withColumnRenamed("similarity", "name_similarity")
 
 
 def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Pairs of distinct (name, company) nodes meeting a tier, with both similarities.
 
-    Similarity depends only on the two texts, so similar names and similar
-    companies are found once each among distinct values (exact prefix joins),
-    and node pairs follow by equi-joins: node A -> similar name -> similar
-    company of A's company -> the one node with that name and company. No
-    group of nodes is ever paired with itself, so a very common name or
-    company does not produce all pairs of its group. ``probe`` (node ids)
-    restricts node A; both orientations are covered because the value pairs
-    are symmetric.
+    Names decide first: similar names (0.55, exact prefix join over distinct
+    names, each name also paired with itself) give name pairs; companies are
+    then compared only within a name pair, by a prefix join on company grams
+    keyed by the name pair (the weakest company bound, 0.20, with length and
+    positional filters), and verified exactly. Work grows with the similar
+    names and their nodes, not with all pairs of companies, and a name shared
+    by many nodes is split by its companies' rare grams. ``probe`` (node ids)
+    restricts one side, for batch-scoped scans.
     """
-    names = _symmetric_pairs(nodes, "full_name_sorted", NAME_BOUND)
-    comps = _symmetric_pairs(nodes, "company_name_normalized", COMPANY_BOUND)
-    start = nodes if probe is None else nodes.join(probe.select("node_id"), "node_id", "left_semi")
-    a = start.select(F.col("node_id").alias("node_a"), F.col("full_name_sorted").alias("_na"),
-                     F.col("company_name_normalized").alias("_ca"))
-    x = a.join(names.select(F.col("a").alias("_na"), F.col("b").alias("_nb"), F.col("sim").alias("name_similarity")),
-               "_na")
-    y = x.join(comps.select(F.col("a").alias("_ca"), F.col("b").alias("_cb"), F.col("sim").alias("company_similarity")),
-               "_ca")
-    tier = candidate_tier(F.col("name_similarity"), F.col("company_similarity"))
-    y = y.withColumn("tier", tier).filter(F.col("tier").isNotNull())
-    b = nodes.select(F.col("node_id").alias("node_b"), F.col("full_name_sorted").alias("_nb"),
-                     F.col("company_name_normalized").alias("_cb"))
-    z = y.join(b, ["_nb", "_cb"]).filter(F.col("node_a") != F.col("node_b"))
-    cols = ("name_similarity", "company_similarity", "tier")
-    if probe is None:
-        # every unordered pair was reached from both ends; keep one orientation
-        return z.filter(F.col("node_a") < F.col("node_b")).select("node_a", "node_b", *cols)
-    out = z.select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b"), *cols)
-    return out.dropDuplicates(["node_a", "node_b"])
+    name_pairs = _oriented_name_pairs(nodes, both_ways=probe is not None)
+    comp_g = gram_sets(nodes, "node_id", "company_name_normalized")
+    comp_p = _gram_prefix(comp_g, "node_id", COMPANY_BOUND, "comp").join(
+        nodes.select("node_id", F.col("full_name_sorted").alias("_name")), "node_id")
+    left = comp_p if probe is None else comp_p.join(probe.select("node_id"), "node_id", "left_semi")
+    a = left.select(F.col("node_id").alias("_a"), F.col("_name").alias("name_a"), F.col("_n_comp").alias("_ca"),
+                    F.col("_pos_comp").alias("_qa"), "_gram_comp")
+    a = a.join(name_pairs, "name_a")
+    b = comp_p.select(F.col("node_id").alias("_b"), F.col("_name").alias("name_b"), F.col("_n_comp").alias("_cb"),
+                      F.col("_pos_comp").alias("_qb"), "_gram_comp")
+    # one orientation of each name pair; inside one name, order the nodes
+    order_ok = (
+        (F.col("name_a") != F.col("name_b")) | (F.col("_a") < F.col("_b")) if probe is None
+        else F.col("_a") != F.col("_b")
+    )
+    cand = (
+        a.join(b, ["name_b", "_gram_comp"])
+        .filter(
+            order_ok
+            & _length_ok(F.col("_ca"), F.col("_cb"), COMPANY_BOUND)
+            & _position_ok(F.col("_ca"), F.col("_qa"), F.col("_cb"), F.col("_qb"), COMPANY_BOUND)
+        )
+        .select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"), "name_similarity")
+        .dropDuplicates(["_a", "_b"])
+    )
+    scored = _verified(cand, comp_g, "node_id").select(
+        F.col("_a").alias("node_a"), F.col("_b").alias("node_b"), "name_similarity",
+        F.col("_sim").alias("company_similarity"),
+    )
+    return scored.withColumn("tier", candidate_tier(F.col("name_similarity"), F.col("company_similarity"))).filter(
+        F.col("tier").isNotNull()
+    )
 
 
 def scan_pairs(leads: DataFrame, scope: DataFrame | None = None) -> DataFrame:
