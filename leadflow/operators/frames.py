@@ -55,3 +55,29 @@ def checkpoint(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
     require_checkpoint_dir(spark or SparkSession.getActiveSession())
     return df.checkpoint(eager=True)
+
+
+def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position within each group, in ``order``, without sorting a group in one task.
+
+    The frame is range-sorted on (group, order), so one group may span many
+    partitions and its rows are contiguous inside each. Counting rows per
+    (group, partition) gives a small table; a running sum over it, per group
+    in partition order, is the offset of each partition's slice, and the
+    place inside the slice comes from the row's id within its partition.
+    ``order`` must make the order total inside a group (end with a unique key).
+    """
+    spark = SparkSession.getActiveSession()
+    tagged = df.orderBy(*[F.col(g) for g in group], *order).select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    tagged = checkpoint(tagged, spark)
+    counts = tagged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*group, "_pid", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    pos = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    return tagged.join(offsets, [*group, "_pid"]).withColumn(name, pos.cast("long")).drop(
+        "_pid", "_mid", "_first", "_offset"
+    )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.operators.frames import with_group_position
+
 # Fixed mapping of flattened person fields to lead fields.
 PERSON_MAPPING = {
     "name": "fullName",
@@ -48,14 +50,18 @@ def raw_map() -> F.Column:
 def people_staged_rows(people: DataFrame) -> DataFrame:
     """Staged rows per search label: batch = label, rows numbered 1.. by (fetched_at, id).
 
-    The numbering window is partitioned by label; labels are searches, so one
-    label's rows are one search's results.
+    Numbering is distributed (see :func:`with_group_position`), so a search
+    that returned a large share of all records is not sorted in one task.
+    Records repeated with the same id and fetch time keep their input order
+    through a per-row id.
     """
-    f = flatten_people(people, keep=("search_label", "fetched_at"))
-    w = Window.partitionBy("search_label").orderBy("fetched_at", "source_id")
-    return f.select(
+    f = flatten_people(people, keep=("search_label", "fetched_at")).withColumn(
+        "_arrival", F.monotonically_increasing_id())
+    numbered = with_group_position(
+        f, ["search_label"], [F.col("fetched_at"), F.col("source_id"), F.col("_arrival")], "row_number")
+    return numbered.select(
         F.col("search_label").alias("label"),
-        F.row_number().over(w).cast("long").alias("row_number"),
+        "row_number",
         raw_map().alias("raw"),
         "fetched_at",
         "source_id",

@@ -99,3 +99,20 @@ def test_status_changes(spark):
     assert {x["id"]: x["status"] for x in r.leads.collect()}["A"] == "lost"
     audit = r.audit.collect()
     assert len(audit) == 1 and audit[0]["payload"] == '{"from":"new","to":"lost"}'
+
+
+def test_group_position_matches_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from leadflow.operators.frames import with_group_position
+
+    rnd = random.Random(1)
+    # made-up rows: one group holds most of them
+    rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 9)}", rnd.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int, k int").repartition(7)
+    got = with_group_position(df, ["g"], [F.col("t"), F.col("k")], "pos")
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("t", "k")))
+    assert sorted(map(tuple, got.select("g", "k", "pos").collect())) == sorted(
+        map(tuple, want.select("g", "k", "pos").collect()))
