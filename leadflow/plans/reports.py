@@ -45,7 +45,7 @@ def hot_email_report(spark: SparkSession, tables_dir: str, top: int = 20) -> Dat
         F.countDistinct("batch_id").alias("batches"),
         F.countDistinct("email").alias("raw_variants"),
     )
-    total = e.agg(F.count(F.lit(1)).alias("_all"))
+    total = per.agg(F.sum("rows").alias("_all"))
     order = [F.col("rows").desc(), F.col("email_normalized").asc()]
     ranked = per.orderBy(*order).limit(top).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return attach_row(ranked, total).select(
