@@ -19,6 +19,7 @@ anti-joins, it writes the same rows an uninterrupted run would.
 
 from __future__ import annotations
 
+import datetime
 from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,10 @@ from leadflow.operators import mapping, pairs, staging
 from leadflow.operators.audit import audit_rows
 from leadflow.operators.frames import attach_row, checkpoint
 from leadflow.plans.common import run_time
+from leadflow.plans.dedupe import scan_near_duplicates
 from leadflow.plans.files import run_folder
 from leadflow.plans.imports import finalize, importable_batches, promote_batches
+from leadflow.plans.scoring import rule_scoring_run
 from leadflow.tables import Tables
 
 STEPS = ("staging", "rejects", "leads", "sources", "batches", "audit", "pairs")
@@ -84,13 +87,15 @@ def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, stat
     """
     t = Tables(spark, tables) if isinstance(tables, str) else tables
     ts = run_time(now)
+    started = F.lit(datetime.datetime.now(datetime.timezone.utc)) if now is None else now
     leads, version = _latest(spark, f"{state_dir}/leads", t.leads)
     sources = _read_or(spark, f"{state_dir}/lead_sources", t.lead_sources.limit(0)).unionByName(
         t.lead_sources, allowMissingColumns=True)
     batches, bversion = _latest(spark, f"{state_dir}/batches", t.import_batches)
     if bversion:
         # batches registered after the last snapshot join it as they are
-        batches = batches.unionByName(t.import_batches.join(batches.select("id"), "id", "left_anti"))
+        batches = batches.unionByName(t.import_batches.join(batches.select("id"), "id", "left_anti"),
+                                      allowMissingColumns=True)
     taken = importable_batches(batches)
     p = promote_batches(leads, t.import_rows, batches, sources, taken, ts, materialize=checkpoint)
 
@@ -109,21 +114,43 @@ def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, stat
     _append_new(spark, new_sources, f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
     step("sources")
     final = finalize(batches, p)
-    ran = taken.select(F.col("id"), F.lit(True).alias("_ran"))
+    finished = F.lit(datetime.datetime.now(datetime.timezone.utc)) if now is None else now
+    counters = ("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads")
+    ran = final.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi").select(
+        F.col("batch_id").alias("id"), F.col("status").alias("_st"), *[F.col(c).alias(f"_{c}") for c in counters],
+        F.lit(True).alias("_ran"))
+    reasons = mapping.invert_mapping(batches).filter(F.col("rejected_reason").isNotNull()).select(
+        F.col("batch_id").alias("id"), F.col("rejected_reason").alias("_reason"))
+    b = batches
+    for c in counters:
+        if c not in b.columns:
+            b = b.withColumn(c, F.lit(None).cast("long"))
+    if "duration_ms" not in b.columns:
+        b = b.withColumn("duration_ms", F.lit(None).cast("long"))
+    ran_now = F.coalesce(F.col("_ran"), F.lit(False))
     closed = (
-        batches.join(final.select(F.col("batch_id").alias("id"), F.col("status").alias("_st")), "id", "left")
-        .join(ran, "id", "left")
-        .withColumn("status", F.coalesce("_st", "status"))
-        .withColumn("finished_at", F.when(F.col("_ran"), ts).otherwise(F.col("finished_at")))
-        .drop("_st", "_ran")
+        b.join(ran, "id", "left").join(reasons, "id", "left")
+        .withColumn("status", F.when(ran_now, F.col("_st")).otherwise(F.col("status")))
+        .withColumn("error", F.when(ran_now & (F.col("_st") == "failed"), F.col("_reason")).otherwise(F.col("error")))
+        .withColumn("started_at", F.when(ran_now, started).otherwise(F.col("started_at")))
+        .withColumn("finished_at", F.when(ran_now, finished).otherwise(F.col("finished_at")))
+        .withColumn("duration_ms", F.when(
+            ran_now, ((F.unix_micros(F.col("finished_at")) - F.unix_micros(F.col("started_at"))) / 1000).cast("long")
+        ).otherwise(F.col("duration_ms")))
     )
+    for c in counters:
+        closed = closed.withColumn(c, F.when(ran_now, F.col(f"_{c}")).otherwise(F.col(c)))
+    closed = closed.drop("_st", "_ran", "_reason", *[f"_{c}" for c in counters])
     closed.write.parquet(f"{state_dir}/batches/v={bversion + 1}")
     step("batches")
-    started = audit_rows(taken, "import_batch", "id", "import.started", None, ts)
-    completed = audit_rows(final.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi"),
-                           "import_batch", "batch_id", "import.completed",
-                           F.struct("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads"), ts)
-    audit = started.unionByName(completed).withColumn(
+    begun = audit_rows(taken, "import_batch", "id", "import.started", None, started)
+    done = final.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi")
+    completed = audit_rows(done.filter(F.col("status") == "completed"), "import_batch", "batch_id",
+                           "import.completed", F.struct(*counters), finished)
+    failed = audit_rows(done.filter(F.col("status") == "failed").join(
+        reasons.withColumnRenamed("id", "batch_id"), "batch_id", "left"), "import_batch", "batch_id",
+        "import.failed", F.struct(F.col("_reason").alias("error")), finished)
+    audit = begun.unionByName(completed).unionByName(failed).withColumn(
         "audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id")))
     _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
     step("audit")
@@ -196,3 +223,44 @@ def reimport_same_batch(spark: SparkSession, tables_dir: str, now: Column | None
     out = attach_row(attach_row(attach_row(c1, emailed_new), kept2), ne2)
     return out.select(*[F.col(c).cast("long").alias(c) for c in (
         "first_inserted", "first_updated", "second_inserted_emailed", "second_updated", "second_inserted_no_email")])
+
+
+def _next_version(spark: SparkSession, path: str) -> int:
+    v = _versions(spark, path)
+    return (v[-1] if v else 0) + 1
+
+
+def write_rule_scores(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None) -> int:
+    """Score every active lead by the latest valid rule set; write a new lead_scores snapshot and audit it.
+
+    Returns the snapshot version written. The audit row carries the number of
+    leads scored.
+    """
+    ts = run_time(now)
+    version = _next_version(spark, f"{state_dir}/lead_scores")
+    rule_scoring_run(spark, tables_dir, ts).write.parquet(f"{state_dir}/lead_scores/v={version}")
+    written = spark.read.parquet(f"{state_dir}/lead_scores/v={version}")
+    scored = written.filter((F.col("kind") == "rule") & (F.col("scored_at") == ts)) if now is not None else \
+        written.filter(F.col("kind") == "rule")
+    count = scored.agg(F.count(F.lit(1)).alias("count"))
+    audit = audit_rows(count, "scoring", "count", "scoring.rules_scored", F.struct("count"), ts).withColumn(
+        "entity_id", F.lit(f"lead_scores/v={version}")).withColumn(
+        "audit_id", uuid_from_text(F.lit(f"scoring.rules_scored:{state_dir}:{version}")))
+    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+    return version
+
+
+def append_scan(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None) -> None:
+    """Full near-duplicate scan: append unseen pairs as pending to the state's pair table and audit the count."""
+    ts = run_time(now)
+    t = Tables(spark, tables_dir)
+    known = _read_or(spark, f"{state_dir}/dedupe_pairs", t.dedupe_pairs.limit(0)).select("lead_a_id", "lead_b_id")
+    found = scan_near_duplicates(spark, tables_dir).join(
+        known.select(F.col("lead_a_id"), F.col("lead_b_id"), F.lit(True).alias("_seen")),
+        ["lead_a_id", "lead_b_id"], "left").filter(F.col("_seen").isNull()).drop("_seen")
+    fresh = checkpoint(found.withColumn("created_at", ts))
+    _append_new(spark, fresh, f"{state_dir}/dedupe_pairs", ["pair_hash"])
+    added = fresh.agg(F.count(F.lit(1)).alias("added"))
+    audit = audit_rows(added, "dedupe", "added", "dedupe.scanned", F.struct("added"), ts).withColumn(
+        "audit_id", uuid_from_text(F.concat_ws(":", F.lit("dedupe.scanned"), F.current_timestamp().cast("string"))))
+    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])

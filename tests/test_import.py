@@ -108,3 +108,15 @@ def test_whole_import_keeps_email_key_unique(spark, sf001):
     out = imports.import_staged_batches(spark, sf001)
     keyed = out.filter(F.col("email_normalized").isNotNull())
     assert keyed.count() == keyed.select("email_normalized").distinct().count()
+
+
+def test_rule_score_and_scan_writers(spark, sf0001, scratch):
+    v = jobs.write_rule_scores(spark, sf0001, scratch, F.lit(RUN_AT))
+    scores = spark.read.parquet(f"{scratch}/lead_scores/v={v}")
+    assert scores.count() == scores.select("lead_id", "kind").distinct().count()
+    jobs.append_scan(spark, sf0001, scratch, F.lit(RUN_AT))
+    jobs.append_scan(spark, sf0001, scratch, F.lit(RUN_AT))
+    pairs = spark.read.parquet(f"{scratch}/dedupe_pairs")
+    assert pairs.count() == pairs.select("pair_hash").distinct().count()
+    actions = [r["action"] for r in spark.read.parquet(f"{scratch}/audit").collect()]
+    assert actions.count("scoring.rules_scored") == 1 and actions.count("dedupe.scanned") == 2

@@ -149,3 +149,24 @@ def test_cache_hit_skips_lead_and_failed_keeps_old_score(spark):
     assert (merged["b"]["score"], merged["b"]["status"], merged["b"]["error"], merged["b"]["input_hash"]) == (30, "failed", "timeout", "h2")
     assert (merged["c"]["score"], merged["c"]["status"], merged["c"]["error"]) == (90, "completed", None)
     assert merged["a"]["score"] == 40 and merged["a"]["scored_at"] == t0
+
+
+def test_export_file_has_bom_crlf_and_order(spark, sf001, scratch):
+    import glob
+
+    from leadflow.operators.exporting import write_csv
+    from leadflow.plans import leads
+
+    lines = leads.export_csv_lines(spark, sf001)
+    write_csv(lines, f"{scratch}/many")
+    write_csv(lines, f"{scratch}/one", single_file=True)
+    want = [r["line"] for r in lines.orderBy("line_no").collect()]
+    for folder in ("many", "one"):
+        parts = sorted(glob.glob(f"{scratch}/{folder}/part-*"))
+        data = b"".join(open(p, "rb").read() for p in parts)
+        assert data.startswith("\ufeff".encode())
+        text = data.decode("utf-8")[1:]
+        assert text.endswith("\r\n")
+        assert text.split("\r\n")[:-1] == want
+    assert len(glob.glob(f"{scratch}/one/part-*")) == 1
+    assert want[0].startswith("ID,Full name,Email,Company")
