@@ -32,7 +32,7 @@ from leadflow.operators.audit import audit_rows
 from leadflow.operators.frames import attach_row, checkpoint
 from leadflow.plans.common import run_time
 from leadflow.plans.dedupe import scan_near_duplicates
-from leadflow.plans.files import run_folder
+from leadflow.plans.files import person_batches, run_folder
 from leadflow.plans.imports import finalize, importable_batches, promote_batches
 from leadflow.plans.scoring import rule_scoring_run
 from leadflow.tables import Tables
@@ -264,3 +264,26 @@ def append_scan(spark: SparkSession, tables_dir: str, state_dir: str, now: Colum
     audit = audit_rows(added, "dedupe", "added", "dedupe.scanned", F.struct("added"), ts).withColumn(
         "audit_id", uuid_from_text(F.concat_ws(":", F.lit("dedupe.scanned"), F.current_timestamp().cast("string"))))
     _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+
+
+def import_people_job(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None) -> None:
+    """Import person records into the state folder: one apollo_mock batch per search label.
+
+    The flattened rows are staged as the batches' raw rows, each label's batch
+    is recorded with an import.uploaded audit row, and the durable import job
+    promotes them in order of their earliest fetch.
+    """
+    ts = run_time(now)
+    t = Tables(spark, tables_dir)
+    rows, batches = person_batches(t.people_records)
+    staged = f"{state_dir}/people_staged"
+    _append_new(spark, rows, staged, ["batch_id", "row_number"])
+    uploaded = audit_rows(batches, "import_batch", "id", "import.uploaded",
+                          F.struct(F.col("filename").alias("label"), F.col("source_type").alias("sourceType")), ts)
+    _append_new(spark, uploaded.withColumn("audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id"))),
+                f"{state_dir}/audit", ["audit_id"])
+    tables = SimpleNamespace(
+        leads=t.leads, lead_sources=t.lead_sources, dedupe_pairs=t.dedupe_pairs, import_batches=batches,
+        import_rows=spark.read.parquet(staged).withColumn("staged_at", ts),
+    )
+    run_import(spark, tables, state_dir, now)

@@ -120,3 +120,17 @@ def test_rule_score_and_scan_writers(spark, sf0001, scratch):
     assert pairs.count() == pairs.select("pair_hash").distinct().count()
     actions = [r["action"] for r in spark.read.parquet(f"{scratch}/audit").collect()]
     assert actions.count("scoring.rules_scored") == 1 and actions.count("dedupe.scanned") == 2
+
+
+def test_people_import_job(spark, sf0001, scratch):
+    jobs.import_people_job(spark, sf0001, scratch, F.lit(RUN_AT))
+    jobs.import_people_job(spark, sf0001, scratch, F.lit(RUN_AT))
+    batches = jobs._latest(spark, f"{scratch}/batches", None)[0]
+    assert {r["source_type"] for r in batches.collect()} == {"apollo_mock"}
+    assert {r["status"] for r in batches.collect()} == {"completed"}
+    actions = {r["action"] for r in spark.read.parquet(f"{scratch}/audit").collect()}
+    assert {"import.uploaded", "import.started", "import.completed"} <= actions
+    src = spark.read.parquet(f"{scratch}/lead_sources")
+    assert src.count() == src.select("import_batch_id", "row_number").distinct().count() > 0
+    keyed = jobs.current_leads(spark, sf0001, scratch).filter(F.col("email_normalized").isNotNull())
+    assert keyed.count() == keyed.select("email_normalized").distinct().count()
