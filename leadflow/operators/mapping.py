@@ -125,8 +125,9 @@ def apply_mapping(staged: DataFrame, inverted: DataFrame, keep: tuple[str, ...]
     extra staged columns to carry along (for example ``raw``).
     """
     headers = batch_headers(inverted)
-    rows = staged.join(headers, "batch_id")
-    rows = distinct_staged(rows)
+    needed = ["batch_id", "row_number", "raw", *[c for c in keep if c != "raw"]]
+    accepted = staged.select(*needed).join(headers.select("batch_id"), "batch_id", "left_semi")
+    rows = distinct_staged(accepted).join(headers, "batch_id")
 
     def cell(col: str) -> F.Column:
         h = F.col(f"_h_{col}")
