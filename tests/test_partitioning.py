@@ -21,3 +21,19 @@ def test_counts_independent_of_partitioning(spark, sf0001):
     a = batch_counts(validated_rows(t.import_rows, t.import_batches))
     b = batch_counts(validated_rows(t.import_rows.repartition(5).union(t.import_rows.limit(0)), t.import_batches))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_global_position_matches_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from leadflow.operators.frames import with_global_position
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 20), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "s string, v int, k int").repartition(9)
+    order = [F.col("s").asc_nulls_last(), F.col("v").desc(), F.col("k").asc()]
+    got = with_global_position(df, order, "pos")
+    want = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, got.select("k", "pos").collect())) == sorted(map(tuple, want.select("k", "pos").collect()))
