@@ -116,3 +116,23 @@ def test_group_position_matches_window(spark):
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("t", "k")))
     assert sorted(map(tuple, got.select("g", "k", "pos").collect())) == sorted(
         map(tuple, want.select("g", "k", "pos").collect()))
+
+
+def test_merge_chain_forwards_earlier_losers(spark):
+    # made-up leads: B merged into A first, then A merged into C
+    leads = spark.createDataFrame([
+        ("A", "An", "new", None, None, T[0]), ("B", "Ann", "new", None, None, T[0]), ("C", "Anh", "new", None, None, T[0]),
+    ], LEADS)
+    pairs = spark.createDataFrame([
+        ("p1", "A", "B", "pending", None, None, T[0]), ("p2", "A", "C", "pending", None, None, T[0]),
+    ], PAIRS)
+    actions = spark.createDataFrame([
+        ("m1", "merge", "p1", "A", None, None, T[1]), ("m2", "merge", "p2", "C", None, None, T[2]),
+    ], ACTIONS)
+    sources = spark.createDataFrame([("s-1", "B", "batch", "csv", 1, T[0])],
+                                    "id string, lead_id string, import_batch_id string, source_type string, "
+                                    "row_number long, created_at timestamp")
+    r = review.apply_pair_decisions(actions, pairs, leads, sources, F.lit(T[5]))
+    after = {x["id"]: x["merged_into_id"] for x in r.leads.collect()}
+    assert after == {"A": "C", "B": "C", "C": None}
+    assert {x["id"]: x["lead_id"] for x in r.sources.collect()} == {"s-1": "C"}
