@@ -1,6 +1,6 @@
 """Native column functions: normalizers, validators, hashes, similarity, CSV cells."""
 
-from leadflow.functions.contact import (
+from rostermill.functions.contact import (
     FREE_MAIL_DOMAINS,
     email_domain,
     email_domain_type,
@@ -9,10 +9,10 @@ from leadflow.functions.contact import (
     parse_company_size,
     phone_valid,
 )
-from leadflow.functions.csv_cells import bool_text, csv_line, escape_csv_cell, iso_timestamp
-from leadflow.functions.hashing import email_lead_id, pair_hash, row_lead_id, source_id, uuid_from_text
-from leadflow.functions.model_io import build_prompt, canonical_lead_json, input_hash, parse_model_output
-from leadflow.functions.text import (
+from rostermill.functions.csv_cells import bool_text, csv_line, escape_csv_cell, iso_timestamp
+from rostermill.functions.hashing import email_lead_id, pair_hash, row_lead_id, source_id, uuid_from_text
+from rostermill.functions.model_io import build_prompt, canonical_lead_json, input_hash, parse_model_output
+from rostermill.functions.text import (
     base_normalize,
     blank_to_null,
     ellipsize,
@@ -23,7 +23,7 @@ from leadflow.functions.text import (
     normalize_person_name,
     sort_name_tokens,
 )
-from leadflow.functions.trigram import candidate_tier, jaccard, trigram_similarity, trigrams
+from rostermill.functions.trigram import candidate_tier, jaccard, trigram_similarity, trigrams
 
 __all__ = [
     "FREE_MAIL_DOMAINS", "base_normalize", "blank_to_null", "bool_text", "build_prompt",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import UNICODE_SPACE_CLASS, js_trim
+from rostermill.functions.text import UNICODE_SPACE_CLASS, js_trim
 
 # Valid address shape: something without white space or '@', an '@', a domain
 # with a dot followed by at least two more characters.

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.contact import phone_valid
-from leadflow.functions.csv_cells import bool_text, csv_line, iso_timestamp
-from leadflow.operators.frames import with_global_position
-from leadflow.operators.listing import LeadQuery, filter_leads, sort_columns, with_scores
+from rostermill.functions.contact import phone_valid
+from rostermill.functions.csv_cells import bool_text, csv_line, iso_timestamp
+from rostermill.operators.frames import with_global_position
+from rostermill.operators.listing import LeadQuery, filter_leads, sort_columns, with_scores
 
 EXPORT_HEADER = (
     "ID", "Full name", "Email", "Company", "Title", "Industry", "Company size", "Phone", "Phone valid",

@@ -51,7 +51,7 @@ def checkpoint(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     Reliable checkpoints survive the loss of executors (unlike local ones).
     The folder is the one the cluster names in ``spark.checkpoint.dir``.
     """
-    from leadflow.session import require_checkpoint_dir
+    from rostermill.session import require_checkpoint_dir
 
     require_checkpoint_dir(spark or SparkSession.getActiveSession())
     return df.checkpoint(eager=True)

@@ -13,42 +13,42 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.operators.frames import checkpoint
-
-MAX_ROUNDS = 64
-
+from rostermill.operators.frames import checkpoint
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node id of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. The number of rounds grows with the log of the component diameter
-    in practice. Edge order and repeated edges do not change the result.
-    Returns (node, component).
+    Alternates two steps on the edge table until it no longer changes. The
+    first links every larger neighbour of a node to the smallest node in its
+    neighbourhood, the second links a node and its smaller neighbours to the
+    smallest of them. Both keep components intact, and the table ends as one
+    star per component. Whole branches move in each round, so rounds grow with
+    the logarithm of the number of nodes and there is no cap on them. Hubs are
+    safe: minima are combined before the shuffle and joined back one row per
+    node, which Spark can split when a node has very many edges.
+
+    Null ends and self-links are ignored; repeated edges and their direction
+    do not matter. Returns (node, component).
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = checkpoint(both)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = checkpoint(labels)
-    for _ in range(MAX_ROUNDS):
-        spread = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        merged = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
-        jumped = merged.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        jumped = checkpoint(jumped)
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+    ends = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"), F.col(src).alias("_s"),
+                        F.col(dst).alias("_d"))
+    stars = checkpoint(ends.filter("_s is not null and _d is not null and a != b").select("a", "b").distinct())
+    seen = None
+    while True:
+        mark = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if mark[0] == 0 or mark == seen:
+            break
+        seen = mark
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+        large = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("_m").alias("b"))
+        low = large.groupBy("a").agg(F.min("b").alias("_m"))
+        pairs = F.explode(F.array(F.struct("a", F.col("_m").alias("b")), F.struct(F.col("b").alias("a"),
+                                                                                    F.col("_m").alias("b"))))
+        small = large.join(low, "a").select(pairs.alias("_e")).select("_e.a", "_e.b")
+        stars = checkpoint(small.filter("a != b").distinct())
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
 def resolve_pointers(nodes: DataFrame, key: str = "id", pointer: str = "merged_into_id") -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import normalize_company, normalize_person_name
-from leadflow.operators.frames import attach_row
+from rostermill.functions.text import normalize_company, normalize_person_name
+from rostermill.operators.frames import attach_row
 
 # Lead statuses in the order the listing sorts them.
 STATUS_ORDER = ("new", "contacted", "qualified", "won", "lost")

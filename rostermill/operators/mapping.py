@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import blank_to_null, fold_diacritics, js_trim
+from rostermill.functions.text import blank_to_null, fold_diacritics, js_trim
 
 # Lead fields a header can map to, in the order of their staging columns.
 LEAD_FIELDS = ("fullName", "email", "companyName", "title", "industry", "companySize", "phone")

@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.hashing import pair_hash
-from leadflow.functions.text import normalize_company, normalize_person_name, sort_name_tokens
-from leadflow.functions.trigram import (
+from rostermill.functions.hashing import pair_hash
+from rostermill.functions.text import normalize_company, normalize_person_name, sort_name_tokens
+from rostermill.functions.trigram import (
     TIER1_NAME,
     TIER2_COMPANY,
     candidate_tier,
@@ -31,8 +31,8 @@ from leadflow.functions.trigram import (
     prefix_length,
     trigrams,
 )
-from leadflow.operators.frames import attach_row, checkpoint
-from leadflow.operators.listing import active
+from rostermill.operators.frames import attach_row, checkpoint
+from rostermill.operators.listing import active
 
 NAME_BOUND = TIER1_NAME        # lowest name bound of any tier
 COMPANY_BOUND = TIER2_COMPANY  # lowest company bound of any tier

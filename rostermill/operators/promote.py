@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.contact import normalize_email
-from leadflow.functions.hashing import email_lead_id, row_lead_id, source_id
+from rostermill.functions.contact import normalize_email
+from rostermill.functions.hashing import email_lead_id, row_lead_id, source_id
 
 VALUE_COLUMNS = ("email", "full_name", "company_name", "title", "industry", "company_size", "phone")
 LEAD_COLUMNS = (

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.operators.audit import audit_rows
-from leadflow.operators.graph import resolve_pointers
-from leadflow.operators.listing import STATUS_ORDER, active
+from rostermill.operators.audit import audit_rows
+from rostermill.operators.graph import resolve_pointers
+from rostermill.operators.listing import STATUS_ORDER, active
 
 PAIR_ACTIONS = ("merge", "not_duplicate")
 

@@ -16,8 +16,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.contact import email_domain_type, normalize_email, phone_valid
-from leadflow.functions.text import fold_for_match
+from rostermill.functions.contact import email_domain_type, normalize_email, phone_valid
+from rostermill.functions.text import fold_for_match
 
 OPS = ("contains_any", "in", "between", "equals", "is_company_domain")
 FIELDS = ("fullName", "email", "companyName", "title", "industry", "companySize", "phone", "phoneValid")

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.model_io import DEFAULT_MODEL, input_hash, parse_model_output
-from leadflow.operators.listing import active, latest_score_rows
+from rostermill.functions.model_io import DEFAULT_MODEL, input_hash, parse_model_output
+from rostermill.operators.listing import active, latest_score_rows
 
 SCORE_COLUMNS = (
     "lead_id", "kind", "score", "reason", "input_hash", "model", "status", "error", "scored_at", "updated_at",

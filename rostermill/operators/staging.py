@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.contact import normalize_email, parse_company_size, phone_valid
-from leadflow.functions.text import ellipsize, normalize_company, normalize_person_name, sort_name_tokens
+from rostermill.functions.contact import normalize_email, parse_company_size, phone_valid
+from rostermill.functions.text import ellipsize, normalize_company, normalize_person_name, sort_name_tokens
 
 NORMALIZED_COLUMNS = (
     "batch_id", "row_number", "email", "email_normalized", "full_name", "full_name_normalized",

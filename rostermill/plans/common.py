@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadflow.operators.frames import attach_row
+from rostermill.operators.frames import attach_row
 
 __all__ = ["attach_row", "run_time"]
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.hashing import pair_hash
-from leadflow.functions.text import normalize_person_name, sort_name_tokens
-from leadflow.functions.trigram import candidate_tier, jaccard, trigrams
-from leadflow.operators import graph, pairs, review
-from leadflow.operators.audit import last_event
-from leadflow.operators.listing import active, scores_side_by_side
-from leadflow.plans import sqlparts as sp
-from leadflow.plans.common import run_time
-from leadflow.tables import Tables
+from rostermill.functions.hashing import pair_hash
+from rostermill.functions.text import normalize_person_name, sort_name_tokens
+from rostermill.functions.trigram import candidate_tier, jaccard, trigrams
+from rostermill.operators import graph, pairs, review
+from rostermill.operators.audit import last_event
+from rostermill.operators.listing import active, scores_side_by_side
+from rostermill.plans import sqlparts as sp
+from rostermill.plans.common import run_time
+from rostermill.tables import Tables
 
 
 def pair_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.hashing import uuid_from_text
-from leadflow.operators import mapping
-from leadflow.plans.common import run_time
-from leadflow.plans.imports import IMPORT_OUTPUT_COLUMNS, promote_batches
-from leadflow.session import require_checkpoint_dir
-from leadflow.sources import csv_files, people, staging
-from leadflow.tables import Tables
+from rostermill.functions.hashing import uuid_from_text
+from rostermill.operators import mapping
+from rostermill.plans.common import run_time
+from rostermill.plans.imports import IMPORT_OUTPUT_COLUMNS, promote_batches
+from rostermill.session import require_checkpoint_dir
+from rostermill.sources import csv_files, people, staging
+from rostermill.tables import Tables
 
 
 def scanned_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

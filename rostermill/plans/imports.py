@@ -1,7 +1,7 @@
 """Import jobs over a folder of lead-store tables.
 
 Each public function takes ``(spark, tables_dir)`` and returns a DataFrame; the
-heavy lifting lives in :mod:`leadflow.operators`. The shared chain is
+heavy lifting lives in :mod:`rostermill.operators`. The shared chain is
 
     import_rows --(batch mapping)--> mapped --> normalized --> validated
                  --> kept per email --> upsert / no-email leads / provenance
@@ -18,12 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.contact import normalize_email, parse_company_size
-from leadflow.functions.text import ellipsize, js_trim
-from leadflow.operators import mapping, promote, staging
-from leadflow.plans import sqlparts as sp
-from leadflow.plans.common import run_time
-from leadflow.tables import Tables
+from rostermill.functions.contact import normalize_email, parse_company_size
+from rostermill.functions.text import ellipsize, js_trim
+from rostermill.operators import mapping, promote, staging
+from rostermill.plans import sqlparts as sp
+from rostermill.plans.common import run_time
+from rostermill.tables import Tables
 
 IMPORT_OUTPUT_COLUMNS = (
     "id", "email", "email_normalized", "full_name", "company_name", "title", "industry",

@@ -26,16 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from leadflow.functions.hashing import uuid_from_text
-from leadflow.operators import mapping, pairs, staging
-from leadflow.operators.audit import audit_rows
-from leadflow.operators.frames import attach_row, checkpoint
-from leadflow.plans.common import run_time
-from leadflow.plans.dedupe import scan_near_duplicates
-from leadflow.plans.files import person_batches, run_folder
-from leadflow.plans.imports import finalize, importable_batches, promote_batches
-from leadflow.plans.scoring import rule_scoring_run
-from leadflow.tables import Tables
+from rostermill.functions.hashing import uuid_from_text
+from rostermill.operators import mapping, pairs, staging
+from rostermill.operators.audit import audit_rows
+from rostermill.operators.frames import attach_row, checkpoint
+from rostermill.plans.common import run_time
+from rostermill.plans.dedupe import scan_near_duplicates
+from rostermill.plans.files import person_batches, run_folder
+from rostermill.plans.imports import finalize, importable_batches, promote_batches
+from rostermill.plans.scoring import rule_scoring_run
+from rostermill.tables import Tables
 
 STEPS = ("staging", "rejects", "leads", "sources", "batches", "audit", "pairs")
 

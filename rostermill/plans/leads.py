@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.contact import email_domain, email_domain_type, normalize_email, phone_valid
-from leadflow.functions.csv_cells import escape_csv_cell
-from leadflow.functions.hashing import pair_hash
-from leadflow.functions.text import fold_diacritics, normalize_company, normalize_person_name, sort_name_tokens
-from leadflow.operators import listing
-from leadflow.plans import sqlparts as sp
-from leadflow.operators.exporting import EXPORT_HEADER, export_lines
-from leadflow.operators.listing import LeadQuery, active
-from leadflow.tables import Tables
+from rostermill.functions.contact import email_domain, email_domain_type, normalize_email, phone_valid
+from rostermill.functions.csv_cells import escape_csv_cell
+from rostermill.functions.hashing import pair_hash
+from rostermill.functions.text import fold_diacritics, normalize_company, normalize_person_name, sort_name_tokens
+from rostermill.operators import listing
+from rostermill.plans import sqlparts as sp
+from rostermill.operators.exporting import EXPORT_HEADER, export_lines
+from rostermill.operators.listing import LeadQuery, active
+from rostermill.tables import Tables
 
 
 def folded_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.operators.frames import attach_row
-from leadflow.operators.promote import valid_rows
-from leadflow.plans import imports
-from leadflow.plans.imports import validated_rows
-from leadflow.tables import Tables
+from rostermill.operators.frames import attach_row
+from rostermill.operators.promote import valid_rows
+from rostermill.plans import imports
+from rostermill.plans.imports import validated_rows
+from rostermill.tables import Tables
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.model_io import DEFAULT_MODEL, build_prompt
-from leadflow.functions.model_io import parse_model_output as parse_reply
-from leadflow.operators import rules, scoring
-from leadflow.operators.listing import active, with_scores
-from leadflow.plans import sqlparts as sp
-from leadflow.plans.common import attach_row, run_time
-from leadflow.tables import Tables
+from rostermill.functions.model_io import DEFAULT_MODEL, build_prompt
+from rostermill.functions.model_io import parse_model_output as parse_reply
+from rostermill.operators import rules, scoring
+from rostermill.operators.listing import active, with_scores
+from rostermill.plans import sqlparts as sp
+from rostermill.plans.common import attach_row, run_time
+from rostermill.tables import Tables
 
 LEAD_MODEL_COLUMNS = ("full_name", "title", "company_name", "industry", "company_size", "email", "phone")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "leadflow", master: str | None = None,
+def build_session(app_name: str = "rostermill", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs expect: UTC, AQE with skew-join handling."""
     b = SparkSession.builder.appName(app_name)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import UNICODE_SPACE_CLASS, js_trim
+from rostermill.functions.text import UNICODE_SPACE_CLASS, js_trim
 
 MAX_FILE_BYTES = 20 * 1024 * 1024
 

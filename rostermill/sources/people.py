@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.operators.frames import with_group_position
+from rostermill.operators.frames import with_group_position
 
 # Fixed mapping of flattened person fields to lead fields.
 PERSON_MAPPING = {

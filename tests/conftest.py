@@ -20,7 +20,7 @@ def data_root() -> str:
 def spark():
     s = (
         SparkSession.builder.master("local[*]")
-        .appName("leadflow-tests")
+        .appName("rostermill-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

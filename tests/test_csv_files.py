@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.sources import csv_files
+from rostermill.sources import csv_files
 
 WS = " \t\n\r\x0b\x0c                 　﻿"
 

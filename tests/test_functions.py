@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.functions import (
+from rostermill.functions import (
     candidate_tier,
     ellipsize,
     email_domain_type,
@@ -86,8 +86,8 @@ def test_sorted_tokens_ignore_word_order(spark):
     ("CÔNG TY TNHH MTV Sao Việt", "sao viet"),
     ("Cty CP Orion Tech Foods LLC", "orion tech foods"),
     ("ctyabc", "abc"),
-    ("Acme Holdings Inc", "acme"),
-    ("Grab Financial Group", "grab financial"),
+    ("Bluepine Works Holdings Inc", "bluepine works"),
+    ("Osprey Dental Group", "osprey dental"),
     ("Company", "company"),
     ("Công ty", "cong ty"),
     ("Group Holdings Ltd", "group"),

@@ -7,8 +7,8 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from leadflow.plans import imports, jobs
-from leadflow.plans.imports import promote_batches
+from rostermill.plans import imports, jobs
+from rostermill.plans.imports import promote_batches
 
 RUN_AT = datetime.datetime(2027, 1, 1, 0, 0, 0)
 T0 = datetime.datetime(2026, 1, 1)

@@ -1,6 +1,6 @@
 """Approximate name pairs on the tables: never a false pair, recall of at least 0.9."""
 
-from leadflow.plans import dedupe
+from rostermill.plans import dedupe
 
 
 def test_approx_pairs_precision_and_recall(spark, sf001):

@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from leadflow.operators import promote
-from leadflow.plans.imports import validated_rows
-from leadflow.tables import Tables
+from rostermill.operators import promote
+from rostermill.plans.imports import validated_rows
+from rostermill.tables import Tables
 
 
 def test_kept_rows_independent_of_partitioning(spark, sf0001):
@@ -15,7 +15,7 @@ def test_kept_rows_independent_of_partitioning(spark, sf0001):
 
 
 def test_counts_independent_of_partitioning(spark, sf0001):
-    from leadflow.operators.staging import batch_counts
+    from rostermill.operators.staging import batch_counts
 
     t = Tables(spark, sf0001)
     a = batch_counts(validated_rows(t.import_rows, t.import_batches))
@@ -28,7 +28,7 @@ def test_global_position_matches_window(spark):
 
     from pyspark.sql import Window
 
-    from leadflow.operators.frames import with_global_position
+    from rostermill.operators.frames import with_global_position
 
     rnd = random.Random(3)
     rows = [(rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 20), i) for i in range(2000)]

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import compare as C
-from leadflow.plans import dedupe, imports, leads, reports, scoring
+from rostermill.plans import dedupe, imports, leads, reports, scoring
 
 CASES = [
     (leads.folded_names, leads.FOLDED_NAMES_SQL),

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from leadflow.operators import graph, review
+from rostermill.operators import graph, review
 
 T = [datetime.datetime(2026, 5, d) for d in range(1, 20)]
 LEADS = "id string, full_name string, status string, archived_at timestamp, merged_into_id string, updated_at timestamp"
@@ -106,7 +106,7 @@ def test_group_position_matches_window(spark):
 
     from pyspark.sql import Window
 
-    from leadflow.operators.frames import with_group_position
+    from rostermill.operators.frames import with_group_position
 
     rnd = random.Random(1)
     # made-up rows: one group holds most of them

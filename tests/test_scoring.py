@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.functions import parse_model_output
-from leadflow.operators import rules, scoring
+from rostermill.functions import parse_model_output
+from rostermill.operators import rules, scoring
 
 LEADS = ("id string, email string, full_name string, company_name string, title string, industry string, "
          "company_size int, phone string, archived_at timestamp, created_at timestamp")
@@ -154,8 +154,8 @@ def test_cache_hit_skips_lead_and_failed_keeps_old_score(spark):
 def test_export_file_has_bom_crlf_and_order(spark, sf001, scratch):
     import glob
 
-    from leadflow.operators.exporting import write_csv
-    from leadflow.plans import leads
+    from rostermill.operators.exporting import write_csv
+    from rostermill.plans import leads
 
     lines = leads.export_csv_lines(spark, sf001)
     write_csv(lines, f"{scratch}/many")

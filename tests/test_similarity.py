@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import pairs
+from rostermill.operators import pairs
 
 
 def py_grams(t):
