@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rostermill.llm import cap_filters, chunk_reuse, language, token_counts, url_rules
+from rostermill.llm import (
+    cap_filters, chunk_reuse, language, seed_extend, shingle_join, templates, token_counts, url_rules,
+)
 from rostermill.llm.shared import read_table
 
 
@@ -37,3 +40,21 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate links and components of the embeddings."""
     return cap_filters.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return shingle_join.near_duplicate_documents(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words, removed words and a digest of what is left of every document without repeated passages."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return seed_extend.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, also with other numbers and names."""
+    return templates.contaminated_documents(read_table(spark, tables_dir, "documents"),
+                                            read_table(spark, tables_dir, "benchmark"))
