@@ -9,8 +9,8 @@ Small and large sets are joined differently, with the boundary chosen by cost.
   Candidates from the lists are verified on the whole texts.
 
 Only connected components are wanted, so a list never yields all its pairs.
-First every document is compared with one partner, the smallest document of
-the lists that it shares most; that links groups of near copies as stars. Then
+First a document is compared with one partner, the smallest document of most of
+its lists; that links groups of near copies as stars. Then
 candidates are taken only across the components found so far.
 """
 
@@ -35,8 +35,11 @@ PERCENT = 80
 LARGEST_SMALL = 16
 #: Verifying one candidate costs about as much as so many listed rows.
 CHECK_COST = 40
-#: So many frequent shingles at most are told to all tasks (16 MB); they only order the shingles of a set.
-FREQUENT = 1 << 20
+#: A shingle listed by so many sets is frequent. The most frequent ones, up to a bound (16 MB), are told to
+#: all tasks; they only order the shingles of a set, so a missing one costs time and never a link.
+FREQUENT_SETS, FREQUENT = 64, 1 << 20
+#: Bits of the sketch that rules out most false candidates before texts are fetched.
+SKETCH_BITS = 1024
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
 
@@ -108,9 +111,9 @@ def choose_boundary(sizes: dict[int, tuple[int, int]], percent: int = PERCENT) -
 def _statistics(docs: DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """(frequent shingles, their ranks, boundary) from one pass over all texts.
 
-    Every task counts within blocks of documents and reports shingles of at least
-    two different sets, so a shingle in a thousandth of the documents is found without
-    shuffling all shingles. An undercount changes the order of shingles, never the result.
+    Sets list their smallest hashes here, half as many again as the join needs, and the
+    shingles that many sets list are the frequent ones. Tasks add up what repeats
+    within a block of documents before the shuffle.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -125,7 +128,9 @@ def _statistics(docs: DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray,
                 shared = np.bincount(text, count[at] > 1, batch.num_rows)
                 small = [(k, int((n[first] == k).sum()), int(shared[first & (n == k)].sum()))
                          for k in range(1, LARGEST_SMALL + 1)]
-                known, count = known[count > 1], count[count > 1]
+                begin = np.searchsorted(text, text)
+                near = np.arange(len(text)) - begin < 1.5 * listed(n[text], percent)
+                known, count = np.unique(shingle[near], return_counts=True)
                 yield pa.record_batch([
                     pa.array([True] * len(small) + [False] * len(known)),
                     pa.array(np.concatenate([[k for k, _, _ in small], known.view(np.int64)]).astype(np.int64)),
@@ -135,8 +140,7 @@ def _statistics(docs: DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray,
 
     seen = docs.mapInArrow(run, "size boolean, key long, n long, shared long").groupBy("size", "key").agg(
         F.sum("n").alias("n"), F.sum("shared").alias("shared"))
-    least = max(50, docs.count() // 1000)
-    rows = seen.filter(F.col("size") | (F.col("n") >= least)).orderBy(F.desc("size"), F.desc("n"), "key").limit(
+    rows = seen.filter(F.col("size") | (F.col("n") >= FREQUENT_SETS)).orderBy(F.desc("size"), F.desc("n"), "key").limit(
         FREQUENT).toArrow()
     size, key, n, shared = (rows.column(i).to_numpy() for i in range(4))
     sizes = {int(k): (int(a), int(b)) for k, a, b in zip(key[size], n[size], shared[size])}
@@ -156,7 +160,10 @@ def _set_hash(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.nda
 
 
 def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, percent: int) -> DataFrame:
-    """(id, n, one, two, rare, subsets): size and hashes of every set, and what it lists."""
+    """(id, n, one, two, sketch, rare, subsets): size, hashes and sketch of every set, and what it lists.
+
+    A bit of the sketch tells whether the set has an odd number of shingles that hash to it.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, rank))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +174,9 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
                 n = np.bincount(text, minlength=batch.num_rows)
                 one, two = _set_hash(text, shingle, batch.num_rows)
                 begin = np.cumsum(n) - n
+                bits = np.bincount(text * SKETCH_BITS + (shingle >> np.uint64(20)).astype(np.int64) % SKETCH_BITS,
+                                   minlength=len(n) * SKETCH_BITS) & 1
+                sketch = np.packbits(bits.astype(bool)).view(np.int64)
                 subsets = [[] for _ in n]
                 for i in np.flatnonzero((n > 0) & (n <= small)):
                     own = shingle[begin[i] : begin[i] + n[i]]
@@ -189,20 +199,27 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
                 ends = np.concatenate([[0], np.cumsum(lists)]).astype(np.int32)
                 yield pa.record_batch([
                     batch.column(0), pa.array(n.astype(np.int32)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * (SKETCH_BITS // 64), pa.array(sketch)),
                     pa.ListArray.from_arrays(ends, pa.array(rare.view(np.int64))),
-                    pa.array(subsets, pa.list_(pa.int64()))], names=["id", "n", "one", "two", "rare", "subsets"])
+                    pa.array(subsets, pa.list_(pa.int64()))], names=["id", "n", "one", "two", "sketch", "rare", "subsets"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n int, one long, two long, rare array<long>, subsets array<long>")
+    return docs.mapInArrow(run, f"id {kind}, n int, one long, two long, sketch array<long>, rare array<long>, subsets array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole texts are similar enough.
 
-    Only texts of documents in some pair are fetched; Spark broadcasts the ids
-    if their table is small and shuffles otherwise.
+    Sketches come first: every bit in which two differ stands for a shingle in
+    only one of the sets, so too many of them rule a pair out for certain. Only texts of
+    the remaining documents are fetched; Spark broadcasts their ids if that table is
+    small and shuffles otherwise.
     """
-    pairs = saved(pairs.select("a", "b"), "candidate-pairs")
+    sketch = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
+    differ = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    need = F.ceil(F.expr(f"{percent} * (na + nb) / {100 + percent}"))
+    pairs = saved(pairs.select("a", "b").join(sketch("a"), "a").join(sketch("b"), "b")
+                  .filter(differ <= F.col("na") + F.col("nb") - 2 * need).select("a", "b"), "candidate-pairs")
     ids = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "candidate-ids")
     texts = saved(docs.join(ids, "id", "left_semi"), "candidate-texts")
 
@@ -246,8 +263,9 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
                   "subset-links")
 
     rows = own.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
-    lists = rows.groupBy("shingle").agg(F.min(F.struct("id", "n", "place")).alias("head"), F.count(F.lit(1)).alias("k"))
-    heavy = saved(rows.join(lists.filter("k > 1").drop("k"), "shingle"), "inverted-lists")
+    lists = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("shingle")
+    heavy = saved(rows.join(lists, "shingle", "left_semi"), "inverted-lists")
+    heads = heavy.groupBy("shingle").agg(F.min(F.struct("id", "n", "place")).alias("head"))
 
     def able(n: str, place: str, m: str, other: str) -> str:
         """Sizes allow similarity, and so does this being the first common shingle; not both sets are small."""
@@ -255,13 +273,15 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
         return (f"least({n}, {m}) * 100 >= greatest({n}, {m}) * {percent} and greatest({n}, {m}) > {small} "
                 f"and least({n} - {place}, {m} - {other}) >= {need}")
 
-    stars = (heavy.filter("id != head.id").groupBy(F.col("id").alias("a"), F.col("head.id").alias("b"))
+    stars = (heavy.join(heads, "shingle").filter("id != head.id")
+             .groupBy(F.col("id").alias("a"), F.col("head.id").alias("b"), "n")
              .agg(F.count(F.lit(1)).alias("k"), F.max(F.expr(able("n", "place", "head.n", "head.place"))).alias("able"))
-             .filter("able").groupBy("a").agg(F.max_by("b", F.struct("k", "b")).alias("b")))
-    links = light.unionByName(_verified(stars, docs, percent))
+             .filter(f"able and 200 * k >= {100 - percent} * n").groupBy("a")
+             .agg(F.max_by("b", F.struct("k", "b")).alias("b")))
+    links = light.unionByName(_verified(stars, sets, docs, percent))
     found = saved(connected_components(links, "a", "b"), "first-components")
 
-    member = heavy.drop("head").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    member = heavy.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     main = member.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("k"))
@@ -271,7 +291,7 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
     across = (mixed.join(minor, "shingle").filter("component != component2 and (component = main or id < id2)")
               .filter(able("n", "place", "n2", "place2"))
               .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
-    more = _verified(across, docs, percent)
+    more = _verified(across, sets, docs, percent)
     joined = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
     components = connected_components(joined, "a", "b").withColumnRenamed("node", "first")
 
