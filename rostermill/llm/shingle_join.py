@@ -111,9 +111,9 @@ def choose_boundary(sizes: dict[int, tuple[int, int]], percent: int = PERCENT) -
 def _statistics(docs: DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """(frequent shingles, their ranks, boundary) from one pass over all texts.
 
-    Sets list their smallest hashes here, half as many again as the join needs, and the
-    shingles that many sets list are the frequent ones. Tasks add up what repeats
-    within a block of documents before the shuffle.
+    Sets list their smallest hashes here, a fifth more than the join needs, and the
+    shingles that many sets list are the frequent ones; so are those that repeat within blocks
+    of documents, whatever their hash. Tasks add up a block before the shuffle.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -126,24 +126,23 @@ def _statistics(docs: DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray,
                 text, shingle = text[first[text]], shingle[first[text]]
                 known, at, count = np.unique(shingle, return_inverse=True, return_counts=True)
                 shared = np.bincount(text, count[at] > 1, batch.num_rows)
-                small = [(k, int((n[first] == k).sum()), int(shared[first & (n == k)].sum()))
-                         for k in range(1, LARGEST_SMALL + 1)]
                 begin = np.searchsorted(text, text)
-                near = np.arange(len(text)) - begin < 1.5 * listed(n[text], percent)
-                known, count = np.unique(shingle[near], return_counts=True)
-                yield pa.record_batch([
-                    pa.array([True] * len(small) + [False] * len(known)),
-                    pa.array(np.concatenate([[k for k, _, _ in small], known.view(np.int64)]).astype(np.int64)),
-                    pa.array(np.concatenate([[a for _, a, _ in small], count]).astype(np.int64)),
-                    pa.array(np.concatenate([[b for _, _, b in small], 0 * count]).astype(np.int64))],
-                    names=["size", "key", "n", "shared"])
-
-    seen = docs.mapInArrow(run, "size boolean, key long, n long, shared long").groupBy("size", "key").agg(
-        F.sum("n").alias("n"), F.sum("shared").alias("shared"))
+                told = count > 1
+                told[at[np.arange(len(text)) - begin < 1.2 * listed(n[text], percent)]] = True
+                sizes = np.arange(1, LARGEST_SMALL + 1)
+                own = n * first
+                small = np.concatenate([np.bincount(own, minlength=LARGEST_SMALL + 1)[sizes],
+                                        np.bincount(own, shared, LARGEST_SMALL + 1)[sizes].astype(np.int64)])
+                keys = np.concatenate([sizes, -sizes, known[told].view(np.int64)])
+                yield pa.record_batch([pa.array(np.arange(len(keys)) < len(small)), pa.array(keys),
+                                       pa.array(np.concatenate([small, count[told]]))], names=["size", "key", "n"])
+
+    seen = docs.mapInArrow(run, "size boolean, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n"))
     rows = seen.filter(F.col("size") | (F.col("n") >= FREQUENT_SETS)).orderBy(F.desc("size"), F.desc("n"), "key").limit(
         FREQUENT).toArrow()
-    size, key, n, shared = (rows.column(i).to_numpy() for i in range(4))
-    sizes = {int(k): (int(a), int(b)) for k, a, b in zip(key[size], n[size], shared[size])}
+    size, key, n = (rows.column(i).to_numpy() for i in range(3))
+    counts = dict(zip(key[size].tolist(), n[size].tolist()))
+    sizes = {k: (sets, counts[-k]) for k, sets in counts.items() if k > 0}
     frequent = key[~size].view(np.uint64)  # most frequent first
     order = np.argsort(frequent)
     return frequent[order], len(frequent) - order, choose_boundary(sizes, percent)
@@ -207,6 +206,16 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
     return docs.mapInArrow(run, f"id {kind}, n int, one long, two long, sketch array<long>, rare array<long>, subsets array<long>")
 
 
+def _repeated_sets(ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingle_sets``, with the work done once for rows with the same id."""
+    _, first, row = np.unique(ids.to_numpy(zero_copy_only=False), return_index=True, return_inverse=True)
+    text, shingle = shingle_sets(texts.take(pa.array(first)))
+    ends = np.searchsorted(text, np.arange(len(first) + 1))
+    size = np.diff(ends)[row]
+    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return np.repeat(np.arange(len(row)), size), shingle[np.repeat(ends[row], size) + place]
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole texts are similar enough.
 
@@ -226,7 +235,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
-                sides = [shingle_sets(batch.column(i)) for i in (2, 3)]
+                sides = [_repeated_sets(batch.column(i), batch.column(i + 2)) for i in (0, 1)]
                 n, m = (np.bincount(t, minlength=batch.num_rows) for t, _ in sides)
                 text, shingle = (np.concatenate(x) for x in zip(*sides))
                 order = np.lexsort((shingle, text))
