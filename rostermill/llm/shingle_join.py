@@ -162,6 +162,7 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
     """(id, n, one, two, sketch, rare, subsets): size, hashes and sketch of every set, and what it lists.
 
     A bit of the sketch tells whether the set has an odd number of shingles that hash to it.
+    A subset's number is odd if it links sets of two sizes, even if it links sets of one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, rank))
 
@@ -185,6 +186,7 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
                         h = np.full(len(picked), pair[0] * 1000 + pair[1], np.uint64)
                         for c in picked.T:
                             h = mix(h * np.uint64(31) + c)
+                        h = (h & ~np.uint64(1)) | np.uint64(m != n[i])
                         subsets[i] += h.view(np.int64).tolist()
                 common = np.zeros(len(shingle), np.int64)
                 if len(known):
@@ -266,8 +268,9 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
     first = saved(sets.filter("n > 0").groupBy("one", "two").agg(F.min("id").alias("first")), "distinct-sets")
     own = sets.join(first.select(F.col("first").alias("id")), "id", "left_semi")
 
-    subsets = own.select("id", F.explode("subsets").alias("subset"))
-    heads = subsets.groupBy("subset").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("k")).filter("k > 1")
+    subsets = own.select("id", "n", F.explode("subsets").alias("subset"))
+    heads = (subsets.groupBy("subset").agg(F.min("id").alias("b"), F.min("n").alias("least"), F.max("n").alias("most"))
+             .filter("subset % 2 = 0 or least < most").select("subset", "b"))
     light = saved(subsets.join(heads, "subset").filter("id != b").select(F.col("id").alias("a"), "b").distinct(),
                   "subset-links")
 
