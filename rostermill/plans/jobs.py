@@ -2,6 +2,7 @@
 
 State layout (all Parquet, nothing is ever deleted or overwritten):
 
+    <state>/runs/v=<n>/             what a run takes: its batches and the leads version it starts from
     <state>/leads/v=<n>/            leads snapshots; the highest complete version is current
     <state>/lead_sources/           provenance rows, appended once per (batch, row)
     <state>/staging/                normalized staging rows per batch
@@ -11,10 +12,12 @@ State layout (all Parquet, nothing is ever deleted or overwritten):
     <state>/dedupe_pairs/           candidate pairs appended by the batch-scoped scan
 
 A version directory is complete when its ``_SUCCESS`` marker exists, which
-Spark writes last. A run stopped at any point leaves either a complete
-version or an incomplete one that readers ignore; the next run starts from
-the latest complete state, and because ids are hashes and appends are
-anti-joins, it writes the same rows an uninterrupted run would.
+Spark writes last; readers ignore incomplete ones. A run is known by the batch
+snapshot it starts from and is over once it has written the next one, its last step. A stopped run is
+taken up again by the next one: with the same batches, counted against the same
+leads version. Ids are hashes and appends are anti-joins, so it writes the
+rows that an uninterrupted run would. On an error the run's batches are marked
+failed with the message, and the next run retries them in the same way.
 """
 
 from __future__ import annotations
@@ -37,14 +40,14 @@ from rostermill.plans.imports import finalize, importable_batches, promote_batch
 from rostermill.plans.scoring import rule_scoring_run
 from rostermill.tables import Tables
 
-STEPS = ("staging", "rejects", "leads", "sources", "batches", "audit", "pairs")
+STEPS = ("staging", "rejects", "leads", "sources", "audit", "pairs", "batches")
 
 
 class StoppedAfter(Exception):
     """Raised when a run is asked to stop after a given step (to exercise restarts)."""
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,7 +57,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -88,7 +91,6 @@ def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, stat
     t = Tables(spark, tables) if isinstance(tables, str) else tables
     ts = run_time(now)
     started = F.lit(datetime.datetime.now(datetime.timezone.utc)) if now is None else now
-    leads, version = _latest(spark, f"{state_dir}/leads", t.leads)
     sources = _read_or(spark, f"{state_dir}/lead_sources", t.lead_sources.limit(0)).unionByName(
         t.lead_sources, allowMissingColumns=True)
     batches, bversion = _latest(spark, f"{state_dir}/batches", t.import_batches)
@@ -96,7 +98,68 @@ def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, stat
         # batches registered after the last snapshot join it as they are
         batches = batches.unionByName(t.import_batches.join(batches.select("id"), "id", "left_anti"),
                                       allowMissingColumns=True)
-    taken = importable_batches(batches)
+    number = _next_version(spark, f"{state_dir}/batches")
+    record = _run_record(spark, state_dir, bversion, batches, started)
+    base = record.first()["leads_version"]
+    leads = spark.read.parquet(f"{state_dir}/leads/v={base}") if base else t.leads
+    taken = importable_batches(batches).join(record.select("id"), "id", "left_semi")
+    try:
+        _import_taken(spark, t, state_dir, bversion, number, base, leads, batches, sources, taken, record, ts, now, stop_after)
+    except StoppedAfter:
+        raise
+    except Exception as error:
+        _mark_failed(spark, state_dir, bversion, number, batches, record, str(error).split("\n")[0][:500], now)
+        raise
+
+
+def _now(now: Column | None) -> Column:
+    return F.lit(datetime.datetime.now(datetime.timezone.utc)) if now is None else now
+
+
+def _run_record(spark: SparkSession, state_dir: str, run: int, batches: DataFrame, started: Column) -> DataFrame:
+    """Batches (id) of a run with its start and the leads version it starts from; a row without id is always there."""
+    path = f"{state_dir}/runs"
+    done = [v for v in _versions(spark, path) if v // 1000 == run]
+    if not done:
+        version = (_versions(spark, f"{state_dir}/leads") or [0])[-1]
+        ids = importable_batches(batches).select("id")
+        nothing = spark.createDataFrame([(None,)], "id string")
+        _write_run(spark, state_dir, run, ids.unionByName(nothing).select(
+            "id", F.lit(version).cast("long").alias("leads_version"), started.alias("started_at")))
+        done = [v for v in _versions(spark, path) if v // 1000 == run]
+    return spark.read.parquet(f"{path}/v={done[-1]}")
+
+
+def _write_run(spark: SparkSession, state_dir: str, run: int, rows: DataFrame) -> None:
+    """Write a run's record; an incomplete earlier attempt is left alone and passed over."""
+    attempts = [v for v in _versions(spark, f"{state_dir}/runs", complete=False) if v // 1000 == run]
+    rows.write.parquet(f"{state_dir}/runs/v={max(attempts, default=run * 1000 - 1) + 1}")
+
+
+def _mark_failed(spark: SparkSession, state_dir: str, run: int, number: int, batches: DataFrame, record: DataFrame,
+                 message: str, now: Column | None) -> None:
+    """Close a run whose batches failed, audit that, and let the next run retry them from the same leads version."""
+    hit = record.filter("id is not null").select("id", F.lit(True).alias("_hit"), F.col("started_at").alias("_start"))
+    audit = audit_rows(hit, "import_batch", "id", "import.failed", F.struct(F.lit(message).alias("error")), _now(now))
+    _append_audit(spark, audit, state_dir, run)
+    _write_run(spark, state_dir, number, record)
+    batches.join(hit, "id", "left").withColumns({
+        "status": F.when(F.col("_hit"), F.lit("failed")).otherwise(F.col("status")),
+        "error": F.when(F.col("_hit"), F.lit(message)).otherwise(F.col("error")),
+        "started_at": F.coalesce("_start", "started_at"),
+        "finished_at": F.when(F.col("_hit"), _now(now)).otherwise(F.col("finished_at")),
+    }).drop("_hit", "_start").write.parquet(f"{state_dir}/batches/v={number}")
+
+
+def _append_audit(spark: SparkSession, audit: DataFrame, state_dir: str, run: int) -> None:
+    audit = audit.withColumn("audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id", F.lit(run))))
+    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+
+
+def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: str, run: int, number: int, base: int,
+                  leads: DataFrame, batches: DataFrame, sources: DataFrame, taken: DataFrame, record: DataFrame,
+                  ts: Column, now: Column | None, stop_after: str | None) -> None:
+    """The steps of one run, in the order of STEPS; each can be repeated."""
     p = promote_batches(leads, t.import_rows, batches, sources, taken, ts, materialize=checkpoint)
 
     def step(name: str) -> None:
@@ -107,61 +170,57 @@ def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, stat
     step("staging")
     _append_new(spark, staging.reject_rows(p.validated), f"{state_dir}/rejects", ["batch_id", "row_number"])
     step("rejects")
-    p.leads_after.write.parquet(f"{state_dir}/leads/v={version + 1}")
+    later = [v for v in _versions(spark, f"{state_dir}/leads") if v > base]
+    if not later:
+        later = [max(_versions(spark, f"{state_dir}/leads", complete=False), default=0) + 1]
+        p.leads_after.write.parquet(f"{state_dir}/leads/v={later[0]}")
+    written = spark.read.parquet(f"{state_dir}/leads/v={later[-1]}")
     step("leads")
-    written = spark.read.parquet(f"{state_dir}/leads/v={version + 1}")
-    new_sources = p.sources.drop("raw_data")
-    _append_new(spark, new_sources, f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
+    _append_new(spark, p.sources.drop("raw_data"), f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
     step("sources")
-    final = finalize(batches, p)
-    finished = F.lit(datetime.datetime.now(datetime.timezone.utc)) if now is None else now
+
     counters = ("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads")
-    ran = final.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi").select(
-        F.col("batch_id").alias("id"), F.col("status").alias("_st"), *[F.col(c).alias(f"_{c}") for c in counters],
-        F.lit(True).alias("_ran"))
-    reasons = mapping.invert_mapping(batches).filter(F.col("rejected_reason").isNotNull()).select(
-        F.col("batch_id").alias("id"), F.col("rejected_reason").alias("_reason"))
-    b = batches
-    for c in counters:
-        if c not in b.columns:
-            b = b.withColumn(c, F.lit(None).cast("long"))
-    if "duration_ms" not in b.columns:
-        b = b.withColumn("duration_ms", F.lit(None).cast("long"))
-    ran_now = F.coalesce(F.col("_ran"), F.lit(False))
-    closed = (
-        b.join(ran, "id", "left").join(reasons, "id", "left")
-        .withColumn("status", F.when(ran_now, F.col("_st")).otherwise(F.col("status")))
-        .withColumn("error", F.when(ran_now & (F.col("_st") == "failed"), F.col("_reason")).otherwise(F.col("error")))
-        .withColumn("started_at", F.when(ran_now, started).otherwise(F.col("started_at")))
-        .withColumn("finished_at", F.when(ran_now, finished).otherwise(F.col("finished_at")))
-        .withColumn("duration_ms", F.when(
-            ran_now, ((F.unix_micros(F.col("finished_at")) - F.unix_micros(F.col("started_at"))) / 1000).cast("long")
-        ).otherwise(F.col("duration_ms")))
-    )
-    for c in counters:
-        closed = closed.withColumn(c, F.when(ran_now, F.col(f"_{c}")).otherwise(F.col(c)))
-    closed = closed.drop("_st", "_ran", "_reason", *[f"_{c}" for c in counters])
-    closed.write.parquet(f"{state_dir}/batches/v={bversion + 1}")
-    step("batches")
-    begun = audit_rows(taken, "import_batch", "id", "import.started", None, started)
-    done = final.join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi")
-    completed = audit_rows(done.filter(F.col("status") == "completed"), "import_batch", "batch_id",
-                           "import.completed", F.struct(*counters), finished)
-    failed = audit_rows(done.filter(F.col("status") == "failed").join(
-        reasons.withColumnRenamed("id", "batch_id"), "batch_id", "left"), "import_batch", "batch_id",
-        "import.failed", F.struct(F.col("_reason").alias("error")), finished)
-    audit = begun.unionByName(completed).unionByName(failed).withColumn(
-        "audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id")))
-    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+    done = finalize(batches, p).join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi").select(
+        F.col("batch_id").alias("id"), F.lit("completed").alias("_status"), F.lit(None).cast("string").alias("_reason"),
+        *[F.col(c).alias(f"_{c}") for c in counters])
+    unusable = mapping.invert_mapping(batches).filter(F.col("rejected_reason").isNotNull()).groupBy(
+        F.col("batch_id").alias("id")).agg(F.min("rejected_reason").alias("_reason"))
+    refused = batches.filter("status != 'completed'").join(unusable, "id").filter(
+        "status != 'failed' or not error <=> _reason").select("id", F.lit("failed").alias("_status"), "_reason")
+    ran = checkpoint(done.unionByName(refused, allowMissingColumns=True))
+    started, finished = F.lit(record.first()["started_at"]), _now(now)
+    of = lambda status: ran.filter(F.col("_status") == status)
+    _append_audit(spark, audit_rows(ran, "import_batch", "id", "import.started", None, started).unionByName(
+        audit_rows(of("completed"), "import_batch", "id", "import.completed",
+                   F.struct(*[F.col(f"_{c}").alias(c) for c in counters]), finished)).unionByName(
+        audit_rows(of("failed"), "import_batch", "id", "import.failed", F.struct(F.col("_reason").alias("error")),
+                   finished)), state_dir, run)
     step("audit")
+
     scope = p.resolved.select("lead_id").unionByName(p.no_email.select(F.col("id").alias("lead_id")))
-    found = pairs.scan_pairs(written, scope)
     known = _read_or(spark, f"{state_dir}/dedupe_pairs", t.dedupe_pairs.limit(0)).unionByName(
         t.dedupe_pairs, allowMissingColumns=True)
-    fresh = pairs.new_pairs(found, known).withColumn("created_at", ts)
+    fresh = pairs.new_pairs(pairs.scan_pairs(written, scope), known).withColumn("created_at", ts)
     _append_new(spark, fresh, f"{state_dir}/dedupe_pairs", ["pair_hash"])
     step("pairs")
 
+    closed = batches
+    for c in (*counters, "duration_ms"):
+        if c not in closed.columns:
+            closed = closed.withColumn(c, F.lit(None).cast("long"))
+    now_done = F.col("_status").isNotNull()
+    closed = closed.join(ran, "id", "left").withColumns({
+        "status": F.coalesce("_status", "status"),
+        "error": F.when(now_done, F.col("_reason")).otherwise(F.col("error")),
+        "started_at": F.when(now_done, started).otherwise(F.col("started_at")),
+        "finished_at": F.when(now_done, finished).otherwise(F.col("finished_at")),
+        "duration_ms": F.when(now_done, ((F.unix_micros(finished) - F.unix_micros(started)) / 1000).cast("long"))
+        .otherwise(F.col("duration_ms")),
+        **{c: F.when(now_done, F.col(f"_{c}")).otherwise(F.col(c)) for c in counters},
+    }).drop("_status", "_reason", *[f"_{c}" for c in counters])
+    closed.write.parquet(f"{state_dir}/batches/v={number}")
+    step("batches")
+
 
 def current_leads(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
     return _latest(spark, f"{state_dir}/leads", Tables(spark, tables_dir).leads)[0]
@@ -226,8 +285,8 @@ def reimport_same_batch(spark: SparkSession, tables_dir: str, now: Column | None
 
 
 def _next_version(spark: SparkSession, path: str) -> int:
-    v = _versions(spark, path)
-    return (v[-1] if v else 0) + 1
+    """First number above every version there, complete or not."""
+    return max(_versions(spark, path, complete=False), default=0) + 1
 
 
 def write_rule_scores(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None) -> int:

@@ -4,7 +4,9 @@ Rows here are made up for the tests.
 """
 
 import datetime
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rostermill.plans import imports, jobs
@@ -91,17 +93,51 @@ def test_resolve_follows_one_merge_pointer(spark):
     assert got[("B1", 1)][1] is None and got[("B1", 1)][0] == got[("B2", 1)][0]
 
 
-def test_restart_after_each_step_equals_uninterrupted_run(spark, sf0001, scratch):
-    stopped = jobs.import_restart_after_stop(spark, sf0001, f"{scratch}/a")
-    jobs.run_import(spark, sf0001, f"{scratch}/b")
-    straight = jobs.current_leads(spark, sf0001, f"{scratch}/b").select("id", "email_normalized", "full_name", "status")
-    a = sorted(map(tuple, stopped.select("id", "email_normalized", "full_name", "status").collect()), key=str)
-    b = sorted(map(tuple, straight.collect()), key=str)
-    assert a == b
-    src_a = spark.read.parquet(f"{scratch}/a/lead_sources").select("lead_id", "import_batch_id", "row_number")
-    src_b = spark.read.parquet(f"{scratch}/b/lead_sources").select("lead_id", "import_batch_id", "row_number")
-    assert src_a.count() == src_a.distinct().count()
-    assert sorted(map(tuple, src_a.collect()), key=str) == sorted(map(tuple, src_b.collect()), key=str)
+def state_of(spark, state):
+    """Leads, provenance, batch counters, audit rows and pairs that an import left."""
+    batches, _ = jobs._latest(spark, f"{state}/batches", None)
+    leads, _ = jobs._latest(spark, f"{state}/leads", None)
+    read = lambda name: spark.read.parquet(f"{state}/{name}")
+    frames = (
+        leads.drop("updated_at", "created_at"),
+        read("lead_sources").select("lead_id", "import_batch_id", "row_number"),
+        batches.select("id", "status", "error", "total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads"),
+        read("audit").select("entity_id", "action", "payload"),
+        read("dedupe_pairs").select("pair_hash", "decision"),
+    )
+    return [sorted(map(str, f.collect())) for f in frames]
+
+
+@pytest.fixture(scope="module")
+def straight(spark, sf0001):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.run_import(spark, sf0001, state)
+    return state_of(spark, state)
+
+
+@pytest.mark.parametrize("steps", [("leads",), ("sources", "audit"), ("pairs",)])
+def test_stopped_import_ends_as_an_uninterrupted_one(spark, sf0001, scratch, straight, steps):
+    for name in steps:
+        with pytest.raises(jobs.StoppedAfter):
+            jobs.run_import(spark, sf0001, scratch, stop_after=name)
+    jobs.run_import(spark, sf0001, scratch)
+    assert state_of(spark, scratch) == straight
+    assert all(part for part in straight)
+
+
+def test_error_marks_batches_failed_and_is_retried(spark, sf0001, scratch, straight, monkeypatch):
+    def broken(*args):
+        raise OSError("disk is gone")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs.pairs, "scan_pairs", broken)
+        with pytest.raises(OSError):
+            jobs.run_import(spark, sf0001, scratch)
+    failed = jobs._latest(spark, f"{scratch}/batches", None)[0].filter("error = 'disk is gone'")
+    assert failed.count() > 0 and failed.filter("status != 'failed'").count() == 0
+    jobs.run_import(spark, sf0001, scratch)
+    after = state_of(spark, scratch)
+    assert [after[i] for i in (0, 1, 2, 4)] == [straight[i] for i in (0, 1, 2, 4)]
 
 
 def test_whole_import_keeps_email_key_unique(spark, sf001):
