@@ -45,11 +45,14 @@ def batch_order(batches: DataFrame) -> DataFrame:
 
 def importable_batches(batches: DataFrame) -> DataFrame:
     """Batches the import job takes: not completed and with a usable mapping."""
+    return usable_batches(batches).filter(F.col("status") != "completed")
+
+
+def usable_batches(batches: DataFrame) -> DataFrame:
+    """All batches with a usable mapping, completed ones included."""
     inverted = mapping.invert_mapping(batches)
     ok = inverted.filter(F.col("rejected_reason").isNull()).select("batch_id").distinct()
-    return batches.filter(F.col("status") != "completed").join(
-        ok.withColumnRenamed("batch_id", "id"), "id", "left_semi"
-    )
+    return batches.join(ok.withColumnRenamed("batch_id", "id"), "id", "left_semi")
 
 
 @dataclass
@@ -103,6 +106,13 @@ def promotion(spark: SparkSession, tables_dir: str, now: Column | None = None) -
                            run_time(now))
 
 
+def whole_promotion(spark: SparkSession, tables_dir: str) -> Promotion:
+    """As ``promotion``, over the staged rows of completed batches too."""
+    t = Tables(spark, tables_dir)
+    return promote_batches(t.leads, t.import_rows, t.import_batches, t.lead_sources, usable_batches(t.import_batches),
+                           run_time(None))
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -196,15 +206,18 @@ def fill_blank_upsert(spark: SparkSession, tables_dir: str, now: Column | None =
 
 
 def insert_update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return promotion(spark, tables_dir).counts
+    """Leads inserted and matched per imported batch; a batch without a valid row has zeros."""
+    p = promotion(spark, tables_dir)
+    return p.validated.select("batch_id").distinct().join(p.counts, "batch_id", "left").fillna(
+        0, ["inserted_leads", "updated_leads"])
 
 
 def resolved_lead_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return promotion(spark, tables_dir).resolved
+    return whole_promotion(spark, tables_dir).resolved
 
 
 def inserted_no_email_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return promotion(spark, tables_dir).no_email.select(
+    return whole_promotion(spark, tables_dir).no_email.select(
         "batch_id", "row_number", "full_name", "company_name", "title", "industry",
         "company_size", "phone", "status",
     )
@@ -212,7 +225,7 @@ def inserted_no_email_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def appended_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = promotion(spark, tables_dir)
+    p = whole_promotion(spark, tables_dir)
     cols = ("import_batch_id", "row_number", "lead_id", "source_type")
     return t.lead_sources.select(*cols).unionByName(p.sources.select(*cols))
 

@@ -36,7 +36,7 @@ from rostermill.operators.frames import attach_row, checkpoint
 from rostermill.plans.common import run_time
 from rostermill.plans.dedupe import scan_near_duplicates
 from rostermill.plans.files import person_batches, run_folder
-from rostermill.plans.imports import finalize, importable_batches, promote_batches
+from rostermill.plans.imports import IMPORT_OUTPUT_COLUMNS, finalize, importable_batches, promote_batches
 from rostermill.plans.scoring import rule_scoring_run
 from rostermill.tables import Tables
 
@@ -226,6 +226,26 @@ def current_leads(spark: SparkSession, tables_dir: str, state_dir: str) -> DataF
     return _latest(spark, f"{state_dir}/leads", Tables(spark, tables_dir).leads)[0]
 
 
+def imported_leads(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the whole import job into a state folder and read the leads snapshot that it wrote."""
+    state = state_dir or run_folder(spark, "import-state")
+    run_import(spark, tables_dir, state)
+    return current_leads(spark, tables_dir, state).select(*IMPORT_OUTPUT_COLUMNS)
+
+
+def written_rule_scores(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Score all active leads by rules, write and audit the snapshot, and read it back."""
+    state = state_dir or run_folder(spark, "scoring-state")
+    return spark.read.parquet(f"{state}/lead_scores/v={write_rule_scores(spark, tables_dir, state)}")
+
+
+def appended_pairs(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Scan all active leads for near duplicates, append and audit the unseen pairs, and read them back."""
+    state = state_dir or run_folder(spark, "scan-state")
+    append_scan(spark, tables_dir, state)
+    return spark.read.parquet(f"{state}/dedupe_pairs").drop("created_at")
+
+
 def import_restart_after_stop(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Import with a stop after each write step and a restart each time; then the final state.
 
