@@ -71,37 +71,19 @@ def invert_mapping(batches: DataFrame) -> DataFrame:
     first by text wins. Accepted rows have a null ``rejected_reason``; reject
     rows have null field and header.
     """
-    entries = batches.select(
-        F.col("id").alias("batch_id"),
-        F.col("mapping").isNull().alias("_no_map"),
-        F.explode_outer("mapping").alias("header", "field"),
-    )
-    known = F.col("field").isin(*LEAD_FIELDS)
-    per_batch = entries.groupBy("batch_id").agg(
-        F.max("_no_map").alias("_no_map"),
-        F.min(F.when(F.col("field").isNotNull() & ~known, F.col("field"))).alias("_unknown"),
-        F.count_if(known).alias("_known"),
-    )
-    reason = (
-        F.when(F.col("_no_map"), F.lit("no_mapping"))
-        .when(F.col("_unknown").isNotNull(), F.concat(F.lit("unknown_field:"), F.col("_unknown")))
-        .when(F.col("_known") == 0, F.lit("no_mapping"))
-    )
-    mapping_check = per_batch.select("batch_id", reason.alias("rejected_reason"))
-    accepted = (
-        entries.filter(known)
-        .groupBy("batch_id", "field")
-        .agg(F.min("header").alias("header"))
-        .join(mapping_check.filter(F.col("rejected_reason").isNull()), "batch_id", "left_semi")
-        .withColumn("rejected_reason", F.lit(None).cast("string"))
-    )
-    rejected = mapping_check.filter(F.col("rejected_reason").isNotNull()).select(
-        "batch_id",
-        F.lit(None).cast("string").alias("field"),
-        F.lit(None).cast("string").alias("header"),
+    entries, known = F.map_entries("mapping"), F.array(*map(F.lit, LEAD_FIELDS))
+    header_of = lambda field: F.array_min(F.transform(F.filter(entries, lambda e: e["value"] == field), lambda e: e["key"]))
+    unknown = F.array_min(F.filter(F.map_values("mapping"), lambda v: v.isNotNull() & ~F.array_contains(known, v)))
+    mapped = F.filter(F.array(*[F.struct(F.lit(f).alias("field"), header_of(f).alias("header")) for f in LEAD_FIELDS]),
+                      lambda m: m["header"].isNotNull())
+    none = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("header")))
+    checked = batches.select(F.col("id").alias("batch_id"), unknown.alias("_unknown"), mapped.alias("_mapped")).withColumn(
         "rejected_reason",
-    )
-    return accepted.unionByName(rejected)
+        F.when(F.col("_unknown").isNotNull(), F.concat(F.lit("unknown_field:"), "_unknown"))
+        .when(F.coalesce(F.size("_mapped"), F.lit(0)) <= 0, F.lit("no_mapping")))
+    rows = F.explode(F.when(F.col("rejected_reason").isNull(), F.col("_mapped")).otherwise(none))
+    return checked.select("batch_id", rows.alias("_row"), "rejected_reason").select(
+        "batch_id", "_row.field", "_row.header", "rejected_reason")
 
 
 def batch_headers(inverted: DataFrame) -> DataFrame:
@@ -112,33 +94,29 @@ def batch_headers(inverted: DataFrame) -> DataFrame:
     )
 
 
-def distinct_staged(staged: DataFrame) -> DataFrame:
-    """A row staged twice (same batch and row number, same raw) counts once."""
-    return staged.dropDuplicates(["batch_id", "row_number"])
-
-
 def apply_mapping(staged: DataFrame, inverted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project staged raw rows of accepted batches onto the seven lead fields.
 
     Cell = raw value of the field's header, trimmed of all Unicode white space;
     a missing header, missing key, null or blank cell gives null. ``keep`` names
-    extra staged columns to carry along (for example ``raw``).
+    extra staged columns to carry along (for example ``raw``). Cells are picked before
+    copies of a row meet, so raw maps are shuffled only where they are kept. Of copies that
+    differ, the one staged last counts, then a fixed one by its content.
     """
     headers = batch_headers(inverted)
-    needed = ["batch_id", "row_number", "raw", *[c for c in keep if c != "raw"]]
-    accepted = staged.select(*needed).join(headers.select("batch_id"), "batch_id", "left_semi")
-    rows = distinct_staged(accepted).join(headers, "batch_id")
+    copied = [c for c in keep if c not in ("batch_id", "row_number")]
 
     def cell(col: str) -> F.Column:
         h = F.col(f"_h_{col}")
         return F.when(h.isNotNull(), blank_to_null(F.try_element_at(F.col("raw"), h)))
 
-    return rows.select(
-        "batch_id",
-        "row_number",
-        *[cell(c).alias(c) for c in FIELD_COLUMNS.values()],
-        *keep,
-    )
+    cells = list(FIELD_COLUMNS.values())
+    rows = staged.join(headers, "batch_id").select(
+        "batch_id", "row_number", *[cell(c).alias(c) for c in cells], *copied,
+        (F.col("staged_at") if "staged_at" in staged.columns else F.lit(None).cast("timestamp")).alias("_at"))
+    latest = F.struct(F.coalesce("_at", F.timestamp_seconds(F.lit(0))), F.xxhash64(*cells))
+    return rows.withColumn("_order", latest).groupBy("batch_id", "row_number").agg(
+        *[F.max_by(c, "_order").alias(c) for c in (*cells, *copied)])
 
 
 def latest_templates(templates: DataFrame) -> DataFrame:

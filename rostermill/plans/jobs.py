@@ -247,13 +247,13 @@ def appended_pairs(spark: SparkSession, tables_dir: str, state_dir: str | None =
 
 
 def import_restart_after_stop(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Import with a stop after each write step and a restart each time; then the final state.
+    """Import that is stopped while writing leads' data three times and restarted each time; then the final state.
 
     Returns id, email_normalized, full_name, status and the lead's number of
     provenance rows.
     """
     state = state_dir or run_folder(spark, "import-state")
-    for s in STEPS:
+    for s in ("rejects", "leads", "audit"):
         try:
             run_import(spark, tables_dir, state, stop_after=s)
         except StoppedAfter:
