@@ -38,7 +38,8 @@ CHECK_COST = 40
 #: A shingle listed by so many sets is frequent. The most frequent ones, up to a bound (16 MB), are told to
 #: all tasks; they only order the shingles of a set, so a missing one costs time and never a link.
 FREQUENT_SETS, FREQUENT = 64, 1 << 20
-#: Bits of the sketch that rules out most false candidates before texts are fetched.
+#: Least bits of the sketch that rules out most false candidates before texts are fetched. Larger sets have
+#: a bit per shingle or more, as otherwise every bit would be a toss-up.
 SKETCH_BITS = 1024
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
@@ -161,7 +162,8 @@ def _set_hash(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.nda
 def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, percent: int) -> DataFrame:
     """(id, n, one, two, sketch, rare, subsets): size, hashes and sketch of every set, and what it lists.
 
-    A bit of the sketch tells whether the set has an odd number of shingles that hash to it.
+    A bit of the sketch tells whether the set has an odd number of shingles that hash to it. Sketches
+    have a power of two of bits, so a long one folds to a shorter one by exclusive or.
     A subset's number is odd if it links sets of two sizes, even if it links sets of one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, rank))
@@ -174,8 +176,11 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
                 n = np.bincount(text, minlength=batch.num_rows)
                 one, two = _set_hash(text, shingle, batch.num_rows)
                 begin = np.cumsum(n) - n
-                bits = np.bincount(text * SKETCH_BITS + (shingle >> np.uint64(20)).astype(np.int64) % SKETCH_BITS,
-                                   minlength=len(n) * SKETCH_BITS) & 1
+                width = SKETCH_BITS << np.ceil(np.log2(np.maximum(n / SKETCH_BITS, 1))).astype(np.int64)
+                ends = np.concatenate([[0], np.cumsum(width)])
+                bits = np.bincount(ends[text] + (shingle >> np.uint64(20)).astype(np.int64) % width[text],
+                                   minlength=ends[-1]) & 1
+                parts = pa.array((ends // 64).astype(np.int32))
                 sketch = np.packbits(bits.astype(bool)).view(np.int64)
                 subsets = [[] for _ in n]
                 for i in np.flatnonzero((n > 0) & (n <= small)):
@@ -200,7 +205,7 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
                 ends = np.concatenate([[0], np.cumsum(lists)]).astype(np.int32)
                 yield pa.record_batch([
                     batch.column(0), pa.array(n.astype(np.int32)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * (SKETCH_BITS // 64), pa.array(sketch)),
+                    pa.ListArray.from_arrays(parts, pa.array(sketch)),
                     pa.ListArray.from_arrays(ends, pa.array(rare.view(np.int64))),
                     pa.array(subsets, pa.list_(pa.int64()))], names=["id", "n", "one", "two", "sketch", "rare", "subsets"])
 
@@ -218,6 +223,12 @@ def _repeated_sets(ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.repeat(np.arange(len(row)), size), shingle[np.repeat(ends[row], size) + place]
 
 
+def _folded(sketch: str, other: str) -> str:
+    """SQL for ``sketch`` folded to the length of ``other`` if that is shorter."""
+    return (f"if(size({sketch}) <= size({other}), {sketch}, transform(sequence(0, size({other}) - 1), i -> aggregate("
+            f"sequence(i, size({sketch}) - 1, size({other})), 0L, (x, j) -> x ^ {sketch}[j])))")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole texts are similar enough.
 
@@ -227,7 +238,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
     small and shuffles otherwise.
     """
     sketch = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
-    differ = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    differ = F.expr(f"aggregate(zip_with({_folded('sa', 'sb')}, {_folded('sb', 'sa')}, (x, y) -> bit_count(x ^ y)), 0, "
+                    "(n, x) -> n + x)")
     need = F.ceil(F.expr(f"{percent} * (na + nb) / {100 + percent}"))
     pairs = saved(pairs.select("a", "b").join(sketch("a"), "a").join(sketch("b"), "b")
                   .filter(differ <= F.col("na") + F.col("nb") - 2 * need).select("a", "b"), "candidate-pairs")
