@@ -45,6 +45,13 @@ _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
 
 
+def _order(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray:
+    """Positions sorted by text, then shingle. Numbers below 65,536 are sorted by digits, in linear time."""
+    by_shingle = np.argsort(shingle)
+    kind = np.uint16 if texts <= 1 << 16 else np.int64
+    return by_shingle[np.argsort(text[by_shingle].astype(kind), kind="stable")]
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text, shingle): the distinct 5-word shingles of every text as 64-bit hashes, sorted by text and hash.
 
@@ -66,7 +73,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             for i in range(size):
                 own = mix(own * np.uint64(31) + words.hash[begin[short] + i])
             text, shingle = np.concatenate([text, short]), np.concatenate([shingle, own])
-    order = np.lexsort((shingle, text))
+    order = _order(text, shingle, len(texts))
     text, shingle = text[order], shingle[order]
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
@@ -197,7 +204,8 @@ def _sets(docs: DataFrame, frequent: np.ndarray, rank: np.ndarray, small: int, p
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingle), len(known) - 1)
                     common = np.where(known[at] == shingle, ranks[at], 0)
-                order = np.lexsort((shingle, common, text))
+                # already sorted by text and shingle, so mostly in place
+                order = np.argsort(text * (len(known) + 1) + common, kind="stable")
                 place = np.arange(len(text)) - begin[text]
                 lists = np.where(100 * n // percent > small, listed(n, percent), 0)
                 lists[n == 0] = 0
@@ -252,7 +260,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
                 sides = [_repeated_sets(batch.column(i), batch.column(i + 2)) for i in (0, 1)]
                 n, m = (np.bincount(t, minlength=batch.num_rows) for t, _ in sides)
                 text, shingle = (np.concatenate(x) for x in zip(*sides))
-                order = np.lexsort((shingle, text))
+                order = _order(text, shingle, batch.num_rows)
                 text, shingle = text[order], shingle[order]
                 again = (text[1:] == text[:-1]) & (shingle[1:] == shingle[:-1])
                 both = np.bincount(text[1:][again], minlength=batch.num_rows)
