@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.operators.audit import audit_rows
+from rostermill.operators.frames import checkpoint, with_group_position
 from rostermill.operators.graph import resolve_pointers
 from rostermill.operators.listing import STATUS_ORDER, active
 
 PAIR_ACTIONS = ("merge", "not_duplicate")
+#: Pair ids listed in one audit row; a merge that resolves more gets several rows.
+PAIRS_PER_AUDIT_ROW = 1000
 
 
 def pair_requests(actions: DataFrame) -> DataFrame:
@@ -24,36 +27,82 @@ def pair_requests(actions: DataFrame) -> DataFrame:
     return actions.filter(F.col("action").isin(*PAIR_ACTIONS)).dropDuplicates(["action_id"])
 
 
-def reject_decisions(actions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each pair request with its reject reason (null when acceptable).
-
-    First that applies: unknown pair -> 'not_found'; pair not pending ->
-    'already_decided'; merge keeping a lead outside the pair ->
-    'kept_not_in_pair'; an earlier request (requested_at, then action_id) on
-    the same pair -> 'already_decided'.
-    """
-    req = pair_requests(actions)
+def _checked_alone(actions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair request with the reason to reject it whatever else was requested."""
     p = pairs.dropDuplicates(["id"]).select(
         F.col("id").alias("pair_id"), "lead_a_id", "lead_b_id", F.col("decision").alias("_pair_decision")
     )
-    first = req.groupBy("pair_id").agg(F.min(F.struct("requested_at", "action_id")).alias("_first"))
-    j = req.join(p, "pair_id", "left").join(first, "pair_id", "left")
     kept_ok = F.col("kept_lead_id").isNotNull() & (
         (F.col("kept_lead_id") == F.col("lead_a_id")) | (F.col("kept_lead_id") == F.col("lead_b_id"))
     )
-    is_first = F.col("_first.action_id") == F.col("action_id")
     reason = (
         F.when(F.col("lead_a_id").isNull(), F.lit("not_found"))
         .when(F.col("_pair_decision") != "pending", F.lit("already_decided"))
         .when((F.col("action") == "merge") & ~kept_ok, F.lit("kept_not_in_pair"))
-        .when(~is_first, F.lit("already_decided"))
     )
-    return j.select(
+    return pair_requests(actions).join(p, "pair_id", "left").select(
         "action_id", "pair_id", reason.alias("reason"), "action", "kept_lead_id", "requested_at",
         "lead_a_id", "lead_b_id",
     )
 
 
+def reject_decisions(actions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair request with its reject reason (null when acceptable).
+
+    First that applies: unknown pair -> 'not_found'; pair not pending ->
+    'already_decided'; merge keeping a lead outside the pair ->
+    'kept_not_in_pair'; an earlier request (requested_at, then action_id) on
+    the same pair -> 'already_decided'.
+    """
+    checked = _checked_alone(actions, pairs)
+    first = checked.groupBy("pair_id").agg(F.min(F.struct("requested_at", "action_id")).alias("_first"))
+    late = F.when(F.col("_first.action_id") != F.col("action_id"), F.lit("already_decided"))
+    return checked.join(first, "pair_id", "left").withColumn("reason", F.coalesce("reason", late)).select(checked.columns)
+
+
+def settle_in_order(checked: DataFrame) -> DataFrame:
+    """Reject requests that an earlier accepted one overtakes, as if all were applied one at a time.
+
+    A request is overtaken by an accepted request on the same pair, or by an
+    accepted merge that archives a lead of its pair. Each round accepts every open request
+    without an earlier open one that could overtake it, then rejects those
+    that the accepted ones overtake. The earliest open request is always
+    accepted, so this ends; rounds follow the longest chain of requests that depend on each other.
+    """
+    loser = F.when(F.col("action") == "merge", F.when(F.col("kept_lead_id") == F.col("lead_a_id"), F.col("lead_b_id"))
+                   .otherwise(F.col("lead_a_id")))
+    columns = (F.struct("requested_at", "action_id").alias("me"), "pair_id", "lead_a_id", "lead_b_id",
+               loser.alias("loser"))
+    left = checkpoint(checked.filter(F.col("reason").isNull()).select(*columns))
+    settled = None
+
+    def with_earliest(requests: DataFrame, among: DataFrame) -> DataFrame:
+        """Add the earliest request in ``among`` that decides the pair or archives one of its leads."""
+        lost = among.filter(F.col("loser").isNotNull()).groupBy("loser").agg(F.min("me").alias("_at"))
+        side = lambda c: lost.select(F.col("loser").alias(c), F.col("_at").alias(f"_{c}"))
+        same = among.groupBy("pair_id").agg(F.min("me").alias("_pair"))
+        return (requests.join(same, "pair_id", "left").join(side("lead_a_id"), "lead_a_id", "left")
+                .join(side("lead_b_id"), "lead_b_id", "left")
+                .select(*requests.columns, F.least("_pair", "_lead_a_id", "_lead_b_id").alias("earliest")))
+
+    while left.limit(1).count():
+        tried = checkpoint(with_earliest(left, left))
+        accepted = tried.filter(F.col("me") <= F.col("earliest")).drop("earliest")
+        settled = accepted if settled is None else settled.unionByName(accepted)
+        waiting = tried.filter(F.col("me") > F.col("earliest")).drop("earliest")
+        left = checkpoint(with_earliest(waiting, accepted).filter(
+            F.col("earliest").isNull() | (F.col("me") < F.col("earliest"))).drop("earliest"))
+    if settled is None:
+        return checked
+    # a decided pair is the first thing noticed, also where the request keeps a lead outside the pair
+    wrong = with_earliest(checked.filter("reason = 'kept_not_in_pair'").select(*columns), settled).filter(
+        F.col("earliest").isNull() | (F.col("me") < F.col("earliest")))
+    own = settled.withColumn("_own", F.lit(None).cast("string")).unionByName(
+        wrong.drop("earliest").withColumn("_own", F.lit("kept_not_in_pair"))).select("me.action_id", "_own", F.lit(True).alias("_known"))
+    reason = F.when(F.col("reason") == "not_found", "not_found").when(F.col("_known"), F.col("_own")).otherwise("already_decided")
+    return checked.join(own, "action_id", "left").withColumn("reason", reason).select(checked.columns)
+
+
 def accepted_merges(checked: DataFrame) -> DataFrame:
     """Accepted merge requests with their losing lead."""
     m = checked.filter(F.col("reason").isNull() & (F.col("action") == "merge"))
@@ -104,24 +153,15 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
                          now: Column) -> ReviewResult:
     """Apply accepted merge and not-duplicate requests in request order.
 
-    A request on a pair that an earlier accepted merge auto-resolved (the pair
-    holds that merge's loser) is rejected as already decided, as it would be
-    when requests are applied one at a time. Losers are archived and point at
+    The result is that of applying requests one at a time: a request on a pair
+    that an earlier accepted request decided, or that an earlier accepted merge
+    auto-resolved (the pair holds its loser), is rejected as already decided,
+    and a rejected request stops no later one. Losers are archived and point at
     the kept lead; every pointer chain is then resolved to its active end, so
     leads merged earlier into a loser follow it; provenance moves with it;
     other pending pairs of a loser become not_duplicate.
     """
-    checked = reject_decisions(actions, pairs)
-    merges0 = accepted_merges(checked)
-    # requests overtaken by an earlier merge of one of their pair's leads
-    losers = merges0.select(F.col("loser_id"), F.struct("requested_at", "action_id").alias("_m"))
-    acc = checked.filter(F.col("reason").isNull()).withColumn("_me", F.struct("requested_at", "action_id"))
-    la = acc.join(losers.withColumnRenamed("loser_id", "lead_a_id"), "lead_a_id").filter(F.col("_m") < F.col("_me"))
-    lb = acc.join(losers.withColumnRenamed("loser_id", "lead_b_id"), "lead_b_id").filter(F.col("_m") < F.col("_me"))
-    overtaken = la.select("action_id").unionByName(lb.select("action_id")).distinct()
-    checked = checked.join(overtaken.withColumn("_over", F.lit(True)), "action_id", "left").withColumn(
-        "reason", F.when(F.col("_over") & F.col("reason").isNull(), F.lit("already_decided")).otherwise(F.col("reason"))
-    ).drop("_over")
+    checked = settle_in_order(_checked_alone(actions, pairs))
     merges = accepted_merges(checked)
     nots = checked.filter(F.col("reason").isNull() & (F.col("action") == "not_duplicate"))
     auto = auto_resolved(merges, pairs).join(merges.select(F.col("pair_id").alias("id")), "id", "left_anti")
@@ -158,19 +198,21 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
     new_sources = repoint_sources(sources, pointers).withColumn("lead_id", F.col("lead_id_after")).drop(
         "lead_id_after").select(*sources.columns)
 
-    merged_audit = merges.select(
-        F.lit("lead").alias("entity"), F.col("loser_id").alias("entity_id"), F.lit("dedupe.merged").alias("action"),
-        F.to_json(F.struct(F.col("pair_id").alias("pairId"), F.col("kept_lead_id").alias("keptLeadId"),
-                           F.col("loser_id").alias("archivedLeadId"))).alias("payload"),
-        F.col("requested_at").alias("created_at"),
-    )
+    def merged_row(lead: str, role: str, other: str, name: str) -> DataFrame:
+        return audit_rows(merges, "lead", lead, "dedupe.merged", F.struct(
+            F.lit(role).alias("role"), F.col("pair_id").alias("pairId"), F.col(other).alias(name)), F.col("requested_at"))
+
+    merged_audit = merged_row("kept_lead_id", "kept", "loser_id", "archivedLeadId").unionByName(
+        merged_row("loser_id", "archived", "kept_lead_id", "keptLeadId"))
     not_audit = audit_rows(nots, "dedupe_pair", "pair_id", "dedupe.not_duplicate",
                            F.struct(F.col("action_id").alias("actionId")), F.col("requested_at"))
-    auto_audit = auto.groupBy("resolved_by").agg(F.array_sort(F.collect_list("id")).alias("pairIds")).select(
-        F.lit("dedupe_pair").alias("entity"), F.col("resolved_by").alias("entity_id"),
-        F.lit("dedupe.auto_not_duplicate").alias("action"),
-        F.to_json(F.struct("pairIds")).alias("payload"), now.alias("created_at"),
-    )
+    resolved = with_group_position(auto, ["resolved_by"], [F.col("id")]).groupBy(
+        "resolved_by", F.floor((F.col("position") - 1) / PAIRS_PER_AUDIT_ROW)).agg(
+        F.array_sort(F.collect_list("id")).alias("pairIds"))
+    auto_audit = audit_rows(
+        resolved.join(merges.select(F.col("action_id").alias("resolved_by"), "pair_id", "loser_id"), "resolved_by"),
+        "dedupe_pair", "pair_id", "dedupe.auto_not_duplicate",
+        F.struct(F.lit("lead archived by merge").alias("reason"), F.col("loser_id").alias("archivedLeadId"), "pairIds"), now)
     audit = merged_audit.unionByName(not_audit).unionByName(auto_audit)
     return ReviewResult(checked, new_pairs, new_leads, new_sources, audit)
 

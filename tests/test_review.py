@@ -1,6 +1,8 @@
 """Pair decisions, merge chains and status changes on small made-up tables."""
 
 import datetime
+import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -136,3 +138,46 @@ def test_merge_chain_forwards_earlier_losers(spark):
     after = {x["id"]: x["merged_into_id"] for x in r.leads.collect()}
     assert after == {"A": "C", "B": "C", "C": None}
     assert {x["id"]: x["lead_id"] for x in r.sources.collect()} == {"s-1": "C"}
+
+
+def test_requests_settle_as_if_applied_one_at_a_time(spark):
+    # made-up leads and requests, drawn so that many requests depend on each other
+    rng = random.Random(7)
+    leads = [f"L{i}" for i in range(12)]
+    pairs = {f"p{i}": (*rng.sample(leads, 2), rng.choice(["pending"] * 5 + ["merged"])) for i in range(40)}
+    requests = []
+    for i in range(90):
+        pair = rng.choice([*pairs, "unknown"])
+        kept = rng.choice([*pairs.get(pair, ("L0",))[:2], *pairs.get(pair, ("L0",))[:2], "L0"])
+        merge = rng.random() < 0.6
+        requests.append((f"r{i:02d}", "merge" if merge else "not_duplicate", pair, kept if merge else None, None, None,
+                         rng.choice(T)))
+    state, want, auto = {k: v[2] for k, v in pairs.items()}, {}, {}
+    for name, action, pair, kept, _, _, _ in sorted(requests, key=lambda r: (r[6], r[0])):
+        if pair not in pairs:
+            want[name] = "not_found"
+        elif state[pair] != "pending":
+            want[name] = "already_decided"
+        elif action == "merge" and kept not in pairs[pair][:2]:
+            want[name] = "kept_not_in_pair"
+        else:
+            want[name] = None
+            state[pair] = "merged" if action == "merge" else "not_duplicate"
+            if action == "merge":
+                loser = pairs[pair][pairs[pair][0] == kept]
+                for other, (a, b, _) in pairs.items():
+                    if state[other] == "pending" and loser in (a, b):
+                        state[other] = "not_duplicate"
+                        auto.setdefault(pair, []).append(other)
+    r = review.apply_pair_decisions(
+        spark.createDataFrame(requests, ACTIONS),
+        spark.createDataFrame([(k, a, b, d, None, None, T[0]) for k, (a, b, d) in pairs.items()], PAIRS),
+        spark.createDataFrame([(x, x, "new", None, None, T[0]) for x in leads], LEADS),
+        spark.createDataFrame([], "id string, lead_id string"), F.lit(T[10]))
+    assert {x["action_id"]: x["reason"] for x in r.checked.collect()} == want
+    assert {x["id"]: x["decision"] for x in r.pairs.collect()} == state
+    audit = r.audit.collect()
+    merged = [x for x in requests if x[1] == "merge" and want[x[0]] is None]
+    assert sum(x["action"] == "dedupe.merged" for x in audit) == 2 * len(merged)
+    assert {x["entity_id"]: sorted(json.loads(x["payload"])["pairIds"]) for x in audit
+            if x["action"] == "dedupe.auto_not_duplicate"} == {k: sorted(v) for k, v in auto.items()}
