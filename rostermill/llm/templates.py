@@ -1,7 +1,7 @@
 """Benchmark decontamination that also catches questions asked again with other numbers and names.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders. Windows of template words are looked up by hash, and where a
+placeholders. Windows of template words, and of the words themselves, are looked up by hash, and where a
 document follows an item, the values behind the placeholders are compared: one
 value of the item must stand for one value of the document throughout.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.llm.shared import blocks, mix, runs_hash, utf8, words_of
+from rostermill.llm.shared import blocks, mix, utf8, words_of
 
 WINDOW = 10
-#: Shorter items are looked up whole; items of fewer words cannot be told from chance.
+#: Shorter items are looked up whole; those of fewer words than this only word for word.
 SHORTEST = 5
 #: Share of an item's words that a document must follow to count as contaminated.
 COVERAGE = 0.5
@@ -39,6 +40,7 @@ _SIGNS[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
 _STOPS = np.isin(np.arange(256), list(b".!?:;\n\r"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 
@@ -85,53 +87,98 @@ def template_words(texts: pa.Array) -> Template:
     return Template(words.text, word, words.hash)
 
 
+def _covered(fits: np.ndarray, same: np.ndarray, size: int) -> np.ndarray:
+    """Which words lie in a run of ``size`` fitting words, at least half of them the same in both texts."""
+    count = lambda x: np.convolve(x, np.ones(size, int), "valid")
+    run = (count(fits) == size) & (2 * count(same) >= size) if len(fits) >= size else np.zeros(0, bool)
+    return np.convolve(run, np.ones(size, int))[: len(fits)] > 0 if len(run) else np.zeros(len(fits), bool)
+
+
 class Items:
-    """Benchmark items with their template windows in sorted arrays, by window size."""
+    """Benchmark items with the hashes of their windows in sorted arrays, by window size.
+
+    Every window is filed by its words, and by its template unless that is mostly
+    placeholders, which would match any table of numbers. All beginnings of
+    windows are marked too, so a document's words are only followed as far as some window goes.
+    """
 
     def __init__(self, ids: list, texts: list[str | None], window: int = WINDOW):
         self.ids = ids
-        found = template_words(pa.array(texts, pa.string()))
-        ends = np.searchsorted(found.text, np.arange(len(ids) + 1))
-        self.words = [found.word[a:b] for a, b in zip(ends, ends[1:])]
-        self.values = [found.value[a:b] for a, b in zip(ends, ends[1:])]
-        by_size = defaultdict(list)
-        for i, words in enumerate(self.words):
-            size = min(window, len(words))
-            if size < SHORTEST:
-                continue
-            plain = np.convolve(words > UNIT, np.ones(size, int), "valid")
-            for at, h in enumerate(runs_hash(words, size)):
-                if 2 * plain[at] >= size:  # mostly placeholders would match any table of numbers
-                    by_size[size].append((h, i, at))
+        self.found = found = template_words(pa.array(texts, pa.string()))
+        self.ends = np.searchsorted(found.text, np.arange(len(ids) + 1))
+        size = np.minimum(window, np.diff(self.ends))
+        self.sizes = size
+        self.begun = np.zeros(1 << int(np.clip(np.ceil(np.log2(128 * len(found.word) + 1)), 16, 26)), bool)
+        filed = defaultdict(list)
+        start = np.arange(len(found.word))
+        start = start[start + size[found.text] <= self.ends[1:][found.text]]
+        for literal in (True, False):
+            at = start if literal else start[size[found.text[start]] >= SHORTEST]
+            run, plain = np.full(len(at), literal, np.uint64), np.zeros(len(at), np.int64)
+            for length in range(1, window + 1):
+                word = (found.value if literal else found.word)[at + length - 1]
+                run, plain = run * _STEP + word, plain + (word > UNIT)
+                self.begun[self._mark(run)] = True
+                own = size[found.text[at]]
+                done = (own == length) & (literal | (2 * plain >= length))
+                filed[length].append((mix(run[done]), at[done]))
+                at, run, plain = (x[own > length] for x in (at, run, plain))
         self.windows = {}
-        for size, rows in by_size.items():
-            h, i, at = (np.array(c) for c in zip(*rows))
-            order = np.argsort(h, kind="stable")
-            known = np.zeros(1 << 22, bool)
-            known[h & np.uint64((1 << 22) - 1)] = True
-            self.windows[size] = h[order].astype(np.uint64), i[order], at[order], known
+        for length, parts in filed.items():
+            run, at = (np.concatenate(x) for x in zip(*parts))
+            if len(run):
+                order = np.argsort(run, kind="stable")
+                self.windows[length] = run[order], at[order]
+
+    def _mark(self, run: np.ndarray) -> np.ndarray:
+        return mix(run) & np.uint64(len(self.begun) - 1)
+
+    def _lines(self, found: Template) -> np.ndarray:
+        """Distinct (text, item, place of the item's first word) of all common windows, in order."""
+        ends = np.searchsorted(found.text, found.text, "right")
+        lines = [np.zeros((0, 3), np.int64)]
+        for literal in (True, False):
+            at, run = np.arange(len(found.word)), np.full(len(found.word), literal, np.uint64)
+            for length in range(1, max(self.windows, default=0) + 1):
+                inside = at + length <= ends[at]
+                at, run = at[inside], run[inside]
+                run = run * _STEP + (found.value if literal else found.word)[at + length - 1]
+                begun = self.begun[self._mark(run)]
+                at, run = at[begun], run[begun]
+                if length in self.windows:
+                    known, place = self.windows[length]
+                    full = mix(run)
+                    left, right = np.searchsorted(known, full), np.searchsorted(known, full, "right")
+                    n = right - left
+                    here = place[np.repeat(left - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                    item = self.found.text[here]
+                    lines.append(np.stack([found.text[np.repeat(at, n)], item, np.repeat(at, n) - here + self.ends[item]], 1))
+        return np.unique(np.concatenate(lines), axis=0)
+
+    def _followed(self, found: Template, item: int, shift: int, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """(followed, same) of an item's words when its first word stands at ``shift`` in a text from ``begin`` to ``end``."""
+        first, size = self.ends[item], self.ends[item + 1] - self.ends[item]
+        low, high = max(0, begin - shift), min(size, end - shift)
+        own, other = slice(first + low, first + high), slice(shift + low, shift + high)
+        word, value, there = self.found.word[own], self.found.value[own], found.value[other]
+        same = value == there
+        slot = (word <= UNIT) & (word == found.word[other])
+        followed = _covered(same | slot, same, self.sizes[item])
+        pairs = set(zip(value[followed & slot].tolist(), there[followed & slot].tolist()))
+        if not len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
+            followed = _covered(same, same, self.sizes[item])
+        return tuple(np.pad(x, (low, size - high)) for x in (followed, same))
 
     def followed(self, found: Template) -> Iterator[tuple[int, int, float, bool]]:
         """(text, item, share of the item's words followed, whether values differ) for every pair with a common window."""
-        hits: dict[tuple[int, int], dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for size, (known, item, place, mask) in self.windows.items():
-            own = runs_hash(found.word, size)
-            at = np.flatnonzero(mask[own & np.uint64((1 << 22) - 1)])
-            at = at[found.text[at] == found.text[at + size - 1]]
-            left, right = np.searchsorted(known, own[at]), np.searchsorted(known, own[at], "right")
-            for p, a, b in zip(at[right > left], left[right > left], right[right > left]):
-                for k in range(a, b):
-                    hits[found.text[p], item[k]][p - place[k]].update(range(place[k], place[k] + size))
-        for (text, i), lines in hits.items():
-            followed, changed = set(), False
-            for shift, places in lines.items():
-                q = np.fromiter(sorted(places), np.int64)
-                slots = q[self.words[i][q] <= UNIT]
-                pairs = set(zip(self.values[i][slots].tolist(), found.value[slots + shift].tolist()))
-                if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-                    followed |= places
-                    changed |= any(a != b for a, b in pairs)
-            yield int(text), int(i), len(followed) / len(self.words[i]), changed
+        lines = self._lines(found)
+        for (text, item), group in groupby(lines.tolist(), lambda x: x[:2]):
+            begin, end = np.searchsorted(found.text, [text, text + 1])
+            followed, changed = False, False
+            for _, _, shift in group:
+                here, same = self._followed(found, item, shift, begin, end)
+                followed, changed = followed | here, changed or bool((here & ~same).any())
+            yield text, item, float(followed.mean()), changed
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, window: int = WINDOW,
@@ -142,7 +189,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
     consistent values, in windows of ``window`` template words; ``changed`` tells that
     numbers, names or units differ. Documents are not shuffled. The benchmark is
     told to all tasks in parts of bounded size, each a pass over the documents. Null and
-    empty texts match nothing; an item of fewer than SHORTEST words is not looked for.
+    empty texts match nothing. Items of fewer than SHORTEST words, and windows that are mostly
+    numbers and names, are found word for word only.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col("text")).filter("text is not null")
     rows = docs.select(id_col, text_col)

@@ -66,7 +66,16 @@ def test_reparameterised_items_are_found(spark):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame([(9, item), (8, None), (7, "too short"), (7, "1 2 3 4 5 6 7 8 9 10 11 12")],
                               "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 9, False), (2, 9, True)}
+    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 9, False), (2, 9, True), (6, 7, False)}
+
+
+def test_items_of_numbers_and_short_items_are_found_word_for_word(spark):
+    items = ["Compute 14 27 33 11", "Define entropy.", "Anna Tom Zoe 3 Eve Bob 4 Max Ida 5 Jon Kim", "?"]
+    docs = ["Now compute 14, 27, 33, 11!", "Please define entropy", "So: " + items[2], "Compute 14 27 33 12", "Define it. Entropy?",
+            "Anna Tom Zoe 3 Eve Bob 4 Max Ida 6 Jon Kim"]
+    found = templates.contaminated_documents(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(i, i, 1.0, False) for i in range(3)}
 
 
 def test_escaping_is_reversible():
