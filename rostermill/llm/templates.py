@@ -3,7 +3,7 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders. Windows of template words, and of the words themselves, are looked up by hash, and where a
 document follows an item, the values behind the placeholders are compared: one
-value of the item must stand for one value of the document throughout.
+value of the item must stand for one value of the document; places where it does not are not followed.
 """
 
 from __future__ import annotations
@@ -43,26 +43,36 @@ _LOWER[65:91] += 32
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
+#: Words that often begin a sentence and are no names, however they are written.
+OPENERS = (
+    "what who whom whose when where which why how the this that these those there is are was were does did can could should "
+    "would if then and but or for from with of to at by as it its they we you your his her their our my each every all some "
+    "find calculate compute suppose given after before because while during although however"
+).split()
+
 
 class Template(NamedTuple):
-    """Template words of several texts: text number, hash (or placeholder), hash of the word itself."""
+    """Template words of several texts: text number, hash (or placeholder), hash of the word itself, and
+    whether a name may as well be a plain word, since it begins a sentence."""
 
     text: np.ndarray
     word: np.ndarray
     value: np.ndarray
+    either: np.ndarray
 
 
-def _unit_hashes() -> np.ndarray:
-    data, offsets, _ = utf8(pa.array(UNITS))
-    return np.sort(words_of(data, offsets).hash)
+def _among(hashes: np.ndarray, words: list[str]) -> np.ndarray:
+    data, offsets, _ = utf8(pa.array(words))
+    known = np.sort(words_of(data, offsets).hash)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
 def template_words(texts: pa.Array) -> Template:
     """Reduce texts to templates.
 
     Punctuation is dropped and A-Z lower-cased. A word with a digit is a number, a
-    known unit right after a number is a unit, and a capitalised word that does not
-    begin a sentence is a name.
+    known unit right after a number is a unit, and any other capitalised word is a name, except
+    for OPENERS. At the beginning of a sentence it can be a plain word too.
     """
     data, offsets, _ = utf8(texts)
     kept = ~_SIGNS[data]
@@ -70,7 +80,7 @@ def template_words(texts: pa.Array) -> Template:
     clean = _LOWER[data[kept]]
     words = words_of(clean, np.concatenate([[0], np.cumsum(kept)])[offsets])
     if not len(words.hash):
-        return Template(words.text, words.hash, words.hash)
+        return Template(words.text, words.hash, words.hash, np.zeros(0, bool))
     digits = np.concatenate([[0], np.cumsum((clean >= 48) & (clean < 58))])
     number = digits[words.end] > digits[words.start]
     first, last = origin[words.start], origin[words.end - 1]
@@ -80,18 +90,59 @@ def template_words(texts: pa.Array) -> Template:
     begins = np.ones(len(first), bool)
     begins[1:] = (words.text[1:] != words.text[:-1]) | (stops[first[1:]] > stops[last[:-1]])
     unit = np.zeros(len(first), bool)
-    known = _unit_hashes()
-    at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
-    unit[1:] = (known[at] == words.hash)[1:] & number[:-1] & (words.text[1:] == words.text[:-1])
-    word = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital & ~begins, NAME, words.hash)))
-    return Template(words.text, word, words.hash)
+    unit[1:] = _among(words.hash, UNITS)[1:] & number[:-1] & (words.text[1:] == words.text[:-1])
+    name = capital & ~number & ~unit & ~_among(words.hash, OPENERS)
+    word = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words.hash)))
+    return Template(words.text, word, words.hash, name & begins)
+
+
+def _again(found: Template) -> np.ndarray:
+    """For every placeholder, how many words ago its value last stood in the same text (else more than any window)."""
+    back = np.full(len(found.word), 1 << 30)
+    slots = np.flatnonzero(found.word <= UNIT)
+    order = slots[np.lexsort((slots, found.value[slots], found.text[slots]))]
+    old, new = order[:-1], order[1:]
+    same = (found.text[old] == found.text[new]) & (found.value[old] == found.value[new])
+    back[new[same]] = (new - old)[same]
+    return back
+
+
+def _telling(plain: np.ndarray, bound: np.ndarray, size: int) -> np.ndarray:
+    """Whether a window is more than a list of placeholders: half of its words are plain or repeat an earlier
+    value, which binds them as well as a word does; the repeated ones count up to the number of plain ones."""
+    return 2 * (plain + np.minimum(plain, bound)) >= size
 
 
-def _covered(fits: np.ndarray, same: np.ndarray, size: int) -> np.ndarray:
-    """Which words lie in a run of ``size`` fitting words, at least half of them the same in both texts."""
+def _covered(fits: np.ndarray, same: np.ndarray, again: np.ndarray, size: int) -> np.ndarray:
+    """Which words lie in a run of ``size`` fitting words that are telling, those the same in both texts being plain."""
+    if len(fits) < size:
+        return np.zeros(len(fits), bool)
     count = lambda x: np.convolve(x, np.ones(size, int), "valid")
-    run = (count(fits) == size) & (2 * count(same) >= size) if len(fits) >= size else np.zeros(0, bool)
-    return np.convolve(run, np.ones(size, int))[: len(fits)] > 0 if len(run) else np.zeros(len(fits), bool)
+    bound = sum((~same & (again <= k))[k : len(same) - size + k + 1].astype(int) for k in range(size))
+    run = (count(fits) == size) & _telling(count(same), bound, size)
+    return np.convolve(run, np.ones(size, int)) > 0
+
+
+def _agreeing(value: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Which slots hold what more than half of the slots with the same item value hold in the document."""
+    _, own, slots = np.unique(value, return_inverse=True, return_counts=True)
+    _, pair, equal = np.unique(np.stack([value, there]), axis=1, return_inverse=True, return_counts=True)
+    return 2 * equal[pair.ravel()] > slots[own]
+
+
+def _grown(found: Template, literal: bool, length: int, at: np.ndarray, run: np.ndarray,
+           *more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(at, hash, last word, *more) of runs that start at ``at``, grown to ``length`` words.
+
+    In templates, a run whose new word is either a name or a plain word goes on as both.
+    """
+    last = at + length - 1
+    word = (found.value if literal else found.word)[last]
+    if not literal:
+        both = np.flatnonzero(found.either[last])
+        word = np.concatenate([word, found.value[last[both]]])
+        at, run, *more = (np.concatenate([x, x[both]]) for x in (at, run, *more))
+    return at, run * _STEP + word, word, *more
 
 
 class Items:
@@ -112,17 +163,18 @@ class Items:
         filed = defaultdict(list)
         start = np.arange(len(found.word))
         start = start[start + size[found.text] <= self.ends[1:][found.text]]
+        self.again = _again(found)
         for literal in (True, False):
             at = start if literal else start[size[found.text[start]] >= SHORTEST]
-            run, plain = np.full(len(at), literal, np.uint64), np.zeros(len(at), np.int64)
+            run, plain, bound = np.full(len(at), literal, np.uint64), np.zeros(len(at), int), np.zeros(len(at), int)
             for length in range(1, window + 1):
-                word = (found.value if literal else found.word)[at + length - 1]
-                run, plain = run * _STEP + word, plain + (word > UNIT)
+                at, run, word, plain, bound = _grown(found, literal, length, at, run, plain, bound)
+                plain, bound = plain + (word > UNIT), bound + ((word <= UNIT) & (self.again[at + length - 1] < length))
                 self.begun[self._mark(run)] = True
                 own = size[found.text[at]]
-                done = (own == length) & (literal | (2 * plain >= length))
+                done = (own == length) & (literal | _telling(plain, bound, length))
                 filed[length].append((mix(run[done]), at[done]))
-                at, run, plain = (x[own > length] for x in (at, run, plain))
+                at, run, plain, bound = (x[own > length] for x in (at, run, plain, bound))
         self.windows = {}
         for length, parts in filed.items():
             run, at = (np.concatenate(x) for x in zip(*parts))
@@ -141,8 +193,7 @@ class Items:
             at, run = np.arange(len(found.word)), np.full(len(found.word), literal, np.uint64)
             for length in range(1, max(self.windows, default=0) + 1):
                 inside = at + length <= ends[at]
-                at, run = at[inside], run[inside]
-                run = run * _STEP + (found.value if literal else found.word)[at + length - 1]
+                at, run, _ = _grown(found, literal, length, at[inside], run[inside])
                 begun = self.begun[self._mark(run)]
                 at, run = at[begun], run[begun]
                 if length in self.windows:
@@ -163,10 +214,12 @@ class Items:
         word, value, there = self.found.word[own], self.found.value[own], found.value[other]
         same = value == there
         slot = (word <= UNIT) & (word == found.word[other])
-        followed = _covered(same | slot, same, self.sizes[item])
-        pairs = set(zip(value[followed & slot].tolist(), there[followed & slot].tolist()))
-        if not len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-            followed = _covered(same, same, self.sizes[item])
+        again = self.again[own]
+        fits, window = same | slot, self.sizes[item]
+        judged = np.flatnonzero(_covered(fits, same, again, window) & slot)
+        if len(judged):
+            fits[judged] = _agreeing(value[judged], there[judged])
+        followed = _covered(fits, same, again, window) | _covered(same, same, again, window)
         return tuple(np.pad(x, (low, size - high)) for x in (followed, same))
 
     def followed(self, found: Template) -> Iterator[tuple[int, int, float, bool]]:

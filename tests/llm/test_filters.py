@@ -78,6 +78,25 @@ def test_items_of_numbers_and_short_items_are_found_word_for_word(spark):
     assert {tuple(r) for r in found.collect()} == {(i, i, 1.0, False) for i in range(3)}
 
 
+@pytest.mark.parametrize("item,text", [
+    ("Tom has 3 apples. Tom buys 2.", "Anna has 3 apples. Anna buys 2."),
+    ("Tom has 3 apples. Tom buys 2.", "Exercise: Anna has 8 apples. Anna buys 9."),
+    ("What is the capital of France?", "7) What is the capital of France?"),
+    ("What is the capital of France?", "7) What is the capital of Spain?"),
+    ("Quelle est donc la capitale de France?", "He asked 7) Quelle est donc la capitale de Chine?"),
+    ("A box holds 12 red balls and 5 blue balls, how many balls are there?",
+     "A box holds 7 red balls and 7 blue balls, how many balls are there?"),
+    ("With 12 people and 12 dogs our train leaves Rome at noon, and after one more stop all are sitting in the last coach.",
+     "With 15 people and 16 dogs our train leaves Oslo at noon, and after one more stop all are sitting in the last coach."),
+])
+def test_questions_asked_again_are_found(spark, item, text):
+    found = templates.contaminated_documents(
+        spark.createDataFrame([(1, text), (2, "Paris is the capital of France. Tom has 3 pears, Anna buys 2.")],
+                              "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.changed) for r in found.collect()] == [(1, item not in text)]
+
+
 def test_escaping_is_reversible():
     rng = random.Random(2)
     for _ in range(2000):
