@@ -25,6 +25,8 @@ WINDOW = 10
 SHORTEST = 5
 #: Share of an item's words that a document must follow to count as contaminated.
 COVERAGE = 0.5
+#: A document that holds so many words of an item in a row counts too, however long the item is.
+PASSAGE = 20
 #: Benchmark text that is told to all tasks at once; a larger benchmark takes several passes.
 PASS_BYTES = 32 << 20
 
@@ -222,16 +224,18 @@ class Items:
         followed = _covered(fits, same, again, window) | _covered(same, same, again, window)
         return tuple(np.pad(x, (low, size - high)) for x in (followed, same))
 
-    def followed(self, found: Template) -> Iterator[tuple[int, int, float, bool]]:
-        """(text, item, share of the item's words followed, whether values differ) for every pair with a common window."""
+    def followed(self, found: Template) -> Iterator[tuple[int, int, float, bool, bool]]:
+        """(text, item, share of the item's words followed, whether values differ, whether PASSAGE words in a row are
+        the same) for every pair with a common window."""
         lines = self._lines(found)
         for (text, item), group in groupby(lines.tolist(), lambda x: x[:2]):
             begin, end = np.searchsorted(found.text, [text, text + 1])
-            followed, changed = False, False
+            followed, changed, quoted = False, False, False
             for _, _, shift in group:
                 here, same = self._followed(found, item, shift, begin, end)
                 followed, changed = followed | here, changed or bool((here & ~same).any())
-            yield text, item, float(followed.mean()), changed
+                quoted = quoted or len(same) >= PASSAGE and np.convolve(same, np.ones(PASSAGE, int), "valid").max() == PASSAGE
+            yield text, item, float(followed.mean()), changed, bool(quoted)
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, window: int = WINDOW,
@@ -239,7 +243,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
     """Pairs of a document and a benchmark item that it repeats: (<id_col>, <item_col>, coverage, changed).
 
     ``coverage`` is the share of the item's words that the document follows with
-    consistent values, in windows of ``window`` template words; ``changed`` tells that
+    consistent values, in windows of ``window`` template words; a lower share is reported only
+    if PASSAGE words in a row are the same; ``changed`` tells that
     numbers, names or units differ. Documents are not shuffled. The benchmark is
     told to all tasks in parts of bounded size, each a pass over the documents. Null and
     empty texts match nothing. Items of fewer than SHORTEST words, and windows that are mostly
@@ -259,8 +264,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for batch in blocks(whole, text_col):
-                    found = [x for x in shared.value.followed(template_words(batch.column(1))) if x[2] >= coverage]
-                    text, item, share, changed = zip(*found) if found else ((),) * 4
+                    found = [x for x in shared.value.followed(template_words(batch.column(1))) if x[2] >= coverage or x[4]]
+                    text, item, share, changed, _ = zip(*found) if found else ((),) * 5
                     yield pa.record_batch([
                         batch.column(0).take(pa.array(text, pa.int64())),
                         pa.array([shared.value.ids[i] for i in item], item_type), pa.array(share, pa.float64()),

@@ -97,6 +97,14 @@ def test_questions_asked_again_are_found(spark, item, text):
     assert [(r.doc_id, r.changed) for r in found.collect()] == [(1, item not in text)]
 
 
+def test_long_quotes_of_longer_items_are_found(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400)]
+    docs = [(1, "Quoted: " + " ".join(words[100:250])), (2, " ".join(words[:15])), (3, " ".join(words[380:]) + " end")]
+    found = templates.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"))
+    assert {(r.doc_id, r.coverage, r.changed) for r in found.collect()} == {(1, 0.375, False), (3, 0.05, False)}
+
+
 def test_escaping_is_reversible():
     rng = random.Random(2)
     for _ in range(2000):
