@@ -57,6 +57,15 @@ def test_mined_url_rules(spark):
     assert url_rules.mine_rules(pages, labels.limit(0)).count() == 0
 
 
+def test_rare_bad_hosts_have_rules_in_large_tables(spark):
+    pages = spark.range(20000).selectExpr(
+        "id as page_id", "concat('http://', if(id < 25, 'bad', concat('fine', id % 7)), '.example.org/p/', id) as url")
+    labels = spark.range(20000).selectExpr("id as doc_id", "if(id < 20 or id % 100 = 99, 0, 1) as quality", "0 as toxic")
+    index = url_rules.mine_rules(pages, labels.filter("doc_id < 20 or doc_id >= 25"))
+    found = url_rules.judge_urls(pages, index).filter("verdict = 'block'").collect()
+    assert {(r.page_id, r.confidence) for r in found} == {(i, 1.0) for i in range(25)}
+
+
 def test_reparameterised_items_are_found(spark):
     item = "Yesterday our friend Anna bought 12 apples and 5 pears, gave 12 to Tom and kept the rest for her old aunt."
     other = item.replace("12", "{a}").replace("5", "{b}").replace("Anna", "Zoe")
