@@ -113,11 +113,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
                 again, _ = _earlier(words, ids[text], start)
                 spread = np.isin(picked, common.value)
                 key = np.where(again, 0, np.where(spread, mix(words), picked))
-                short = (words >> np.uint64(32)).astype(np.uint32)
                 begin, length = _runs(text, start, again, key)
                 key = np.where(again[begin], mix(words[begin]), key[begin])
-                sizes = np.where(again[begin], 4, 4 * length)
-                values = np.where(np.repeat(again[begin], length), 0, short)
+                sizes = np.where(again[begin], 8, 8 * length)
+                values = np.where(np.repeat(again[begin], length), 0, words)
                 values[begin[again[begin]]] = length[again[begin]]
                 kept = np.ones(len(values), bool)
                 kept[np.repeat(again[begin], length)] = False
@@ -136,14 +135,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
                 continue
             key, ids, start = (batch.column(i).to_numpy() for i in range(3))
             settled = batch.column(3).to_numpy(zero_copy_only=False)
-            ends = np.frombuffer(batch.column(4).buffers()[1], np.int32)[batch.column(4).offset :][: len(key) + 1] // 4
-            values = np.frombuffer(batch.column(4).buffers()[2], np.uint32)
+            ends = np.frombuffer(batch.column(4).buffers()[1], np.int32)[batch.column(4).offset :][: len(key) + 1] // 8
+            values = np.frombuffer(batch.column(4).buffers()[2], np.uint64)
             done = pa.record_batch([pa.array(ids[settled]), pa.array(start[settled]),
                                     pa.array(values[ends[:-1][settled]].astype(np.int32))], names=["id", "start", "windows"])
             n = np.where(settled, 0, np.diff(ends))
             row = np.repeat(np.arange(len(key)), n)
             place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            full = mix(key.view(np.uint64)[row]) + values[ends[row] + place]
+            full = values[ends[row] + place]
             if last != key[0]:
                 held = [x[:0] for x in held]
             full, doc, at = (np.concatenate(x) for x in zip(held, (full, ids[row], start[row] + place)))
