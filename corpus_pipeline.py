@@ -23,9 +23,18 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = shingle_join.near_duplicate_documents(docs)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Ids may repeat or be missing, so rows are told apart by a number of their own,
+    which is written out to stay the same.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = shingle_join.near_duplicate_documents(rows, id_col="_row").select("_row", "component_id")
+    groups = saved(rows.select("_row", "doc_id").join(groups, "_row"), "document-groups")
+    kept = groups.groupBy("component_id").agg(
+        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    dropped = groups.select("_row").join(kept.select("_row"), "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,11 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from brute import components, shingles, without_repeats
 
+import corpus_pipeline
+from rostermill.llm import seed_extend
 from rostermill.llm.cap_filters import near_duplicate_vectors
 from rostermill.llm.seed_extend import remove_repeats
+from rostermill.llm.shared import runs_hash, utf8, words_of
 from rostermill.llm.shingle_join import choose_boundary, near_duplicate_documents
 
 
@@ -69,6 +73,27 @@ def test_copies_of_a_row_are_not_repeats(spark):
     assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, 0), (2, 50)]
 
 
+def test_a_phrase_in_many_surroundings_is_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(seed_extend, "COMMON_SHARE", 1)  # the phrase's windows all meet in one task
+    phrases = [" ".join(f"p{i}{c}" for c in "abcdefgh") for i in range(5000)]
+    data, offsets, _ = utf8(pa.array(phrases))
+    phrase = phrases[int(runs_hash(words_of(data, offsets).hash, 8)[::8].argmin())]
+    rng = random.Random(4)
+    around = lambda: " ".join(f"{rng.getrandbits(40):x}" for _ in range(12))
+    rows = [(i, f"{around()} {phrase} {around()}") for i in range(24000)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(12))
+    assert found.filter("n_removed > 0").count() == 0
+
+
+def test_one_row_of_each_group_of_near_duplicates_is_kept(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, one), (1, one), (2, one), (3, two), (None, two), (None, two), (2, three), (None, "d e f"), (None, "d e f"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(
+        map(str, [(1, one), (3, two), (2, three), (None, "d e f"), (5, None)]))
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 16))
