@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.llm.shared import blocks
@@ -156,7 +156,8 @@ def fit_languages(labelled: DataFrame, training: int = TRAINING_DOCS, calibratio
     Rows without text or label teach nothing. Of each language, about ``training`` and
     ``calibration`` rows are taken by a hash of their id; Spark counts their
     grams and only the summed counts, whose number depends on these bounds
-    and not on the table, reach the driver. None when no row is labelled.
+    and not on the table, reach the driver. A language with fewer rows than that has them shared out
+    in the same proportion. None when no row is labelled.
     """
     rows = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -165,6 +166,7 @@ def fit_languages(labelled: DataFrame, training: int = TRAINING_DOCS, calibratio
         return None
     total = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], float(r["count"]))])[F.col("lang")]
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30)) * total
+    taught = F.least(F.lit(float(training)), total * training / (training + calibration))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -176,7 +178,7 @@ def fit_languages(labelled: DataFrame, training: int = TRAINING_DOCS, calibratio
                     yield pa.record_batch([pa.array([name] * len(keys), pa.string()), pa.array(keys.view(np.int64)),
                                            pa.array(n.astype(np.int64))], names=["lang", "key", "n"])
 
-    found = (rows.filter(place < training).select("text", "lang").mapInArrow(count, "lang string, key long, n long")
+    found = (rows.filter(place < taught).select("text", "lang").mapInArrow(count, "lang string, key long, n long")
              .groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow())
     lang, key, n = (found.column(i).to_numpy() for i in range(3))
     by_key = np.argsort(key.view(np.uint64), kind="stable")
@@ -184,7 +186,7 @@ def fit_languages(labelled: DataFrame, training: int = TRAINING_DOCS, calibratio
     if not len(key):
         return None
     models = _estimate({x: (key[lang == x], n[lang == x]) for x in np.unique(lang)})
-    other = rows.filter((place >= training) & (place < training + calibration))
+    other = rows.filter((place >= taught) & (place < taught + calibration))
     high = identify(other, models, "id").filter("lang_pred != 'und'").agg(
         F.percentile_approx("cross_entropy", [0.5, 0.999], 10_000)).first()[0]
     if high:  # as far again above the highest genuine texts as those are above the middle
@@ -192,32 +194,39 @@ def fit_languages(labelled: DataFrame, training: int = TRAINING_DOCS, calibratio
     return models
 
 
-def identify(docs: DataFrame, models: LanguageModels | None, id_col: str = "doc_id", text_col: str = "text",
-             keep: tuple[str, ...] = ()) -> DataFrame:
-    """Language of every whole text: (<id_col>, *keep, lang_pred, score, cross_entropy, rejected).
+def recognised(text: Column, models: LanguageModels | None) -> Column:
+    """Language of a whole text as a struct (lang_pred, score, cross_entropy, rejected).
 
     A text that is null or has no letter gets ``und`` with score 0 and is
-    rejected; so does every text when nothing was learned. One pass without
-    a shuffle; repeated rows are kept.
+    rejected; so does every text when nothing was learned. Only the texts go
+    to Python and only the verdicts come back.
     """
-    rows = docs.select(id_col, text_col, *keep)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in blocks(whole, whole.schema.names[1], 2 << 20):
-                n, texts = batch.num_rows, batch.column(1).to_pylist()
-                got = shared.value.judge(texts) if shared.value else {
-                    "language": np.full(n, UNKNOWN, object), "score": np.zeros(n), "cross_entropy": np.full(n, np.nan),
-                    "rejected": np.ones(n, bool)}
-                yield pa.record_batch(
-                    [batch.column(0), *batch.columns[2:], pa.array(got["language"], pa.string()), pa.array(got["score"]),
-                     pa.array(got["cross_entropy"], from_pandas=True), pa.array(got["rejected"])],
-                    names=[batch.schema.names[0], *batch.schema.names[2:], "lang_pred", "score", "cross_entropy",
-                           "rejected"])
-
-    kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in (id_col, *keep))
-    return rows.mapInArrow(run, f"{kinds}, lang_pred string, score double, cross_entropy double, rejected boolean")
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(models)
+
+    @F.arrow_udf("lang_pred string, score double, cross_entropy double, rejected boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        found = []
+        for batch in blocks(pa.record_batch([texts], names=["text"]), "text", 1 << 20):
+            n = batch.num_rows
+            got = shared.value.judge(batch.column(0).to_pylist()) if shared.value else {
+                "language": np.full(n, UNKNOWN, object), "score": np.zeros(n), "cross_entropy": np.full(n, np.nan),
+                "rejected": np.ones(n, bool)}
+            found.append(pa.StructArray.from_arrays(
+                [pa.array(got["language"], pa.string()), pa.array(got["score"]),
+                 pa.array(got["cross_entropy"], from_pandas=True), pa.array(got["rejected"])],
+                ["lang_pred", "score", "cross_entropy", "rejected"]))
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct([
+            ("lang_pred", pa.string()), ("score", pa.float64()), ("cross_entropy", pa.float64()), ("rejected", pa.bool_())]))
+
+    return judge.asNondeterministic()(text)  # else a filter on the result has it computed twice
+
+
+def identify(docs: DataFrame, models: LanguageModels | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Language of every whole text: (<id_col>, lang_pred, score, cross_entropy, rejected).
+
+    See ``recognised`` for texts without letters. One pass without a shuffle; repeated rows are kept.
+    """
+    return docs.select(F.col(id_col), recognised(F.col(text_col), models).alias("_found")).select(id_col, "_found.*")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

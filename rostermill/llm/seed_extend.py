@@ -15,11 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rostermill.llm.shared import blocks, mix, runs_hash, utf8, words_of
 
 WINDOW = 20
 SEED = 8
+#: Text within which repeats are settled before the shuffle: the more, the less is shuffled.
+SETTLED_BYTES = 6 << 20
 #: A seed picked by more than one document in so many is dealt out window by window.
 COMMON_SHARE = 500
 #: Bound on the number of such seeds told to all tasks (8 MB); the most common ones come first.
@@ -79,7 +82,7 @@ def _common_seeds(docs: DataFrame, window: int, seed: int) -> np.ndarray:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in blocks(whole, "text"):
+            for batch in blocks(whole, "text", SETTLED_BYTES):
                 text, start, picked, _ = picked_seeds(batch.column(1), window, seed)
                 begin, _ = _runs(text, start, picked)
                 known, n = np.unique(picked[begin], return_counts=True)
@@ -105,7 +108,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in map(_by_id, blocks(whole, "text")):
+            for batch in map(_by_id, blocks(whole, "text", SETTLED_BYTES)):
                 text, start, picked, words = picked_seeds(batch.column(1), window, seed)
                 if not len(text):
                     continue
@@ -169,7 +172,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, id_c
                    text_col: str = "text") -> DataFrame:
     """Cut every passage of at least ``window`` words that also starts earlier in the corpus.
 
-    Returns the columns of ``docs`` with the text cut, and n_words and n_removed. Words are
+    Returns the columns of ``docs`` with the text cut, and n_words and n_removed, names that no column may have. Words are
     runs of characters other than space and 0x09-0x0D; a removed word goes with the
     white space after it, everything else stays as it was. All windows are judged on the given
     texts. A null text stays null and has no words; a row without id is left as it is. Copies of a row
@@ -215,5 +218,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, id_c
                 yield pa.record_batch([*columns, pa.array(n.astype(np.int64)), pa.array(removed)],
                                       names=[*names, "n_words", "n_removed"])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(cut, f"{kinds}, n_words long, n_removed long")
+    return joined.mapInArrow(cut, StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())]))

@@ -15,8 +15,9 @@ from rostermill.tables import read_table
 
 __all__ = ["Words", "blocks", "mix", "read_table", "runs_hash", "saved", "shared_folder", "utf8", "words_of"]
 
-#: Text handled at once by the word-level operators; a longer single text is handled alone.
-BLOCK_BYTES = 6 << 20
+#: Text handled at once by the word-level operators; a longer single text is handled alone. They need
+#: several numbers of eight bytes for each byte of it.
+BLOCK_BYTES = 2 << 20
 _CHUNK = 1 << 19
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15 | 1), np.uint64(0xD6E8FEB86659FD93 | 1)
 
