@@ -14,39 +14,69 @@ from rostermill.llm import chunk_reuse, language, seed_extend, shingle_join, tem
 from rostermill.llm.shared import read_table, saved
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _told_apart(docs: DataFrame, key: str) -> DataFrame:
+    """The distinct documents with a number of their own in column ``key``.
+
+    That is doc_id, as long as it is there and no other text has it. Other
+    rows get a negative hash of id and text, and of rows that agree in both one stays. Only those
+    rows are looked at twice; the rest is neither copied nor shuffled.
+    """
+    digest = F.xxhash64("doc_id", "text")
+    clash = saved(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 and doc_id is not null")
+                  .select("doc_id"), "ids-of-several-rows")
+    unclear = docs.join(clash, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null")).select(docs.columns)
+    own = unclear.withColumn(key, -1 - F.abs(F.shiftright(digest, 1))).dropDuplicates([key])
+    return docs.filter("doc_id is not null").join(clash, "doc_id", "left_anti").select(
+        "*", F.col("doc_id").cast("long").alias(key)).unionByName(own)
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no known language is recognised, and label those without a language."""
     models = language.fit_languages(docs.filter(~language.held_out()))
-    found = language.identify(docs, models, keep=tuple(c for c in docs.columns if c not in ("doc_id", "text")) + ("text",))
-    named = found.filter(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return named.select(docs.columns)
+    found = _free(docs, "found")
+    judged = docs.withColumn(found, language.recognised(F.col("text"), models)).filter(~F.col(f"{found}.rejected"))
+    return judged.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, the one with the smallest id.
 
-    Ids may repeat or be missing, so rows are told apart by a number of their own,
-    which is written out to stay the same.
+    Rows without an id are compared too and stay only if no row with an id is alike. Of rows that agree in
+    id and text one stays, and different texts with one id are judged apart.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = shingle_join.near_duplicate_documents(rows, id_col="_row").select("_row", "component_id")
-    groups = saved(rows.select("_row", "doc_id").join(groups, "_row"), "document-groups")
-    kept = groups.groupBy("component_id").agg(
-        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
-    dropped = groups.select("_row").join(kept.select("_row"), "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    key = _free(docs, "key")
+    rows = _told_apart(docs, key)
+    groups = shingle_join.near_duplicate_documents(rows, id_col=key).select(key, "component_id")
+    groups = saved(groups, "document-groups")
+    order = F.struct(F.col(key) < 0, key)  # rows without a clear id come last
+    kept = groups.groupBy("component_id").agg(F.min_by(key, order).alias(key))
+    dropped = saved(groups.select(key).join(kept.select(key), key, "left_anti"), "near-duplicates")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that already stand in an earlier document."""
-    cut = seed_extend.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Cut passages that already stand in an earlier document, those without a clear id being the earliest."""
+    key = _free(docs, "key")
+    rows = _told_apart(docs, key).select(key, "text", F.struct(*docs.columns).alias("row"))
+    cut = seed_extend.remove_repeats(rows.withColumn("row", F.col("row").dropFields("text", "n_chars")), id_col=key)
+    again = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[again.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item."""
-    leaks = templates.contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(saved(leaks.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that repeat a benchmark item, whatever their id."""
+    key = _free(docs, "key")
+    rows = docs.withColumn(key, F.xxhash64("text"))
+    leaks = templates.contaminated_documents(rows, read_table(spark, sf_dir, "benchmark"), id_col=key)
+    return rows.join(saved(leaks.select(key).distinct(), "contaminated"), key, "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
