@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.llm import (
-    cap_filters, chunk_reuse, language, seed_extend, shingle_join, templates, token_counts, url_rules,
+    cap_filters, chunk_reuse, language, nearest, seed_extend, shingle_join, source_audit, templates, token_counts, url_rules,
+    whitening,
 )
 from rostermill.llm.shared import read_table
 
@@ -58,3 +59,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, also with other numbers and names."""
     return templates.contaminated_documents(read_table(spark, tables_dir, "documents"),
                                             read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_audit.source_divergence(read_table(spark, tables_dir, "documents"))

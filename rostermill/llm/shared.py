@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar, Token
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rostermill.session import require_checkpoint_dir
 from rostermill.tables import read_table
 
-__all__ = ["Words", "blocks", "mix", "read_table", "runs_hash", "saved", "shared_folder", "utf8", "words_of"]
+__all__ = ["Words", "blocks", "mix", "read_table", "runs_hash", "saved", "saved_result", "shared_folder", "utf8", "words_of"]
 
 #: Text handled at once by the word-level operators; a longer single text is handled alone. They need
 #: several numbers of eight bytes for each byte of it.
@@ -34,10 +35,36 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     table, and work done in Python is not repeated.
     """
     path = shared_folder(df.sparkSession, name)
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Folders of the tables saved since the innermost ``saved_result`` began.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("tables saved on the way", default=None)
+
+
+def saved_result(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Save what ``make`` returns, then remove the tables that it saved on the way.
+
+    Nothing else may read those tables afterwards.
+    """
+    made: list[str] = []
+    before = _on_the_way.set(made)
+    try:
+        result = saved(make(), name)
+    finally:
+        _on_the_way.reset(before)
+    kept = made.pop()
+    if before.old_value not in (Token.MISSING, None):
+        before.old_value.append(kept)
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices whose texts hold at most ``most`` bytes together (or one text)."""
     if not batch.num_rows:
