@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.llm import chunk_reuse, language, seed_extend, shingle_join, templates
-from rostermill.llm.shared import read_table, saved
+from rostermill.llm.shared import read_table, saved, saved_result
 
 
 def _free(docs: DataFrame, name: str) -> str:
@@ -54,12 +54,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     key = _free(docs, "key")
     rows = _told_apart(docs, key)
-    groups = shingle_join.near_duplicate_documents(rows, id_col=key).select(key, "component_id")
-    groups = saved(groups, "document-groups")
-    order = F.struct(F.col(key) < 0, key)  # rows without a clear id come last
-    kept = groups.groupBy("component_id").agg(F.min_by(key, order).alias(key))
-    dropped = saved(groups.select(key).join(kept.select(key), key, "left_anti"), "near-duplicates")
-    return rows.join(dropped, key, "left_anti").select(docs.columns)
+
+    def others() -> DataFrame:
+        groups = saved(shingle_join.near_duplicate_documents(rows, id_col=key).select(key, "component_id"), "groups")
+        order = F.struct(F.col(key) < 0, key)  # rows without a clear id come last
+        kept = groups.groupBy("component_id").agg(F.min_by(key, order).alias(key))
+        return groups.select(key).join(kept.select(key), key, "left_anti")
+
+    return rows.join(saved_result(spark, others, "near-duplicates"), key, "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
