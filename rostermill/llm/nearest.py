@@ -38,6 +38,9 @@ SOUGHT = 0.4
 BLOCK_ROWS = 4096
 #: Candidates per query that are ranked exactly, beyond those asked for.
 SPARE = 5
+#: About so many vectors are told to all tasks. Every query is compared with them first, and what is worse than the best
+#: of them cannot be among the nearest, so later finds below that are not passed on.
+SAMPLE = 4096
 _GRID = np.linspace(-9, 9, 3601)
 _NORMAL = np.array([0.5 * (1 + math.erf(x / math.sqrt(2))) for x in _GRID])
 
@@ -137,11 +140,36 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
                    .agg(F.sort_array(F.collect_list("id")).alias("ids"))
                    .withColumn("key", F.monotonically_increasing_id()), "distinct-vectors")
     # one row per vector length and half octave of norms
+    counted = groups.groupBy("space").count().orderBy("space").collect()
     spaces = [(r.space.dims, r.space.band, max(0, math.ceil(math.log(r["count"] / BUCKET_ROWS) / -math.log(SHARED))))
-              for r in groups.groupBy("space").count().orderBy("space").collect()]
+              for r in counted]
+    total = sum(r["count"] for r in counted)
+    sample = groups.filter(F.pmod(F.xxhash64("key"), F.lit(max(total, 1))) < SAMPLE).select("key", "vector", "norm").toArrow()
+    sizes = sample.column(1).combine_chunks().value_lengths().to_numpy() if sample.num_rows else np.zeros(0, int)
+    shared = vectors.sparkSession.sparkContext.broadcast({int(n): (
+        sample.column(0).to_numpy()[sizes == n], sample.column(2).to_numpy()[sizes == n],
+        np.array(sample.column(1).filter(pa.array(sizes == n)).to_pylist()) / sample.column(2).to_numpy()[sizes == n, None])
+        for n in np.unique(sizes)})
+    most = k + 1 + SPARE
     asked = saved(_usable(queries, id_col, vector_col).dropDuplicates(["id", "vector"]).withColumn(
         "key", F.monotonically_increasing_id()), "queries")
 
+    def in_sample(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(key, score) of the best vectors of the sample for each direction, the worst of them first."""
+        keys, norms, known = shared.value.get(x.shape[1], (np.zeros(0, np.int64), np.zeros(0), np.zeros((0, x.shape[1]))))
+        score = x @ known.T * norms
+        best = np.argsort(score, 1)[:, -most:]
+        return keys[best], np.take_along_axis(score, best, 1)
+
+    def first_finds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+            sizes = np.diff(batch.column(1).offsets.to_numpy())
+            for dims in np.unique(sizes):
+                own = batch.filter(pa.array(sizes == dims))
+                found, score = in_sample(own.column(1).flatten().to_numpy().reshape(-1, dims) / own.column(2).to_numpy()[:, None])
+                yield pa.record_batch([own.column(0).take(pa.array(np.repeat(np.arange(len(found)), found.shape[1]))),
+                                       pa.array(found.ravel()), pa.array(score.ravel())], names=["query", "key", "score"])
+
     def hashed(query: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
@@ -155,13 +183,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
                     x = batch.column(1).take(pa.array(own)).flatten().to_numpy().reshape(-1, dims) / norms[own, None]
                     found = probed_buckets(x, functions, number) if query else buckets(x, functions, number)
                     at, half = np.repeat(np.arange(len(own)), found.shape[1]), x.astype(np.float16)
+                    least = np.full(len(own), -np.inf)
+                    if query and (score := in_sample(x)[1]).shape[1] == most:
+                        least = score[:, 0]
                     yield pa.record_batch(
                         [pa.array(found.ravel()), batch.column(0).take(pa.array(own[at])), pa.array(norms[own[at]]),
-                         pa.array([v.tobytes() for v in half], pa.binary()).take(pa.array(at))],
-                        names=["bucket", "key", "norm", "direction"])
+                         pa.array([v.tobytes() for v in half], pa.binary()).take(pa.array(at)), pa.array(least[at])],
+                        names=["bucket", "key", "norm", "direction", "least"])
         return run
 
-    kinds = "bucket long, key long, norm double, direction binary"
+    kinds = "bucket long, key long, norm double, direction binary, least double"
     listed = groups.select("key", "vector", "norm", "space.band").mapInArrow(hashed(False), kinds)
     probes = asked.select("key", "vector", "norm").mapInArrow(hashed(True), kinds)
     large = saved(listed.groupBy("bucket").count().filter(F.col("count") > BLOCK_ROWS)
@@ -169,10 +200,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     blocks = F.coalesce("blocks", F.lit(1))
     listed = listed.join(large, "bucket", "left").withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
     probes = probes.join(large, "bucket", "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    columns = ["bucket", "block", "query", "key", "norm", "direction"]
+    columns = ["bucket", "block", "query", "key", "norm", "direction", "least"]
     met = (listed.withColumn("query", F.lit(False)).select(columns).unionByName(probes.withColumn("query", F.lit(True)).select(columns))
            .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "query"))
-    most = k + 1 + SPARE
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's vectors come first and are held, then its queries pass by."""
@@ -180,7 +210,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
         told = lambda x: pa.record_batch([pa.array(c) for c in x], names=["query", "key", "score"])
         for batch in batches:
             bucket, block, query = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            key, norm = batch.column(3).to_numpy(), batch.column(4).to_numpy()
+            key, norm, least = (batch.column(i).to_numpy() for i in (3, 4, 6))
             new = np.ones(batch.num_rows, bool)
             new[1:] = (bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1]) | (query[1:] != query[:-1])
             begins = np.flatnonzero(new)
@@ -198,9 +228,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
                     for i in range(0, b - a, 500):
                         score = part[i : i + 500] @ known.T * norms
                         best = np.argpartition(-score, min(most, len(keys)) - 1, 1)[:, :most]
-                        finds.append((np.repeat(key[a + i : min(b, a + i + 500)], best.shape[1]), keys[best].ravel(),
-                                      np.take_along_axis(score, best, 1).ravel()))
-                        waiting += best.size
+                        score = np.take_along_axis(score, best, 1)
+                        row, place = np.nonzero(score >= least[a + i : a + i + len(score), None])
+                        finds.append((key[a + i + row], keys[best[row, place]], score[row, place].astype(np.float64)))
+                        waiting += len(row)
                 if waiting > 1 << 20:
                     finds = [_best(*(np.concatenate(x) for x in zip(*finds)), most)]
                     waiting = len(finds[0][0])
@@ -210,7 +241,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
         if finds:
             yield told(_best(*(np.concatenate(x) for x in zip(*finds)), most))
 
-    pairs = met.mapInArrow(compare, "query long, key long, score double").groupBy("query", "key").agg(F.max("score").alias("score"))
+    triple = "query long, key long, score double"
+    first = asked.select("key", "vector", "norm").mapInArrow(first_finds, triple)
+    pairs = first.unionByName(met.mapInArrow(compare, triple)).groupBy("query", "key").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     pairs = pairs.withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= most).select("query", "key")
     exact = F.aggregate(F.zip_with("_asked", "vector", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)

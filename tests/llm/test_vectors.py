@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -58,7 +59,7 @@ def test_whitening_without_variance_or_with_extreme_entries(spark):
 def exact(vectors, ids, queries, k):
     out = {}
     for q in queries:
-        scores = [(-sum(float(a) * float(b) for a, b in zip(vectors[q], vectors[i])), i) for i in ids if i != q]
+        scores = [(-reduce(lambda s, ab: s + float(ab[0]) * float(ab[1]), zip(vectors[q], vectors[i]), 0.0), i) for i in ids if i != q]
         out[q] = [(i, -s) for s, i in sorted(scores)[:k]]
     return out
 
@@ -79,6 +80,7 @@ def test_small_tables_are_searched_exactly(spark):
 
 def test_recall_in_many_buckets_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(nearest, "SAMPLE", 200)
     rng = np.random.default_rng(4)
     x = rng.normal(size=(4000, 24))
     x[:1500] = x[0] + 0.05 * x[:1500]  # a large group of near copies
