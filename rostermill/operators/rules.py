@@ -54,6 +54,11 @@ def _is_number(v: Column, path: str) -> Column:
     return _vtype(v, path).rlike(_NUMERIC) & F.try_variant_get(v, path, "double").isNotNull()
 
 
+def _unless(holds: Column) -> Column:
+    """True when ``holds`` is false or null, as it is for a key that is missing."""
+    return ~F.coalesce(holds, F.lit(False))
+
+
 def rule_violation(r: Column) -> Column:
     """First problem of one rule (a VARIANT), or null when the rule is valid."""
     op = F.try_variant_get(r, "$.op", "string")
@@ -73,17 +78,17 @@ def rule_violation(r: Column) -> Column:
         .otherwise(value_t == "STRING")
     )
     return (
-        F.when(~F.schema_of_variant(r).startswith("OBJECT"), F.lit("rule_not_object"))
-        .when(~op_ok, F.lit("unknown_op"))
-        .when(~field_ok, F.lit("unknown_field"))
-        .when(~_is_integer(r, "$.points"), F.lit("points_not_integer"))
-        .when(op.isin("contains_any", "in") & ~values_ok, F.lit("values_not_non_empty_text_list"))
+        F.when(_unless(F.schema_of_variant(r).startswith("OBJECT")), F.lit("rule_not_object"))
+        .when(_unless(op_ok), F.lit("unknown_op"))
+        .when(_unless(field_ok), F.lit("unknown_field"))
+        .when(_unless(_is_integer(r, "$.points")), F.lit("points_not_integer"))
+        .when(op.isin("contains_any", "in") & _unless(values_ok), F.lit("values_not_non_empty_text_list"))
         .when(op.isin("contains_any", "in") & field.isin("companySize", "phoneValid"),
               F.lit("field_type_mismatch"))
-        .when((op == "between") & ~(_is_number(r, "$.min") & _is_number(r, "$.max")),
+        .when((op == "between") & _unless(_is_number(r, "$.min") & _is_number(r, "$.max")),
               F.lit("range_not_numeric"))
         .when((op == "between") & (field != "companySize"), F.lit("field_type_mismatch"))
-        .when((op == "equals") & ~equals_ok, F.lit("field_type_mismatch"))
+        .when((op == "equals") & _unless(equals_ok), F.lit("field_type_mismatch"))
     )
 
 
@@ -97,8 +102,8 @@ def rule_report(configs: DataFrame) -> DataFrame:
     parsed = configs.select("config_id", v.alias("_v"))
     set_reason = (
         F.when(F.col("_v").isNull(), F.lit("invalid_json"))
-        .when(~_is_integer(F.col("_v"), "$.version"), F.lit("version_not_integer"))
-        .when(~_vtype(F.col("_v"), "$.rules").startswith("ARRAY"), F.lit("rules_not_array"))
+        .when(_unless(_is_integer(F.col("_v"), "$.version")), F.lit("version_not_integer"))
+        .when(_unless(_vtype(F.col("_v"), "$.rules").startswith("ARRAY")), F.lit("rules_not_array"))
     )
     with_set = parsed.withColumn("_set_reason", set_reason)
     rules = with_set.select(

@@ -7,6 +7,7 @@ run can be repeated without duplicating rows.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rostermill.functions.model_io import DEFAULT_MODEL, input_hash, parse_model_output
 from rostermill.operators.listing import active, latest_score_rows
+from rostermill.operators.rules import compile_rules, lead_columns, valid_configs
 
 SCORE_COLUMNS = (
     "lead_id", "kind", "score", "reason", "input_hash", "model", "status", "error", "scored_at", "updated_at",
@@ -152,6 +154,47 @@ def score_divergence(leads: DataFrame, scores: DataFrame, threshold: int = 20) -
     )
 
 
+def backtest_rule_sets(leads: DataFrame, configs: DataFrame) -> DataFrame:
+    """How well each valid rule set of ``configs`` tells won leads from lost ones.
+
+    ``separation`` is the share of all pairs of a won and a lost lead in which the won one scores
+    higher, ties counting half. No pair is formed: leads are counted by score, and a won lead is compared
+    with the number of lost ones below its score. All sets are scored in one pass over the leads.
+    Returns (config_id, won_leads, lost_leads, avg_won, avg_lost, separation), averages and
+    separation being null without leads to compare.
+    """
+    sets = valid_configs(configs).select("config_id", "rules").collect()
+    listed = configs.sparkSession.createDataFrame([(r.config_id,) for r in sets], "config_id int")
+    if not sets:
+        return listed.select("config_id", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("won_leads", "long"), ("lost_leads", "long"), ("avg_won", "double"), ("avg_lost", "double"), ("separation", "double"))])
+    each = F.explode(F.array(*[F.struct(F.lit(r.config_id).alias("config_id"), compile_rules(
+        json.loads(r.rules), lead_columns()).alias("score")) for r in sets]))
+    by_score = (
+        active(leads).filter(F.col("status").isin("won", "lost")).select((F.col("status") == "won").alias("_won"), each.alias("_s"))
+        .groupBy("_s.config_id", "_s.score").agg(F.count_if("_won").alias("won"), F.count_if(~F.col("_won")).alias("lost"))
+    )
+    below = F.coalesce(F.sum("lost").over(Window.partitionBy("config_id").orderBy("score").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    whole = lambda c: c.cast("decimal(18,0)")  # products of two counts may exceed a long
+    counted = by_score.withColumn("_ahead", whole(F.col("won")) * whole(2 * below + F.col("lost"))).groupBy("config_id").agg(
+        F.sum("won").alias("won_leads"), F.sum("lost").alias("lost_leads"),
+        F.try_divide(F.sum(F.col("won") * F.col("score")), F.sum("won")).alias("avg_won"),
+        F.try_divide(F.sum(F.col("lost") * F.col("score")), F.sum("lost")).alias("avg_lost"), F.sum("_ahead").alias("_ahead"))
+    pairs = 2.0 * F.col("won_leads") * F.col("lost_leads")
+    return listed.join(counted, "config_id", "left").select(
+        "config_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("won_leads", "lost_leads")], "avg_won", "avg_lost",
+        F.when(pairs > 0, F.col("_ahead").cast("double") / pairs).alias("separation"))
+
+
+def changed_leads(leads: DataFrame, scores: DataFrame) -> DataFrame:
+    """Ids of active leads without a completed rule score at least as new as their last change."""
+    done = distinct_scores(scores.filter("kind = 'rule'")).filter("status = 'completed'").select(
+        F.col("lead_id").alias("id"), F.col("scored_at").alias("_scored"))
+    return active(leads).join(done, "id", "left").filter(
+        ~F.coalesce(F.col("_scored") >= F.col("updated_at"), F.lit(False))).select("id")
+
+
 # ---------------------------------------------------------------- external scorer
 
 

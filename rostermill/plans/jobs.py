@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rostermill.functions.hashing import uuid_from_text
-from rostermill.operators import mapping, pairs, staging
+from rostermill.operators import mapping, pairs, rules, scoring, staging
 from rostermill.operators.audit import audit_rows
 from rostermill.operators.frames import attach_row, checkpoint
 from rostermill.plans.common import run_time
@@ -69,6 +69,11 @@ def _latest(spark: SparkSession, path: str, fallback: DataFrame) -> tuple[DataFr
     return spark.read.parquet(f"{path}/v={v[-1]}"), v[-1]
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The highest complete version there, 0 if none is."""
+    return (_versions(spark, path) or [0])[-1]
+
+
 def _read_or(spark: SparkSession, path: str, fallback: DataFrame) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -76,7 +81,7 @@ def _read_or(spark: SparkSession, path: str, fallback: DataFrame) -> DataFrame:
         return fallback
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
     existing = _read_or(spark, path, rows.limit(0)).select(*keys)
     rows.join(existing, keys, "left_anti").write.mode("append").parquet(path)
 
@@ -98,7 +103,7 @@ def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, stat
         # batches registered after the last snapshot join it as they are
         batches = batches.unionByName(t.import_batches.join(batches.select("id"), "id", "left_anti"),
                                       allowMissingColumns=True)
-    number = _next_version(spark, f"{state_dir}/batches")
+    number = next_version(spark, f"{state_dir}/batches")
     record = _run_record(spark, state_dir, bversion, batches, started)
     base = record.first()["leads_version"]
     leads = spark.read.parquet(f"{state_dir}/leads/v={base}") if base else t.leads
@@ -121,7 +126,7 @@ def _run_record(spark: SparkSession, state_dir: str, run: int, batches: DataFram
     path = f"{state_dir}/runs"
     done = [v for v in _versions(spark, path) if v // 1000 == run]
     if not done:
-        version = (_versions(spark, f"{state_dir}/leads") or [0])[-1]
+        version = latest_version(spark, f"{state_dir}/leads")
         ids = importable_batches(batches).select("id")
         nothing = spark.createDataFrame([(None,)], "id string")
         _write_run(spark, state_dir, run, ids.unionByName(nothing).select(
@@ -153,7 +158,7 @@ def _mark_failed(spark: SparkSession, state_dir: str, run: int, number: int, bat
 
 def _append_audit(spark: SparkSession, audit: DataFrame, state_dir: str, run: int) -> None:
     audit = audit.withColumn("audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id", F.lit(run))))
-    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+    append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
 
 
 def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: str, run: int, number: int, base: int,
@@ -166,9 +171,9 @@ def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: s
         if stop_after == name:
             raise StoppedAfter(name)
 
-    _append_new(spark, p.validated.drop("raw"), f"{state_dir}/staging", ["batch_id", "row_number"])
+    append_new(spark, p.validated.drop("raw"), f"{state_dir}/staging", ["batch_id", "row_number"])
     step("staging")
-    _append_new(spark, staging.reject_rows(p.validated), f"{state_dir}/rejects", ["batch_id", "row_number"])
+    append_new(spark, staging.reject_rows(p.validated), f"{state_dir}/rejects", ["batch_id", "row_number"])
     step("rejects")
     later = [v for v in _versions(spark, f"{state_dir}/leads") if v > base]
     if not later:
@@ -176,7 +181,7 @@ def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: s
         p.leads_after.write.parquet(f"{state_dir}/leads/v={later[0]}")
     written = spark.read.parquet(f"{state_dir}/leads/v={later[-1]}")
     step("leads")
-    _append_new(spark, p.sources.drop("raw_data"), f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
+    append_new(spark, p.sources.drop("raw_data"), f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
     step("sources")
 
     counters = ("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads")
@@ -201,7 +206,7 @@ def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: s
     known = _read_or(spark, f"{state_dir}/dedupe_pairs", t.dedupe_pairs.limit(0)).unionByName(
         t.dedupe_pairs, allowMissingColumns=True)
     fresh = pairs.new_pairs(pairs.scan_pairs(written, scope), known).withColumn("created_at", ts)
-    _append_new(spark, fresh, f"{state_dir}/dedupe_pairs", ["pair_hash"])
+    append_new(spark, fresh, f"{state_dir}/dedupe_pairs", ["pair_hash"])
     step("pairs")
 
     closed = batches
@@ -304,7 +309,7 @@ def reimport_same_batch(spark: SparkSession, tables_dir: str, now: Column | None
         "first_inserted", "first_updated", "second_inserted_emailed", "second_updated", "second_inserted_no_email")])
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
+def next_version(spark: SparkSession, path: str) -> int:
     """First number above every version there, complete or not."""
     return max(_versions(spark, path, complete=False), default=0) + 1
 
@@ -316,7 +321,7 @@ def write_rule_scores(spark: SparkSession, tables_dir: str, state_dir: str, now:
     leads scored.
     """
     ts = run_time(now)
-    version = _next_version(spark, f"{state_dir}/lead_scores")
+    version = next_version(spark, f"{state_dir}/lead_scores")
     rule_scoring_run(spark, tables_dir, ts).write.parquet(f"{state_dir}/lead_scores/v={version}")
     written = spark.read.parquet(f"{state_dir}/lead_scores/v={version}")
     scored = written.filter((F.col("kind") == "rule") & (F.col("scored_at") == ts)) if now is not None else \
@@ -325,10 +330,61 @@ def write_rule_scores(spark: SparkSession, tables_dir: str, state_dir: str, now:
     audit = audit_rows(count, "scoring", "count", "scoring.rules_scored", F.struct("count"), ts).withColumn(
         "entity_id", F.lit(f"lead_scores/v={version}")).withColumn(
         "audit_id", uuid_from_text(F.lit(f"scoring.rules_scored:{state_dir}:{version}")))
-    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+    append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
     return version
 
 
+def current_scores(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """The stored score table with the changes that were written beside it since, the latest per lead."""
+    stored, path = Tables(spark, tables_dir).lead_scores, f"{state_dir}/score_changes"
+    done = _versions(spark, path)
+    if not done:
+        return stored
+    changes = spark.read.parquet(f"{path}/v={done[0]}").withColumn("_v", F.lit(done[0]))
+    for v in done[1:]:
+        changes = changes.unionByName(spark.read.parquet(f"{path}/v={v}").withColumn("_v", F.lit(v)))
+    last = changes.groupBy("lead_id", "kind").agg(F.max_by(F.struct(
+        *[c for c in changes.columns if c not in ("lead_id", "kind", "_v")]), "_v").alias("_r"))
+    return scoring.replace_by_key(stored, last.select("lead_id", "kind", "_r.*"))
+
+
+def rescore_leads(spark: SparkSession, tables_dir: str, state_dir: str, ids: DataFrame | None = None,
+                  now: Column | None = None) -> int:
+    """Rule-score the active leads among ``ids``, or those that are new or changed since their last rule score.
+
+    Only the new rows are written, as a version of their own that ``current_scores`` merges on reading, so a small
+    change does not rewrite the score table. Returns that version. Request and result are audited.
+    """
+    t, ts = Tables(spark, tables_dir), run_time(now)
+    scope = "changed" if ids is None else "given"
+    path = f"{state_dir}/score_changes"
+    version = next_version(spark, path)
+    asked = checkpoint(scoring.changed_leads(t.leads, current_scores(spark, tables_dir, state_dir)) if ids is None
+                       else ids.select("id").distinct())
+
+    def audit(rows: DataFrame, action: str) -> None:
+        payload = rows.agg(F.count(F.lit(1)).alias("count")).withColumn("scope", F.lit(scope))
+        event = audit_rows(payload, "scoring", "count", action, F.struct("scope", "count"), ts)
+        append_new(spark, event.withColumn("entity_id", F.lit(f"score_changes/v={version}")).withColumn(
+            "audit_id", uuid_from_text(F.lit(f"{action}:{state_dir}:{version}"))), f"{state_dir}/audit", ["audit_id"])
+
+    audit(asked, "scoring.run_requested")
+    score = rules.compile_rules(rules.latest_valid_rules(t.scoring_configs), rules.lead_columns())
+    scoring.rule_score_rows(t.leads.join(asked, "id", "left_semi"), score, ts).write.parquet(f"{path}/v={version}")
+    audit(spark.read.parquet(f"{path}/v={version}"), "scoring.rules_scored")
+    return version
+
+
+def rescored_changes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rule-score new and changed leads only; old and new score of each."""
+    state = state_dir or run_folder(spark, "scoring-state")
+    before = current_scores(spark, tables_dir, state).filter("kind = 'rule'")
+    version = rescore_leads(spark, tables_dir, state)
+    old = scoring.distinct_scores(before).select("lead_id", F.col("score").alias("old_score"))
+    return spark.read.parquet(f"{state}/score_changes/v={version}").select(
+        "lead_id", F.col("score").alias("new_score")).join(old, "lead_id", "left").select("lead_id", "old_score", "new_score")
+
+
 def append_scan(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None) -> None:
     """Full near-duplicate scan: append unseen pairs as pending to the state's pair table and audit the count."""
     ts = run_time(now)
@@ -338,11 +394,11 @@ def append_scan(spark: SparkSession, tables_dir: str, state_dir: str, now: Colum
         known.select(F.col("lead_a_id"), F.col("lead_b_id"), F.lit(True).alias("_seen")),
         ["lead_a_id", "lead_b_id"], "left").filter(F.col("_seen").isNull()).drop("_seen")
     fresh = checkpoint(found.withColumn("created_at", ts))
-    _append_new(spark, fresh, f"{state_dir}/dedupe_pairs", ["pair_hash"])
+    append_new(spark, fresh, f"{state_dir}/dedupe_pairs", ["pair_hash"])
     added = fresh.agg(F.count(F.lit(1)).alias("added"))
     audit = audit_rows(added, "dedupe", "added", "dedupe.scanned", F.struct("added"), ts).withColumn(
         "audit_id", uuid_from_text(F.concat_ws(":", F.lit("dedupe.scanned"), F.current_timestamp().cast("string"))))
-    _append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
+    append_new(spark, audit, f"{state_dir}/audit", ["audit_id"])
 
 
 def import_people_job(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None) -> None:
@@ -356,10 +412,10 @@ def import_people_job(spark: SparkSession, tables_dir: str, state_dir: str, now:
     t = Tables(spark, tables_dir)
     rows, batches = person_batches(t.people_records)
     staged = f"{state_dir}/people_staged"
-    _append_new(spark, rows, staged, ["batch_id", "row_number"])
+    append_new(spark, rows, staged, ["batch_id", "row_number"])
     uploaded = audit_rows(batches, "import_batch", "id", "import.uploaded",
                           F.struct(F.col("filename").alias("label"), F.col("source_type").alias("sourceType")), ts)
-    _append_new(spark, uploaded.withColumn("audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id"))),
+    append_new(spark, uploaded.withColumn("audit_id", uuid_from_text(F.concat_ws(":", "action", "entity_id"))),
                 f"{state_dir}/audit", ["audit_id"])
     tables = SimpleNamespace(
         leads=t.leads, lead_sources=t.lead_sources, dedupe_pairs=t.dedupe_pairs, import_batches=batches,

@@ -84,6 +84,25 @@ def late_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lead_source_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per import batch, the leads it created, those it matched, and how many of both were merged away later.
+
+    A lead was created by the batch of its earliest provenance row. Provenance is first reduced to a row per
+    lead and batch, so a lead that most rows point at costs no more than the number of batches.
+    """
+    t = Tables(spark, tables_dir)
+    known = t.leads.select(F.col("id").alias("lead_id"), F.when(F.col("merged_into_id").isNotNull(), F.col("archived_at")).alias("_merged"))
+    held = t.lead_sources.groupBy("lead_id", "import_batch_id").agg(
+        F.min(F.struct("created_at", "id")).alias("_first")).join(known, "lead_id")
+    creator = held.groupBy("lead_id").agg(F.min_by("import_batch_id", "_first").alias("_creator"))
+    created = F.col("import_batch_id").eqNullSafe(F.col("_creator"))
+    counts = held.join(creator, "lead_id").groupBy(F.col("import_batch_id").alias("batch_id")).agg(
+        F.count_if(created).alias("created_leads"), F.count_if(~created).alias("matched_leads"),
+        F.count_if(F.col("_merged") > F.col("_first.created_at")).alias("merged_leads"))
+    return t.import_batches.select(F.col("id").alias("batch_id")).join(counts, "batch_id", "left").fillna(
+        0, ["created_leads", "matched_leads", "merged_leads"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _VALID = f"""WITH {imports._VALIDATED_CTE},
@@ -120,3 +139,16 @@ SELECT b.source_type, CAST(date_trunc('month', b.created_at) AS DATE) AS month,
 FROM validated v JOIN import_batches b ON b.id = v.batch_id
 GROUP BY ALL
 """
+
+LEAD_SOURCE_BATCHES_SQL = """
+WITH held AS (
+  SELECT s.*, l.merged_into_id, l.archived_at,
+         first_value(s.import_batch_id) OVER (PARTITION BY s.lead_id ORDER BY s.created_at, s.id) AS creator,
+         min(s.created_at) OVER (PARTITION BY s.lead_id, s.import_batch_id) AS came
+  FROM lead_sources s JOIN leads l ON l.id = s.lead_id)
+SELECT b.id AS batch_id,
+       count(DISTINCT h.lead_id) FILTER (h.creator = b.id) AS created_leads,
+       count(DISTINCT h.lead_id) FILTER (h.creator IS DISTINCT FROM b.id) AS matched_leads,
+       count(DISTINCT h.lead_id) FILTER (h.merged_into_id IS NOT NULL AND h.archived_at > h.came) AS merged_leads
+FROM import_batches b LEFT JOIN held h ON h.import_batch_id = b.id GROUP BY b.id
+"""

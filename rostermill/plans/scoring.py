@@ -38,6 +38,12 @@ def rule_scores(spark: SparkSession, tables_dir: str, config_id: int = 1) -> Dat
     return t.leads.select("id", rules.compile_rules(rule_set, rules.lead_columns()).alias("score"))
 
 
+def backtest_rule_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each valid stored rule set tells won leads from lost ones."""
+    t = Tables(spark, tables_dir)
+    return scoring.backtest_rule_sets(t.leads, t.scoring_configs)
+
+
 def rule_scoring_run(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
     """New lead_scores table: rule rows of active leads replaced, everything else kept."""
     t = Tables(spark, tables_dir)

@@ -54,6 +54,7 @@ CASES = [
     (reports.late_staged_rows, reports.LATE_STAGED_ROWS_SQL),
     (reports.email_collapse_rate, reports.EMAIL_COLLAPSE_SQL),
     (reports.hot_email_report, reports.HOT_EMAIL_SQL),
+    (reports.lead_source_batches, reports.LEAD_SOURCE_BATCHES_SQL),
     (reports.batch_quality_report, reports.BATCH_QUALITY_SQL),
 ]
 

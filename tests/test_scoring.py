@@ -40,6 +40,35 @@ def test_rule_report(spark):
     }
 
 
+RULES = [
+    ({"field": "title", "op": "contains_any", "values": ["x"], "points": 1}, ["unknown_field", "unknown_op", "values_not_non_empty_text_list", "points_not_integer"]),
+    ({"field": "companySize", "op": "between", "min": 1, "max": 2, "points": 1}, ["unknown_field", "unknown_op", "range_not_numeric", "range_not_numeric", "points_not_integer"]),
+    ({"field": "phoneValid", "op": "equals", "value": True, "points": 1}, ["unknown_field", "unknown_op", "field_type_mismatch", "points_not_integer"]),
+    ({"field": "companySize", "op": "equals", "value": 5, "points": 1}, ["unknown_field", "unknown_op", "field_type_mismatch", "points_not_integer"]),
+    ({"field": "email", "op": "is_company_domain", "points": 1}, ["unknown_field", "unknown_op", "points_not_integer"]),
+]
+
+
+def test_every_missing_or_null_key_is_reported(spark):
+    sets, wanted = [], {}
+    for rule, reasons in RULES:
+        for key, reason in zip(rule, reasons, strict=True):
+            for broken in ({k: v for k, v in rule.items() if k != key}, rule | {key: None}):
+                wanted[len(sets), 1] = reason
+                sets.append({"version": 1, "rules": [rule, broken]})
+    for broken, reason in (({"rules": []}, "version_not_integer"), ({"version": 1}, "rules_not_array"),
+                           ({"version": 1, "rules": None}, "rules_not_array"), ([], "version_not_integer")):
+        wanted[len(sets), None] = reason
+        sets.append(broken)
+    wanted[len(sets), 0], wanted[len(sets), 1] = "rule_not_object", "rule_not_object"
+    sets.append({"version": 1, "rules": [None, "x"]})
+    wanted[len(sets), -1] = None
+    sets.append({"version": 1, "rules": [r for r, _ in RULES]})
+    df = spark.createDataFrame([(i, json.dumps(s)) for i, s in enumerate(sets)], "config_id int, rules string")
+    assert {(r.config_id, r.rule_index): r.reason for r in rules.rule_report(df).collect()} == wanted
+    assert [r.config_id for r in rules.valid_configs(df).collect()] == [len(sets) - 1]
+
+
 def py_score(rule_set, lead):
     import unicodedata
 
@@ -170,3 +199,51 @@ def test_export_file_has_bom_crlf_and_order(spark, sf001, scratch):
         assert text.split("\r\n")[:-1] == want
     assert len(glob.glob(f"{scratch}/one/part-*")) == 1
     assert want[0].startswith("ID,Full name,Email,Company")
+
+
+def test_backtest_equals_comparing_all_pairs(spark):
+    import random
+
+    rng = random.Random(3)
+    t0 = datetime.datetime(2026, 1, 1)
+    leads = [(f"l{i}", rng.choice(["CFO", "CEO", None]), rng.choice([10, 50, 400, None]), rng.choice(["won", "lost", "lost", "new", "Won"]),
+              t0 if i % 9 == 0 else None) for i in range(150)]
+    df = spark.createDataFrame([(i, f"{i}@x.vn", None, None, title, None, size, None, gone, t0, status) for i, title, size, status, gone in leads],
+                               LEADS + ", status string")
+    title = {"field": "title", "op": "contains_any", "values": ["cfo"], "points": 7}
+    size = {"field": "companySize", "op": "between", "min": 20, "max": 100, "points": -4}
+    sets = [[title, size], [title], [], [{"op": "in"}]]
+    configs = spark.createDataFrame([(i, json.dumps({"version": 1, "rules": s})) for i, s in enumerate(sets)], "config_id int, rules string")
+    found = {r.config_id: tuple(r)[1:] for r in scoring.backtest_rule_sets(df, configs).collect()}
+    assert sorted(found) == [0, 1, 2]
+    for i, rule_set in enumerate(sets[:3]):
+        points = lambda r: (7 * (r[1] == "CFO") * (title in rule_set)) - 4 * (r[2] == 50) * (size in rule_set)
+        won, lost = ([points(r) for r in leads if r[3] == s and r[4] is None] for s in ("won", "lost"))
+        ahead = sum((w > x) + 0.5 * (w == x) for w in won for x in lost) / len(won) / len(lost)
+        assert found[i] == pytest.approx((len(won), len(lost), sum(won) / len(won), sum(lost) / len(lost), ahead))
+    assert [tuple(r)[1:] for r in scoring.backtest_rule_sets(df.filter("status = 'new'"), configs).collect()] == [(0, 0, None, None, None)] * 3
+    assert scoring.backtest_rule_sets(df, configs.limit(0)).count() == 0
+
+
+def test_only_changed_leads_are_scored_again(spark, sf0001, scratch):
+    from rostermill.plans import jobs
+    from rostermill.tables import Tables
+
+    t = Tables(spark, sf0001)
+    first = {r.lead_id: r for r in jobs.rescored_changes(spark, sf0001, scratch).collect()}
+    kept = {r.lead_id: r for r in scoring.distinct_scores(t.lead_scores.filter("kind = 'rule'")).collect()}
+    for r in t.leads.filter("archived_at is null").collect():
+        old = kept.get(r.id)
+        fresh = old and old.status == "completed" and old.scored_at and old.scored_at >= r.updated_at
+        assert (r.id in first) == (not fresh)
+        assert fresh or first[r.id].old_score == (old and old.score)
+    now = jobs.current_scores(spark, sf0001, scratch)
+    assert {r.lead_id: r.score for r in now.filter("kind = 'rule'").collect() if r.lead_id in first} == {i: r.new_score for i, r in first.items()}
+    assert now.filter("kind = 'ai'").exceptAll(scoring.distinct_scores(t.lead_scores.filter("kind = 'ai'"))).count() == 0
+    ahead = {r.id for r in t.leads.filter("updated_at > current_timestamp()").collect()}
+    assert {r.lead_id for r in jobs.rescored_changes(spark, sf0001, scratch).collect()} <= ahead
+    some = t.leads.filter("archived_at is null").select("id").limit(3)
+    version = jobs.rescore_leads(spark, sf0001, scratch, some.union(some))
+    assert spark.read.parquet(f"{scratch}/score_changes/v={version}").count() == 3
+    scopes = [(r.action, json.loads(r.payload)) for r in spark.read.parquet(f"{scratch}/audit").collect()]
+    assert ("scoring.run_requested", {"scope": "given", "count": 3}) in scopes and len(scopes) == 6
