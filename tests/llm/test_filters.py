@@ -1,6 +1,7 @@
 """Language, URL, benchmark, chat and archive operators on rows made up for the tests."""
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -66,6 +67,40 @@ def test_rare_bad_hosts_have_rules_in_large_tables(spark):
     assert {(r.page_id, r.confidence) for r in found} == {(i, 1.0) for i in range(25)}
 
 
+def test_mined_rules_judge_as_a_plain_search_of_all_combinations(spark):
+    rng = random.Random(6)
+    words = ["a", "b", "c", "d", "e"]
+    urls = [f"http://h.example.org/{'/'.join(w for w in words if rng.random() < 0.5)}" for _ in range(300)]
+    unwanted = [rng.random() < (0.9 if "/a" in u and "c" in u.rsplit("/org", 1)[-1][20:] else 0.3) for u in urls]
+    rows = list(enumerate(urls))
+    pages = spark.createDataFrame([*rows, rows[0], (None, urls[1]), (900, None)], "page_id long, url string")
+    labels = [(i, int(not bad), None) for i, bad in enumerate(unwanted[:250])]
+    index = url_rules.mine_rules(pages, spark.createDataFrame([*labels, (900, 0, 1)], "doc_id long, quality int, toxic int"), least=10)
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, index).filter("page_id < 900").collect()}
+    tokens = [set(u.split("/")[3:]) - {""} for u in urls]
+    learned = [*range(250), 0]  # the first page stands there twice
+    blocked = []
+    for size in range(6):
+        for rule in map(set, combinations(words, size)):
+            hits = [unwanted[i] for i in learned if rule <= tokens[i]]
+            if sum(hits) >= 10 and sum(hits) >= 0.6 * len(hits):
+                blocked.append(rule)
+    assert found == {i: "block" if any(rule <= t for rule in blocked) else "allow" for i, t in enumerate(tokens)}
+    assert 0 < sum(v == "block" for v in found.values()) < 300
+
+
+def test_long_urls_on_many_unwanted_pages_give_few_rules(spark):
+    long = "http://bad.example.org/" + "/".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    rows = [(i, long if i < 25 else f"http://fine.example.org/{i}") for i in range(60)]
+    rows += [(100 + i, long.replace(f"/w{chr(97 + i % 26)}{chr(97 + i // 26)}", "")) for i in range(40)]  # each lacks another word
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(25 <= i < 60), 0) for i, _ in rows], "doc_id long, quality int, toxic int")
+    index = url_rules.mine_rules(pages, labels)
+    assert 0 < index.count() <= 1 << url_rules.PAGE_ITEMS + 3
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, index).collect()}
+    assert found == {i: "allow" if 25 <= i < 60 else "block" for i, _ in rows}
+
+
 def test_reparameterised_items_are_found(spark):
     item = "Yesterday our friend Anna bought 12 apples and 5 pears, gave 12 to Tom and kept the rest for her old aunt."
     other = item.replace("12", "{a}").replace("5", "{b}").replace("Anna", "Zoe")
