@@ -56,7 +56,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def stage_batches(spark: SparkSession, tables_dir: str, stage_dir: str | None = None, runs: int = 2) -> DataFrame:
-    """Stage the parsed rows of accepted files ``runs`` times; the table keeps one row per batch row."""
+    """Stage the parsed rows of accepted files ``runs`` times; a file staged again replaces its own rows."""
     path = stage_dir or run_folder(spark, "staged")
     rows = accepted_rows(Tables(spark, tables_dir).upload_files)
     for _ in range(runs):

@@ -39,6 +39,7 @@ from rostermill.plans.files import person_batches, run_folder
 from rostermill.plans.imports import IMPORT_OUTPUT_COLUMNS, finalize, importable_batches, promote_batches
 from rostermill.plans.scoring import rule_scoring_run
 from rostermill.tables import Tables
+from rostermill.versions import latest_version, next_version, versions
 
 STEPS = ("staging", "rejects", "leads", "sources", "audit", "pairs", "batches")
 
@@ -47,33 +48,13 @@ class StoppedAfter(Exception):
     """Raised when a run is asked to stop after a given step (to exercise restarts)."""
 
 
-def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def _latest(spark: SparkSession, path: str, fallback: DataFrame) -> tuple[DataFrame, int]:
-    v = _versions(spark, path)
+    v = versions(spark, path)
     if not v:
         return fallback, 0
     return spark.read.parquet(f"{path}/v={v[-1]}"), v[-1]
 
 
-def latest_version(spark: SparkSession, path: str) -> int:
-    """The highest complete version there, 0 if none is."""
-    return (_versions(spark, path) or [0])[-1]
-
-
 def _read_or(spark: SparkSession, path: str, fallback: DataFrame) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -124,20 +105,20 @@ def _now(now: Column | None) -> Column:
 def _run_record(spark: SparkSession, state_dir: str, run: int, batches: DataFrame, started: Column) -> DataFrame:
     """Batches (id) of a run with its start and the leads version it starts from; a row without id is always there."""
     path = f"{state_dir}/runs"
-    done = [v for v in _versions(spark, path) if v // 1000 == run]
+    done = [v for v in versions(spark, path) if v // 1000 == run]
     if not done:
         version = latest_version(spark, f"{state_dir}/leads")
         ids = importable_batches(batches).select("id")
         nothing = spark.createDataFrame([(None,)], "id string")
         _write_run(spark, state_dir, run, ids.unionByName(nothing).select(
             "id", F.lit(version).cast("long").alias("leads_version"), started.alias("started_at")))
-        done = [v for v in _versions(spark, path) if v // 1000 == run]
+        done = [v for v in versions(spark, path) if v // 1000 == run]
     return spark.read.parquet(f"{path}/v={done[-1]}")
 
 
 def _write_run(spark: SparkSession, state_dir: str, run: int, rows: DataFrame) -> None:
     """Write a run's record; an incomplete earlier attempt is left alone and passed over."""
-    attempts = [v for v in _versions(spark, f"{state_dir}/runs", complete=False) if v // 1000 == run]
+    attempts = [v for v in versions(spark, f"{state_dir}/runs", complete=False) if v // 1000 == run]
     rows.write.parquet(f"{state_dir}/runs/v={max(attempts, default=run * 1000 - 1) + 1}")
 
 
@@ -175,9 +156,9 @@ def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: s
     step("staging")
     append_new(spark, staging.reject_rows(p.validated), f"{state_dir}/rejects", ["batch_id", "row_number"])
     step("rejects")
-    later = [v for v in _versions(spark, f"{state_dir}/leads") if v > base]
+    later = [v for v in versions(spark, f"{state_dir}/leads") if v > base]
     if not later:
-        later = [max(_versions(spark, f"{state_dir}/leads", complete=False), default=0) + 1]
+        later = [max(versions(spark, f"{state_dir}/leads", complete=False), default=0) + 1]
         p.leads_after.write.parquet(f"{state_dir}/leads/v={later[0]}")
     written = spark.read.parquet(f"{state_dir}/leads/v={later[-1]}")
     step("leads")
@@ -309,11 +290,6 @@ def reimport_same_batch(spark: SparkSession, tables_dir: str, now: Column | None
         "first_inserted", "first_updated", "second_inserted_emailed", "second_updated", "second_inserted_no_email")])
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    """First number above every version there, complete or not."""
-    return max(_versions(spark, path, complete=False), default=0) + 1
-
-
 def write_rule_scores(spark: SparkSession, tables_dir: str, state_dir: str, now: Column | None = None) -> int:
     """Score every active lead by the latest valid rule set; write a new lead_scores snapshot and audit it.
 
@@ -337,7 +313,7 @@ def write_rule_scores(spark: SparkSession, tables_dir: str, state_dir: str, now:
 def current_scores(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
     """The stored score table with the changes that were written beside it since, the latest per lead."""
     stored, path = Tables(spark, tables_dir).lead_scores, f"{state_dir}/score_changes"
-    done = _versions(spark, path)
+    done = versions(spark, path)
     if not done:
         return stored
     changes = spark.read.parquet(f"{path}/v={done[0]}").withColumn("_v", F.lit(done[0]))

@@ -20,10 +20,11 @@ from rostermill.functions.hashing import uuid_from_text
 from rostermill.operators.audit import audit_rows
 from rostermill.plans.common import run_time
 from rostermill.plans.files import run_folder
-from rostermill.plans.jobs import append_new, latest_version, run_import
+from rostermill.plans.jobs import append_new, run_import
 from rostermill.sources import csv_files, people
 from rostermill.streaming.ingest import pending_batches
 from rostermill.tables import Tables
+from rostermill.versions import latest_version
 
 COUNTERS = ("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads")
 

@@ -30,8 +30,9 @@ from rostermill.operators import scoring
 from rostermill.operators.audit import audit_rows
 from rostermill.operators.listing import active
 from rostermill.plans.common import attach_row, run_time
-from rostermill.plans.jobs import append_new, latest_version, next_version
+from rostermill.plans.jobs import append_new
 from rostermill.streaming.ingest import file_stream, run_stream
+from rostermill.versions import latest_version, next_version
 
 SETTLED_SCHEMA = ("lead_id string, replies long, at long, reply_id string, error string, good_at long, good_id string, "
                   "score int, reason string")
