@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermill.functions.model_io import DEFAULT_MODEL, build_prompt
@@ -125,54 +125,56 @@ def upsert_model_scores(spark: SparkSession, tables_dir: str, now: Column | None
     return merged.select("lead_id", "score", "reason", "input_hash", "model", "status", "error")
 
 
-def model_scoring_run(spark: SparkSession, tables_dir: str, now: Column | None = None,
-                      model: str = DEFAULT_MODEL) -> DataFrame:
+@dataclass
+class ModelRun:
+    """What a model scoring run gives: an outcome per selected lead, and the model scores after it."""
+
+    outcomes: DataFrame
+    scores: DataFrame
+
+
+def score_by_model(leads: DataFrame, scores: DataFrame, configs: DataFrame, replies: DataFrame, now: Column | None = None,
+                   model: str = DEFAULT_MODEL) -> ModelRun:
     """Top-N model scoring with the reply table standing in for the model.
 
     Cached leads (completed with the same input hash) are skipped; the others
     take their newest reply, parsed; a missing or unparsable reply is a failure
-    stored with its message. Returns one row per selected lead with its outcome
-    and the score and status of its model row after the upsert.
+    stored with its message and does not touch the rest. ``unit`` numbers the groups of 25 leads that
+    would go to the model together.
     """
-    t = Tables(spark, tables_dir)
-    settings = model_settings(t.scoring_configs, model)
-    ts = run_time(now)
-    top = scoring.select_top_n(t.leads, t.lead_scores, settings.top_n)
+    settings = model_settings(configs, model)
+    top = scoring.select_top_n(leads, scores, settings.top_n)
     hashed = scoring.lead_hashes(top, F.lit(settings.model), F.lit(settings.icp))
-    misses = scoring.cache_misses(hashed, t.lead_scores).select(F.col("id").alias("lead_id"), "input_hash")
-    replies = scoring.latest_replies(t.model_replies).select("lead_id", "score", "reason", "error")
-    results = misses.join(replies, "lead_id", "left").select(
-        "lead_id",
-        "score",
-        "reason",
-        F.coalesce(F.col("error"), F.when(F.col("score").isNull() & F.col("error").isNull(),
-                                          F.lit("no reply from the model"))).alias("error"),
-        "input_hash",
-        F.lit(settings.model).alias("model"),
-    )
-    merged = scoring.upsert_model_scores(t.lead_scores, results, ts)
-    outcome = (
-        top.select(F.col("id").alias("lead_id"))
-        .join(results.select("lead_id", F.col("error").alias("_err"), F.lit(True).alias("_sent")), "lead_id", "left")
-        .withColumn(
-            "outcome",
-            F.when(F.col("_sent").isNull(), F.lit("cached"))
-            .when(F.col("_err").isNotNull(), F.lit("failed"))
-            .otherwise(F.lit("scored")),
-        )
-    )
-    return outcome.join(merged.select("lead_id", "score", "status"), "lead_id", "left").select(
-        "lead_id", "outcome", "score", "status"
-    )
+    misses = scoring.cache_misses(hashed, scores).select(F.col("id").alias("lead_id"), "input_hash", "rank")
+    sent = misses.withColumn("unit", F.floor((F.row_number().over(Window.orderBy("rank")) - 1) / scoring.UNIT_SIZE))
+    newest = scoring.latest_replies(replies).select("lead_id", "score", "reason", "error")
+    results = sent.join(newest, "lead_id", "left").select(
+        "lead_id", "score", "reason",
+        F.coalesce(F.col("error"), F.when(F.col("score").isNull(), F.lit("no reply from the model"))).alias("error"),
+        "input_hash", F.lit(settings.model).alias("model"), "unit")
+    merged = scoring.upsert_model_scores(scores, results, run_time(now))
+    outcome = F.when(F.col("_sent").isNull(), "cached").when(F.col("_err").isNotNull(), "failed").otherwise("scored")
+    outcomes = top.select(F.col("id").alias("lead_id")).join(
+        results.select("lead_id", F.col("error").alias("_err"), F.lit(True).alias("_sent"), "unit"), "lead_id", "left").join(
+        merged.select("lead_id", "score", "status"), "lead_id", "left").select(
+        "lead_id", outcome.alias("outcome"), "score", "status", "unit")
+    return ModelRun(outcomes, merged)
+
+
+def model_scoring_run(spark: SparkSession, tables_dir: str, now: Column | None = None,
+                      model: str = DEFAULT_MODEL) -> DataFrame:
+    """One row per selected lead with its outcome and the score and status of its model row after the upsert."""
+    t = Tables(spark, tables_dir)
+    return score_by_model(t.leads, t.lead_scores, t.scoring_configs, t.model_replies, now, model).outcomes.drop("unit")
+
+
+def count_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Leads scored, cached and failed in a model scoring run, as one row."""
+    return outcomes.agg(*[F.count_if(F.col("outcome") == x).alias(x) for x in ("scored", "cached", "failed")])
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    o = model_scoring_run(spark, tables_dir)
-    return o.agg(
-        F.count_if(F.col("outcome") == "scored").alias("scored"),
-        F.count_if(F.col("outcome") == "cached").alias("cached"),
-        F.count_if(F.col("outcome") == "failed").alias("failed"),
-    )
+    return count_outcomes(model_scoring_run(spark, tables_dir))
 
 
 def score_status(spark: SparkSession, tables_dir: str) -> DataFrame:
