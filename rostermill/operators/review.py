@@ -103,6 +103,11 @@ def settle_in_order(checked: DataFrame) -> DataFrame:
     return checked.join(own, "action_id", "left").withColumn("reason", reason).select(checked.columns)
 
 
+def settled_requests(actions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every pair request with its reject reason, null if accepted, as applying them one at a time gives it."""
+    return settle_in_order(_checked_alone(actions, pairs))
+
+
 def accepted_merges(checked: DataFrame) -> DataFrame:
     """Accepted merge requests with their losing lead."""
     m = checked.filter(F.col("reason").isNull() & (F.col("action") == "merge"))
@@ -161,7 +166,7 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
     leads merged earlier into a loser follow it; provenance moves with it;
     other pending pairs of a loser become not_duplicate.
     """
-    checked = settle_in_order(_checked_alone(actions, pairs))
+    checked = settled_requests(actions, pairs)
     merges = accepted_merges(checked)
     nots = checked.filter(F.col("reason").isNull() & (F.col("action") == "not_duplicate"))
     auto = auto_resolved(merges, pairs).join(merges.select(F.col("pair_id").alias("id")), "id", "left_anti")
@@ -217,6 +222,33 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
     return ReviewResult(checked, new_pairs, new_leads, new_sources, audit)
 
 
+def review_events(checked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What each accepted request of ``checked`` did, as applying requests one at a time would log it.
+
+    A merge first settles the other pending pairs of the lead that it archives (one event that lists them), then logs the kept
+    and the archived lead. ``checked`` must be settled in order. Returns
+    (action_id, event_no, action, entity, entity_id, role, resolved_pair_ids).
+    """
+    merges = accepted_merges(checked)
+    nots = checked.filter(F.col("reason").isNull() & (F.col("action") == "not_duplicate"))
+    decided = merges.select(F.col("pair_id").alias("id")).unionByName(nots.select(F.col("pair_id").alias("id")))
+    settled = auto_resolved(merges, pairs).join(decided, "id", "left_anti").groupBy(F.col("resolved_by").alias("action_id")).agg(
+        F.sort_array(F.collect_list("id")).alias("_others"))
+
+    def event(action: str, entity: str, entity_id: str, role: str | None = None, resolved: Column | None = None) -> Column:
+        return F.struct(F.lit(action).alias("action"), F.lit(entity).alias("entity"), F.col(entity_id).alias("entity_id"),
+                        F.lit(role).cast("string").alias("role"),
+                        (F.lit(None).cast("array<string>") if resolved is None else resolved).alias("resolved_pair_ids"))
+
+    of_merge = F.array(
+        F.when(F.col("_others").isNotNull(), event("dedupe.auto_not_duplicate", "dedupe_pair", "pair_id", None, F.col("_others"))),
+        event("dedupe.merged", "lead", "kept_lead_id", "kept"), event("dedupe.merged", "lead", "loser_id", "archived"))
+    logged = merges.join(settled, "action_id", "left").select("action_id", F.array_compact(of_merge).alias("_e")).unionByName(
+        nots.select("action_id", F.array(event("dedupe.not_duplicate", "dedupe_pair", "pair_id")).alias("_e")))
+    return logged.select("action_id", F.posexplode("_e").alias("_n", "_e")).select(
+        "action_id", (F.col("_n") + 1).cast("int").alias("event_no"), "_e.*")
+
+
 # ---------------------------------------------------------------- lead status
 
 

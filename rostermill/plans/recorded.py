@@ -62,6 +62,17 @@ def apply_reviews(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return written(r.pairs, f"{state}/dedupe_pairs")
 
 
+def log_reviews(spark: SparkSession, tables_dir: str, state_dir: str | None = None, now: Column | None = None) -> DataFrame:
+    """Log what every accepted decision did, and record rejected requests with their reason; returns the events."""
+    t, state, ts = Tables(spark, tables_dir), state_dir or run_folder(spark, "review-state"), run_time(now)
+    checked = written(review.settled_requests(t.review_actions, t.dedupe_pairs), f"{state}/checked_requests")
+    written(checked.filter("reason is not null").select("action_id", "pair_id", "reason"), f"{state}/rejected_requests")
+    events = written(review.review_events(checked, t.dedupe_pairs), f"{state}/review_events")
+    rows = events.select(*[c for c in events.columns if c != "action_id"], F.struct("action_id", "event_no", "role", "resolved_pair_ids").alias("_p"))
+    append_audit(rows.select("entity", "entity_id", "action", F.to_json("_p").alias("payload"), ts.alias("created_at")), state)
+    return events
+
+
 def settle_open_pairs(spark: SparkSession, tables_dir: str, state_dir: str | None = None, now: Column | None = None) -> DataFrame:
     """Pairs settled because a merge archived one of their leads, with an audit row per merge that lists them."""
     state, ts = state_dir or run_folder(spark, "review-state"), run_time(now)

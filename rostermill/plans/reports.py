@@ -6,16 +6,23 @@ address holding a large share of rows adds no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rostermill.operators import review
 from rostermill.operators.frames import attach_row
+from rostermill.operators.listing import STATUS_ORDER
 from rostermill.operators.promote import valid_rows
 from rostermill.plans import imports
 from rostermill.plans.imports import validated_rows
 from rostermill.tables import Tables
 
 
+def utc_month(at: Column) -> Column:
+    """First day of the month of a time in UTC, whatever the session's time zone."""
+    return F.trunc(F.to_date(F.to_utc_timestamp(at, F.current_timezone())), "month")
+
+
 def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, tables_dir)
     return validated_rows(t.import_rows, t.import_batches), t.import_batches
@@ -25,7 +32,7 @@ def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source type and month of batch creation: batches, rows, invalid rows and share, rows without email."""
     v, batches = _validated(spark, tables_dir)
     b = batches.select(F.col("id").alias("batch_id"), "source_type",
-                       F.trunc(F.to_date(F.col("created_at")), "month").alias("month"))
+                       utc_month(F.col("created_at")).alias("month"))
     j = v.join(b, "batch_id")
     err = F.col("error_code").isNotNull()
     return j.groupBy("source_type", "month").agg(
@@ -84,6 +91,35 @@ def late_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads in each status at the end of every month between the first and the last requested status change.
+
+    Each lead has a status over runs of months, which count as one more in the first month and one less after the
+    last; sums over time give the numbers. So a lead costs as much as it has changes, not months.
+    """
+    t = Tables(spark, tables_dir)
+    requests = review.apply_status_changes(t.review_actions, t.leads, F.current_timestamp()).outcomes.filter(
+        "outcome in ('applied', 'superseded')")
+    changes = requests.groupBy("lead_id", utc_month(F.col("requested_at")).alias("begin")).agg(
+        F.max_by("new_status", F.struct("requested_at", "action_id")).alias("status"))
+    span = changes.agg(F.min("begin").alias("_from"), F.max("begin").alias("_to"))
+    first = F.lit("0001-01-01").cast("date")
+    lives = t.leads.select(F.col("id").alias("lead_id"), "status", utc_month(F.col("created_at")).alias("_born"), utc_month(F.col("archived_at")).alias("_gone"))
+    runs = lives.select("lead_id", first.alias("begin"), "status").unionByName(changes)
+    until = F.lead("begin").over(Window.partitionBy("lead_id").orderBy("begin"))
+    runs = attach_row(runs.withColumn("end", until).join(lives.drop("status"), "lead_id"), span).select(
+        "status", F.greatest("begin", "_born", "_from").alias("begin"), F.least("end", "_gone").alias("end"))  # least passes over nulls
+    steps = runs.filter(F.col("status").isin(*STATUS_ORDER) & (F.col("end").isNull() | (F.col("begin") < F.col("end")))).select(
+        "status", F.explode(F.array(F.struct(F.col("begin").alias("month"), F.lit(1).alias("n")), F.struct(F.col("end").alias("month"), F.lit(-1).alias("n")))).alias("_s"))
+    grid = span.filter("_from is not null").select(F.explode(F.expr("sequence(_from, _to, interval 1 month)")).alias("month")).select(
+        "month", F.explode(F.array(*[F.lit(x) for x in STATUS_ORDER])).alias("status"), F.lit(0).alias("n"))
+    sums = steps.select("_s.month", "status", "_s.n").filter("month is not null").unionByName(grid.select("month", "status", "n")).groupBy(
+        "month", "status").agg(F.sum("n").alias("n"))
+    total = F.sum("n").over(Window.partitionBy("status").orderBy("month"))
+    return sums.withColumn("leads", total.cast("long")).join(grid.select("month", "status"), ["month", "status"], "left_semi").select(
+        "month", "status", "leads")
+
+
 def lead_source_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per import batch, the leads it created, those it matched, and how many of both were merged away later.
 

@@ -1,10 +1,11 @@
 """Jobs that write their results: what lies in the state folder equals what they return, and is audited."""
 
+import datetime
 import glob
 import json
 from types import SimpleNamespace
 
-from rostermill.plans import dedupe, files, imports, recorded, scoring
+from rostermill.plans import dedupe, files, imports, recorded, reports, scoring
 from rostermill.tables import Tables
 from rostermill.versions import latest_version
 
@@ -68,3 +69,46 @@ def test_model_scores_are_cached_for_the_next_run(spark, sf001, scratch):
     assert {r.lead_id: r.outcome for r in again.collect()} == {i: "failed" if x == "failed" else "cached" for i, x in outcome.items()}
     counts = [p for _, _, p in sorted(events(spark, scratch), key=lambda e: e[1])]
     assert [sum(p.values()) for p in counts] == [len(outcome)] * 2 and counts[1]["scored"] == 0
+
+
+def test_review_log_equals_applying_requests_one_by_one(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    pairs = {r.id: r for r in t.dedupe_pairs.collect()}
+    state, wanted = {i: r.decision for i, r in pairs.items()}, {}
+    requests = {r.action_id: r for r in t.review_actions.filter("action != 'status'").collect()}
+    for r in sorted(requests.values(), key=lambda r: (r.requested_at, r.action_id)):
+        pair = pairs.get(r.pair_id)
+        if not pair or state[r.pair_id] != "pending" or r.action == "merge" and r.kept_lead_id not in (pair.lead_a_id, pair.lead_b_id):
+            continue
+        state[r.pair_id] = "decided"
+        if r.action == "not_duplicate":
+            wanted[r.action_id] = [("dedupe.not_duplicate", "dedupe_pair", r.pair_id, None, None)]
+            continue
+        gone = pair.lead_b_id if r.kept_lead_id == pair.lead_a_id else pair.lead_a_id
+        others = sorted(i for i, p in pairs.items() if state[i] == "pending" and gone in (p.lead_a_id, p.lead_b_id))
+        state.update(dict.fromkeys(others, "decided"))
+        wanted[r.action_id] = [("dedupe.auto_not_duplicate", "dedupe_pair", r.pair_id, None, others)] * bool(others) + [
+            ("dedupe.merged", "lead", r.kept_lead_id, "kept", None), ("dedupe.merged", "lead", gone, "archived", None)]
+    found = {}
+    for r in recorded.log_reviews(spark, sf001, scratch).orderBy("action_id", "event_no").collect():
+        found.setdefault(r.action_id, []).append(tuple(r)[2:])
+        assert r.event_no == len(found[r.action_id])
+    assert found == wanted
+    assert {r.action_id for r in table(spark, scratch, "rejected_requests").collect()} == set(requests) - set(wanted)
+    assert len(events(spark, scratch)) == sum(map(len, wanted.values()))
+
+
+def test_funnel_equals_looking_at_every_lead_every_month(spark, sf001):
+    t = Tables(spark, sf001)
+    done = {r.action_id: r for r in dedupe.status_changes(spark, sf001).filter("outcome in ('applied', 'superseded')").collect()}
+    changes = sorted((r.requested_at, r.action_id, r.lead_id, r.new_status) for r in t.review_actions.filter("action = 'status'").distinct().collect()
+                     if r.action_id in done)
+    month, wanted = changes[0][0].date().replace(day=1), {}
+    while month <= changes[-1][0].date():
+        after = (month + datetime.timedelta(days=32)).replace(day=1)
+        end = datetime.datetime(after.year, after.month, 1)
+        now = {r.id: r.status for r in t.leads.collect() if r.created_at < end and (r.archived_at is None or r.archived_at >= end)}
+        now |= {lead: status for at, _, lead, status in changes if at < end and lead in now}
+        wanted |= {(month, s): list(now.values()).count(s) for s in ("new", "contacted", "qualified", "won", "lost")}
+        month = after
+    assert {(r.month, r.status): r.leads for r in reports.funnel_by_month(spark, sf001).collect()} == wanted
