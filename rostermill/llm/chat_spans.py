@@ -12,9 +12,10 @@ import os
 import re
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Turns = list[tuple[str, str]]
 Template = Callable[[Turns], str]
@@ -69,6 +70,8 @@ def locate_turns(template: Template, turns: Turns) -> tuple[str, list[dict], boo
 
 
 SPANS = "array<struct<role:string, begin:long, end:long, text_begin:long, text_end:long, loss:boolean>>"
+_SPANS = pa.list_(pa.struct([("role", pa.string()), *((x, pa.int64()) for x in ("begin", "end", "text_begin", "text_end")),
+                             ("loss", pa.bool_())]))
 
 
 def format_conversations(rows: DataFrame, template: Template = marked_turns, learned: tuple[str, ...] = ("assistant",)
@@ -76,7 +79,7 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
     """Format every conversation of ``rows`` (conv_id, turn, role, text).
 
     Turns go by ``turn``, nulls first; rows with the same turn all stay, by role and
-    text. A null role or text is empty. ``loss`` marks texts of the ``learned`` roles in
+    text. A null role or text is empty; rows without conv_id form one conversation. ``loss`` marks texts of the ``learned`` roles in
     conversations that the template did not rewrite. A conversation is
     one training text, so its turns meet in one row; other columns are left out.
     Returns (conv_id, formatted, spans, rewritten).
@@ -85,18 +88,19 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
     grouped = rows.select("conv_id", "turn", empty("role"), empty("text")).groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for conv, turns in zip(batch["conv_id"], batch["turns"]):
+            texts, found, changed = [], [], []
+            for turns in batch.column(1).to_pylist():
                 text, spans, rewritten = locate_turns(template, [(t["role"], t["text"]) for t in turns])
-                for s in spans:
-                    s["loss"] = not rewritten and s["role"] in learned
-                out.append((conv, text, spans, rewritten))
-            yield pd.DataFrame(out, columns=["conv_id", "formatted", "spans", "rewritten"])
-
-    kind = rows.schema["conv_id"].dataType.simpleString()
-    return grouped.mapInPandas(run, f"conv_id {kind}, formatted string, spans {SPANS}, rewritten boolean")
+                texts.append(text)
+                found.append([{**s, "loss": not rewritten and s["role"] in learned} for s in spans])
+                changed.append(rewritten)
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(found, _SPANS), pa.array(changed, pa.bool_())],
+                                  names=["conv_id", "formatted", "spans", "rewritten"])
+
+    return grouped.mapInArrow(run, StructType([
+        rows.schema["conv_id"], *StructType.fromDDL(f"formatted string, spans {SPANS}, rewritten boolean")]))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Language, URL, benchmark, chat and archive operators on rows made up for the tests."""
 
+import gzip
+import hashlib
 import random
+import zipfile
+from base64 import b32encode
 from itertools import combinations
 
 import pyarrow as pa
@@ -179,11 +183,11 @@ def test_archives_round_trip(spark):
     folder = shared_folder(spark, "test-archives")
     written = archives.write_archives(pages.coalesce(1), folder, archive_bytes=2000)
     assert written.count() > 1
-    found = {r.id: r for r in archives.resolved_revisits(archives.read_archives(written)).collect()}
+    found = {r.id: r for r in archives.page_records(archives.resolved_revisits(archives.read_archives(written))).collect()}
     assert {i: r.refers_to for i, r in found.items() if r.refers_to} == {1: 2, 3: 4}
     for i, _, payload in rows:
         text = (payload or "").encode()
-        assert (found[i].payload_bytes, found[i].digest) == (len(text), archives.payload_digest(text))
+        assert (found[i].payload_bytes, found[i].digest) == (len(text), b32encode(hashlib.sha1(text).digest()).decode())
         assert found[i].refers_to or (bytes(found[i].payload) == text and found[i].intact)
     store, path = fs.FileSystem.from_uri(written.first().path)
     with store.open_input_file(path) as file:
@@ -196,3 +200,62 @@ def test_archives_round_trip(spark):
 def test_not_an_archive():
     with pytest.raises(ValueError):
         archives.zip_members(pa.PythonFile(__import__("io").BytesIO(b"no archive"), "r"))
+
+
+def test_pages_without_id_or_with_a_repeated_one(spark):
+    rows = [(None, "http://a", "same"), (7, "http://a", "same"), (7, "http://b", "other"), (None, None, "alone"), (3, None, "other")]
+    pages = archives.mark_revisits(spark.createDataFrame(rows, "id long, url string, payload string"))
+    written = archives.write_archives(pages, shared_folder(spark, "test-archives"))
+    found = archives.page_records(archives.resolved_revisits(archives.read_archives(written))).collect()
+    assert sorted(((r.id, r.refers_to, r.payload_bytes) for r in found), key=str) == sorted(
+        [(None, 7, 4), (7, None, 4), (7, None, 5), (None, None, 5), (3, 7, 5)], key=str)
+
+
+@pytest.mark.parametrize("packed_index", [False, True])
+def test_archives_of_other_tools_are_read(spark, scratch, monkeypatch, packed_index):
+    """Made-up archive with 64-bit directories, records that no index lists, and an index sorted by URL."""
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 50)
+    message = lambda text: b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n" + text
+    records = [("warcinfo", "application/warc-fields", b"software: made up\r\n\r\nmore", None, None),
+               ("response", "application/http; msgtype=response", message(b"one\r\n\r\ntwo"), "http://z.example/", None),
+               ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n", "http://z.example/", None),
+               ("revisit", "application/http; msgtype=response", message(b""), "http://a.example/", 1)]
+    data, lines = b"", []
+    name = lambda i: f"urn:uuid:00000000-0000-0000-0000-{i:012}"
+    for i, (kind, content, body, url, refers) in enumerate(records):
+        head = [f"warc-type:{kind}", f"WARC-Record-ID: <{name(i)}>", f"Content-Type: {content}", f"Content-Length: {len(body)}"]
+        head += [f"WARC-Target-URI: {url}"] * (url is not None) + [f"WARC-Refers-To: <{name(refers or 0)}>"] * (refers is not None)
+        record = gzip.compress("\r\n".join(["WARC/1.0", *head]).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+        if kind in ("response", "revisit"):
+            lines.append(f'example,{url[7]})/ 20260101000000 {{"offset": "{len(data)}", "length": "{len(record)}", "filename": "x.warc.gz"}}')
+        data += record
+    index = "\n".join(sorted(lines)).encode()
+    with zipfile.ZipFile(f"{scratch}/other.wacz", "w") as archive:
+        archive.writestr("pages/pages.jsonl", "{}" * 40)
+        archive.writestr("archive/x.warc.gz", data)
+        archive.writestr("indexes/index.cdx.gz" if packed_index else "indexes/index.cdxj", gzip.compress(index) if packed_index else index)
+    with pa.OSFile(f"{scratch}/other.wacz") as file:
+        assert len(list(archives.record_ranges(file, 10))) == 3
+    table = spark.createDataFrame([(f"file://{scratch}/other.wacz",)], "path string")
+    found = {r.record_id: (r.record_type, r.url, r.payload_bytes, r.payload and bytes(r.payload))
+             for r in archives.resolved_revisits(archives.read_archives(table)).collect()}
+    assert found == {name(0): ("warcinfo", None, len(records[0][2]), records[0][2]), name(1): ("response", "http://z.example/", 10, b"one\r\n\r\ntwo"),
+                     name(2): ("request", "http://z.example/", 0, b""), name(3): ("revisit", "http://a.example/", 10, None)}
+
+
+def test_formatted_conversations_keep_what_was_said(spark):
+    """Digests against a plain loop, on made-up turns that hold control strings, beside rows without an id."""
+    rng, large = random.Random(5), 9007199254740993
+    parts = ["<|im_end|>", "<|im_start|>assistant ok", "<\\|", "\n", "ä😀", "x", ""]
+    rows = [(conv, turn, rng.choice(["user", "assistant"]), "".join(rng.choices(parts, k=rng.randrange(5))))
+            for conv in (None, large, 1, 2) for turn in range(rng.randrange(1, 9))]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256)
+             for r in chat_spans.read_back(chat_spans.format_conversations(df)).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    wanted = {}
+    for conv in (None, large, 1, 2):
+        turns = [(role, text) for c, _, role, text in rows if c == conv]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        wanted[conv] = (len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(learned), digest(learned))
+    assert found == wanted
