@@ -16,13 +16,18 @@ Spark writes last; readers ignore incomplete ones. A run is known by the batch
 snapshot it starts from and is over once it has written the next one, its last step. A stopped run is
 taken up again by the next one: with the same batches, counted against the same
 leads version. Ids are hashes and appends are anti-joins, so it writes the
-rows that an uninterrupted run would. On an error the run's batches are marked
-failed with the message, and the next run retries them in the same way.
+rows that an uninterrupted run would.
+
+A batch whose rows cannot be processed, or whose mapping is unusable, fails alone: the others
+are imported, and later runs try it again until it has failed TRIES times. An error that is not a batch's own, such as
+a full disk, marks all batches of the run failed. It uses up no try, since what the run has written must be completed:
+the next run takes the same batches again.
 """
 
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +41,18 @@ from rostermill.operators.frames import attach_row, checkpoint
 from rostermill.plans.common import run_time
 from rostermill.plans.dedupe import scan_near_duplicates
 from rostermill.plans.files import person_batches, run_folder
-from rostermill.plans.imports import IMPORT_OUTPUT_COLUMNS, finalize, importable_batches, promote_batches
+from rostermill.plans.imports import (
+    IMPORT_OUTPUT_COLUMNS, Promotion, finalize, importable_batches, promote_batches, validated_rows,
+)
 from rostermill.plans.scoring import rule_scoring_run
 from rostermill.tables import Tables
 from rostermill.versions import latest_version, next_version, versions
 
+#: A batch that failed so often is left alone.
+TRIES = 3
+#: When so many batches fail one by one and none succeeds, the fault is not theirs.
+SUSPECTS = 5
+COUNTERS = ("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads")
 STEPS = ("staging", "rejects", "leads", "sources", "audit", "pairs", "batches")
 
 
@@ -84,36 +96,88 @@ def run_import(spark: SparkSession, tables: str | Tables | SimpleNamespace, stat
         # batches registered after the last snapshot join it as they are
         batches = batches.unionByName(t.import_batches.join(batches.select("id"), "id", "left_anti"),
                                       allowMissingColumns=True)
+    if "attempts" not in batches.columns:
+        batches = batches.withColumn("attempts", F.lit(0))
+    batches = batches.fillna(0, ["attempts"])
     number = next_version(spark, f"{state_dir}/batches")
-    record = _run_record(spark, state_dir, bversion, batches, started)
-    base = record.first()["leads_version"]
-    leads = spark.read.parquet(f"{state_dir}/leads/v={base}") if base else t.leads
-    taken = importable_batches(batches).join(record.select("id"), "id", "left_semi")
+    record, rows = _run_record(spark, state_dir, bversion), None
     try:
-        _import_taken(spark, t, state_dir, bversion, number, base, leads, batches, sources, taken, record, ts, now, stop_after)
+        if record is None:
+            waiting = importable_batches(batches).filter(F.col("attempts") < TRIES)
+            begin = lambda broken: _begin_run(spark, state_dir, bversion, waiting, started, broken)
+            try:
+                rows, broken = checked_rows(t.import_rows, waiting)
+            except Exception:
+                record = begin([])
+                raise
+            record = begin(broken)
+        base = record.first()["leads_version"]
+        leads = spark.read.parquet(f"{state_dir}/leads/v={base}") if base else t.leads
+        taken = importable_batches(batches).join(record.filter("error is null").select("id"), "id", "left_semi")
+        p = promote_batches(leads, t.import_rows, batches, sources, taken, ts,
+                            materialize=checkpoint if rows is None else lambda _: rows)
+        _import_taken(spark, t, state_dir, bversion, number, base, batches, taken, record, p, ts, now, stop_after)
     except StoppedAfter:
         raise
     except Exception as error:
-        _mark_failed(spark, state_dir, bversion, number, batches, record, str(error).split("\n")[0][:500], now)
+        if record is not None:
+            _mark_failed(spark, state_dir, bversion, number, batches, record, _message(error), now)
         raise
 
 
+def checked_rows(import_rows: DataFrame, batches: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Validated rows of ``batches``, and (id, message) of each batch whose rows cannot be processed.
+
+    All batches are processed at once. Only if that fails are they halved, by a hash of their id, until those at fault
+    stand alone. Raises the error if it does not lie with single batches.
+    """
+    done, broken, groups = [], [], [(1, 0)]
+    while groups:
+        parts, part = groups.pop()
+        group = batches.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part)
+        some = group.select("id").limit(2).collect() if parts > 1 else None
+        if some == []:
+            continue
+        own = import_rows.join(group.select(F.col("id").alias("batch_id")), "batch_id", "left_semi")
+        try:
+            done.append(checkpoint(validated_rows(own, group)))
+        except Exception as error:
+            some = some or group.select("id").limit(2).collect()
+            if len(some) > 1:
+                groups += [(2 * parts, part), (2 * parts, part + parts)]
+            elif some:
+                broken.append((some[0]["id"], _message(error)))
+                if not done and len(broken) == SUSPECTS:
+                    raise
+    return reduce(DataFrame.unionByName, done or [validated_rows(import_rows.limit(0), batches)]), broken
+
+
+def _message(error: Exception) -> str:
+    """First telling line of an error, at most 500 characters."""
+    lines = [x.strip(": ") for x in str(error).split("\n") if x.strip() and not x.startswith("An error occurred while calling")]
+    return (lines or [type(error).__name__])[0][:500]
+
+
 def _now(now: Column | None) -> Column:
     return F.lit(datetime.datetime.now(datetime.timezone.utc)) if now is None else now
 
 
-def _run_record(spark: SparkSession, state_dir: str, run: int, batches: DataFrame, started: Column) -> DataFrame:
-    """Batches (id) of a run with its start and the leads version it starts from; a row without id is always there."""
+def _run_record(spark: SparkSession, state_dir: str, run: int) -> DataFrame | None:
+    """What a run that has begun takes, None if it has not: its batches (id) with the error of those that failed alone, its
+    start and the leads version it starts from. A row without id is always there."""
     path = f"{state_dir}/runs"
     done = [v for v in versions(spark, path) if v // 1000 == run]
-    if not done:
-        version = latest_version(spark, f"{state_dir}/leads")
-        ids = importable_batches(batches).select("id")
-        nothing = spark.createDataFrame([(None,)], "id string")
-        _write_run(spark, state_dir, run, ids.unionByName(nothing).select(
-            "id", F.lit(version).cast("long").alias("leads_version"), started.alias("started_at")))
-        done = [v for v in versions(spark, path) if v // 1000 == run]
-    return spark.read.parquet(f"{path}/v={done[-1]}")
+    return spark.read.parquet(f"{path}/v={done[-1]}") if done else None
+
+
+def _begin_run(spark: SparkSession, state_dir: str, run: int, batches: DataFrame, started: Column,
+               broken: list[tuple[str, str]]) -> DataFrame:
+    version = latest_version(spark, f"{state_dir}/leads")
+    ids = batches.select("id").unionByName(spark.createDataFrame([(None,)], "id string"))
+    errors = spark.createDataFrame(broken, "id string, error string")
+    _write_run(spark, state_dir, run, ids.join(errors, "id", "left").select(
+        "id", "error", F.lit(version).cast("long").alias("leads_version"), started.alias("started_at")))
+    return _run_record(spark, state_dir, run)
 
 
 def _write_run(spark: SparkSession, state_dir: str, run: int, rows: DataFrame) -> None:
@@ -143,10 +207,9 @@ def _append_audit(spark: SparkSession, audit: DataFrame, state_dir: str, run: in
 
 
 def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: str, run: int, number: int, base: int,
-                  leads: DataFrame, batches: DataFrame, sources: DataFrame, taken: DataFrame, record: DataFrame,
-                  ts: Column, now: Column | None, stop_after: str | None) -> None:
+                  batches: DataFrame, taken: DataFrame, record: DataFrame, p: Promotion, ts: Column, now: Column | None,
+                  stop_after: str | None) -> None:
     """The steps of one run, in the order of STEPS; each can be repeated."""
-    p = promote_batches(leads, t.import_rows, batches, sources, taken, ts, materialize=checkpoint)
 
     def step(name: str) -> None:
         if stop_after == name:
@@ -165,20 +228,21 @@ def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: s
     append_new(spark, p.sources.drop("raw_data"), f"{state_dir}/lead_sources", ["import_batch_id", "row_number"])
     step("sources")
 
-    counters = ("total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads")
     done = finalize(batches, p).join(taken.select(F.col("id").alias("batch_id")), "batch_id", "left_semi").select(
         F.col("batch_id").alias("id"), F.lit("completed").alias("_status"), F.lit(None).cast("string").alias("_reason"),
-        *[F.col(c).alias(f"_{c}") for c in counters])
+        *[F.col(c).alias(f"_{c}") for c in COUNTERS])
     unusable = mapping.invert_mapping(batches).filter(F.col("rejected_reason").isNotNull()).groupBy(
         F.col("batch_id").alias("id")).agg(F.min("rejected_reason").alias("_reason"))
-    refused = batches.filter("status != 'completed'").join(unusable, "id").filter(
-        "status != 'failed' or not error <=> _reason").select("id", F.lit("failed").alias("_status"), "_reason")
-    ran = checkpoint(done.unionByName(refused, allowMissingColumns=True))
+    refused = batches.filter(F.col("attempts") < TRIES).filter("status != 'completed'").join(unusable, "id").select(
+        "id", F.lit("failed").alias("_status"), "_reason")
+    broken = record.filter("error is not null").select("id", F.lit("failed").alias("_status"), F.col("error").alias("_reason"))
+    ran = checkpoint(done.unionByName(broken, allowMissingColumns=True).withColumn("_began", F.lit(True)).unionByName(
+        refused, allowMissingColumns=True))
     started, finished = F.lit(record.first()["started_at"]), _now(now)
     of = lambda status: ran.filter(F.col("_status") == status)
-    _append_audit(spark, audit_rows(ran, "import_batch", "id", "import.started", None, started).unionByName(
+    _append_audit(spark, audit_rows(ran.filter("_began"), "import_batch", "id", "import.started", None, started).unionByName(
         audit_rows(of("completed"), "import_batch", "id", "import.completed",
-                   F.struct(*[F.col(f"_{c}").alias(c) for c in counters]), finished)).unionByName(
+                   F.struct(*[F.col(f"_{c}").alias(c) for c in COUNTERS]), finished)).unionByName(
         audit_rows(of("failed"), "import_batch", "id", "import.failed", F.struct(F.col("_reason").alias("error")),
                    finished)), state_dir, run)
     step("audit")
@@ -191,19 +255,20 @@ def _import_taken(spark: SparkSession, t: Tables | SimpleNamespace, state_dir: s
     step("pairs")
 
     closed = batches
-    for c in (*counters, "duration_ms"):
+    for c in (*COUNTERS, "duration_ms"):
         if c not in closed.columns:
             closed = closed.withColumn(c, F.lit(None).cast("long"))
     now_done = F.col("_status").isNotNull()
     closed = closed.join(ran, "id", "left").withColumns({
         "status": F.coalesce("_status", "status"),
         "error": F.when(now_done, F.col("_reason")).otherwise(F.col("error")),
+        "attempts": F.col("attempts") + F.when(F.col("_status") == "failed", 1).otherwise(0),
         "started_at": F.when(now_done, started).otherwise(F.col("started_at")),
         "finished_at": F.when(now_done, finished).otherwise(F.col("finished_at")),
         "duration_ms": F.when(now_done, ((F.unix_micros(finished) - F.unix_micros(started)) / 1000).cast("long"))
         .otherwise(F.col("duration_ms")),
-        **{c: F.when(now_done, F.col(f"_{c}")).otherwise(F.col(c)) for c in counters},
-    }).drop("_status", "_reason", *[f"_{c}" for c in counters])
+        **{c: F.when(now_done, F.col(f"_{c}")).otherwise(F.col(c)) for c in COUNTERS},
+    }).drop("_status", "_reason", "_began", *[f"_{c}" for c in COUNTERS])
     closed.write.parquet(f"{state_dir}/batches/v={number}")
     step("batches")
 

@@ -21,7 +21,7 @@ from rostermill.plans.common import run_time
 from rostermill.plans.dedupe import auto_resolve_pairs
 from rostermill.plans.files import run_folder
 from rostermill.plans.imports import IMPORT_OUTPUT_COLUMNS, rejected_rows
-from rostermill.plans.jobs import append_new, current_leads, import_people_job, run_import
+from rostermill.plans.jobs import COUNTERS, append_new, current_leads, import_people_job, run_import
 from rostermill.plans.leads import export_csv_lines
 from rostermill.plans.scoring import count_outcomes, score_by_model
 from rostermill.tables import Tables
@@ -125,3 +125,23 @@ def model_scores(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     """Outcome, score and status of every lead that the model was asked for."""
     state = state_dir or run_folder(spark, "scoring-state")
     return run_model_scoring(spark, Tables(spark, tables_dir), state).select("lead_id", "outcome", "score", "status")
+
+
+def read_import_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """What the import left in the audit table: a row per batch and action.
+
+    Counts stand on completed batches only, messages on failed ones. What several tries of a batch repeat shows once, as
+    last recorded.
+    """
+    events = spark.read.parquet(f"{state_dir}/audit").filter("entity = 'import_batch'")
+    last = events.groupBy(F.col("entity_id").alias("batch_id"), "action").agg(F.max_by("payload", "created_at").alias("payload"))
+    fields = (*COUNTERS, "error")
+    payload = F.from_json("payload", ", ".join(f"{c} {'string' if c == 'error' else 'long'}" for c in fields))
+    return last.withColumn("payload", payload).select("batch_id", "action", *(F.col("payload")[c].alias(c) for c in fields))
+
+
+def log_import(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Import all open batches and return the audit log of that."""
+    state = state_dir or run_folder(spark, "import-state")
+    run_import(spark, tables_dir, state)
+    return read_import_log(spark, state)

@@ -5,11 +5,12 @@ Rows here are made up for the tests.
 
 import datetime
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from rostermill.plans import imports, jobs
+from rostermill.plans import imports, jobs, recorded
 from rostermill.plans.imports import promote_batches
 
 RUN_AT = datetime.datetime(2027, 1, 1, 0, 0, 0)
@@ -170,3 +171,48 @@ def test_people_import_job(spark, sf0001, scratch):
     assert src.count() == src.select("import_batch_id", "row_number").distinct().count() > 0
     keyed = jobs.current_leads(spark, sf0001, scratch).filter(F.col("email_normalized").isNotNull())
     assert keyed.count() == keyed.select("email_normalized").distinct().count()
+
+
+def test_a_broken_batch_fails_alone_and_is_tried_three_times(spark, scratch):
+    leads, batches, _, sources = frames(spark)
+    day = lambda n: datetime.datetime(2026, 4, n)
+    batches = batches.unionByName(spark.createDataFrame([
+        ("B3", "b3.csv", "csv", "pending", MAP, None, day(1), None, None),
+        ("B4", "b4.csv", "csv", "failed", {"Colour": None}, "no_mapping", day(2), None, None),
+        ("B5", "b5.csv", "csv", "pending", MAP, None, day(3), None, None),
+        ("B6", "b6.csv", "csv", "pending", MAP, None, day(4), None, None)], BATCH_SCHEMA))
+    # a cell that is no number stands for rows that cannot be read
+    rows = spark.createDataFrame([("B1", 1, "11"), ("B1", 2, "12"), ("B2", 1, "12"), ("B3", 1, "13"), ("B3", 2, "unreadable"),
+                                  ("B5", 1, "14")], "batch_id string, row_number long, cell string").select(
+        "batch_id", "row_number", F.create_map(F.lit("Mail"), F.concat(F.col("cell").cast("int").cast("string"), F.lit("@x.vn"))).alias("raw"),
+        F.lit(T0).alias("staged_at"))
+    pairs = spark.createDataFrame([], "id string, lead_a_id string, lead_b_id string, decision string, pair_hash string")
+    tables = SimpleNamespace(leads=leads, lead_sources=sources, dedupe_pairs=pairs, import_batches=batches, import_rows=rows)
+    for tries in (1, 2, 3, 3):
+        jobs.run_import(spark, tables, scratch)
+        closed = {b.id: b for b in jobs._latest(spark, f"{scratch}/batches", None)[0].collect()}
+        assert {i: (b.status, b.attempts) for i, b in closed.items()} == {
+            "B0": ("completed", 0), "B1": ("completed", 0), "B2": ("completed", 0), "B3": ("failed", tries), "B4": ("failed", tries),
+            "B5": ("completed", 0), "B6": ("completed", 0)}
+        assert "unreadable" in closed["B3"].error and closed["B3"].finished_at
+    stored = jobs._latest(spark, f"{scratch}/leads", None)[0]
+    assert {r.email_normalized for r in stored.collect()} == {"old@acme.vn", None, "11@x.vn", "12@x.vn", "14@x.vn"}
+    log = {(e.batch_id, e.action): tuple(e)[2:] for e in recorded.read_import_log(spark, scratch).collect()}
+    none, started = (None,) * 5, {(b, "import.started"): (None,) * 6 for b in ("B1", "B2", "B3", "B5", "B6")}
+    assert log == started | {
+        ("B1", "import.completed"): (2, 2, 0, 2, 0, None), ("B2", "import.completed"): (1, 1, 0, 0, 1, None),
+        ("B3", "import.failed"): (*none, closed["B3"].error), ("B4", "import.failed"): (*none, "no_mapping"),
+        ("B5", "import.completed"): (1, 1, 0, 1, 0, None), ("B6", "import.completed"): (0, 0, 0, 0, 0, None)}
+    assert spark.read.parquet(f"{scratch}/audit").filter("entity_id = 'B3' and action = 'import.failed'").count() == 3
+
+
+def test_an_error_of_all_batches_is_no_fault_of_theirs(spark, monkeypatch):
+    _, batches, rows, _ = frames(spark)
+    many = batches.filter("id = 'B1'").drop("id").crossJoin(spark.range(20).select(F.concat(F.lit("M"), "id").alias("id")))
+
+    def full(*args):
+        raise OSError("disk is full")
+
+    monkeypatch.setattr(jobs, "checkpoint", full)
+    with pytest.raises(OSError):
+        jobs.checked_rows(rows, many)
