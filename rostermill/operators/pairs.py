@@ -38,14 +38,15 @@ NAME_BOUND = TIER1_NAME        # lowest name bound of any tier
 COMPANY_BOUND = TIER2_COMPANY  # lowest company bound of any tier
 
 
-def lead_match_forms(leads: DataFrame) -> DataFrame:
-    """Active leads with sorted name and normalized company; leads missing either are dropped."""
+def lead_match_forms(leads: DataFrame, *kept: str) -> DataFrame:
+    """Active leads with sorted name, normalized company and the ``kept`` columns; leads missing a name or company are dropped."""
     return (
         active(leads)
         .select(
             "id",
             sort_name_tokens(normalize_person_name(F.col("full_name"))).alias("full_name_sorted"),
             normalize_company(F.col("company_name")).alias("company_name_normalized"),
+            *kept,
         )
         .filter(F.col("full_name_sorted").isNotNull() & F.col("company_name_normalized").isNotNull())
     )
@@ -57,15 +58,20 @@ def gram_sets(items: DataFrame, key: str, text: str) -> DataFrame:
     return checkpoint(g)
 
 
-def _gram_prefix(grams: DataFrame, key: str, bound: tuple[int, int], tag: str) -> DataFrame:
+def gram_frequency(grams: DataFrame) -> DataFrame:
+    """(_gram, _f): how many items have each gram; at most as many rows as the trigram alphabet allows."""
+    return grams.select(F.explode("_g").alias("_gram")).groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
+
+
+def gram_prefix(grams: DataFrame, key: str, bound: tuple[int, int], tag: str, freq: DataFrame | None = None) -> DataFrame:
     """(key, _n_<tag>, _pos_<tag>, _gram_<tag>): the prefix grams of each item with their 0-based rank.
 
     Grams are ranked by ascending global frequency (then text); the frequency
-    table is broadcast, its size bounded by the trigram alphabet.
+    table is broadcast, its size bounded by the trigram alphabet. Items ranked by the same ``freq`` can be compared,
+    whenever they were; grams that it does not list come first.
     """
     exploded = grams.select(key, F.size("_g").alias("_n"), F.explode("_g").alias("_gram"))
-    freq = exploded.groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
-    ranked = exploded.join(F.broadcast(freq), "_gram")
+    ranked = exploded.join(F.broadcast(gram_frequency(grams) if freq is None else freq), "_gram", "left").fillna(0, ["_f"])
     per_item = ranked.groupBy(key, "_n").agg(
         F.array_sort(F.collect_list(F.struct("_f", "_gram"))).alias("_sorted")
     )
@@ -102,6 +108,21 @@ def _verified(cand: DataFrame, grams: DataFrame, key: str) -> DataFrame:
     return cand.join(ga, "_a").join(gb, "_b").withColumn("_sim", jaccard(F.col("_ga"), F.col("_gb")))
 
 
+def _prefix_matches(a: DataFrame, b: DataFrame, bound: tuple[int, int], order_ok: Column) -> DataFrame:
+    """Distinct (_a, _b) of items in two prefix tables (key _t, tag x) that may reach the bound."""
+    side = lambda df, t: df.select(F.col("_t").alias(f"_{t}"), F.col("_n_x").alias(f"_n{t}"), F.col("_pos_x").alias(f"_p{t}"),
+                                   F.col("_gram_x").alias("_gram"))
+    sizes = F.col("_na"), F.col("_nb")
+    return (side(a, "a").join(side(b, "b"), "_gram")
+            .filter(order_ok & _length_ok(*sizes, bound) & _position_ok(sizes[0], F.col("_pa"), sizes[1], F.col("_pb"), bound))
+            .select("_a", "_b").distinct())
+
+
+def _similar(cand: DataFrame, grams: DataFrame, bound: tuple[int, int]) -> DataFrame:
+    num, den = bound
+    return _verified(cand, grams, "_t").filter(F.col("_sim") * den >= F.lit(num) - 1e-9)
+
+
 def similar_text_pairs(texts: DataFrame, text: str = "text", bound: tuple[int, int] = NAME_BOUND) -> DataFrame:
     """All pairs a < b of distinct texts with trigram similarity >= bound, exactly.
 
@@ -109,43 +130,39 @@ def similar_text_pairs(texts: DataFrame, text: str = "text", bound: tuple[int, i
     """
     distinct = texts.select(F.col(text).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
     grams = gram_sets(distinct, "_t", "_t")
-    prefix = _gram_prefix(grams, "_t", bound, "x")
-    a = prefix.select(F.col("_t").alias("_a"), F.col("_n_x").alias("_na"), F.col("_pos_x").alias("_pa"),
-                      F.col("_gram_x").alias("_gram"))
-    b = prefix.select(F.col("_t").alias("_b"), F.col("_n_x").alias("_nb"), F.col("_pos_x").alias("_pb"),
-                      F.col("_gram_x").alias("_gram"))
-    cand = (
-        a.join(b, "_gram")
-        .filter(
-            (F.col("_a") < F.col("_b"))
-            & _length_ok(F.col("_na"), F.col("_nb"), bound)
-            & _position_ok(F.col("_na"), F.col("_pa"), F.col("_nb"), F.col("_pb"), bound)
-        )
-        .select("_a", "_b")
-        .distinct()
-    )
-    num, den = bound
-    return (
-        _verified(cand, grams, "_t")
-        .filter(F.col("_sim") * den >= F.lit(num) - 1e-9)
-        .select(F.col("_a").alias(f"{text}_a"), F.col("_b").alias(f"{text}_b"), F.col("_sim").alias("similarity"))
-    )
-
+    prefix = gram_prefix(grams, "_t", bound, "x")
+    cand = _prefix_matches(prefix, prefix, bound, F.col("_a") < F.col("_b"))
+    return _similar(cand, grams, bound).select(
+        F.col("_a").alias(f"{text}_a"), F.col("_b").alias(f"{text}_b"), F.col("_sim").alias("similarity"))
 
-def _oriented_name_pairs(nodes: DataFrame, both_ways: bool) -> DataFrame:
-    """(name_a, name_b, name_similarity) for similar names (a < b, or both orientations), plus each name with itself."""
-    names = nodes.select(F.col("full_name_sorted").alias("_n"))
-    p = similar_text_pairs(names, "_n", NAME_BOUND)
-    both = p.select(F.col("_n_a").alias("name_a"), F.col("_n_b").alias("name_b"), F.col("similarity"))
-    if both_ways:
-        both = both.unionByName(
-            p.select(F.col("_n_b").alias("name_a"), F.col("_n_a").alias("name_b"), F.col("similarity")))
-    same = names.distinct().select(F.col("_n").alias("name_a"), F.col("_n").alias("name_b"),
-                                   F.lit(1.0).alias("similarity"))
-    return both.unionByName(same).withColumnRenamed("similarity", "name_similarity")
 
+def names_like(probe: DataFrame, prefix: DataFrame, freq: DataFrame, bound: tuple[int, int] = NAME_BOUND) -> DataFrame:
+    """(name_a, name_b, name_similarity): every name of ``probe`` (_t) with all names in ``prefix`` that resemble it, itself included.
 
-def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    ``prefix`` holds rows of ``gram_prefix`` (key _t, tag x) ranked by ``freq``. Its names are not compared with each other.
+    """
+    own = probe.select("_t").distinct()
+    cand = checkpoint(_prefix_matches(gram_prefix(gram_sets(own, "_t", "_t"), "_t", bound, "x", freq), prefix, bound,
+                                      F.col("_a") != F.col("_b")))
+    met = cand.select(F.explode(F.array("_a", "_b")).alias("_t")).distinct()
+    found = _similar(cand, gram_sets(met, "_t", "_t"), bound).select("_a", "_b", "_sim")
+    return found.unionByName(own.select(F.col("_t").alias("_a"), F.col("_t").alias("_b"), F.lit(1.0).alias("_sim"))).toDF(
+        "name_a", "name_b", "name_similarity")
+
+
+def _name_pairs(nodes: DataFrame, probe: DataFrame | None) -> DataFrame:
+    """(name_a, name_b, name_similarity) for similar names (a < b) and each name with itself; with ``probe``, a is a name of its nodes."""
+    names = nodes.select(F.col("full_name_sorted").alias("_t")).distinct()
+    if probe is not None:
+        grams = gram_sets(names, "_t", "_t")
+        freq = gram_frequency(grams)
+        return checkpoint(names_like(nodes.join(probe, "node_id", "left_semi").select(F.col("full_name_sorted").alias("_t")),
+                                     gram_prefix(grams, "_t", NAME_BOUND, "x", freq), freq))
+    same = names.select(F.col("_t").alias("_t_a"), F.col("_t").alias("_t_b"), F.lit(1.0).alias("similarity"))
+    return similar_text_pairs(names, "_t", NAME_BOUND).unionByName(same).toDF("name_a", "name_b", "name_similarity")
+
+
+def node_pairs(nodes: DataFrame, probe: DataFrame | None = None, name_pairs: DataFrame | None = None) -> DataFrame:
     """Pairs of distinct (name, company) nodes meeting a tier, with both similarities.
 
     Names decide first: similar names (0.55, exact prefix join over distinct
@@ -155,11 +172,14 @@ def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     positional filters), and verified exactly. Work grows with the similar
     names and their nodes, not with all pairs of companies, and a name shared
     by many nodes is split by its companies' rare grams. ``probe`` (node ids)
-    restricts one side, for batch-scoped scans.
+    restricts one side, for batch-scoped scans; only its names are compared with all others. ``name_pairs``
+    gives the similar names where they are known already.
     """
-    name_pairs = _oriented_name_pairs(nodes, both_ways=probe is not None)
+    name_pairs = _name_pairs(nodes, probe) if name_pairs is None else name_pairs
+    if probe is not None:  # names that none of the probed ones resemble take no further part
+        nodes = nodes.join(name_pairs.select(F.col("name_b").alias("full_name_sorted")).distinct(), "full_name_sorted", "left_semi")
     comp_g = gram_sets(nodes, "node_id", "company_name_normalized")
-    comp_p = _gram_prefix(comp_g, "node_id", COMPANY_BOUND, "comp").join(
+    comp_p = gram_prefix(comp_g, "node_id", COMPANY_BOUND, "comp").join(
         nodes.select("node_id", F.col("full_name_sorted").alias("_name")), "node_id")
     left = comp_p if probe is None else comp_p.join(probe.select("node_id"), "node_id", "left_semi")
     a = left.select(F.col("node_id").alias("_a"), F.col("_name").alias("name_a"), F.col("_n_comp").alias("_ca"),
@@ -194,53 +214,38 @@ def node_pairs(nodes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
 def scan_pairs(leads: DataFrame, scope: DataFrame | None = None) -> DataFrame:
     """Candidate pairs of active leads (lead_a_id < lead_b_id) with similarities and tier.
 
+    With ``scope`` (a frame with a lead_id column), only pairs holding at least one
+    scoped lead are returned, and only scoped leads are compared with all others.
+    """
+    return scan_forms(lead_match_forms(leads), scope)
+
+
+def scan_forms(forms: DataFrame, scope: DataFrame | None = None, name_pairs: DataFrame | None = None) -> DataFrame:
+    """``scan_pairs`` on the result of ``lead_match_forms``; ``name_pairs`` as for ``node_pairs``.
+
     Works on distinct (name, company) nodes and expands to leads at the end;
-    leads of one node pair with each other (similarity 1, tier 1). With
-    ``scope`` (a frame with a lead_id column), only pairs holding at least one
-    scoped lead are returned, and only nodes of scoped leads are probed.
+    leads of one node pair with each other (similarity 1, tier 1).
     """
-    forms = lead_match_forms(leads)
     node_id = F.sha2(F.concat_ws("\u0001", "full_name_sorted", "company_name_normalized"), 256)
     forms = forms.withColumn("node_id", node_id)
     nodes = forms.select("node_id", "full_name_sorted", "company_name_normalized").distinct()
     members = forms.select("node_id", "id")
-    scoped_ids = None
-    probe = None
-    if scope is not None:
-        scoped_ids = scope.select(F.col("lead_id").alias("id")).distinct()
-        probe = members.join(scoped_ids, "id", "left_semi").select("node_id").distinct()
-    np_ = node_pairs(nodes, probe)
-    ma = members.select(F.col("node_id").alias("node_a"), F.col("id").alias("_ida"))
-    mb = members.select(F.col("node_id").alias("node_b"), F.col("id").alias("_idb"))
-    cross = np_.join(ma, "node_a").join(mb, "node_b").select(
-        F.least("_ida", "_idb").alias("lead_a_id"),
-        F.greatest("_ida", "_idb").alias("lead_b_id"),
-        "name_similarity", "company_similarity", "tier",
-    )
-    same_nodes = members if probe is None else members.join(probe, "node_id", "left_semi")
-    same = (
-        same_nodes.alias("x")
-        .join(same_nodes.alias("y"), "node_id")
-        .filter(F.col("x.id") < F.col("y.id"))
-        .select(
-            F.col("x.id").alias("lead_a_id"),
-            F.col("y.id").alias("lead_b_id"),
-            F.lit(1.0).alias("name_similarity"),
-            F.lit(1.0).alias("company_similarity"),
-            F.lit(1).alias("tier"),
-        )
-    )
-    pairs = cross.unionByName(same)
-    if scoped_ids is not None:
-        s = scoped_ids.select(F.col("id").alias("_sid"), F.lit(True).alias("_in"))
-        sa = s.select(F.col("_sid").alias("lead_a_id"), F.col("_in").alias("_in_a"))
-        sb = s.select(F.col("_sid").alias("lead_b_id"), F.col("_in").alias("_in_b"))
-        pairs = (
-            pairs.join(sa, "lead_a_id", "left").join(sb, "lead_b_id", "left")
-            .filter(F.col("_in_a").isNotNull() | F.col("_in_b").isNotNull())
-            .drop("_in_a", "_in_b")
-        )
-    return pairs.select("lead_a_id", "lead_b_id", "name_similarity", "company_similarity", "tier")
+    scoped = None if scope is None else members.join(scope.select(F.col("lead_id").alias("id")).distinct(), "id", "left_semi")
+    probe = (members if scoped is None else scoped).select("node_id").distinct()
+    found = node_pairs(nodes, None if scoped is None else probe, name_pairs).select(
+        "node_a", "node_b", "name_similarity", "company_similarity", "tier")
+    if scoped is not None:  # each pair from the side of its scoped leads
+        found = checkpoint(found)
+        found = found.union(found.select("node_b", "node_a", *found.columns[2:]))
+    same = probe.select(F.col("node_id").alias("node_a"), F.col("node_id").alias("node_b"), F.lit(1.0).alias("name_similarity"),
+                        F.lit(1.0).alias("company_similarity"), F.lit(1).alias("tier"))
+    a = (members if scoped is None else scoped).select(F.col("node_id").alias("node_a"), F.col("id").alias("_ida"))
+    b = members.select(F.col("node_id").alias("node_b"), F.col("id").alias("_idb"))
+    once = (F.col("node_a") != F.col("node_b")) | (F.col("_ida") < F.col("_idb")) if scoped is None else F.col("_ida") != F.col("_idb")
+    pairs = found.unionByName(same).join(a, "node_a").join(b, "node_b").filter(once).select(
+        F.least("_ida", "_idb").alias("lead_a_id"), F.greatest("_ida", "_idb").alias("lead_b_id"),
+        "name_similarity", "company_similarity", "tier")
+    return pairs if scoped is None else pairs.dropDuplicates(["lead_a_id", "lead_b_id"])
 
 
 def new_pairs(found: DataFrame, existing: DataFrame) -> DataFrame:
