@@ -17,6 +17,7 @@ from rostermill.functions.hashing import uuid_from_text
 from rostermill.operators import review, scoring
 from rostermill.operators.audit import audit_rows
 from rostermill.operators.exporting import write_csv
+from rostermill.operators.withdrawal import supplied_leads
 from rostermill.plans.common import run_time
 from rostermill.plans.dedupe import auto_resolve_pairs
 from rostermill.plans.files import run_folder
@@ -145,3 +146,34 @@ def log_import(spark: SparkSession, tables_dir: str, state_dir: str | None = Non
     state = state_dir or run_folder(spark, "import-state")
     run_import(spark, tables_dir, state)
     return read_import_log(spark, state)
+
+
+def withdraw_source(spark: SparkSession, tables: Tables | SimpleNamespace, source_type: str, state_dir: str,
+                    now: Column | None = None) -> DataFrame:
+    """Take back all imports of a source type; returns the leads that it had supplied, as ``supplied_leads`` does.
+
+    Writes the store without them: leads that nothing else supplied go with their scores and pairs, and the type's provenance and
+    staged rows go in any case. Each removed lead is audited.
+    """
+    found = written(supplied_leads(tables.leads, tables.lead_sources, source_type), f"{state_dir}/withdrawn_leads")
+    gone = found.filter("removed").select("lead_id")
+    without = lambda df, c: df.join(gone.withColumnRenamed("lead_id", c), c, "left_anti")
+    own = F.col("source_type") == source_type
+    named = tables.lead_sources.filter(own).select(F.col("import_batch_id").alias("batch_id"), "row_number").distinct()
+    batches = tables.import_batches.filter(own).select(F.col("id").alias("batch_id"))
+    for name, rows in {
+        "leads": without(tables.leads, "id"),
+        "lead_scores": without(tables.lead_scores, "lead_id"),
+        "dedupe_pairs": without(without(tables.dedupe_pairs, "lead_a_id"), "lead_b_id"),
+        "lead_sources": tables.lead_sources.filter(~own),
+        "import_rows": tables.import_rows.join(batches, "batch_id", "left_anti").join(named, ["batch_id", "row_number"], "left_anti"),
+    }.items():
+        written(rows, f"{state_dir}/{name}")
+    append_audit(audit_rows(gone.withColumn("sourceType", F.lit(source_type)), "lead", "lead_id", "lead.withdrawn", F.struct("sourceType"),
+                            run_time(now)), state_dir)
+    return found
+
+
+def withdraw_person_search(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Take back everything that person searches supplied."""
+    return withdraw_source(spark, Tables(spark, tables_dir), "apollo_mock", state_dir or run_folder(spark, "withdrawal-state"))
