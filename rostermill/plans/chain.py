@@ -9,41 +9,43 @@ it. A run that was stopped is taken up again in its folder by the next call.
 
 from __future__ import annotations
 
+from functools import reduce
 from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.functions.hashing import uuid_from_text
-from rostermill.operators import rules, scoring
+from rostermill.operators import pairs, rules, scoring
 from rostermill.operators.audit import audit_rows
 from rostermill.operators.listing import active, latest_score_rows
 from rostermill.plans.common import run_time
 from rostermill.plans.files import run_folder
-from rostermill.plans.jobs import StoppedAfter, append_new, run_import
+from rostermill.plans.jobs import StoppedAfter, append_new, imported_pairs, run_import, stored_groups
 from rostermill.tables import Tables
 from rostermill.versions import latest_version, next_version
 
-#: Appended in every run; the store has them from all runs and the starting tables.
-_APPENDED = ("lead_sources", "dedupe_pairs")
 #: Written whole in every run; the store has the latest.
-_SNAPSHOTS = ("leads", "batches", "lead_scores")
+_SNAPSHOTS = ("leads", "batches", "lead_scores", "pair_counts")
 
 
 def _frames(spark: SparkSession, tables: Tables | SimpleNamespace, runs: list[str], latest: dict[str, str]) -> SimpleNamespace:
-    store = {name: getattr(tables, name) for name in ("leads", "lead_scores", "import_batches", "scoring_configs", *_APPENDED)}
+    store = {name: getattr(tables, name) for name in ("leads", "lead_scores", "import_batches", "scoring_configs", "lead_sources")}
+    store["pair_counts"] = spark.createDataFrame([], "lead_id string, pairs long")
     for name, path in latest.items():
         store["import_batches" if name == "batches" else name] = spark.read.parquet(path)
-    for name in _APPENDED:
-        for run in runs:
-            store[name] = store[name].unionByName(spark.read.parquet(f"{run}/{name}"), allowMissingColumns=True)
+    for run in runs:
+        store["lead_sources"] = store["lead_sources"].unionByName(spark.read.parquet(f"{run}/lead_sources"), allowMissingColumns=True)
+    store["known_pairs"] = tables.dedupe_pairs
+    store["dedupe_pairs"] = tables.dedupe_pairs.unionByName(imported_pairs(spark, tables, *runs), allowMissingColumns=True)
     return SimpleNamespace(**store)
 
 
 def open_store(spark: SparkSession, tables: Tables | SimpleNamespace, state_dir: str) -> SimpleNamespace:
     """The lead store as the last finished run left it, or the starting ``tables``.
 
-    New batches of ``tables`` join the store's as they are. ``runs`` names the runs it is made of.
+    New batches of ``tables`` join the store's as they are. ``runs`` names the runs it is made of, ``pair_counts`` says in
+    how many pairs that they found each lead stands, and ``known_pairs`` has those of ``tables``.
     """
     done = latest_version(spark, f"{state_dir}/manifest")
     if not done:
@@ -74,8 +76,11 @@ def import_scan_score(spark: SparkSession, tables: Tables | SimpleNamespace, sta
     score = rules.compile_rules(rules.latest_valid_rules(tables.scoring_configs), rules.lead_columns())
     latest["lead_scores"] = f"{run}/lead_scores/v={next_version(spark, f'{run}/lead_scores')}"
     scoring.replace_by_key(before.lead_scores, scoring.rule_score_rows(leads, score, ts)).write.parquet(latest["lead_scores"])
-    for action, rows in (("dedupe.scanned", spark.read.parquet(f"{run}/dedupe_pairs")), ("scoring.rules_scored", active(leads))):
-        count = rows.agg(F.count(F.lit(1)).alias("count"))
+    latest["pair_counts"] = f"{run}/pair_counts/v={next_version(spark, f'{run}/pair_counts')}"
+    found_pairs(spark, leads, tables.dedupe_pairs, [*before.runs, run]).write.parquet(latest["pair_counts"])
+    ends = spark.read.parquet(latest["pair_counts"]).unionByName(before.pair_counts.withColumn("pairs", -F.col("pairs")))
+    for action, count in (("dedupe.scanned", ends.agg((F.coalesce(F.sum("pairs"), F.lit(0)) / 2).cast("long").alias("count"))),
+                          ("scoring.rules_scored", active(leads).agg(F.count(F.lit(1)).alias("count")))):
         append_new(spark, audit_rows(count, action.split(".")[0], "count", action, F.struct("count"), ts).withColumn(
             "audit_id", uuid_from_text(F.lit(f"{action}:{run}"))), f"{run}/audit", ["audit_id"])
     if stop_after == "scores":
@@ -85,14 +90,37 @@ def import_scan_score(spark: SparkSession, tables: Tables | SimpleNamespace, sta
         f"{name} string" for name in _SNAPSHOTS)).coalesce(1).write.parquet(f"{manifest}/v={next_version(spark, manifest)}")
 
 
+def _ends(rows: DataFrame) -> DataFrame:
+    """(lead_id, other): each lead of distinct pairs with the other one."""
+    two = rows.filter("lead_a_id != lead_b_id").select(F.least("lead_a_id", "lead_b_id").alias("a"), F.greatest("lead_a_id", "lead_b_id").alias("b"))
+    return two.distinct().select(F.explode(F.array(F.struct(F.col("a").alias("lead_id"), F.col("b").alias("other")),
+                                                   F.struct(F.col("b").alias("lead_id"), F.col("a").alias("other")))).alias("_e")).select("_e.*")
+
+
+def found_pairs(spark: SparkSession, leads: DataFrame, known: DataFrame, runs: list[str]) -> DataFrame:
+    """(lead_id, pairs): in how many pairs of active ``leads`` that the imports of ``runs`` found each lead stands, those in
+    ``known`` left out."""
+    groups = [g for run in runs for g in stored_groups(spark, run)]
+    if not groups:
+        return spark.createDataFrame([], "lead_id string, pairs long")
+    of = lambda part: reduce(DataFrame.unionByName, [getattr(g, part) for g in groups])
+    came = of("leads").filter("scoped").select("lead_id", "scoped").distinct()
+    forms = pairs.lead_match_forms(leads).toDF("lead_id", "name", "company").dropDuplicates(["lead_id"])
+    counts = pairs.pair_counts(pairs.PairGroups(forms.join(came, "lead_id", "left").fillna(False, ["scoped"]), of("names"), of("companies")))
+    again = pairs.stored_pair_similarities(known, active(leads)).filter(
+        pairs.candidate_tier(F.col("name_similarity"), F.col("company_similarity")).isNotNull())
+    by_either = came.select(F.col("lead_id").alias("other"), F.lit(True).alias("_other"))
+    again = _ends(again).join(came, "lead_id", "left").join(by_either, "other", "left").filter("scoped or _other")
+    return counts.unionByName(again.select("lead_id", F.lit(-1).cast("long").alias("pairs"))).groupBy("lead_id").agg(
+        F.sum("pairs").alias("pairs")).filter("pairs > 0")
+
+
 def lead_list(store: SimpleNamespace, known: DataFrame) -> DataFrame:
     """Active leads with rule score, whether they are missing in ``known`` (id), and their number of open duplicates."""
     leads = active(store.leads)
-    ids = leads.select("id")
-    pairs = store.dedupe_pairs.filter("decision = 'pending' and lead_a_id != lead_b_id").select("lead_a_id", "lead_b_id")
-    both = pairs.unionByName(pairs.select(F.col("lead_b_id").alias("lead_a_id"), F.col("lead_a_id").alias("lead_b_id"))).distinct()
-    duplicates = both.join(ids.withColumnRenamed("id", "lead_b_id"), "lead_b_id", "left_semi").groupBy(
-        F.col("lead_a_id").alias("id")).agg(F.count(F.lit(1)).alias("open_duplicates"))
+    earlier = _ends(store.known_pairs.filter("decision = 'pending'")).join(
+        leads.select(F.col("id").alias("other")), "other", "left_semi").select("lead_id", F.lit(1).cast("long").alias("pairs"))
+    duplicates = earlier.unionByName(store.pair_counts).groupBy(F.col("lead_id").alias("id")).agg(F.sum("pairs").alias("open_duplicates"))
     scores = latest_score_rows(store.lead_scores.filter("kind = 'rule'"), ("score",)).select(
         F.col("lead_id").alias("id"), F.col("score").alias("rule_score"))
     old = known.select("id", F.lit(False).alias("is_new")).distinct()

@@ -94,7 +94,7 @@ def test_resolve_follows_one_merge_pointer(spark):
     assert got[("B1", 1)][1] is None and got[("B1", 1)][0] == got[("B2", 1)][0]
 
 
-def state_of(spark, state):
+def state_of(spark, state, tables):
     """Leads, provenance, batch counters, audit rows and pairs that an import left."""
     batches, _ = jobs._latest(spark, f"{state}/batches", None)
     leads, _ = jobs._latest(spark, f"{state}/leads", None)
@@ -104,7 +104,7 @@ def state_of(spark, state):
         read("lead_sources").select("lead_id", "import_batch_id", "row_number"),
         batches.select("id", "status", "error", "total_rows", "valid_rows", "error_rows", "inserted_leads", "updated_leads"),
         read("audit").select("entity_id", "action", "payload"),
-        read("dedupe_pairs").select("pair_hash", "decision"),
+        jobs.imported_pairs(spark, tables, state).select("pair_hash", "decision"),
     )
     return [sorted(map(str, f.collect())) for f in frames]
 
@@ -113,7 +113,7 @@ def state_of(spark, state):
 def straight(spark, sf0001):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs.run_import(spark, sf0001, state)
-    return state_of(spark, state)
+    return state_of(spark, state, sf0001)
 
 
 @pytest.mark.parametrize("steps", [("leads",), ("sources", "audit"), ("pairs",)])
@@ -122,7 +122,7 @@ def test_stopped_import_ends_as_an_uninterrupted_one(spark, sf0001, scratch, str
         with pytest.raises(jobs.StoppedAfter):
             jobs.run_import(spark, sf0001, scratch, stop_after=name)
     jobs.run_import(spark, sf0001, scratch)
-    assert state_of(spark, scratch) == straight
+    assert state_of(spark, scratch, sf0001) == straight
     assert all(part for part in straight)
 
 
@@ -131,13 +131,13 @@ def test_error_marks_batches_failed_and_is_retried(spark, sf0001, scratch, strai
         raise OSError("disk is gone")
 
     with monkeypatch.context() as m:
-        m.setattr(jobs.pairs, "scan_pairs", broken)
+        m.setattr(jobs.pairs, "scan_groups", broken)
         with pytest.raises(OSError):
             jobs.run_import(spark, sf0001, scratch)
     failed = jobs._latest(spark, f"{scratch}/batches", None)[0].filter("error = 'disk is gone'")
     assert failed.count() > 0 and failed.filter("status != 'failed'").count() == 0
     jobs.run_import(spark, sf0001, scratch)
-    after = state_of(spark, scratch)
+    after = state_of(spark, scratch, sf0001)
     assert [after[i] for i in (0, 1, 2, 4)] == [straight[i] for i in (0, 1, 2, 4)]
 
 
@@ -216,3 +216,25 @@ def test_an_error_of_all_batches_is_no_fault_of_theirs(spark, monkeypatch):
     monkeypatch.setattr(jobs, "checkpoint", full)
     with pytest.raises(OSError):
         jobs.checked_rows(rows, many)
+
+
+def test_pairs_of_many_alike_leads_are_not_stored_one_by_one(spark, scratch):
+    leads, batches, _, sources = frames(spark)
+    name_map = {"Name": "fullName", "Firm": "companyName"}
+    batches = spark.createDataFrame([("B1", "b1.csv", "csv", "pending", name_map, None, T0, None, None)], BATCH_SCHEMA)
+    # made-up people: 200 with one name and firm, one with a similar name
+    people = [(n, "Tran Van An" if n else "Tran Van Anh") for n in range(201)]
+    rows = spark.createDataFrame([("B1", n + 1, {"Name": name, "Firm": "Delta Foods"}, T0) for n, name in people],
+                                 "batch_id string, row_number long, raw map<string,string>, staged_at timestamp")
+    known = spark.createDataFrame([], "id string, lead_a_id string, lead_b_id string, decision string, pair_hash string")
+    tables = SimpleNamespace(leads=leads, lead_sources=sources, dedupe_pairs=known, import_batches=batches, import_rows=rows)
+    jobs.run_import(spark, tables, scratch)
+    stored = [spark.read.parquet(f"{scratch}/pair_groups/{part}") for part in ("leads", "names", "companies")]
+    assert sum(part.count() for part in stored) < 220
+    found = jobs.imported_pairs(spark, tables, scratch)
+    assert found.count() == found.select("pair_hash").distinct().count() == 201 * 200 // 2
+    leads = jobs._latest(spark, f"{scratch}/leads", None)[0]
+    one = leads.filter("full_name = 'Tran Van Anh'").select(F.col("id").alias("lead_id"))
+    assert jobs.imported_pairs(spark, tables, scratch, wanted=one).count() == 200
+    assert found.select("lead_a_id", "lead_b_id").exceptAll(
+        jobs.pairs.scan_pairs(leads).select("lead_a_id", "lead_b_id")).count() == 0
