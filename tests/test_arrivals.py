@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from test_similarity import make_names
 
 from rostermill.operators import pairs
-from rostermill.streaming.duplicates import stream_near_duplicates
+from rostermill.streaming.duplicates import found_arrivals, stream_near_duplicates
 
 SCHEMA = "id string, full_name string, company_name string, archived_at timestamp, created_at timestamp"
 
@@ -46,7 +46,7 @@ def test_arriving_leads_give_the_pairs_of_a_full_scan(spark, scratch):
     wanted = {tuple(sorted(p, key=created.get)): x for p, x in whole.items() if p != known_pair}
     got = {(r.earlier_lead_id, r.new_lead_id): (round(r.name_similarity, 9), round(r.company_similarity, 9), r.tier) for r in out.collect()}
     assert got == wanted
-    stored = spark.read.parquet(f"{scratch}/state/dedupe_pairs")
+    stored = found_arrivals(spark, f"{scratch}/state")
     assert stored.count() == len(wanted) and {r.decision for r in stored.collect()} == {"pending"}
     added = spark.read.parquet(f"{scratch}/state/audit").select(F.get_json_object("payload", "$.added").cast("int").alias("n"))
     assert sum(r.n for r in added.collect()) == len(wanted)
