@@ -153,7 +153,7 @@ def test_rule_score_and_scan_writers(spark, sf0001, scratch):
     assert scores.count() == scores.select("lead_id", "kind").distinct().count()
     jobs.append_scan(spark, sf0001, scratch, F.lit(RUN_AT))
     jobs.append_scan(spark, sf0001, scratch, F.lit(RUN_AT))
-    pairs = spark.read.parquet(f"{scratch}/dedupe_pairs")
+    pairs = jobs.scanned_pairs(spark, scratch)
     assert pairs.count() == pairs.select("pair_hash").distinct().count()
     actions = [r["action"] for r in spark.read.parquet(f"{scratch}/audit").collect()]
     assert actions.count("scoring.rules_scored") == 1 and actions.count("dedupe.scanned") == 2

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostermill.operators import pairs
+from rostermill.plans import jobs
 
 
 def py_grams(t):
@@ -91,3 +92,25 @@ def test_batch_scope_union_equals_full_scan(spark):
     s1 = {(r["lead_a_id"], r["lead_b_id"]) for r in pairs.scan_pairs(leads, scope1).collect()}
     s2 = {(r["lead_a_id"], r["lead_b_id"]) for r in pairs.scan_pairs(leads, scope2).collect()}
     assert s1 | s2 == full
+
+
+def test_many_alike_leads_are_scanned_without_storing_their_pairs(spark, scratch):
+    row = lambda n, name, company: (f"id{n:04}", name, company, None)  # made-up people: more than one block of leads has one name
+    rows = [row(n, "tran van an", "delta foods" if n % 2 else "delta food") for n in range(1500)] + [row(1500, "tran van anh", "delta foods")]
+    schema = "id string, full_name string, company_name string, archived_at timestamp"
+    known = [("id0000", "id0001"), ("id1500", "id0007")]
+
+    def scan(rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{scratch}/leads.parquet")
+        jobs.append_scan(spark, scratch, f"{scratch}/state")
+        return {(r.lead_a_id, r.lead_b_id) for r in jobs.scanned_pairs(spark, f"{scratch}/state").select("lead_a_id", "lead_b_id").toLocalIterator()}
+
+    spark.createDataFrame(known, "lead_a_id string, lead_b_id string").write.parquet(f"{scratch}/dedupe_pairs.parquet")
+    wanted = set(itertools.combinations(sorted(r[0] for r in rows), 2)) - {tuple(sorted(p)) for p in known}
+    assert scan(rows) == wanted
+    assert sum(spark.read.parquet(f"{scratch}/state/scans/{part}").count() for part in ("leads", "names", "known")) < 1510
+    # one lead changes and one comes: only pairs that were not found before are added
+    changed = [row(0, "tran van an", "delta foods"), *rows[1:], row(1501, "tran van an", "delta foods")]
+    assert scan(changed) == wanted | {(r[0], "id1501") for r in rows}
+    added = spark.read.parquet(f"{scratch}/state/audit").select(F.get_json_object("payload", "$.added").cast("int").alias("n"))
+    assert sorted(r.n for r in added.collect()) == [1501, len(wanted)]
