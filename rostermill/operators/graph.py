@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.operators.frames import checkpoint
+from rostermill.operators.frames import by_shuffle, checkpoint
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node id of its component.
@@ -67,8 +67,8 @@ def resolve_pointers(nodes: DataFrame, key: str = "id", pointer: str = "merged_i
     state = (
         n.filter(F.col("ptr").isNotNull())
         .select("id", F.col("ptr").alias("to"), F.lit(1).alias("hops"))
-        .join(terminal, "to", "left")
-        .join(known, "to", "left")
+        .join(by_shuffle(terminal), "to", "left")
+        .join(by_shuffle(known), "to", "left")
         .select(
             "id", "to", "hops",
             F.when(F.col("_term"), F.lit("done")).when(F.col("_known").isNull(), F.lit("broken"))
@@ -83,7 +83,7 @@ def resolve_pointers(nodes: DataFrame, key: str = "id", pointer: str = "merged_i
             break
         nxt = state.select(F.col("id").alias("to"), F.col("to").alias("_to2"), F.col("hops").alias("_h2"),
                            F.col("st").alias("_st2"))
-        stepped = state.join(nxt, "to", "left").select(
+        stepped = state.join(by_shuffle(nxt), "to", "left").select(
             "id",
             F.when(F.col("st") == "open", F.col("_to2")).otherwise(F.col("to")).alias("to"),
             F.when(F.col("st") == "open", F.col("hops") + F.col("_h2")).otherwise(F.col("hops")).alias("hops"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.operators.audit import audit_rows
-from rostermill.operators.frames import checkpoint, with_group_position
+from rostermill.operators.frames import by_shuffle, checkpoint, with_group_position
 from rostermill.operators.graph import resolve_pointers
 from rostermill.operators.listing import STATUS_ORDER, active
 
@@ -40,7 +40,7 @@ def _checked_alone(actions: DataFrame, pairs: DataFrame) -> DataFrame:
         .when(F.col("_pair_decision") != "pending", F.lit("already_decided"))
         .when((F.col("action") == "merge") & ~kept_ok, F.lit("kept_not_in_pair"))
     )
-    return pair_requests(actions).join(p, "pair_id", "left").select(
+    return pair_requests(actions).join(by_shuffle(p), "pair_id", "left").select(
         "action_id", "pair_id", reason.alias("reason"), "action", "kept_lead_id", "requested_at",
         "lead_a_id", "lead_b_id",
     )
@@ -79,9 +79,9 @@ def settle_in_order(checked: DataFrame) -> DataFrame:
     def with_earliest(requests: DataFrame, among: DataFrame) -> DataFrame:
         """Add the earliest request in ``among`` that decides the pair or archives one of its leads."""
         lost = among.filter(F.col("loser").isNotNull()).groupBy("loser").agg(F.min("me").alias("_at"))
-        side = lambda c: lost.select(F.col("loser").alias(c), F.col("_at").alias(f"_{c}"))
+        side = lambda c: by_shuffle(lost.select(F.col("loser").alias(c), F.col("_at").alias(f"_{c}")))
         same = among.groupBy("pair_id").agg(F.min("me").alias("_pair"))
-        return (requests.join(same, "pair_id", "left").join(side("lead_a_id"), "lead_a_id", "left")
+        return (requests.join(by_shuffle(same), "pair_id", "left").join(side("lead_a_id"), "lead_a_id", "left")
                 .join(side("lead_b_id"), "lead_b_id", "left")
                 .select(*requests.columns, F.least("_pair", "_lead_a_id", "_lead_b_id").alias("earliest")))
 
@@ -100,7 +100,7 @@ def settle_in_order(checked: DataFrame) -> DataFrame:
     own = settled.withColumn("_own", F.lit(None).cast("string")).unionByName(
         wrong.drop("earliest").withColumn("_own", F.lit("kept_not_in_pair"))).select("me.action_id", "_own", F.lit(True).alias("_known"))
     reason = F.when(F.col("reason") == "not_found", "not_found").when(F.col("_known"), F.col("_own")).otherwise("already_decided")
-    return checked.join(own, "action_id", "left").withColumn("reason", reason).select(checked.columns)
+    return checked.join(by_shuffle(own), "action_id", "left").withColumn("reason", reason).select(checked.columns)
 
 
 def settled_requests(actions: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -121,9 +121,9 @@ def auto_resolved(merges: DataFrame, pairs: DataFrame) -> DataFrame:
     The merged pairs themselves are excluded. Returns (id, resolved_by, decision).
     """
     pending = pairs.dropDuplicates(["id"]).filter(F.col("decision") == "pending").join(
-        merges.select(F.col("pair_id").alias("id")), "id", "left_anti"
+        by_shuffle(merges.select(F.col("pair_id").alias("id"))), "id", "left_anti"
     )
-    losers = merges.select("loser_id", F.struct("requested_at", "action_id").alias("_m"))
+    losers = by_shuffle(merges.select("loser_id", F.struct("requested_at", "action_id").alias("_m")))
     on_a = pending.join(losers.withColumnRenamed("loser_id", "lead_a_id"), "lead_a_id")
     on_b = pending.join(losers.withColumnRenamed("loser_id", "lead_b_id"), "lead_b_id")
     hits = on_a.select("id", "_m").unionByName(on_b.select("id", "_m"))
@@ -140,7 +140,7 @@ def forward_pointers(leads: DataFrame) -> DataFrame:
 def repoint_sources(sources: DataFrame, pointers: DataFrame) -> DataFrame:
     """Provenance rows moved to the lead at the end of their lead's merge chain."""
     p = pointers.select(F.col("id").alias("lead_id"), "final_id")
-    return sources.join(p, "lead_id", "left").withColumn(
+    return sources.join(by_shuffle(p), "lead_id", "left").withColumn(
         "lead_id_after", F.coalesce(F.col("final_id"), F.col("lead_id"))
     ).drop("final_id")
 
@@ -169,8 +169,8 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
     checked = settled_requests(actions, pairs)
     merges = accepted_merges(checked)
     nots = checked.filter(F.col("reason").isNull() & (F.col("action") == "not_duplicate"))
-    auto = auto_resolved(merges, pairs).join(merges.select(F.col("pair_id").alias("id")), "id", "left_anti")
-    auto = auto.join(nots.select(F.col("pair_id").alias("id")), "id", "left_anti")
+    auto = auto_resolved(merges, pairs).join(by_shuffle(merges.select(F.col("pair_id").alias("id"))), "id", "left_anti")
+    auto = auto.join(by_shuffle(nots.select(F.col("pair_id").alias("id"))), "id", "left_anti")
 
     decided = (
         merges.select(F.col("pair_id").alias("id"), F.lit("merged").alias("_d"), F.col("kept_lead_id").alias("_k"),
@@ -180,7 +180,7 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
         .unionByName(auto.select("id", F.lit("not_duplicate").alias("_d"), F.lit(None).cast("string").alias("_k"),
                                  now.alias("_t")))
     )
-    new_pairs = pairs.dropDuplicates(["id"]).join(decided, "id", "left").select(
+    new_pairs = pairs.dropDuplicates(["id"]).join(by_shuffle(decided), "id", "left").select(
         "id", "lead_a_id", "lead_b_id",
         F.coalesce(F.col("_d"), F.col("decision")).alias("decision"),
         F.when(F.col("_d").isNotNull(), F.col("_k")).otherwise(F.col("kept_lead_id")).alias("kept_lead_id"),
@@ -190,14 +190,14 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
 
     lost = merges.groupBy("loser_id").agg(F.min_by("kept_lead_id", F.struct("requested_at", "action_id")).alias("_k"),
                                            F.min("requested_at").alias("_t"))
-    stepped = leads.join(lost.withColumnRenamed("loser_id", "id"), "id", "left").select(
+    stepped = leads.join(by_shuffle(lost.withColumnRenamed("loser_id", "id")), "id", "left").select(
         *[c for c in leads.columns if c not in ("archived_at", "merged_into_id", "updated_at")],
         F.coalesce(F.col("archived_at"), F.col("_t")).alias("archived_at"),
         F.coalesce(F.col("_k"), F.col("merged_into_id")).alias("merged_into_id"),
         F.when(F.col("_k").isNotNull(), now).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     pointers = forward_pointers(stepped)
-    new_leads = stepped.join(pointers.select("id", "final_id"), "id", "left").withColumn(
+    new_leads = stepped.join(by_shuffle(pointers.select("id", "final_id")), "id", "left").withColumn(
         "merged_into_id", F.coalesce(F.col("final_id"), F.col("merged_into_id"))
     ).drop("final_id").select(*leads.columns)
     new_sources = repoint_sources(sources, pointers).withColumn("lead_id", F.col("lead_id_after")).drop(
@@ -215,7 +215,7 @@ def apply_pair_decisions(actions: DataFrame, pairs: DataFrame, leads: DataFrame,
         "resolved_by", F.floor((F.col("position") - 1) / PAIRS_PER_AUDIT_ROW)).agg(
         F.array_sort(F.collect_list("id")).alias("pairIds"))
     auto_audit = audit_rows(
-        resolved.join(merges.select(F.col("action_id").alias("resolved_by"), "pair_id", "loser_id"), "resolved_by"),
+        resolved.join(by_shuffle(merges.select(F.col("action_id").alias("resolved_by"), "pair_id", "loser_id")), "resolved_by"),
         "dedupe_pair", "pair_id", "dedupe.auto_not_duplicate",
         F.struct(F.lit("lead archived by merge").alias("reason"), F.col("loser_id").alias("archivedLeadId"), "pairIds"), now)
     audit = merged_audit.unionByName(not_audit).unionByName(auto_audit)

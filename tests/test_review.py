@@ -181,3 +181,12 @@ def test_requests_settle_as_if_applied_one_at_a_time(spark):
     assert sum(x["action"] == "dedupe.merged" for x in audit) == 2 * len(merged)
     assert {x["entity_id"]: sorted(json.loads(x["payload"])["pairIds"]) for x in audit
             if x["action"] == "dedupe.auto_not_duplicate"} == {k: sorted(v) for k, v in auto.items()}
+
+
+def test_reviews_join_no_table_through_the_driver(spark, capsys):
+    leads, pairs, actions, *sources = _tables(spark)
+    sources = sources[0] if sources else spark.createDataFrame([("s1", "B")], "id string, lead_id string")
+    done = review.apply_pair_decisions(actions, pairs, leads, sources, F.lit(T[9]))
+    for table in (done.pairs, done.leads, done.sources):
+        table.explain()
+    assert "Join" in (plans := capsys.readouterr().out) and "Broadcast" not in plans
