@@ -238,3 +238,13 @@ def test_pairs_of_many_alike_leads_are_not_stored_one_by_one(spark, scratch):
     assert jobs.imported_pairs(spark, tables, scratch, wanted=one).count() == 200
     assert found.select("lead_a_id", "lead_b_id").exceptAll(
         jobs.pairs.scan_pairs(leads).select("lead_a_id", "lead_b_id")).count() == 0
+
+
+def test_provenance_reads_the_staged_rows_twice_at_most(spark, scratch, capsys):
+    leads, batches, rows, sources = frames(spark)
+    rows.write.parquet(f"{scratch}/rows")
+    waiting = imports.importable_batches(batches)
+    found = imports.promote_batches(leads, spark.read.parquet(f"{scratch}/rows"), batches, sources, waiting, F.lit(RUN_AT)).sources
+    found.select("lead_id", "import_batch_id", "row_number").explain()
+    reads = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert 0 < len(reads) <= 2  # once to find the leads by email, once for the rows themselves
