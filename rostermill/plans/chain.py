@@ -106,7 +106,7 @@ def found_pairs(spark: SparkSession, leads: DataFrame, known: DataFrame, runs: l
     of = lambda part: reduce(DataFrame.unionByName, [getattr(g, part) for g in groups])
     came = of("leads").filter("scoped").select("lead_id", "scoped").distinct()
     forms = pairs.lead_match_forms(leads).toDF("lead_id", "name", "company").dropDuplicates(["lead_id"])
-    counts = pairs.pair_counts(pairs.PairGroups(forms.join(came, "lead_id", "left").fillna(False, ["scoped"]), of("names"), of("companies")))
+    counts = pairs.pair_counts(pairs.PairGroups(forms.join(came, "lead_id", "left").fillna(False, ["scoped"]), of("names")))
     again = pairs.stored_pair_similarities(known, active(leads)).filter(
         pairs.candidate_tier(F.col("name_similarity"), F.col("company_similarity")).isNotNull())
     by_either = came.select(F.col("lead_id").alias("other"), F.lit(True).alias("_other"))

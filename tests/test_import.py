@@ -4,6 +4,7 @@ Rows here are made up for the tests.
 """
 
 import datetime
+import os
 import tempfile
 from types import SimpleNamespace
 
@@ -229,7 +230,8 @@ def test_pairs_of_many_alike_leads_are_not_stored_one_by_one(spark, scratch):
     known = spark.createDataFrame([], "id string, lead_a_id string, lead_b_id string, decision string, pair_hash string")
     tables = SimpleNamespace(leads=leads, lead_sources=sources, dedupe_pairs=known, import_batches=batches, import_rows=rows)
     jobs.run_import(spark, tables, scratch)
-    stored = [spark.read.parquet(f"{scratch}/pair_groups/{part}") for part in ("leads", "names", "companies")]
+    stored = [spark.read.parquet(f"{scratch}/pair_groups/{part}") for part in ("leads", "names")]
+    assert sorted(os.listdir(f"{scratch}/pair_groups")) == ["leads", "names"]
     assert sum(part.count() for part in stored) < 220
     found = jobs.imported_pairs(spark, tables, scratch)
     assert found.count() == found.select("pair_hash").distinct().count() == 201 * 200 // 2

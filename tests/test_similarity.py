@@ -5,11 +5,12 @@ Names and companies are generated for the tests.
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from rostermill.operators import pairs
+from rostermill.operators import blocks, pairs
 from rostermill.plans import jobs
 
 
@@ -114,3 +115,16 @@ def test_many_alike_leads_are_scanned_without_storing_their_pairs(spark, scratch
     assert scan(changed) == wanted | {(r[0], "id1501") for r in rows}
     added = spark.read.parquet(f"{scratch}/state/audit").select(F.get_json_object("payload", "$.added").cast("int").alias("n"))
     assert sorted(r.n for r in added.collect()) == [1501, len(wanted)]
+
+
+def test_pairs_of_a_lead_are_counted_without_listing_them(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK", 3)  # names with more leads are in several blocks
+    rnd = random.Random(5)
+    names, firms = make_names(25), ["delta foods", "delta food", "omega foods", "red river tea", "red river"]
+    rows = [(f"L{i:03}", rnd.choice(names), rnd.choice(firms), rnd.random() < 0.3) for i in range(200)]
+    leads = spark.createDataFrame(rows, "lead_id string, name string, company string, scoped boolean")
+    same = [(n, n, 1.0) for n in names]
+    near = [(b, a, jac(a, b)) for a, b in itertools.combinations(names, 2) if jac(a, b) >= 0.55]
+    groups = pairs.PairGroups(leads, spark.createDataFrame(same + near, "name_a string, name_b string, name_similarity double"))
+    want = Counter(lead for p in pairs.listed_pairs(groups).collect() for lead in (p.lead_a_id, p.lead_b_id))
+    assert want and {r.lead_id: r.pairs for r in pairs.pair_counts(groups).collect() if r.pairs} == want
