@@ -23,6 +23,8 @@ WINDOW = 20
 SEED = 8
 #: Text within which repeats are settled before the shuffle: the more, the less is shuffled.
 SETTLED_BYTES = 6 << 20
+#: Text whose words are hashed at once.
+HASHED_BYTES = 1 << 20
 #: A seed picked by more than one document in so many is dealt out window by window.
 COMMON_SHARE = 500
 #: Bound on the number of such seeds told to all tasks (8 MB); the most common ones come first.
@@ -31,7 +33,18 @@ COMMON_SEEDS = 1 << 20
 
 def picked_seeds(texts: pa.Array, window: int = WINDOW, seed: int = SEED) -> tuple[np.ndarray, ...]:
     """(text, start, seed, window) of every window of ``window`` words: its text, the number of its first
-    word in that text, and the hashes of the seed that it picks and of all its words."""
+    word in that text, and the hashes of the seed that it picks and of all its words.
+
+    Hashing takes far more memory than what it returns, so it goes through the texts part by part."""
+    found, done = [_picked_seeds(texts[:0], window, seed)], 0
+    for part in blocks(pa.record_batch([texts], names=["text"]), "text", HASHED_BYTES):
+        text, *others = _picked_seeds(part.column(0), window, seed)
+        found.append((text + done, *others))
+        done += part.num_rows
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _picked_seeds(texts: pa.Array, window: int, seed: int) -> tuple[np.ndarray, ...]:
     data, offsets, _ = utf8(texts)
     words = words_of(data, offsets)
     whole = runs_hash(words.hash, window)

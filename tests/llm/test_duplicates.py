@@ -1,6 +1,7 @@
 """Similarity joins and passage removal against brute force; all rows are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +113,15 @@ def test_vector_links_against_all_pairs(spark):
     assert {i: r.component_id for i, r in found.items()} == wanted
     assert sum(r.n_links for r in found.values()) == 2 * len(links)
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in odd)
+
+
+def test_picking_seeds_takes_little_more_memory_than_they_do():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    texts = pa.array([" ".join(rng.choices(words, k=1000)) for _ in range(900)])
+    tracemalloc.start()
+    text, start, picked, windows = seed_extend.picked_seeds(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) == 900 * (1000 - 19) and text[-1] == 899 and start[-1] == 980
+    assert peak < 2.2 * sum(x.nbytes for x in (text, start, picked, windows))
