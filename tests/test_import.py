@@ -242,6 +242,23 @@ def test_pairs_of_many_alike_leads_are_not_stored_one_by_one(spark, scratch):
         jobs.pairs.scan_pairs(leads).select("lead_a_id", "lead_b_id")).count() == 0
 
 
+def test_a_restarted_import_goes_on_with_the_rows_it_has_checked(spark, scratch):
+    leads, batches, _, sources = frames(spark)
+    # made-up rows: one valid, one with a broken address
+    rows = spark.createDataFrame([("B1", 1, {"Mail": "a@x.vn", "Notes": "call again"}, T0), ("B1", 2, {"Mail": "a at x", "Notes": "call"}, T0)],
+                                 "batch_id string, row_number long, raw map<string,string>, staged_at timestamp")
+    pairs = spark.createDataFrame([], "id string, lead_a_id string, lead_b_id string, decision string, pair_hash string")
+    tables = SimpleNamespace(leads=leads, lead_sources=sources, dedupe_pairs=pairs, import_batches=batches, import_rows=rows)
+    with pytest.raises(jobs.StoppedAfter):
+        jobs.run_import(spark, tables, scratch, stop_after="staging")
+    jobs.run_import(spark, tables, scratch)
+    assert jobs.versions(spark, f"{scratch}/checked") == [1]
+    checked = spark.read.parquet(f"{scratch}/checked/v=1").select("row_number", "raw").collect()
+    assert {r.row_number: r.raw for r in checked} == {1: None, 2: {"Mail": "a at x", "Notes": "call"}}
+    assert [r.raw for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [{"Mail": "a at x", "Notes": "call"}]
+    assert "a@x.vn" in {r.email_normalized for r in jobs._latest(spark, f"{scratch}/leads", None)[0].collect()}
+
+
 def test_provenance_reads_the_staged_rows_twice_at_most(spark, scratch, capsys):
     leads, batches, rows, sources = frames(spark)
     rows.write.parquet(f"{scratch}/rows")
